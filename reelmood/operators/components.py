@@ -1,0 +1,44 @@
+"""Connected components by alternating large-star and small-star steps.
+
+The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014).
+Its number of steps grows with the logarithm of a chain's length, and it never adds edges.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelmood.operators.keyed import join_skewed
+from reelmood.sources.scratch import stage
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """The smallest node of each node's component, as ``node`` and ``root``.
+
+    ``edges`` has distinct pairs of ``low`` < ``high``. The roots themselves get no row.
+    """
+    edges = stage(edges)
+    while not _are_stars(edges):
+        edges = stage(_small_star(_large_star(edges)))
+    return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Move each edge's low end on to that node's smallest neighbor."""
+    smallest = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("smallest"))
+    moved = join_skewed(edges, smallest, ["low"], "left")
+    return moved.select(F.coalesce("smallest", "low").alias("low"), "high")
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Connect each node and its smaller neighbors to the smallest of them."""
+    smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
+    follower = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
+    moved = join_skewed(edges, smallest, ["high"])
+    return moved.select(F.col("smallest").alias("low"), follower.alias("high")).distinct()
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a smaller neighbor has no other neighbor."""
+    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+    nodes = ends.groupBy("node").agg(((F.max("is_high") == 1) & (F.count("*") > 1)).alias("inner"))
+    return nodes.where(F.col("inner")).isEmpty()

@@ -1,0 +1,61 @@
+"""Choosing and joining rows by key when one key may hold a large part of all rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+# Above this limit, the candidates of all map tasks together could be too many for one task.
+MAX_DIRECT_LIMIT = 64
+HEATS = 256
+
+
+def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row with the highest ``order`` for each key.
+
+    This is an aggregation, so each task sends on only its own best row of a key.
+    """
+    columns = rows.columns
+    values = F.struct(*(name for name in columns if name not in key))
+    rank = F.struct(*order) if len(order) > 1 else order[0]
+    latest = rows.groupBy(*key).agg(F.max_by(values, rank).alias("_latest"))
+    return latest.select(*(name if name in key else f"_latest.{name}" for name in columns))
+
+
+def first_per_group(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    limit: int,
+    place: str = "place",
+) -> DataFrame:
+    """The first ``limit`` rows of each group in a total ``order``, numbered from 1 in ``place``.
+
+    Spark applies a rank limit in each map task, before the shuffle. For a large limit the tasks'
+    candidates first compete in heats, so the final of a hot group sees ``HEATS * limit`` rows at
+    most. Which rows share a heat has no effect on the result.
+    """
+
+    def leaders(candidates: DataFrame, *among: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*among).orderBy(*order))
+        return candidates.withColumn(place, rank).where(F.col(place) <= limit)
+
+    if limit > MAX_DIRECT_LIMIT:
+        heats = rows.withColumn("_heat", F.spark_partition_id() % HEATS)
+        rows = leaders(heats, *group, "_heat").drop("_heat", place)
+    return leaders(rows, *group)
+
+
+def join_skewed(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An equi-join whose hot keys adaptive execution is always free to split.
+
+    Spark splits a skewed partition only if both sides come straight from a shuffle and nothing
+    later relies on the join's partitioning, so an aggregation on the same key just before or
+    after the join silently rules it out. Joining on the key's hash as well gives the join a
+    partitioning of its own. A ``lookup`` that proves small is still broadcast.
+    """
+    hashed = {"_key_hash": F.hash(*key)}
+    joined = rows.withColumns(hashed).join(lookup.withColumns(hashed), [*hashed, *key], how)
+    return joined.drop(*hashed)

@@ -1,0 +1,129 @@
+"""Exact window functions over groups that may be too large for one task.
+
+A plain window sorts each group in a single task. Here a large group is cut into slices of
+consecutive rows. Windows run within the slices, and a second, tiny window over slice totals or
+slice edges carries the results across the cuts.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from reelmood.operators.keyed import join_skewed
+from reelmood.session import task_count
+from reelmood.sources.scratch import stage
+
+SLICE = "_slice"
+
+MAX_GROUP_ROWS_SETTING = "spark.reelmood.maxGroupRows"
+MAX_GROUP_ROWS = 100_000
+
+
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Rows in groups with non-null keys, each in a total ascending ``order``.
+
+    Where ``source`` has the column ``SLICE`` and it is not null, it names the row's slice, and
+    the slices of a group follow each other in its order.
+    """
+
+    source: DataFrame
+    group: Sequence[str]
+    order: Sequence[Column | str]
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows with all columns added so far."""
+        return self.source.drop(SLICE)
+
+    def numbered(self, name: str) -> "OrderedGroups":
+        """Add each row's place in its group, from 1."""
+        counted = self.with_totals_before(**{name: F.lit(1)}).source
+        return replace(self, source=counted.withColumn(name, F.col(name) + 1))
+
+    def with_totals_before(self, **amounts: Column) -> "OrderedGroups":
+        """Add, for each named amount, its sum over the earlier rows of the group."""
+        local = self.source.withColumns(_sums_before(amounts, self._within_slice()))
+        if not self._is_cut():
+            return replace(self, source=local)
+
+        carried = {f"_carried_{name}": F.col(name) for name in amounts}
+        offsets = (
+            self.source.where(F.col(SLICE).isNotNull())
+            .groupBy(*self.group, SLICE)
+            .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+            .withColumns(_sums_before(carried, Window.partitionBy(*self.group).orderBy(SLICE)))
+            .drop(*amounts)
+        )
+        totals = {name: F.col(name) + F.zeroifnull(f"_carried_{name}") for name in amounts}
+        joined = local.join(offsets, [*self.group, SLICE], "left")
+        return replace(self, source=joined.withColumns(totals).drop(*carried))
+
+    def with_neighbors(
+        self, reach: int, columns: Callable[[WindowSpec], dict[str, Column]]
+    ) -> "OrderedGroups":
+        """Add new window columns that look at most ``reach`` rows back or ahead."""
+        within = self._within_slice()
+        local = self.source.withColumns(columns(within))
+        if not self._is_cut():
+            return replace(self, source=local)
+
+        whole_slice = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        place = F.row_number().over(within)
+        depth = F.least(place, F.count("*").over(whole_slice) - place + 1)
+        measured = local.withColumn("_depth", depth)
+        settled = measured.where(F.col(SLICE).isNull() | (F.col("_depth") > reach))
+        # All neighbors of a row near a cut lie within twice the reach of that cut.
+        mended = (
+            measured.where(F.col(SLICE).isNotNull() & (F.col("_depth") <= 2 * reach))
+            .withColumns(columns(Window.partitionBy(*self.group).orderBy(SLICE, *self.order)))
+            .where(F.col("_depth") <= reach)
+        )
+        return replace(self, source=settled.unionByName(mended).drop("_depth"))
+
+    def _is_cut(self) -> bool:
+        return SLICE in self.source.columns
+
+    def _within_slice(self) -> WindowSpec:
+        keys = [*self.group, SLICE] if self._is_cut() else self.group
+        return Window.partitionBy(*keys).orderBy(*self.order)
+
+
+def in_groups(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    sized_by: DataFrame | None = None,
+) -> OrderedGroups:
+    """Order rows within groups, cutting those above ``spark.reelmood.maxGroupRows`` rows.
+
+    Groups are measured in one pass over their keys. ``sized_by`` may name a frame that is cheaper
+    to count and has at least as many rows in every group.
+    """
+    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(MAX_GROUP_ROWS)))
+    sizes = (rows if sized_by is None else sized_by).groupBy(*group).count()
+    large = sizes.where(F.col("count") > limit).select(*group)
+    if large.isEmpty():
+        return OrderedGroups(rows, group, order)
+    large = stage(large)
+    cut = _cut(join_skewed(rows, large, group, "left_semi"), [*group, *order])
+    whole = join_skewed(rows, large, group, "left_anti")
+    return OrderedGroups(cut.unionByName(whole, allowMissingColumns=True), group, order)
+
+
+def in_one_sequence(rows: DataFrame, order: Sequence[Column | str]) -> OrderedGroups:
+    """Order a whole table as a single group."""
+    return OrderedGroups(_cut(rows, order), [], order)
+
+
+def _cut(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    # Range bounds come from a sample, so the slices are staged to keep them the same for all uses.
+    ranges = rows.repartitionByRange(task_count(rows.sparkSession), *order)
+    return stage(ranges.withColumn(SLICE, F.spark_partition_id()))
+
+
+def _sums_before(amounts: dict[str, Column], window: WindowSpec) -> dict[str, Column]:
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    return {name: F.zeroifnull(F.sum(amount).over(earlier)) for name, amount in amounts.items()}

@@ -1,0 +1,49 @@
+"""Creating a Spark session and submitting work to one."""
+
+import sys
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.sql import SparkSession
+
+RECOMMENDED_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A session with the recommended settings. No result depends on them."""
+    builder = SparkSession.builder.appName("reelmood")
+    if master:
+        builder = builder.master(master)
+    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks over which this session spreads a shuffle, at least one per core."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Submit independent Spark actions side by side and return their results in order.
+
+    Small jobs then fill the cores that the tail of a large one leaves idle. Each action inherits
+    the caller's job group and scheduler pool. A failure is raised once all have ended.
+    """
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
+def ship_code_with_tasks() -> None:
+    """Serialize this package's per-batch helpers by value, so executors need not install it."""
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])

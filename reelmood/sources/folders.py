@@ -1,0 +1,111 @@
+"""Folders on any file system that Spark can reach, and numbered versions inside them."""
+
+import re
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+FULL = "full"
+CHANGES = "changes"
+
+# Writer options that make Spark leave the marker by which a finished version is recognized.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+_VERSION_NAME = re.compile(rf"(\d{{10}})-({FULL}|{CHANGES})-[0-9a-f]{{8}}")
+
+
+class Folder:
+    """A path, reached through the session's Hadoop configuration and credentials."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        return self._files.exists(self._location)
+
+    def create(self) -> None:
+        self._files.mkdirs(self._location)
+
+    def names(self) -> list[str]:
+        """The names of the entries, none if the folder is absent."""
+        if not self.exists():
+            return []
+        entries = self._files.listStatus(self._location)
+        return [entries[place].getPath().getName() for place in range(len(entries))]
+
+    def size(self) -> int:
+        """Bytes in all files below the folder."""
+        return self._files.getContentSummary(self._location).getLength()
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder that lasts until ``remove`` or the end of the application."""
+
+    def __init__(self, parent: Folder) -> None:
+        super().__init__(parent.spark, f"{parent.path}/reelmood-{uuid.uuid4().hex}")
+        self.create()
+        self._files.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._files.cancelDeleteOnExit(self._location)
+        self._files.delete(self._location, True)
+
+
+@dataclass(frozen=True)
+class Version:
+    """One write: either the whole content (``FULL``) or ``CHANGES`` to what came before."""
+
+    number: int
+    kind: str
+    path: str
+
+
+class Versions:
+    """Numbered subfolders, each written once by one Spark job.
+
+    A version counts only once Spark has marked it with ``_SUCCESS``, so a job that stops halfway
+    changes nothing, and readers of an older version are never disturbed. There must be a single
+    writer at a time.
+    """
+
+    def __init__(self, folder: Folder) -> None:
+        self._folder = folder
+
+    def current(self, before: int | None = None) -> list[Version]:
+        """The newest full version and all later ones, oldest first, optionally below a number."""
+        found = []
+        for version in reversed(self._attempts()):
+            if (before is None or version.number < before) and self._is_finished(version):
+                found.append(version)
+                if version.kind == FULL:
+                    break
+        return found[::-1]
+
+    def last_number(self) -> int:
+        """The number of the newest finished version, 0 if there is none."""
+        finished = filter(self._is_finished, reversed(self._attempts()))
+        return next((version.number for version in finished), 0)
+
+    def new_path(self, number: int, kind: str) -> str:
+        """A path for an attempt at a version, distinct from those of failed attempts."""
+        return f"{self._folder.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
+
+    def superseded(self) -> list[str]:
+        """Paths that neither the newest version nor the one before it needs any more."""
+        needed = self.current(before=self.last_number())
+        oldest = needed[0].number if needed else 0
+        return [version.path for version in self._attempts() if version.number < oldest]
+
+    def _attempts(self) -> list[Version]:
+        names = filter(None, map(_VERSION_NAME.fullmatch, sorted(self._folder.names())))
+        return [Version(int(name[1]), name[2], f"{self._folder.path}/{name[0]}") for name in names]
+
+    def _is_finished(self, version: Version) -> bool:
+        return Folder(self._folder.spark, f"{version.path}/_SUCCESS").exists()

@@ -1,0 +1,57 @@
+"""Intermediate results in the cluster's shared checkpoint folder.
+
+A staged frame is an ordinary Parquet table. It survives the loss of any executor, ends the
+lineage, can be read column by column, and tells the planner its true size.
+"""
+
+import tempfile
+import threading
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reelmood.sources.folders import Folder, TemporaryFolder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_root_lock = threading.Lock()
+
+
+def scratch_root(spark: SparkSession) -> Folder:
+    """The shared folder that the session names. Only a local session may go without one."""
+    context = spark.sparkContext
+    with _root_lock:
+        named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+        if named:
+            return Folder(spark, named)
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(TemporaryFolder(Folder(spark, tempfile.gettempdir())).path)
+        return Folder(spark, context.getCheckpointDir())
+
+
+def output_path(spark: SparkSession, chosen: str | None) -> str:
+    """The folder that the caller chose for a job's output, or else a new one in scratch space."""
+    return chosen or f"{scratch_root(spark).path}/output-{uuid.uuid4().hex}"
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and keep them until the application ends."""
+    return _write_and_read(rows, TemporaryFolder(scratch_root(rows.sparkSession)))
+
+
+@contextmanager
+def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` once and keep them, as a frame of ``spark``, for a ``with`` block."""
+    folder = TemporaryFolder(scratch_root(spark))
+    try:
+        yield _write_and_read(rows, folder)
+    finally:
+        folder.remove()
+
+
+def _write_and_read(rows: DataFrame, folder: Folder) -> DataFrame:
+    rows.write.mode("append").parquet(folder.path)
+    return folder.spark.read.schema(rows.schema).parquet(folder.path)
