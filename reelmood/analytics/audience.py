@@ -1,6 +1,6 @@
 """The people behind the comments: their weight, their loyalty and the channels they share."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelmood.functions.sentiment import bucket, count_labels, has_author, share, summed
@@ -47,7 +47,7 @@ def mood_transitions(comments: DataFrame, videos: DataFrame) -> DataFrame:
     same_start = Window.partitionBy("channel_id", "from_bucket")
     return (
         in_groups(visits, ["channel_id", "author_name"], ["published_at", "comment_id"])
-        .with_neighbors(1, lambda window: {"to_bucket": F.lead("from_bucket", 1, "none").over(window)})
+        .with_neighbors(1, _next_mood)
         .rows.groupBy("channel_id", "from_bucket", "to_bucket")
         .agg(F.count("*").alias("transitions"))
         .withColumn("transition_share", share("transitions", F.sum("transitions").over(same_start)))
@@ -66,7 +66,8 @@ def audience_overlap(
     also fixes the most pairs that one author can contribute, so work is linear in the authors.
     """
     members = stage(_channels_by_author(author_counts(comments, videos), spam_channels))
-    sizes = members.select(F.explode("channels.channel_id").alias("channel")).groupBy("channel").count()
+    memberships = members.select(F.explode("channels.channel_id").alias("channel"))
+    sizes = memberships.groupBy("channel").count()
     later_channels = F.slice("channels", F.col("place") + 2, F.size("channels"))
     pairs = (
         members.select("channels", F.posexplode("channels").alias("place", "a"))
@@ -110,6 +111,10 @@ def audience_clusters(
     )
 
 
+def _next_mood(window: WindowSpec) -> dict[str, Column]:
+    return {"to_bucket": F.lead("from_bucket", 1, "none").over(window)}
+
+
 def _channels_by_author(counts: DataFrame, spam_channels: int) -> DataFrame:
     """One row per author who is not spam, with their counts on all their channels, in order."""
     # One channel beyond the threshold proves spam, so a spammer's other rows are never shuffled.

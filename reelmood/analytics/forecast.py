@@ -29,11 +29,12 @@ def forecast_sentiment(comments: DataFrame, videos: DataFrame, cutoff: datetime)
     """
     counts = stage(_early_and_late_counts(comments, videos))
     is_past = F.col("uploaded_at") < F.lit(cutoff)
-    reliability = F.when(is_past, share("late_comments", F.col("late_comments") + MIN_LATE_COMMENTS))
+    late, late_share = F.col("late_comments"), share("late_pos_count", "late_comments")
+    reliability = F.when(is_past, late / (late + MIN_LATE_COMMENTS))
     own = counts.withColumns(
         {
             "own_weight": F.zeroifnull(reliability),
-            "own_positive": F.zeroifnull(reliability * share("late_pos_count", "late_comments")),
+            "own_positive": F.zeroifnull(reliability * late_share),
         }
     )
     history = own.groupBy("channel_id").agg(
@@ -51,14 +52,15 @@ def forecast_sentiment(comments: DataFrame, videos: DataFrame, cutoff: datetime)
         "features", array_to_vector(features)
     )
 
-    teaches = is_past & (F.col("late_comments") >= MIN_LATE_COMMENTS)
+    teaches = is_past & (late >= MIN_LATE_COMMENTS)
     upcoming = described.where(~is_past)
     if counts.where(teaches).isEmpty():
         smoothed = (F.col("early_pos_count") + 1) / (F.col("early_comments") + 2)
         predicted = upcoming.withColumn("prediction", smoothed)
     else:
-        lessons = described.where(teaches).withColumn("label", share("late_pos_count", "late_comments"))
-        predicted = LinearRegression(regParam=RIDGE, solver="normal").fit(lessons).transform(upcoming)
+        lessons = described.where(teaches).withColumn("label", late_share)
+        model = LinearRegression(regParam=RIDGE, solver="normal").fit(lessons)
+        predicted = model.transform(upcoming)
     clipped = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0))
     return predicted.select(
         "video_id", "early_comments", "early_pos_count", clipped.alias("predicted_pos_pct")

@@ -11,6 +11,7 @@ from reelmood.functions.sentiment import (
     is_negative,
     is_positive,
     share,
+    two_share_z_score,
     wilson_lower_bound,
 )
 from reelmood.operators.keyed import first_per_group, join_skewed
@@ -51,8 +52,9 @@ def channel_leaderboard(
     bound = wilson_lower_bound(F.col("pos_pct"), F.col("total_comments"), z)
     rated = (
         channel_counts(comments, videos)
+        .withColumn("pos_pct", share("pos_count"))
         .join(channels, "channel_id", "left")
-        .select("channel_id", "channel_title", "total_comments", share("pos_count").alias("pos_pct"))
+        .select("channel_id", "channel_title", "total_comments", "pos_pct")
         .withColumn("pos_lower_bound", bound)
     )
     best_first = [F.col("pos_lower_bound").desc(), "channel_id"]
@@ -65,18 +67,15 @@ def video_vs_channel(comments: DataFrame, videos: DataFrame) -> DataFrame:
     per_channel = per_video.groupBy("channel_id").agg(
         F.sum("total_comments").alias("channel_total"), F.sum("pos_count").alias("channel_pos")
     )
-    own = F.col("total_comments")
-    rest = F.nullifzero(F.col("channel_total") - own)
-    rest_share = (F.col("channel_pos") - F.col("pos_count")) / rest
-    pooled = share("channel_pos", "channel_total")
-    standard_error = F.sqrt(pooled * (1 - pooled) * (1 / own + 1 / rest))
+    positive, total = F.col("pos_count"), F.col("total_comments")
+    rest = F.col("channel_pos") - positive, F.col("channel_total") - total
     return join_skewed(per_video, per_channel, ["channel_id"]).select(
         "video_id",
         "channel_id",
         "total_comments",
-        share("pos_count").alias("pos_pct"),
-        rest_share.alias("rest_pos_pct"),
-        F.try_divide(share("pos_count") - rest_share, standard_error).alias("z_score"),
+        share(positive, total).alias("pos_pct"),
+        share(*rest).alias("rest_pos_pct"),
+        two_share_z_score(positive, total, *rest).alias("z_score"),
     )
 
 

@@ -44,7 +44,8 @@ def evaluate_scorers(comments: DataFrame, verdicts: DataFrame, **scorers: Scorer
 
 def confidence_reliability(comments: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Per label and band of confidence, how often people agree with the label."""
-    band = F.least(F.floor(F.col("sentiment_score") * CONFIDENCE_BANDS), F.lit(CONFIDENCE_BANDS - 1))
+    top_band = F.lit(CONFIDENCE_BANDS - 1)
+    band = F.least(F.floor(F.col("sentiment_score") * CONFIDENCE_BANDS), top_band)
     return (
         with_verdicts(comments.where(has_confidence()), verdicts)
         .groupBy("sentiment_label", band.cast("int").alias("band"))
@@ -60,7 +61,8 @@ def confidence_reliability(comments: DataFrame, verdicts: DataFrame) -> DataFram
 def blind_spots(comments: DataFrame, videos: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Per channel, the comments in which the lexicon finds no word, or none that it knows."""
     tokens = F.col("tokens")
-    split = counted_comments(comments).withColumn("tokens", words("comment_text", lexicon.max_tokens))
+    readable = words("comment_text", lexicon.max_tokens)
+    split = counted_comments(comments).withColumn("tokens", readable)
     per_video = (
         lexicon.weigh(split, tokens, "weight")
         .groupBy("video_id")

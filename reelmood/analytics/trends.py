@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from reelmood.functions.sentiment import BINARY_COUNTS, count_labels, share
+from reelmood.functions.sentiment import BINARY_COUNTS, count_labels, share, two_share_z_score
 from reelmood.functions.times import DAY, HOUR, micros_between, utc_date
+from reelmood.operators.keyed import first_per_group
 from reelmood.operators.ordered import in_groups
 from reelmood.operators.summaries import (
     channel_counts,
@@ -23,7 +24,8 @@ def upload_trend(comments: DataFrame, videos: DataFrame) -> DataFrame:
     counted = (
         uploads.join(video_counts(comments), "video_id", "left")
         .fillna(0)
-        .select(*uploads.columns, "total_comments", "pos_count", share("pos_count").alias("pos_pct"))
+        .withColumn("pos_pct", share("pos_count"))
+        .drop("neg_count", "neu_count")
     )
 
     def looking_back(window: WindowSpec) -> dict[str, Column]:
@@ -81,6 +83,38 @@ def daily_sentiment(comments: DataFrame, videos: DataFrame) -> DataFrame:
     )
 
 
+def sentiment_shifts(comments: DataFrame, videos: DataFrame) -> DataFrame:
+    """For each channel, the day that best splits its comments into two periods of different mood.
+
+    Every day with comments is tried as the start of the second period, and the one with the most
+    extreme z-score wins, the earliest among equals. As the best of many tries, a score needs to
+    pass about 3, not 2, to stand out from chance. A channel of one day or one mood has no row.
+    """
+    channel = Window.partitionBy("channel_id")
+    earlier = channel.orderBy("comment_day").rowsBetween(Window.unboundedPreceding, -1)
+    splits = daily_counts(comments, videos).select(
+        "channel_id",
+        F.col("comment_day").alias("shift_day"),
+        F.sum("total_comments").over(earlier).alias("comments_before"),
+        F.sum("pos_count").over(earlier).alias("pos_before"),
+        F.sum("total_comments").over(channel).alias("total_comments"),
+        F.sum("pos_count").over(channel).alias("pos_count"),
+    )
+    before, pos_before = F.col("comments_before"), F.col("pos_before")
+    after, pos_after = F.col("total_comments") - before, F.col("pos_count") - pos_before
+    scored = splits.select(
+        "channel_id",
+        "shift_day",
+        before,
+        after.alias("comments_after"),
+        share(pos_before, before).alias("pos_pct_before"),
+        share(pos_after, after).alias("pos_pct_after"),
+        two_share_z_score(pos_after, after, pos_before, before).alias("z_score"),
+    ).dropna()
+    clearest_first = [F.abs("z_score").desc(), "shift_day"]
+    return first_per_group(scored, ["channel_id"], clearest_first, 1).drop("place")
+
+
 def sentiment_by_age(comments: DataFrame, videos: DataFrame) -> DataFrame:
     """Per channel, the volume and mood of comments by the time from upload to comment."""
     age = micros_between("uploaded_at", "published_at")

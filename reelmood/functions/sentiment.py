@@ -96,3 +96,12 @@ def wilson_lower_bound(fraction: Column, trials: Column, z: float) -> Column:
     spread = z * F.sqrt(fraction * (1 - fraction) / trials + z * z / (4.0 * trials * trials))
     bound = (fraction + z * z / (2.0 * trials) - spread) / (1 + z * z / trials)
     return F.when(fraction == 0, 0.0).otherwise(bound)
+
+
+def two_share_z_score(
+    part: Column, whole: Column, other_part: Column, other_whole: Column
+) -> Column:
+    """By how many pooled standard errors one share exceeds another; null if that is undefined."""
+    pooled = share(part + other_part, whole + other_whole)
+    variance = pooled * (1 - pooled) * (share(F.lit(1), whole) + share(F.lit(1), other_whole))
+    return F.try_divide(share(part, whole) - share(other_part, other_whole), F.sqrt(variance))

@@ -82,10 +82,8 @@ class ChannelRun:
         return request_status(self._resolved, self._playlists, self._uploads, self._threads)
 
     def read_pages(self) -> None:
-        """Work out ahead of the steps, and side by side, the findings that are independent."""
-        concurrently(
-            self._spark, lambda: self._resolved, lambda: self._playlists, lambda: self._threads
-        )
+        """Work out all findings ahead of the steps, the independent ones side by side."""
+        concurrently(self._spark, lambda: self._uploads, lambda: self._threads)
 
     @cached_property
     def _resolved(self) -> DataFrame:
@@ -97,6 +95,7 @@ class ChannelRun:
 
     @cached_property
     def _uploads(self) -> DataFrame:
+        concurrently(self._spark, lambda: self._resolved, lambda: self._playlists)
         return stage(list_uploads(found_channels(self._resolved), self._playlists))
 
     @cached_property
@@ -135,8 +134,7 @@ def run_channels(
     concurrently(spark, store.create_tables, run.read_pages)
     concurrently(spark, lambda: run.store_channels(store), lambda: run.store_videos(store))
     run.store_comments(store, scorer)
-    concurrently(spark, store.refresh_summary, lambda: statuses.upsert(run.status()))
-    store.export_tables()
+    concurrently(spark, store.publish, lambda: statuses.upsert(run.status()))
 
     status = statuses.read(only=requests.select("request_id"))
     video_summary = store.summary.read()

@@ -46,7 +46,8 @@ class Collector:
         """Land all that a run over ``requests`` reads: searches, channels, uploads, comments."""
         landed = self._landing.read
         self.fetch(_keys(parse_requests(requests, host), "search_term"), SEARCH)
-        self.fetch(_keys(identify_channels(requests, landed(), host), "channel_id"), CHANNEL_DETAILS)
+        identified = identify_channels(requests, landed(), host)
+        self.fetch(_keys(identified, "channel_id"), CHANNEL_DETAILS)
         channels = stage(found_channels(resolve_requests(requests, landed(), host)))
         self.fetch(_keys(channels, "uploads_playlist_id"), PLAYLIST_ITEMS, limits.videos)
         uploads = list_uploads(channels, Fetches(landed(), PLAYLIST_ITEMS, limits.videos))
@@ -64,7 +65,7 @@ class Collector:
         A fetch ends with its last page, a broken page or ``budget`` items. By default it also
         ends at an incomplete item, since a run would discard it there.
         """
-        first_pages = {"page_token": F.lit(None).cast("string"), "received": F.lit(0).cast("bigint")}
+        first_pages = {"page_token": F.lit(None).cast(STRING), "received": F.lit(0).cast(BIGINT)}
         unfinished = keys.select(*FETCH_KEY).withColumns(first_pages)
         for page_no in count(1) if resource.paged else [1]:
             requests = stage(unfinished.where(is_below(F.col("received"), budget)).distinct())

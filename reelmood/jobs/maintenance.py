@@ -1,6 +1,7 @@
 """Keeping a store current from flat records, and after a change of model."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelmood import schemas
 from reelmood.operators.keyed import join_skewed
@@ -38,15 +39,17 @@ def load_and_summarize(store: Store, records: DataFrame, scorer: Scorer) -> None
     A record touches its own video and the one its comment was stored under. The summary is
     written first: until the comments follow, a restart can still tell which videos those were.
     """
+    stored = store.comments.read(only=records.select("comment_id"))
+    origins = stored.select("comment_id", F.col("video_id").alias("origin"))
     rows = comment_rows(newest_records(records, "comment_id"), scorer)
-    with staged(store.spark, rows.select(*schemas.COMMENTS.schema.names)) as incoming:
-        keys = incoming.select("comment_id")
-        both_versions = incoming.unionByName(store.comments.read(only=keys))
-        with staged(store.spark, both_versions.select("video_id").dropna().distinct()) as touched:
-            on_touched = join_skewed(store.comments.read(), touched, ["video_id"], "left_semi")
-            merged = on_touched.join(keys, "comment_id", "left_anti").unionByName(incoming)
-            summary = summarize_videos(merged, store.videos.read(only=touched))
-            store.summary.replace_part(touched, summary)
+    with staged(store.spark, rows.join(origins, "comment_id", "left")) as incoming:
+        videos = F.explode(F.array("video_id", "origin")).alias("video_id")
+        touched = incoming.select(videos).dropna().distinct()
+        on_touched = join_skewed(store.comments.read(), touched, ["video_id"], "left_semi")
+        staying = on_touched.join(incoming, "comment_id", "left_anti")
+        merged = staying.unionByName(incoming.select(*staying.columns))
+        summary = touched.join(summarize_videos(merged, store.videos.read()), "video_id", "left")
+        store.summary.upsert(summary, remove=F.col("total_comments").isNull())
         store.comments.upsert(incoming)
 
 

@@ -103,7 +103,8 @@ def channel_history(
     """
     runs = run_ids(comment_records.select("run_id").union(video_records.select("run_id")))
     scored = with_sentiment(comment_records, scorer)
-    opinions = _versions(comments, scored, "comment_id", ["video_id", "sentiment_label", "is_valid"])
+    facts = ["video_id", "sentiment_label", "is_valid"]
+    opinions = _versions(comments, scored, "comment_id", facts)
     video_changes = (
         opinions.where(is_valid())
         .select("video_id", "sentiment_label", _entry_and_exit(F.col("since")))

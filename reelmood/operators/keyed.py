@@ -11,15 +11,13 @@ HEATS = 256
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row with the highest ``order`` for each key.
+    """The row with the highest ``order`` for each key, with the key columns first.
 
     This is an aggregation, so each task sends on only its own best row of a key.
     """
-    columns = rows.columns
-    values = F.struct(*(name for name in columns if name not in key))
+    values = F.struct(*(name for name in rows.columns if name not in key))
     rank = F.struct(*order) if len(order) > 1 else order[0]
-    latest = rows.groupBy(*key).agg(F.max_by(values, rank).alias("_latest"))
-    return latest.select(*(name if name in key else f"_latest.{name}" for name in columns))
+    return rows.groupBy(*key).agg(F.max_by(values, rank).alias("_latest")).select(*key, "_latest.*")
 
 
 def first_per_group(

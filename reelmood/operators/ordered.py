@@ -59,7 +59,7 @@ class OrderedGroups:
         )
         totals = {name: F.col(name) + F.zeroifnull(f"_carried_{name}") for name in amounts}
         joined = local.join(offsets, [*self.group, SLICE], "left")
-        return replace(self, source=joined.withColumns(totals).drop(*carried))
+        return replace(self, source=joined.withColumns(totals).select(*local.columns))
 
     def with_neighbors(
         self, reach: int, columns: Callable[[WindowSpec], dict[str, Column]]
@@ -110,7 +110,8 @@ def in_groups(
     large = stage(large)
     cut = _cut(join_skewed(rows, large, group, "left_semi"), [*group, *order])
     whole = join_skewed(rows, large, group, "left_anti")
-    return OrderedGroups(cut.unionByName(whole, allowMissingColumns=True), group, order)
+    together = cut.unionByName(whole, allowMissingColumns=True).select(*rows.columns, SLICE)
+    return OrderedGroups(together, group, order)
 
 
 def in_one_sequence(rows: DataFrame, order: Sequence[Column | str]) -> OrderedGroups:

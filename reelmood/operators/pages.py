@@ -3,7 +3,6 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
-from operator import and_, getitem
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -117,28 +116,32 @@ def parse_pages(pages: DataFrame, resource: Resource) -> DataFrame:
             _unparsed STRING""",
         _STRICT_JSON,
     )
-    well_formed = F.col("_closed") & F.col("_unparsed").isNull() & (F.size("_values") == 1)
-    page, items = F.col("_page"), F.col("items")
-    flat_items = F.transform(page["items"], lambda item: _flatten_item(item, resource))
     return (
-        # A generator keeps later filters from being pushed down with a second copy of the parse.
         pages_of(pages, resource)
+        # A generator keeps later filters from being pushed down with a second copy of the parse.
         .select("*", F.inline_outer(F.array(envelope)))
-        .withColumn("_page", F.when(well_formed & F.col("error").isNull(), F.get("_values", 0)))
-        .withColumn("items", F.when(page.isNotNull(), F.coalesce(flat_items, F.array())))
-        .withColumn("_gaps", F.transform(items, lambda item: item.isNull()))
-        .select(
+        .selectExpr(
+            *pages.columns,
+            """CASE WHEN error IS NULL AND _closed AND _unparsed IS NULL AND size(_values) = 1
+                    THEN _values[0] END AS _page""",
+        )
+        .selectExpr(
             *pages.columns,
-            F.when(F.col("error").isNotNull(), "error")
-            .when(items.isNull(), "malformed")
-            .when(F.array_contains("_gaps", True), "incomplete")
-            .otherwise("ok")
-            .alias("verdict"),
-            items,
-            F.array_size(items).alias("item_count"),
-            F.array_size(F.array_remove("_gaps", False)).alias("incomplete_items"),
-            F.nullifzero(F.array_position("_gaps", True)).alias("first_incomplete"),
-            page["nextPageToken"].alias("next_token"),
+            "_page.nextPageToken AS next_token",
+            f"""CASE WHEN _page IS NOT NULL THEN
+                    coalesce(transform(_page.items, item -> {_flat_item(resource)}), array())
+                END AS items""",
+        )
+        .selectExpr(
+            "*",
+            "array_size(items) AS item_count",
+            "array_size(filter(items, item -> item IS NULL)) AS incomplete_items",
+            """nullifzero(array_position(transform(items, item -> item IS NULL), true))
+                   AS first_incomplete""",
+            """CASE WHEN error IS NOT NULL THEN 'error'
+                    WHEN items IS NULL THEN 'malformed'
+                    WHEN exists(items, item -> item IS NULL) THEN 'incomplete'
+                    ELSE 'ok' END AS verdict""",
         )
     )
 
@@ -166,7 +169,7 @@ def flatten_pages(pages: DataFrame, resource: Resource, key_name: str) -> DataFr
 
 
 def judge_pages(pages: DataFrame) -> DataFrame:
-    """One row per page with its verdict and number of ``copies``. Only bad pages keep their body."""
+    """One row per page with its verdict and number of ``copies``. Only bad pages keep a body."""
     parsed = (parse_pages(pages, resource).drop("items") for resource in RESOURCES)
     return (
         reduce(DataFrame.unionByName, parsed)
@@ -176,10 +179,8 @@ def judge_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def _flatten_item(item: Column, resource: Resource) -> Column:
-    def at(path: str) -> Column:
-        return reduce(getitem, path.split("."), item)
-
-    complete = reduce(and_, (at(path).isNotNull() for path in resource.required))
-    columns = (at(path).alias(name) for name, path in resource.columns.items())
-    return F.when(complete, F.struct(*columns))
+def _flat_item(resource: Resource) -> str:
+    """SQL for the columns of ``item`` as a struct, or null if the item is incomplete."""
+    complete = " AND ".join(f"item.{path} IS NOT NULL" for path in resource.required)
+    columns = ", ".join(f"item.{path} AS {name}" for name, path in resource.columns.items())
+    return f"CASE WHEN {complete} THEN struct({columns}) END"

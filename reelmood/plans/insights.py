@@ -77,6 +77,11 @@ def daily_channel_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.daily_sentiment(*_comments_and_videos(spark, data_dir))
 
 
+def channel_sentiment_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the day on which each channel's mood changed most clearly."""
+    return trends.sentiment_shifts(*_comments_and_videos(spark, data_dir))
+
+
 def sentiment_by_video_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the volume and mood of comments change with the time since upload."""
     return trends.sentiment_by_age(*_comments_and_videos(spark, data_dir))

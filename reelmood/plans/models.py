@@ -61,6 +61,18 @@ def score_comments_pretrained(spark: SparkSession, data_dir: str, model_dir: str
     return with_sentiment(records, scorer).select(*_SCORED_RECORD)
 
 
+def score_comments_trained(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Label every fetched record with a saved model, by default one trained on all verdicts."""
+    if model_dir is None:
+        model_dir = output_path(spark, None)
+        trained = TrainedScorer.fit(_judged_texts(spark, data_dir), is_positive("human_label"))
+        trained.save(model_dir)
+    records = distinct_records(read_input(spark, data_dir, "raw_comments"))
+    return with_sentiment(records, TrainedScorer.load(model_dir)).select(*_SCORED_RECORD)
+
+
 def score_changed_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score only new, edited and unscored comments, and keep the stored result for the rest."""
     records, comments = read_inputs(spark, data_dir, "raw_comments", "stored_comments")
@@ -91,9 +103,7 @@ def train_sentiment_classifier(
     cutoff: datetime = VERDICT_CUTOFF,
 ) -> DataFrame:
     """Train and save a model on the earlier human verdicts, and apply it to the later ones."""
-    comments, verdicts = read_inputs(spark, data_dir, "stored_comments", "comment_labels")
-    texts = comments.select("comment_id", "comment_text").where(F.col("comment_text") != "")
-    judged = stage(scorer_checks.with_verdicts(texts, verdicts))
+    judged = _judged_texts(spark, data_dir)
     trains = F.col("labeled_at") < F.lit(cutoff)
     scorer = TrainedScorer.fit(judged.where(trains), is_positive("human_label"))
     scorer.save(output_path(spark, output_dir))
@@ -110,7 +120,8 @@ def distill_stored_model(
     """Train and save a cheap imitation of the stored labels, and apply it to later comments."""
     labeled = read_input(spark, data_dir, "stored_comments").where(is_valid() & is_binary())
     trains = (F.col("published_at") < F.lit(cutoff)).eqNullSafe(True)
-    target = F.when(has_confidence(), positive_probability()).otherwise(is_positive().cast("double"))
+    bare_label = is_positive().cast("double")
+    target = F.when(has_confidence(), positive_probability()).otherwise(bare_label)
     scorer = TrainedScorer.fit(labeled.where(trains), target)
     scorer.save(output_path(spark, output_dir))
     held_out = labeled.where(~trains).withColumnRenamed("sentiment_label", "stored_label")
@@ -154,3 +165,10 @@ def truncation_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for overlong comments whether the model's token limit changes their label."""
     records = read_input(spark, data_dir, "raw_comments")
     return scorer_checks.truncation_effect(records, load_lexicon(spark, data_dir))
+
+
+def _judged_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-empty texts with their human verdicts, and nothing that an earlier model said."""
+    comments, verdicts = read_inputs(spark, data_dir, "stored_comments", "comment_labels")
+    texts = comments.select("comment_id", "comment_text").where(F.col("comment_text") != "")
+    return stage(scorer_checks.with_verdicts(texts, verdicts))

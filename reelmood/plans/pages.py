@@ -30,7 +30,8 @@ from reelmood.sources.service import NOT_RECORDED, RecordedService
 
 def parse_channel_refs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each request whether it holds a channel id or needs a search, and for what."""
-    kind = F.when(F.col("direct_id").isNotNull(), "id").when(F.col("search_term").isNotNull(), "search")
+    has_id, has_term = F.col("direct_id").isNotNull(), F.col("search_term").isNotNull()
+    kind = F.when(has_id, "id").when(has_term, "search")
     return channels.parse_requests(read_input(spark, data_dir, "channel_requests")).select(
         "request_id", kind.alias("kind"), F.coalesce("direct_id", "search_term").alias("ref_value")
     )
@@ -45,7 +46,7 @@ def resolve_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 def collect_channel_pages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Land the pages that the requests need, with the recorded pages standing in for the service."""
+    """Land the pages that the requests need, with recorded pages standing in for the service."""
     requests, recorded = read_inputs(spark, data_dir, "channel_requests", "api_pages")
     landing = LandingTable(spark, output_path(spark, output_dir))
     Collector(RecordedService(recorded), landing).collect_channels(requests)
@@ -56,7 +57,7 @@ def collect_channel_pages(
 
 
 def paged_fetch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fetch every recorded playlist and comment list again up to its budget, and say how it ends."""
+    """Fetch each recorded playlist and comment list up to its budget, and say how it ends."""
     recorded = read_input(spark, data_dir, "api_pages")
     landing = LandingTable(spark, output_path(spark, output_dir))
     fetch = partial(Collector(RecordedService(recorded), landing).fetch, stop_at_incomplete=False)

@@ -95,7 +95,7 @@ def export_catalog_records(
 def export_summary_ordered(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the video summary in order of video id, and return it numbered as the files list it."""
+    """Export the video summary by video id, and return it numbered as the files list it."""
     files = open_store(spark, data_dir, output_dir).export(schemas.SUMMARY)
     files.write(_video_summary(spark, data_dir), ordered=True)
     return files.read_numbered()

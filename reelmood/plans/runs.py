@@ -90,9 +90,10 @@ def run_status(spark: SparkSession, data_dir: str, output_dir: str | None = None
 def _inventory(store: Store) -> DataFrame:
     channels = store.channels.read()
     stored = capture_quality(channels, store.videos.read(), store.comments.read())
+    summarized = summarize_channels(store.summary.read()).select("channel_id", *COUNTS)
     return (
         channels.drop("channel_url")
         .join(stored.select("channel_id", "videos_stored", "comments_stored"), "channel_id")
-        .join(summarize_channels(store.summary.read()).select("channel_id", *COUNTS), "channel_id", "left")
+        .join(summarized, "channel_id", "left")
         .fillna(0)
     )

@@ -1,7 +1,8 @@
 WITH records AS (
     SELECT 'channels' AS table_name, channel_id AS row_key,
            [channel_id, channel_title, channel_url,
-            replace(strftime(retrieved_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%f'), '.000000', '')
+            replace(strftime(retrieved_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%f'),
+                    '.000000', '')
            ] AS fields
     FROM stored_channels
     UNION ALL

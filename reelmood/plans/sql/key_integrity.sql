@@ -6,7 +6,8 @@ WITH entries AS (
            channel_id IN (SELECT channel_id FROM stored_channels)
     FROM stored_videos
     UNION ALL
-    SELECT 'raw_videos', video_id, channel_id, channel_id IN (SELECT channel_id FROM stored_channels)
+    SELECT 'raw_videos', video_id, channel_id,
+           channel_id IN (SELECT channel_id FROM stored_channels)
     FROM raw_videos
     UNION ALL
     SELECT 'stored_comments', comment_id, video_id, video_id IN (SELECT video_id FROM stored_videos)

@@ -8,7 +8,8 @@ WITH videos AS (
     QUALIFY row_number() OVER (
         PARTITION BY video_id ORDER BY published_at DESC NULLS LAST, comment_id) <= 500
 )
-SELECT channel_id, count(DISTINCT video_id) AS videos_found, count(sentiment_label) AS total_comments,
+SELECT channel_id, count(DISTINCT video_id) AS videos_found,
+       count(sentiment_label) AS total_comments,
        count(*) FILTER (sentiment_label = 'POSITIVE') AS pos_count,
        total_comments - pos_count AS neg_count, pos_count / nullif(total_comments, 0) AS pos_pct
 FROM videos LEFT JOIN comments USING (video_id)

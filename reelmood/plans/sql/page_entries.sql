@@ -20,7 +20,8 @@ SELECT * EXCLUDE (detail, time_text),
        detail ->> '$.authorDisplayName' AS author_name,
        detail ->> '$.textDisplay' AS comment_text,
        coalesce((detail ->> '$.likeCount')::BIGINT, 0) AS like_count,
-       CASE WHEN time_text SIMILAR TO '\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:\d\d){2}(\.\d+)?(Z|[+-]\d\d:\d\d)'
+       CASE WHEN time_text
+                SIMILAR TO '\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:\d\d){2}(\.\d+)?(Z|[+-]\d\d:\d\d)'
             THEN TRY_CAST(time_text AS TIMESTAMPTZ) END AS published_at,
        CASE resource
            WHEN 'search' THEN hit_id IS NOT NULL

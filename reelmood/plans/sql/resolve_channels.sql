@@ -14,4 +14,5 @@ SELECT request_id, i.run_id,
             ELSE 'ok' END AS status,
        channel_id, c.title AS channel_title, c.uploads_playlist_id
 FROM identified i
-LEFT JOIN lookups c ON c.resource = 'channels' AND c.run_id = i.run_id AND c.request_key = channel_id
+LEFT JOIN lookups c
+    ON c.resource = 'channels' AND c.run_id = i.run_id AND c.request_key = channel_id

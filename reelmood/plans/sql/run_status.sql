@@ -16,7 +16,7 @@ WITH sound AS (
     FROM resolve_channels r
     JOIN channel_requests USING (request_id)
     LEFT JOIN sound s
-        ON s.resource = 'playlistItems' AND s.run_id = r.run_id AND request_key = uploads_playlist_id
+        ON resource = 'playlistItems' AND s.run_id = r.run_id AND request_key = uploads_playlist_id
 )
 SELECT outcomes.*, coalesce(sum(listings), 0)::BIGINT AS videos_found,
        count(*) FILTER (has_failed) AS failed_videos,

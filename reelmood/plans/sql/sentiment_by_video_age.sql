@@ -1,6 +1,7 @@
 -- uses: channel_comments
 WITH aged AS (
-    SELECT *, (epoch_us(published_at) - epoch_us(uploaded_at)) / 3600e6 AS hours FROM channel_comments
+    SELECT *, (epoch_us(published_at) - epoch_us(uploaded_at)) / 3600e6 AS hours
+    FROM channel_comments
 )
 SELECT channel_id,
        CASE WHEN hours IS NULL THEN 'unknown' WHEN hours < 0 THEN 'before'

@@ -10,7 +10,9 @@ WITH texts AS (
     FROM texts
 ), weighed AS (
     SELECT raw_text, sum(weight) FILTER (place <= 512) AS cut, sum(weight) AS whole
-    FROM (SELECT raw_text, unnest(tokens) AS word, generate_subscripts(tokens, 1) AS place FROM split)
+    FROM (
+        SELECT raw_text, unnest(tokens) AS word, generate_subscripts(tokens, 1) AS place FROM split
+    )
     JOIN sentiment_lexicon ON token = lower(word)
     GROUP BY raw_text
 )

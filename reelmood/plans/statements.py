@@ -10,6 +10,11 @@ from importlib.resources import files
 _USES = "-- uses:"
 
 
+def has_statement(name: str) -> bool:
+    """Whether SQL states what the query ``name`` returns."""
+    return (files(__package__) / "sql" / f"{name}.sql").is_file()
+
+
 def statement(name: str) -> str:
     """The statement ``name``, complete with all that it uses."""
     parts: dict[str, str] = {}

@@ -1,7 +1,5 @@
 """A word-list sentiment model that runs entirely inside the JVM."""
 
-from itertools import chain
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +25,9 @@ class Lexicon:
         max_inline_words: int = MAX_INLINE_WORDS,
     ) -> None:
         self.max_tokens = max_tokens
-        self._entries = entries.select("token", "weight")
+        self._entries = entries.select("token", "weight").where("token RLIKE '^[a-z]+$'")
         first = self._entries.take(max_inline_words + 1)
-        self._inline = dict(first) if 0 < len(first) <= max_inline_words else None
+        self._inline = _inline_sum(dict(first)) if 0 < len(first) <= max_inline_words else None
 
     def score(self, comments: DataFrame) -> DataFrame:
         """Label by the sign of the sum ``m``, with confidence ``(|m| + 1) / (|m| + 2)``."""
@@ -46,15 +44,9 @@ class Lexicon:
         """Add the summed weight of the listed ``tokens`` as ``name``, null if none is listed."""
         if self._inline is None:
             return self._weigh_by_join(rows, tokens, name)
-        weights = F.create_map(*map(F.lit, chain.from_iterable(self._inline.items())))
-        # A map is searched entry by entry, so the hashed membership test comes first.
-        listed = F.filter(tokens, lambda token: token.isin(*self._inline))
-        total = F.aggregate(
-            listed,
-            F.lit(None).cast("bigint"),
-            lambda so_far, token: F.zeroifnull(so_far) + weights[token],
-        )
-        return rows.withColumn(name, total)
+        # A generator keeps later filters from being pushed down with a second copy of the sum.
+        total = F.explode_outer(F.array(self._inline))
+        return rows.withColumn("_tokens", tokens).withColumn(name, total).drop("_tokens")
 
     def _weigh_by_join(self, rows: DataFrame, tokens: Column, name: str) -> DataFrame:
         keyed = rows.withColumn("_digest", F.sha2(F.array_join(tokens, " "), 256))
@@ -66,3 +58,16 @@ class Lexicon:
             .agg(F.sum("weight").alias(name))
         )
         return join_skewed(keyed, totals, ["_digest"], "left").drop("_digest")
+
+
+def _inline_sum(weights: dict[str, int]) -> Column:
+    """The summed weight of ``_tokens``, for words that are plain letters and safe to quote."""
+    listed = ", ".join(f"'{word}'" for word in weights)
+    entries = ", ".join(f"'{word}', {weight}" for word, weight in weights.items())
+    # A map is searched entry by entry, so the hashed membership test comes first.
+    return F.expr(
+        f"""aggregate(
+            filter(_tokens, token -> token IN ({listed})),
+            CAST(NULL AS BIGINT),
+            (total, token) -> coalesce(total, 0) + map({entries})[token])"""
+    )

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from reelmood.functions.sentiment import label_of
 from reelmood.functions.text import word_pairs
 
-# Hashing fixes the size of the model, however many different words the comments hold.
-FEATURES = 2**18
+# Terms are hashed to about one feature per training comment, within these powers of two.
+MIN_FEATURE_BITS = 14
+MAX_FEATURE_BITS = 20
 # The penalty on squared weights, in units of training comments: more data outweighs it.
 PRIOR_STRENGTH = 2.0
-MAX_ITERATIONS = 30
-TOLERANCE = 1e-4
+MAX_ITERATIONS = 50
+TOLERANCE = 1e-2
 
 # A word in any script, or a single symbol such as an emoji.
 _TOKEN = r"[\p{L}\p{M}]+|\p{So}"
@@ -27,8 +28,10 @@ class TrainedScorer:
         self._model = model
 
     @classmethod
-    def fit(cls, comments: DataFrame, target: Column, features: int = FEATURES) -> "TrainedScorer":
+    def fit(cls, comments: DataFrame, target: Column) -> "TrainedScorer":
         """Learn from ``comment_text`` alone. ``target`` is each text's probability of POSITIVE."""
+        size = comments.count()
+        features = 2 ** min(max(size.bit_length(), MIN_FEATURE_BITS), MAX_FEATURE_BITS)
         probability = target.cast("double")
         both_labels = F.posexplode(F.array(1 - probability, probability)).alias("label", "weight")
         examples = comments.select("comment_text", both_labels).where(F.col("weight") > 0)
@@ -40,7 +43,7 @@ class TrainedScorer:
             probabilityCol="_probability",
             rawPredictionCol="",
             predictionCol="",
-            regParam=PRIOR_STRENGTH / (comments.count() + 2),
+            regParam=PRIOR_STRENGTH / (size + 2),
             standardization=False,
             maxIter=MAX_ITERATIONS,
             tol=TOLERANCE,

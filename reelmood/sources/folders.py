@@ -1,9 +1,12 @@
 """Folders on any file system that Spark can reach, and numbered versions inside them."""
 
+import posixpath
 import re
 import uuid
 from dataclasses import dataclass
+from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 FULL = "full"
@@ -12,6 +15,7 @@ CHANGES = "changes"
 # Writer options that make Spark leave the marker by which a finished version is recognized.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
 _VERSION_NAME = re.compile(rf"(\d{{10}})-({FULL}|{CHANGES})-[0-9a-f]{{8}}")
 
 
@@ -21,29 +25,36 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def exists(self) -> bool:
-        return self._files.exists(self._location)
-
     def create(self) -> None:
+        """Make the folder and its parents, unless they exist."""
         self._files.mkdirs(self._location)
 
+    def holds(self, name: str) -> bool:
+        """Whether a file or folder exists at this relative path."""
+        return self._files.exists(self._location.suffix(f"/{name}"))
+
     def names(self) -> list[str]:
         """The names of the entries, none if the folder is absent."""
-        if not self.exists():
+        if not self._files.exists(self._location):
             return []
-        entries = self._files.listStatus(self._location)
-        return [entries[place].getPath().getName() for place in range(len(entries))]
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._location)]
 
     def size(self) -> int:
         """Bytes in all files below the folder."""
         return self._files.getContentSummary(self._location).getLength()
 
+    @cached_property
+    def _location(self) -> JavaObject:
+        return getattr(self.spark._jvm, _HADOOP_PATH)(self.path)
+
+    @cached_property
+    def _files(self) -> JavaObject:
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
 
 class TemporaryFolder(Folder):
     """A new, uniquely named folder that lasts until ``remove`` or the end of the application."""
@@ -108,4 +119,4 @@ class Versions:
         return [Version(int(name[1]), name[2], f"{self._folder.path}/{name[0]}") for name in names]
 
     def _is_finished(self, version: Version) -> bool:
-        return Folder(self._folder.spark, f"{version.path}/_SUCCESS").exists()
+        return self._folder.holds(f"{posixpath.basename(version.path)}/_SUCCESS")

@@ -1,6 +1,6 @@
 """Upserts on plain Parquet."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmood.operators.keyed import latest_per_key
@@ -32,6 +32,7 @@ class KeyedTable:
         self.versions = Versions(parent / spec.name)
         self._spark = parent.spark
         self._step = step
+        self._marked_schema = schema_of(spec.schema, **{_VERSION: BIGINT, _REMOVED: BOOLEAN})
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The rows of the table, or just those that match a row of ``only`` in all its columns."""
@@ -54,7 +55,7 @@ class KeyedTable:
         """
         if number := self._next_number():
             removed = F.lit(False) if remove is None else remove
-            marks = [F.lit(number).cast(BIGINT).alias(_VERSION), removed.alias(_REMOVED)]
+            marks = [F.lit(number).alias(_VERSION), removed.alias(_REMOVED)]
             self._write(self._conform(rows, *marks), number, CHANGES)
             if number >= MIN_CHANGES_TO_COMPACT and self._needs_compaction():
                 self.compact()
@@ -79,14 +80,15 @@ class KeyedTable:
         changes = self._scan(change_paths, only)
         untouched = _matching(rows, changes.select(*self.spec.key), "left_anti")
         if len(change_paths) > 1:
-            changes = latest_per_key(changes, self.spec.key, [_VERSION])
+            # A key has at most one row per version, so no window here is large.
+            newest = F.max(_VERSION).over(Window.partitionBy(*self.spec.key))
+            changes = changes.withColumn(_REMOVED, F.col(_REMOVED) | (F.col(_VERSION) < newest))
         return untouched.unionByName(changes.where(~F.col(_REMOVED)).drop(_VERSION, _REMOVED))
 
     def _scan(self, paths: list[str], only: DataFrame | None) -> DataFrame:
-        schema = schema_of(self.spec.schema, **{_VERSION: BIGINT, _REMOVED: BOOLEAN})
         if not paths:
-            return self._spark.createDataFrame([], schema).limit(0)
-        rows = self._spark.read.schema(schema).parquet(*paths)
+            return self._spark.createDataFrame([], self._marked_schema).limit(0)
+        rows = self._spark.read.schema(self._marked_schema).parquet(*paths)
         return rows if only is None else _matching(rows, only, "left_semi")
 
     def _next_number(self) -> int | None:
@@ -96,8 +98,8 @@ class KeyedTable:
         return self._step if self._step > last else None
 
     def _conform(self, rows: DataFrame, *marks: Column) -> DataFrame:
-        columns = [F.col(field.name).cast(field.dataType) for field in self.spec.schema]
-        return rows.select(*columns, *marks)
+        schema = self._marked_schema if marks else self.spec.schema
+        return rows.select(*self.spec.schema.names, *marks).to(schema)
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> None:
         rows.write.options(**MARK_SUCCESS).parquet(self.versions.new_path(number, kind))

@@ -22,18 +22,19 @@ class LandingTable:
 
     def has_pages(self, resource: str, page_no: int) -> bool:
         """Whether anything has been written for this resource and page number."""
-        return self._partition(resource, page_no).exists()
+        return self._folder.holds(_partition(resource, page_no))
 
     def read_pages(self, resource: str, page_no: int) -> DataFrame:
         """The pages of one resource and page number, without listing any other partition."""
-        path = self._partition(resource, page_no).path
+        path = (self._folder / _partition(resource, page_no)).path
         responses = self._spark.read.schema(RESPONSES).parquet(path)
         return responses.withColumns({"resource": F.lit(resource), "page_no": F.lit(page_no)})
 
     def append(self, resource: str, page_no: int, responses: DataFrame) -> None:
         """Add responses for one resource and page number."""
-        path = self._partition(resource, page_no).path
+        path = (self._folder / _partition(resource, page_no)).path
         responses.select(*RESPONSES.names).write.mode("append").parquet(path)
 
-    def _partition(self, resource: str, page_no: int) -> Folder:
-        return self._folder / f"resource={resource}/page_no={page_no}"
+
+def _partition(resource: str, page_no: int) -> str:
+    return f"resource={resource}/page_no={page_no}"

@@ -72,7 +72,8 @@ class RecordedService:
         answers = requests.join(distinct_pages(self._pages.where(asked)), list(FETCH_KEY), "left")
         error = F.when(F.col("fetched_at").isNull(), NOT_RECORDED).otherwise(F.col("error"))
         fetched_at = F.coalesce("fetched_at", F.current_timestamp())
-        return answers.select(*FETCH_KEY, "body", error.alias("error"), fetched_at.alias("fetched_at"))
+        filled = answers.withColumns({"error": error, "fetched_at": fetched_at})
+        return filled.select(*RESPONSES.names)
 
 
 class HttpClient:

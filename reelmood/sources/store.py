@@ -51,10 +51,12 @@ class Store:
         """Replace the video summary with one computed from everything stored."""
         self.summary.replace(summarize_videos(self.comments.read(), self.videos.read()))
 
-    def export_tables(self) -> None:
-        """Export the four main tables as CSV, the summary in order of video id."""
+    def publish(self) -> None:
+        """Refresh the summary and export the main tables as CSV, the summary by video id."""
 
         def export(table: KeyedTable) -> None:
+            if table is self.summary:
+                self.refresh_summary()
             self.export(table.spec).write(table.read(), ordered=table is self.summary)
 
         concurrently(self.spark, *(partial(export, table) for table in self._main_tables))

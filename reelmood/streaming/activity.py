@@ -29,7 +29,9 @@ BURSTS = TableSpec(
     ("video_id", "burst_start"),
     schema_of(video_id=STRING, burst_start=TIMESTAMP, burst_end=TIMESTAMP, comment_count=BIGINT),
 )
-BURST_SLOTS = TableSpec("burst_slots", ("video_id", "slot"), schema_of(BURSTS.schema, slot=TIMESTAMP))
+BURST_SLOTS = TableSpec(
+    "burst_slots", ("video_id", "slot"), schema_of(BURSTS.schema, slot=TIMESTAMP)
+)
 
 
 class IngestMonitor(StreamJob):
@@ -83,7 +85,8 @@ class CommentBursts(StreamJob):
     def prepare(self, *feeds: DataFrame) -> DataFrame:
         (records,) = feeds
         events = records.select("video_id", "comment_id", "published_at").dropna().distinct()
-        return events.groupBy("video_id", floor_instant("published_at", self._gap).alias("slot")).agg(
+        slot = floor_instant("published_at", self._gap).alias("slot")
+        return events.groupBy("video_id", slot).agg(
             F.min("published_at").alias("burst_start"),
             F.max("published_at").alias("burst_end"),
             F.count("*").alias("comment_count"),

@@ -46,7 +46,8 @@ class PageIngest(StreamJob):
     def apply(self, batch: DataFrame, step: int) -> None:
         is_faulty = F.col("verdict") != "ok"
         pages = parse_pages(distinct_pages(batch), COMMENT_THREADS)
-        with staged(self.spark, pages.withColumn("body", F.when(is_faulty, F.col("body")))) as parsed:
+        slimmed = pages.withColumn("body", F.when(is_faulty, F.col("body")))
+        with staged(self.spark, slimmed) as parsed:
             video_id = F.col("request_key").alias("video_id")
             items = page_items(parsed, COMMENT_THREADS, "run_id", video_id, "page_no")
             comments, faults = comment_rows(items, self._scorer), _faults(parsed.where(is_faulty))
@@ -91,6 +92,7 @@ class CommentUpsert(StreamJob):
 
 def _faults(pages: DataFrame) -> DataFrame:
     gaps = F.transform("items", lambda item, place: F.when(item.isNull(), place + 1))
-    places = F.concat(F.array(F.lit(None).cast("int")), F.coalesce(F.array_compact(gaps), F.array()))
+    whole_page = F.array(F.lit(None).cast("int"))
+    places = F.concat(whole_page, F.coalesce(F.array_compact(gaps), F.array()))
     faults = pages.withColumn("page_item_no", F.explode(places))
     return faults.withColumn("body", F.when(F.col("page_item_no").isNull(), F.col("body")))

@@ -58,7 +58,9 @@ class OpinionJob(StreamJob):
         """Update the job's tables from one step's signed opinions."""
 
     def _admit_comments(self, batch: DataFrame, step: int) -> AbstractContextManager[DataFrame]:
-        records = batch.select("comment_id", "record_id", "video_id", "published_at", "comment_text")
+        records = batch.select(
+            "comment_id", "record_id", "video_id", "published_at", "comment_text"
+        )
         return self._opinions.admit(
             records, step, lambda fresh: with_sentiment(fresh, self._scorer).drop("comment_text")
         )

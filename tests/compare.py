@@ -33,7 +33,8 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
 
 
 def _types(table: pa.Table) -> list[str]:
-    return ["timestamp" if pa.types.is_timestamp(kind) else str(kind) for kind in table.schema.types]
+    kinds = table.schema.types
+    return ["timestamp" if pa.types.is_timestamp(kind) else str(kind) for kind in kinds]
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
