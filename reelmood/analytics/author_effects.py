@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reelmood.functions.sentiment import has_author, is_binary, share, summed
 from reelmood.operators.keyed import join_skewed
 from reelmood.operators.summaries import video_counts
-from reelmood.sources.scratch import stage
+from reelmood.sources.scratch import RollingStage, stage
 
 PENALTY = 5.0
 TOLERANCE = 1e-9
@@ -60,8 +60,9 @@ def _solve(equations: DataFrame, links: DataFrame, tolerance: float) -> DataFram
     residual, diagonal = F.col("residual"), F.col("diagonal")
     direction, image = F.col("direction"), F.col("image")
     state = equations.withColumns({"effect": F.lit(0.0), "direction": residual / diagonal})
+    advance = RollingStage()
     for _ in range(MAX_ITERATIONS):
-        state = stage(_with_image(state, links))
+        state = advance(_with_image(state, links))
         correction, norm, curvature, overlap, image_norm = state.agg(
             F.zeroifnull(F.max(F.abs(residual / diagonal))),
             F.sum(residual * residual / diagonal),

@@ -11,6 +11,8 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+_ASCII_WORD = r"\p{Alpha}+"
+
 
 def strip(text: Column | str) -> Column:
     """The text without white space at its ends."""
@@ -29,10 +31,10 @@ def is_blank(text: Column | str) -> Column:
 
 def words(text: Column | str, limit: int | None = None) -> Column:
     """The runs of ASCII letters in the text, lower-cased: all of them or the first ``limit``."""
-    # Other characters go before lower-casing, which would turn the Kelvin sign into a "k".
-    letters = F.lower(F.regexp_replace(text, "[^A-Za-z ]+", " "))
-    found = F.array_remove(F.split(letters, " "), "")
-    return found if limit is None else F.slice(found, 1, limit)
+    found = F.regexp_extract_all(text, F.lit(_ASCII_WORD), 0)
+    kept = found if limit is None else F.slice(found, 1, limit)
+    # Lower-casing comes last, since it would turn the Kelvin sign into a "k".
+    return F.transform(kept, lambda word: F.lower(word))
 
 
 def word_pairs(tokens: Column) -> Column:

@@ -26,7 +26,7 @@ from reelmood.operators.pages import (
     Resource,
     parse_pages,
 )
-from reelmood.schemas import FETCH_KEY
+from reelmood.schemas import BIGINT, FETCH_KEY, STRING
 from reelmood.settings import DEFAULT_LIMITS, HOST, Limits
 from reelmood.sources.landing import LandingTable
 from reelmood.sources.scratch import stage

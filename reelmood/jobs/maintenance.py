@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmood import schemas
-from reelmood.operators.keyed import join_skewed
 from reelmood.operators.records import comment_rows, keyless_records, newest_records, video_rows
 from reelmood.operators.summaries import summarize_videos
 from reelmood.scoring.scorer import Scorer, with_sentiment
@@ -45,8 +44,7 @@ def load_and_summarize(store: Store, records: DataFrame, scorer: Scorer) -> None
     with staged(store.spark, rows.join(origins, "comment_id", "left")) as incoming:
         videos = F.explode(F.array("video_id", "origin")).alias("video_id")
         touched = incoming.select(videos).dropna().distinct()
-        on_touched = join_skewed(store.comments.read(), touched, ["video_id"], "left_semi")
-        staying = on_touched.join(incoming, "comment_id", "left_anti")
+        staying = store.comments.read(only=touched).join(incoming, "comment_id", "left_anti")
         merged = staying.unionByName(incoming.select(*staying.columns))
         summary = touched.join(summarize_videos(merged, store.videos.read()), "video_id", "left")
         store.summary.upsert(summary, remove=F.col("total_comments").isNull())

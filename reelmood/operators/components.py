@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.operators.keyed import join_skewed
-from reelmood.sources.scratch import stage
+from reelmood.sources.scratch import RollingStage
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -16,6 +16,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
     ``edges`` has distinct pairs of ``low`` < ``high``. The roots themselves get no row.
     """
+    stage = RollingStage()
     edges = stage(edges)
     while not _are_stars(edges):
         edges = stage(_small_star(_large_star(edges)))

@@ -7,6 +7,7 @@ slice edges carries the results across the cuts.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,75 +21,88 @@ SLICE = "_slice"
 MAX_GROUP_ROWS_SETTING = "spark.reelmood.maxGroupRows"
 MAX_GROUP_ROWS = 100_000
 
+_Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows in groups with non-null keys, each in a total ascending ``order``.
+    """Rows in groups with non-null keys, each group in a total ``order``.
 
-    Where ``source`` has the column ``SLICE`` and it is not null, it names the row's slice, and
-    the slices of a group follow each other in its order.
+    The groups in ``whole`` fit into a task. Those in ``sliced`` have the extra column ``SLICE``,
+    whose ascending values follow the order. At least one of the two is present.
     """
 
-    source: DataFrame
     group: Sequence[str]
     order: Sequence[Column | str]
+    whole: DataFrame | None = None
+    sliced: DataFrame | None = None
 
     @property
     def rows(self) -> DataFrame:
-        """The rows with all columns added so far."""
-        return self.source.drop(SLICE)
+        """All rows, with the columns added so far."""
+        parts = [part.drop(SLICE) for part in (self.whole, self.sliced) if part is not None]
+        return reduce(DataFrame.unionByName, parts)
 
     def numbered(self, name: str) -> "OrderedGroups":
         """Add each row's place in its group, from 1."""
-        counted = self.with_totals_before(**{name: F.lit(1)}).source
-        return replace(self, source=counted.withColumn(name, F.col(name) + 1))
+
+        def from_one(rows: DataFrame) -> DataFrame:
+            return rows.withColumn(name, F.col(name) + 1)
+
+        return self.with_totals_before(**{name: F.lit(1)})._change(from_one, from_one)
 
     def with_totals_before(self, **amounts: Column) -> "OrderedGroups":
         """Add, for each named amount, its sum over the earlier rows of the group."""
-        local = self.source.withColumns(_sums_before(amounts, self._within_slice()))
-        if not self._is_cut():
-            return replace(self, source=local)
-
-        carried = {f"_carried_{name}": F.col(name) for name in amounts}
-        offsets = (
-            self.source.where(F.col(SLICE).isNotNull())
-            .groupBy(*self.group, SLICE)
-            .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-            .withColumns(_sums_before(carried, Window.partitionBy(*self.group).orderBy(SLICE)))
-            .drop(*amounts)
-        )
-        totals = {name: F.col(name) + F.zeroifnull(f"_carried_{name}") for name in amounts}
-        joined = local.join(offsets, [*self.group, SLICE], "left")
-        return replace(self, source=joined.withColumns(totals).select(*local.columns))
+
+        def plainly(rows: DataFrame) -> DataFrame:
+            return rows.withColumns(_sums_before(amounts, self._window()))
+
+        def across_slices(rows: DataFrame) -> DataFrame:
+            carried = {f"_carried_{name}": F.col(name) for name in amounts}
+            offsets = (
+                rows.groupBy(*self.group, SLICE)
+                .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+                .withColumns(_sums_before(carried, Window.partitionBy(*self.group).orderBy(SLICE)))
+                .drop(*amounts)
+            )
+            local = rows.withColumns(_sums_before(amounts, self._window(SLICE)))
+            totals = {name: F.col(name) + F.col(f"_carried_{name}") for name in amounts}
+            joined = local.join(offsets, [*self.group, SLICE])
+            return joined.withColumns(totals).select(*local.columns)
+
+        return self._change(plainly, across_slices)
 
     def with_neighbors(
         self, reach: int, columns: Callable[[WindowSpec], dict[str, Column]]
     ) -> "OrderedGroups":
         """Add new window columns that look at most ``reach`` rows back or ahead."""
-        within = self._within_slice()
-        local = self.source.withColumns(columns(within))
-        if not self._is_cut():
-            return replace(self, source=local)
-
-        whole_slice = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        place = F.row_number().over(within)
-        depth = F.least(place, F.count("*").over(whole_slice) - place + 1)
-        measured = local.withColumn("_depth", depth)
-        settled = measured.where(F.col(SLICE).isNull() | (F.col("_depth") > reach))
-        # All neighbors of a row near a cut lie within twice the reach of that cut.
-        mended = (
-            measured.where(F.col(SLICE).isNotNull() & (F.col("_depth") <= 2 * reach))
-            .withColumns(columns(Window.partitionBy(*self.group).orderBy(SLICE, *self.order)))
-            .where(F.col("_depth") <= reach)
-        )
-        return replace(self, source=settled.unionByName(mended).drop("_depth"))
-
-    def _is_cut(self) -> bool:
-        return SLICE in self.source.columns
-
-    def _within_slice(self) -> WindowSpec:
-        keys = [*self.group, SLICE] if self._is_cut() else self.group
-        return Window.partitionBy(*keys).orderBy(*self.order)
+
+        def plainly(rows: DataFrame) -> DataFrame:
+            return rows.withColumns(columns(self._window()))
+
+        def across_slices(rows: DataFrame) -> DataFrame:
+            within = self._window(SLICE)
+            all_rows = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            place = F.row_number().over(within)
+            depth = F.least(place, F.count("*").over(all_rows) - place + 1)
+            local = rows.withColumns({**columns(within), "_depth": depth})
+            # All neighbors of a row near a cut lie within twice the reach of that cut.
+            mended = (
+                local.where(F.col("_depth") <= 2 * reach)
+                .withColumns(columns(self._window()))
+                .where(F.col("_depth") <= reach)
+            )
+            return stage(local.where(F.col("_depth") > reach).unionByName(mended).drop("_depth"))
+
+        return self._change(plainly, across_slices)
+
+    def _window(self, *further_keys: str) -> WindowSpec:
+        return Window.partitionBy(*self.group, *further_keys).orderBy(*self.order)
+
+    def _change(self, on_whole: _Step, on_sliced: _Step) -> "OrderedGroups":
+        whole = None if self.whole is None else on_whole(self.whole)
+        sliced = None if self.sliced is None else on_sliced(self.sliced)
+        return replace(self, whole=whole, sliced=sliced)
 
 
 def in_groups(
@@ -106,17 +120,16 @@ def in_groups(
     sizes = (rows if sized_by is None else sized_by).groupBy(*group).count()
     large = sizes.where(F.col("count") > limit).select(*group)
     if large.isEmpty():
-        return OrderedGroups(rows, group, order)
+        return OrderedGroups(group, order, whole=rows)
     large = stage(large)
-    cut = _cut(join_skewed(rows, large, group, "left_semi"), [*group, *order])
-    whole = join_skewed(rows, large, group, "left_anti")
-    together = cut.unionByName(whole, allowMissingColumns=True).select(*rows.columns, SLICE)
-    return OrderedGroups(together, group, order)
+    whole = join_skewed(rows, large, group, "left_anti").select(*rows.columns)
+    sliced = _cut(join_skewed(rows, large, group, "left_semi"), [*group, *order])
+    return OrderedGroups(group, order, whole, sliced)
 
 
 def in_one_sequence(rows: DataFrame, order: Sequence[Column | str]) -> OrderedGroups:
     """Order a whole table as a single group."""
-    return OrderedGroups(_cut(rows, order), [], order)
+    return OrderedGroups([], order, sliced=_cut(rows, order))
 
 
 def _cut(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

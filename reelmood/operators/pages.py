@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,12 +79,12 @@ COMMENT_THREADS = Resource(
     paged=True,
 )
 RESOURCES = (SEARCH, CHANNEL_DETAILS, PLAYLIST_ITEMS, COMMENT_THREADS)
+_UNKNOWN = Resource(name="", item_schema="id: STRING", columns={"id": "id"}, required=())
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_unparsed",
-}
+_STRICT_JSON = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'unparsed')"""
 
 
 def pages_of(pages: DataFrame, resource: Resource) -> DataFrame:
@@ -106,44 +105,9 @@ def parse_pages(pages: DataFrame, resource: Resource) -> DataFrame:
     from 1) and ``next_token``. All but the verdict are null on a broken page, which is one that
     has an error or is malformed.
     """
-    # Spark's parser ignores whatever follows a JSON value. Inside an envelope, trailing text
-    # either breaks the parse, adds a second value or cuts off the closing field.
-    envelope = F.from_json(
-        F.concat(F.lit('{"_values":['), "body", F.lit('],"_closed":true}')),
-        f"""_values ARRAY<STRUCT<
-                nextPageToken: STRING, items: ARRAY<STRUCT<{resource.item_schema}>>>>,
-            _closed BOOLEAN,
-            _unparsed STRING""",
-        _STRICT_JSON,
-    )
-    return (
-        pages_of(pages, resource)
-        # A generator keeps later filters from being pushed down with a second copy of the parse.
-        .select("*", F.inline_outer(F.array(envelope)))
-        .selectExpr(
-            *pages.columns,
-            """CASE WHEN error IS NULL AND _closed AND _unparsed IS NULL AND size(_values) = 1
-                    THEN _values[0] END AS _page""",
-        )
-        .selectExpr(
-            *pages.columns,
-            "_page.nextPageToken AS next_token",
-            f"""CASE WHEN _page IS NOT NULL THEN
-                    coalesce(transform(_page.items, item -> {_flat_item(resource)}), array())
-                END AS items""",
-        )
-        .selectExpr(
-            "*",
-            "array_size(items) AS item_count",
-            "array_size(filter(items, item -> item IS NULL)) AS incomplete_items",
-            """nullifzero(array_position(transform(items, item -> item IS NULL), true))
-                   AS first_incomplete""",
-            """CASE WHEN error IS NOT NULL THEN 'error'
-                    WHEN items IS NULL THEN 'malformed'
-                    WHEN exists(items, item -> item IS NULL) THEN 'incomplete'
-                    ELSE 'ok' END AS verdict""",
-        )
-    )
+    # A generator keeps later filters from being pushed down with a second copy of the parse.
+    content = f"inline_outer(array({_content(resource)}))"
+    return _with_verdict(pages_of(pages, resource).selectExpr("*", content))
 
 
 def is_broken() -> Column:
@@ -170,17 +134,52 @@ def flatten_pages(pages: DataFrame, resource: Resource, key_name: str) -> DataFr
 
 def judge_pages(pages: DataFrame) -> DataFrame:
     """One row per page with its verdict and number of ``copies``. Only bad pages keep a body."""
-    parsed = (parse_pages(pages, resource).drop("items") for resource in RESOURCES)
+
+    def outline(resource: Resource) -> str:
+        return f"transform({_content(resource)}.items, item -> nullif(item IS NULL, true))"
+
+    cases = " ".join(f"WHEN '{resource.name}' THEN {outline(resource)}" for resource in RESOURCES)
+    items = f"CASE resource {cases} ELSE {outline(_UNKNOWN)} END"
     return (
-        reduce(DataFrame.unionByName, parsed)
+        _with_verdict(pages.selectExpr("*", f"explode_outer(array({items})) AS items"))
         .withColumn("body", F.when(F.col("verdict") != "ok", F.col("body")))
         .groupBy(*pages.columns, "verdict", "item_count", "incomplete_items")
         .agg(F.count("*").alias("copies"))
     )
 
 
-def _flat_item(resource: Resource) -> str:
-    """SQL for the columns of ``item`` as a struct, or null if the item is incomplete."""
-    complete = " AND ".join(f"item.{path} IS NOT NULL" for path in resource.required)
+def _content(resource: Resource) -> str:
+    """SQL for a struct of a page's ``next_token`` and flat ``items``, null if it is broken."""
+    page = f"STRUCT<nextPageToken: STRING, items: ARRAY<STRUCT<{resource.item_schema}>>>"
+    complete = " AND ".join(f"item.{path} IS NOT NULL" for path in resource.required) or "true"
     columns = ", ".join(f"item.{path} AS {name}" for name, path in resource.columns.items())
-    return f"CASE WHEN {complete} THEN struct({columns}) END"
+    # Spark's parser ignores whatever follows a JSON value. Inside an envelope, trailing text
+    # either breaks the parse, adds a second value or cuts off the closing field.
+    return f"""transform(
+        array(from_json(
+            '{{"pages":[' || body || '],"closed":true}}',
+            'pages ARRAY<{page}>, closed BOOLEAN, unparsed STRING',
+            {_STRICT_JSON})),
+        envelope -> CASE
+            WHEN error IS NULL AND envelope.closed AND envelope.unparsed IS NULL
+                AND size(envelope.pages) = 1 AND get(envelope.pages, 0) IS NOT NULL
+            THEN struct(
+                envelope.pages[0].nextPageToken AS next_token,
+                transform(
+                    coalesce(envelope.pages[0].items, array()),
+                    item -> CASE WHEN {complete} THEN struct({columns}) END) AS items)
+        END)[0]"""
+
+
+def _with_verdict(pages: DataFrame) -> DataFrame:
+    return pages.selectExpr(
+        "*",
+        "array_size(items) AS item_count",
+        "array_size(filter(items, item -> item IS NULL)) AS incomplete_items",
+        """nullifzero(array_position(transform(items, item -> item IS NULL), true))
+               AS first_incomplete""",
+        """CASE WHEN error IS NOT NULL THEN 'error'
+                WHEN items IS NULL THEN 'malformed'
+                WHEN exists(items, item -> item IS NULL) THEN 'incomplete'
+                ELSE 'ok' END AS verdict""",
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelmood.functions.sentiment import label_of
 from reelmood.functions.text import word_pairs
+from reelmood.sources.scratch import staged
 
 # Terms are hashed to about one feature per training comment, within these powers of two.
 MIN_FEATURE_BITS = 14
@@ -32,23 +33,24 @@ class TrainedScorer:
         """Learn from ``comment_text`` alone. ``target`` is each text's probability of POSITIVE."""
         size = comments.count()
         features = 2 ** min(max(size.bit_length(), MIN_FEATURE_BITS), MAX_FEATURE_BITS)
-        probability = target.cast("double")
-        both_labels = F.posexplode(F.array(1 - probability, probability)).alias("label", "weight")
-        examples = comments.select("comment_text", both_labels).where(F.col("weight") > 0)
-        # One wordless example of each label keeps the intercept finite if a label never occurs.
-        prior = comments.sparkSession.range(2, numPartitions=1).select(F.lit(""), "id", F.lit(1.0))
+        targets = comments.select("comment_text", target.cast("double").alias("target"))
+        # One wordless, undecided example keeps the intercept finite if a label never occurs.
+        prior = comments.sparkSession.range(1, numPartitions=1).select(F.lit(""), F.lit(0.5))
+        examples = _with_features(targets.union(prior), features).drop("comment_text")
+        both_labels = F.posexplode(F.array(1 - F.col("target"), "target")).alias("label", "weight")
         regression = LogisticRegression(
             featuresCol="_features",
             weightCol="weight",
             probabilityCol="_probability",
             rawPredictionCol="",
             predictionCol="",
-            regParam=PRIOR_STRENGTH / (size + 2),
+            regParam=PRIOR_STRENGTH / (size + 1),
             standardization=False,
             maxIter=MAX_ITERATIONS,
             tol=TOLERANCE,
         )
-        return cls(regression.fit(_with_features(examples.union(prior), features)))
+        with staged(comments.sparkSession, examples) as hashed:
+            return cls(regression.fit(hashed.select("_features", both_labels).where("weight > 0")))
 
     @classmethod
     def load(cls, path: str) -> "TrainedScorer":

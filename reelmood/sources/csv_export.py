@@ -75,8 +75,8 @@ class CsvExport:
             F.col("_metadata.file_name").alias(SLICE),
             F.monotonically_increasing_id().alias("_place_in_file"),
         )
-        numbered = OrderedGroups(rows, [], ["_place_in_file"]).numbered("record_no").rows
-        return numbered.select("record_no", *self.spec.schema.names)
+        in_file_order = OrderedGroups([], [SLICE, "_place_in_file"], sliced=rows)
+        return in_file_order.numbered("record_no").rows.select("record_no", *self.spec.schema.names)
 
     def read_records(self) -> DataFrame:
         """Each record's exact text as ``csv_record``, with its first field as ``row_key``."""

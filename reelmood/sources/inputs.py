@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmood import schemas
+from reelmood.sources.folders import Folder
 
 INPUT_SCHEMAS = {
     "channel_requests": schemas.REQUESTS,
@@ -34,6 +35,8 @@ def stream_input(
     spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """An input table as a stream of its files. A backlog is taken in batches of bounded size."""
+    if not Folder(spark, data_dir).holds(f"{name}.parquet"):
+        raise FileNotFoundError(f"{data_dir} has no table {name}")
     # The file source refuses a path that is a single file, but accepts a pattern matching it.
     pattern = f"{data_dir}/{{{name}}}.parquet"
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])

@@ -89,12 +89,14 @@ class KeyedTable:
         if not paths:
             return self._spark.createDataFrame([], self._marked_schema).limit(0)
         rows = self._spark.read.schema(self._marked_schema).parquet(*paths)
-        return rows if only is None else _matching(rows, only, "left_semi")
+        return rows if only is None else _matching(rows, only.distinct(), "left_semi")
 
     def _next_number(self) -> int | None:
         last = self.versions.last_number()
         if self._step is None:
             return last + 1
+        if self._step < last:
+            raise ValueError(f"{self.spec.name} is past step {self._step}; was a checkpoint lost?")
         return self._step if self._step > last else None
 
     def _conform(self, rows: DataFrame, *marks: Column) -> DataFrame:

@@ -52,6 +52,20 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+class RollingStage:
+    """Stages the successive states of a loop, and frees each once the next has been written."""
+
+    def __init__(self) -> None:
+        self._folder: TemporaryFolder | None = None
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        previous, self._folder = self._folder, TemporaryFolder(scratch_root(rows.sparkSession))
+        state = _write_and_read(rows, self._folder)
+        if previous is not None:
+            previous.remove()
+        return state
+
+
 def _write_and_read(rows: DataFrame, folder: Folder) -> DataFrame:
     rows.write.mode("append").parquet(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)

@@ -1,5 +1,12 @@
-"""Streams that watch volume and timing. Nothing here is ever edited, so Spark's own state does."""
+"""Streams that watch the volume and timing of comments.
 
+What they count is never taken back, so Spark's own stateful operators are enough. They set no
+watermark, because a row may be weeks late; their state grows with the number of distinct rows.
+"""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,6 +56,7 @@ class IngestMonitor(StreamJob):
                 is_blank("comment_text").alias("blank"),
                 micros_between("published_at", "fetched_at").alias("age"),
             )
+            .transform(_thin_out_copies)
             .dropDuplicates(["record_id"])
             .groupBy(F.window("fetched_at", MONITOR_WINDOW).start.alias("window_start"))
             .agg(
@@ -84,7 +92,8 @@ class CommentBursts(StreamJob):
 
     def prepare(self, *feeds: DataFrame) -> DataFrame:
         (records,) = feeds
-        events = records.select("video_id", "comment_id", "published_at").dropna().distinct()
+        sightings = records.select("video_id", "comment_id", "published_at").dropna()
+        events = _thin_out_copies(sightings).distinct()
         slot = floor_instant("published_at", self._gap).alias("slot")
         return events.groupBy("video_id", slot).agg(
             F.min("published_at").alias("burst_start"),
@@ -95,7 +104,7 @@ class CommentBursts(StreamJob):
     def apply(self, batch: DataFrame, step: int) -> None:
         with staged(self.spark, batch) as changed:
             self.store.table(BURST_SLOTS, step).upsert(changed)
-            touched = changed.select("video_id").distinct()
+            touched = changed.select("video_id")
             slots = self.store.table(BURST_SLOTS).read(only=touched)
             self.store.table(BURSTS, step).replace_part(touched, self._join_slots(slots))
 
@@ -116,3 +125,18 @@ class CommentBursts(StreamJob):
             )
             .drop("burst_no")
         )
+
+
+def _thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the repeats within each Arrow batch.
+
+    Streaming deduplication has no step before its shuffle, so without this a flood of copies of
+    one row would all go to a single task.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_rows, rows.schema)

@@ -126,7 +126,7 @@ class NegativeAlerts(HourlySentiment):
 
     def count(self, signed: DataFrame, step: int) -> None:
         super().count(signed, step)
-        touched = signed.select("video_id").distinct()
+        touched = signed.select("video_id")
         alerts = (
             self.store.table(self._hours)
             .read(only=touched)
@@ -171,7 +171,7 @@ class EarlyReactions(OpinionJob):
             self._admit_comments(batch, step) as comments,
         ):
             moved, edited = self._uploads.signed(videos), self._opinions.signed(comments)
-            commented = self._uploads.before(step + 1, only=edited.select("video_id").distinct())
+            commented = self._uploads.before(step + 1, only=edited.select("video_id"))
             pairs = join_skewed(self._opinions.before(step), moved, ["video_id"]).unionByName(
                 join_skewed(edited, commented, ["video_id"])
             )

@@ -66,10 +66,11 @@ def test_a_hot_key_is_split_even_between_aggregations_on_that_key(rows, configur
 
 
 def test_only_large_groups_are_cut(rows):
-    slices = in_groups(rows, ["key"], ["id"]).source.groupBy("key").agg(F.count_distinct(SLICE))
-    slices = dict(slices.collect())
+    groups = in_groups(rows, ["key"], ["id"])
+    slices = dict(groups.sliced.groupBy("key").agg(F.count_distinct(SLICE)).collect())
     assert slices[0] > 1
-    assert slices[1] == 0
+    assert 1 not in slices
+    assert max(size for _, size in groups.whole.groupBy("key").count().collect()) == 10
 
 
 @pytest.mark.parametrize("reach", [1, 9, 400])

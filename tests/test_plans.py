@@ -51,7 +51,7 @@ def test_items_come_from_a_single_parse_of_the_right_resource(plan, name):
 )
 def test_the_lexicon_tokenizes_once_and_without_python(plan, name):
     text = plan(name)
-    assert text.count("split(") == 1
+    assert text.count("regexp_extract_all(") == 1
     assert "Python" not in text
 
 

@@ -64,6 +64,8 @@ def test_a_step_reads_what_came_before_it_and_writes_once(store, pairs):
         assert content(second) == {"a": 1}
         second.upsert(second.read().withColumn("value", F.col("value") + 1))
     assert content(store.table(PAIRS)) == {"a": 2}
+    with pytest.raises(ValueError, match="past step 1"):
+        store.table(PAIRS, step=1).upsert(pairs({"a": 0}))
 
 
 def test_changes_are_compacted_and_a_replay_still_finds_its_past(store, pairs):
