@@ -16,7 +16,7 @@ from reelmood.operators.summaries import video_counts
 from reelmood.sources.scratch import RollingStage, stage
 
 PENALTY = 5.0
-TOLERANCE = 1e-9
+TOLERANCE = 1e-12
 MAX_ITERATIONS = 1_000
 
 

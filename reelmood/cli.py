@@ -14,6 +14,7 @@ from reelmood.analytics.quality import error_rates
 from reelmood.jobs.channel_run import run_channels
 from reelmood.jobs.collector import Collector
 from reelmood.operators.pages import judge_pages
+from reelmood.operators.records import in_runs_of
 from reelmood.plans.catalog import all_queries
 from reelmood.scoring.lexicon import Lexicon
 from reelmood.scoring.scorer import Scorer
@@ -45,9 +46,9 @@ def _collect(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         raise SystemExit(f"set {API_KEY_VARIABLE} to your key for the video service")
     service = LiveService(partial(HttpClient, options.api_url, api_key), options.connections)
     landing = LandingTable(spark, options.pages)
-    limits = Limits(options.videos, options.comments)
-    Collector(service, landing).collect_channels(_requests(spark, options), limits, options.host)
-    return error_rates(judge_pages(landing.read()))
+    requests, limits = _requests(spark, options), Limits(options.videos, options.comments)
+    Collector(service, landing).collect_channels(requests, limits, options.host)
+    return error_rates(judge_pages(landing.read().where(in_runs_of(requests))))
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

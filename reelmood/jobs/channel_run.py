@@ -18,7 +18,7 @@ from reelmood.operators.channels import (
 from reelmood.operators.fetches import Fetches
 from reelmood.operators.keyed import join_skewed, latest_per_key
 from reelmood.operators.pages import COMMENT_THREADS, PLAYLIST_ITEMS
-from reelmood.operators.records import channel_rows, comment_rows, video_rows
+from reelmood.operators.records import channel_rows, comment_rows, in_runs_of, video_rows
 from reelmood.operators.summaries import report_channels, summarize_channels
 from reelmood.scoring.scorer import Scorer
 from reelmood.session import concurrently
@@ -43,7 +43,7 @@ class ChannelRun:
     ) -> None:
         self._spark = requests.sparkSession
         self._requests = requests
-        self._pages = pages
+        self._pages = pages.where(in_runs_of(requests))
         self._limits = limits
         self._host = host
 

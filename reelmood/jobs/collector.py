@@ -7,7 +7,7 @@ next is planned from it. A collector that is started again asks only for what ha
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.operators.channels import (
@@ -26,55 +26,65 @@ from reelmood.operators.pages import (
     Resource,
     parse_pages,
 )
+from reelmood.operators.records import in_runs_of
 from reelmood.schemas import BIGINT, FETCH_KEY, STRING
 from reelmood.settings import DEFAULT_LIMITS, HOST, Limits
 from reelmood.sources.landing import LandingTable
-from reelmood.sources.scratch import stage
+from reelmood.sources.scratch import RollingStage, stage
 from reelmood.sources.service import Service
 
 
 class Collector:
-    """Asks a service for pages and lands every response or error."""
+    """Asks a service for pages and lands every response or error.
 
-    def __init__(self, service: Service, landing: LandingTable) -> None:
+    A fetch ends with its last page, a broken page or its budget of items. By default it also ends
+    at an incomplete item, since a run would discard it there.
+    """
+
+    def __init__(
+        self, service: Service, landing: LandingTable, stop_at_incomplete: bool = True
+    ) -> None:
         self._service = service
         self._landing = landing
+        self._leads_on = leads_on(stop_at_incomplete)
 
     def collect_channels(
         self, requests: DataFrame, limits: Limits = DEFAULT_LIMITS, host: str = HOST
     ) -> None:
         """Land all that a run over ``requests`` reads: searches, channels, uploads, comments."""
-        landed = self._landing.read
-        self.fetch(_keys(parse_requests(requests, host), "search_term"), SEARCH)
-        identified = identify_channels(requests, landed(), host)
-        self.fetch(_keys(identified, "channel_id"), CHANNEL_DETAILS)
-        channels = stage(found_channels(resolve_requests(requests, landed(), host)))
-        self.fetch(_keys(channels, "uploads_playlist_id"), PLAYLIST_ITEMS, limits.videos)
-        uploads = list_uploads(channels, Fetches(landed(), PLAYLIST_ITEMS, limits.videos))
-        self.fetch(_keys(uploads, "video_id"), COMMENT_THREADS, limits.comments)
+        runs = in_runs_of(requests)
 
-    def fetch(
-        self,
-        keys: DataFrame,
-        resource: Resource,
-        budget: int | None = None,
-        stop_at_incomplete: bool = True,
-    ) -> None:
-        """Follow the tokens of each distinct ``run_id`` and ``request_key`` in ``keys``.
+        def land(rows: DataFrame, key: str, resource: Resource, budget: int | None) -> DataFrame:
+            keys = rows.select("run_id", F.col(key).alias("request_key")).dropna()
+            self._follow(keys, resource, budget, runs)
+            return self._landing.read().where(runs)
+
+        pages = land(parse_requests(requests, host), "search_term", SEARCH, None)
+        pages = land(identify_channels(requests, pages, host), "channel_id", CHANNEL_DETAILS, None)
+        channels = stage(found_channels(resolve_requests(requests, pages, host)))
+        pages = land(channels, "uploads_playlist_id", PLAYLIST_ITEMS, limits.videos)
+        uploads = list_uploads(channels, Fetches(pages, PLAYLIST_ITEMS, limits.videos))
+        land(uploads, "video_id", COMMENT_THREADS, limits.comments)
 
-        A fetch ends with its last page, a broken page or ``budget`` items. By default it also
-        ends at an incomplete item, since a run would discard it there.
-        """
+    def fetch(self, keys: DataFrame, resource: Resource, budget: int | None = None) -> None:
+        """Land the pages of each distinct ``run_id`` and ``request_key`` in ``keys``."""
+        self._follow(keys.select(*FETCH_KEY), resource, budget, in_runs_of(keys))
+
+    def _follow(
+        self, keys: DataFrame, resource: Resource, budget: int | None, runs: Column
+    ) -> None:
         first_pages = {"page_token": F.lit(None).cast(STRING), "received": F.lit(0).cast(BIGINT)}
-        unfinished = keys.select(*FETCH_KEY).withColumns(first_pages)
+        unfinished, stage_wave = keys.withColumns(first_pages), RollingStage()
         for page_no in count(1) if resource.paged else [1]:
-            requests = stage(unfinished.where(is_below(F.col("received"), budget)).distinct())
-            if requests.isEmpty():
+            wave = stage_wave(unfinished.where(is_below(F.col("received"), budget)).distinct())
+            if wave.isEmpty():
                 break
-            pages = parse_pages(self._land(resource.name, page_no, requests), resource)
+            self._ask_for_missing(resource.name, page_no, wave, runs)
+            pages = self._landing.read_pages(resource.name, page_no).where(runs)
             unfinished = (
-                pages.where(leads_on(stop_at_incomplete))
-                .join(requests, list(FETCH_KEY))
+                parse_pages(pages, resource)
+                .where(self._leads_on)
+                .join(wave, list(FETCH_KEY))
                 .select(
                     *FETCH_KEY,
                     F.col("next_token").alias("page_token"),
@@ -82,15 +92,8 @@ class Collector:
                 )
             )
 
-    def _land(self, resource: str, page_no: int, requests: DataFrame) -> DataFrame:
-        """Ask for those pages that are missing, and return all pages with that number."""
+    def _ask_for_missing(self, resource: str, page_no: int, wave: DataFrame, runs: Column) -> None:
         if self._landing.has_pages(resource, page_no):
-            earlier = self._landing.read_pages(resource, page_no)
-            requests = requests.join(earlier, list(FETCH_KEY), "left_anti")
-        self._landing.append(resource, page_no, self._service.ask(resource, page_no, requests))
-        return self._landing.read_pages(resource, page_no)
-
-
-def _keys(rows: DataFrame, name: str) -> DataFrame:
-    key = F.col(name)
-    return rows.where(key.isNotNull()).select("run_id", key.alias("request_key"))
+            landed = self._landing.read_pages(resource, page_no).where(runs)
+            wave = wave.join(landed, list(FETCH_KEY), "left_anti")
+        self._landing.append(resource, page_no, self._service.ask(resource, page_no, wave))

@@ -9,7 +9,6 @@ from reelmood.operators.summaries import summarize_videos
 from reelmood.scoring.scorer import Scorer, with_sentiment
 from reelmood.session import concurrently
 from reelmood.settings import HOST
-from reelmood.sources.scratch import staged
 from reelmood.sources.store import Store
 
 
@@ -35,20 +34,20 @@ def load_comment_records(store: Store, records: DataFrame, scorer: Scorer) -> No
 def load_and_summarize(store: Store, records: DataFrame, scorer: Scorer) -> None:
     """Upsert comment records and redo the summary rows of the videos that they touch.
 
-    A record touches its own video and the one its comment was stored under. The summary is
-    written first: until the comments follow, a restart can still tell which videos those were.
+    A record touches its own video and the one its comment was stored under. Those videos are
+    noted in the store before anything changes, so a restart still knows what is left to redo.
     """
-    stored = store.comments.read(only=records.select("comment_id"))
-    origins = stored.select("comment_id", F.col("video_id").alias("origin"))
-    rows = comment_rows(newest_records(records, "comment_id"), scorer)
-    with staged(store.spark, rows.join(origins, "comment_id", "left")) as incoming:
-        videos = F.explode(F.array("video_id", "origin")).alias("video_id")
-        touched = incoming.select(videos).dropna().distinct()
-        staying = store.comments.read(only=touched).join(incoming, "comment_id", "left_anti")
-        merged = staying.unionByName(incoming.select(*staying.columns))
-        summary = touched.join(summarize_videos(merged, store.videos.read()), "video_id", "left")
-        store.summary.upsert(summary, remove=F.col("total_comments").isNull())
-        store.comments.upsert(incoming)
+    origins = store.comments.read(only=records.select("comment_id"))
+    touched = records.select("video_id").union(origins.select("video_id"))
+    stale = store.table(schemas.STALE_SUMMARIES)
+    stale.upsert(touched.dropna().distinct())
+    load_comment_records(store, records, scorer)
+
+    videos = stale.read()
+    fresh = summarize_videos(store.comments.read(only=videos), store.videos.read(only=videos))
+    has_no_comments = F.col("total_comments").isNull()
+    store.summary.upsert(videos.join(fresh, "video_id", "left"), remove=has_no_comments)
+    stale.replace(videos.limit(0))
 
 
 def rescore_comments(store: Store, scorer: Scorer) -> None:

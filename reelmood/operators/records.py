@@ -1,6 +1,6 @@
 """Fetched records: choosing among them, and shaping them into rows of the stored tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.functions.links import channel_url, video_url
@@ -46,6 +46,11 @@ def run_ids(rows: DataFrame) -> list[int]:
     return sorted(run.run_id for run in runs)
 
 
+def in_runs_of(rows: DataFrame) -> Column:
+    """A filter for the runs among ``rows``. It reaches the scan, which then skips older files."""
+    return F.col("run_id").isin(run_ids(rows))
+
+
 def channel_rows(channels: DataFrame, host: str = HOST) -> DataFrame:
     """Add what found channels lack to be rows of the channel table."""
     return channels.withColumn("channel_url", channel_url("channel_id", host))

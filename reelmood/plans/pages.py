@@ -1,7 +1,5 @@
 """Collecting response pages, checking them and reading what they list."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,11 +58,11 @@ def paged_fetch(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Fetch each recorded playlist and comment list up to its budget, and say how it ends."""
     recorded = read_input(spark, data_dir, "api_pages")
     landing = LandingTable(spark, output_path(spark, output_dir))
-    fetch = partial(Collector(RecordedService(recorded), landing).fetch, stop_at_incomplete=False)
+    collector = Collector(RecordedService(recorded), landing, stop_at_incomplete=False)
     concurrently(
         spark,
-        lambda: fetch(pages_of(recorded, PLAYLIST_ITEMS), PLAYLIST_ITEMS, MAX_VIDEOS),
-        lambda: fetch(pages_of(recorded, COMMENT_THREADS), COMMENT_THREADS, MAX_COMMENTS),
+        lambda: collector.fetch(pages_of(recorded, PLAYLIST_ITEMS), PLAYLIST_ITEMS, MAX_VIDEOS),
+        lambda: collector.fetch(pages_of(recorded, COMMENT_THREADS), COMMENT_THREADS, MAX_COMMENTS),
     )
     landed = landing.read()
     playlists = tally_fetches(landed, PLAYLIST_ITEMS, MAX_VIDEOS)

@@ -1,5 +1,7 @@
 """The main job and its stages: from requested channels to stored rows and reports."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,19 +41,18 @@ def run_restart_after_stop(
 ) -> DataFrame:
     """Rehearse recovery from a stop, and take stock of each channel in the resulting store.
 
-    Runs are applied one by one. The last is abandoned between its videos and its comments, then
+    Runs are applied one by one. The last is stopped between its videos and its comments, then
     started afresh, then repeated. The store must end up as if nothing had happened.
     """
     store = open_store(spark, data_dir, output_dir, "channels", "videos", "comments")
-    inputs = read_inputs(spark, data_dir, *_RUN_INPUTS)
+    all_requests, pages = read_inputs(spark, data_dir, *_RUN_INPUTS)
     scorer = load_lexicon(spark, data_dir)
-    runs = run_ids(inputs[0])
+    runs = run_ids(all_requests)
     for run_id in runs:
-        requests, pages = (rows.where(F.col("run_id") == run_id) for rows in inputs)
+        requests = all_requests.where(F.col("run_id") == run_id)
         if run_id == runs[-1]:
-            abandoned = ChannelRun(requests, pages)
-            abandoned.store_channels(store)
-            abandoned.store_videos(store)
+            with suppress(_Stop):
+                run_channels(requests, pages, store.path, _StoppingScorer())
             run_channels(requests, pages, store.path, scorer)
         run_channels(requests, pages, store.path, scorer)
     return _inventory(Store(spark, store.path))
@@ -87,6 +88,17 @@ def run_status(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return statuses.read()
 
 
+class _Stop(Exception):
+    """The planned failure of a rehearsal."""
+
+
+class _StoppingScorer:
+    """Fails a run when it turns to its comments, which is after it has stored its videos."""
+
+    def score(self, comments: DataFrame) -> DataFrame:
+        raise _Stop
+
+
 def _inventory(store: Store) -> DataFrame:
     channels = store.channels.read()
     stored = capture_quality(channels, store.videos.read(), store.comments.read())

@@ -157,6 +157,7 @@ COMMENT_FETCHES = TableSpec(
         error_text=STRING,
     ),
 )
+STALE_SUMMARIES = TableSpec("stale_summaries", ("video_id",), schema_of(video_id=STRING))
 QUARANTINED_PAGES = TableSpec("quarantined_pages", PAGE_KEY, schema_of(PAGES, verdict=STRING))
 REJECTED_VIDEOS = TableSpec("rejected_videos", ("record_id",), VIDEO_RECORDS)
 REJECTED_COMMENTS = TableSpec("rejected_comments", ("record_id",), COMMENT_RECORDS)

@@ -15,8 +15,8 @@ MIN_FEATURE_BITS = 14
 MAX_FEATURE_BITS = 20
 # The penalty on squared weights, in units of training comments: more data outweighs it.
 PRIOR_STRENGTH = 2.0
-MAX_ITERATIONS = 50
-TOLERANCE = 1e-2
+# Each iteration is a pass over the examples, and accuracy levels off long before the loss does.
+ITERATIONS = 15
 
 # A word in any script, or a single symbol such as an emoji.
 _TOKEN = r"[\p{L}\p{M}]+|\p{So}"
@@ -29,7 +29,9 @@ class TrainedScorer:
         self._model = model
 
     @classmethod
-    def fit(cls, comments: DataFrame, target: Column) -> "TrainedScorer":
+    def fit(
+        cls, comments: DataFrame, target: Column, iterations: int = ITERATIONS
+    ) -> "TrainedScorer":
         """Learn from ``comment_text`` alone. ``target`` is each text's probability of POSITIVE."""
         size = comments.count()
         features = 2 ** min(max(size.bit_length(), MIN_FEATURE_BITS), MAX_FEATURE_BITS)
@@ -46,8 +48,7 @@ class TrainedScorer:
             predictionCol="",
             regParam=PRIOR_STRENGTH / (size + 1),
             standardization=False,
-            maxIter=MAX_ITERATIONS,
-            tol=TOLERANCE,
+            maxIter=iterations,
         )
         with staged(comments.sparkSession, examples) as hashed:
             return cls(regression.fit(hashed.select("_features", both_labels).where("weight > 0")))

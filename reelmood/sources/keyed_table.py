@@ -13,6 +13,7 @@ MIN_CHANGES_TO_COMPACT = 8
 MAX_CHANGES = 256
 COMPACTION_RATIO = 0.25
 
+_EMPTY_VERSION = 0
 _VERSION = "_version"
 _REMOVED = "_removed"
 
@@ -40,8 +41,12 @@ class KeyedTable:
 
     def create(self, rows: DataFrame | None = None) -> None:
         """Write the table, empty or with ``rows``, unless it exists."""
-        if self.versions.last_number() == 0:
-            self.replace(self.read() if rows is None else rows)
+        if self.versions.current():
+            return
+        if rows is None:
+            self._write(self.read(), _EMPTY_VERSION, FULL)
+        else:
+            self.replace(rows)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -57,7 +62,7 @@ class KeyedTable:
             removed = F.lit(False) if remove is None else remove
             marks = [F.lit(number).alias(_VERSION), removed.alias(_REMOVED)]
             self._write(self._conform(rows, *marks), number, CHANGES)
-            if number >= MIN_CHANGES_TO_COMPACT and self._needs_compaction():
+            if number > MIN_CHANGES_TO_COMPACT and self._needs_compaction():
                 self.compact()
 
     def replace_part(self, part: DataFrame, rows: DataFrame) -> None:
@@ -71,25 +76,33 @@ class KeyedTable:
         self._write(self._read(None, None), self.versions.last_number(), FULL)
 
     def _read(self, before: int | None, only: DataFrame | None) -> DataFrame:
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if only is None else _matching(rows, only.distinct(), "left_semi")
+
+        paths = self._paths(before)
+        rows = wanted(self._scan(paths[:1]))
+        if len(paths) > 1:
+            # A change can take a row out of a selection, unless that goes by key columns alone.
+            by_key = only is None or set(only.columns) <= set(self.spec.key)
+            changes = wanted(self._scan(paths[1:])) if by_key else self._scan(paths[1:])
+            untouched = _matching(rows, changes.select(*self.spec.key), "left_anti")
+            newest = changes if len(paths) == 2 else self._newest(changes)
+            rows = untouched.unionByName(newest if by_key else wanted(newest))
+        return rows.where(f"{_REMOVED} IS NOT TRUE").drop(_VERSION, _REMOVED)
+
+    def _paths(self, before: int | None) -> list[str]:
         versions = self.versions.current(before)
-        full_paths = [version.path for version in versions if version.kind == FULL]
-        change_paths = [version.path for version in versions if version.kind == CHANGES]
-        rows = self._scan(full_paths, only).drop(_VERSION, _REMOVED)
-        if not change_paths:
-            return rows
-        changes = self._scan(change_paths, only)
-        untouched = _matching(rows, changes.select(*self.spec.key), "left_anti")
-        if len(change_paths) > 1:
-            # A key has at most one row per version, so no window here is large.
-            newest = F.max(_VERSION).over(Window.partitionBy(*self.spec.key))
-            changes = changes.withColumn(_REMOVED, F.col(_REMOVED) | (F.col(_VERSION) < newest))
-        return untouched.unionByName(changes.where(~F.col(_REMOVED)).drop(_VERSION, _REMOVED))
-
-    def _scan(self, paths: list[str], only: DataFrame | None) -> DataFrame:
+        return [version.path for version in versions if version.number != _EMPTY_VERSION]
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        # A key has at most one row per version, so no window here is large.
+        last = F.max(_VERSION).over(Window.partitionBy(*self.spec.key))
+        return changes.withColumn("_last", last).where(f"{_VERSION} = _last").drop("_last")
+
+    def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
             return self._spark.createDataFrame([], self._marked_schema).limit(0)
-        rows = self._spark.read.schema(self._marked_schema).parquet(*paths)
-        return rows if only is None else _matching(rows, only.distinct(), "left_semi")
+        return self._spark.read.schema(self._marked_schema).parquet(*paths)
 
     def _next_number(self) -> int | None:
         last = self.versions.last_number()
@@ -107,11 +120,12 @@ class KeyedTable:
         rows.write.options(**MARK_SUCCESS).parquet(self.versions.new_path(number, kind))
 
     def _needs_compaction(self) -> bool:
-        oldest, *later = self.versions.current()
-        if not MIN_CHANGES_TO_COMPACT <= len(later) < MAX_CHANGES:
-            return len(later) >= MAX_CHANGES
-        changed_bytes = sum(Folder(self._spark, version.path).size() for version in later)
-        return changed_bytes >= COMPACTION_RATIO * Folder(self._spark, oldest.path).size()
+        paths = self._paths(None)
+        changes = len(paths) - 1
+        if changes < MIN_CHANGES_TO_COMPACT:
+            return False
+        base_bytes, *change_bytes = (Folder(self._spark, path).size() for path in paths)
+        return changes >= MAX_CHANGES or sum(change_bytes) >= COMPACTION_RATIO * base_bytes
 
 
 def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Access to the video service: live through a client, or replayed from recorded pages."""
 
 from collections.abc import Callable, Iterator
+from http.client import InvalidURL
 from typing import Protocol
-from urllib.parse import urlencode
+from urllib.parse import quote_plus, urlencode
 from urllib.request import urlopen
 
 import pandas as pd
@@ -101,5 +102,9 @@ class HttpClient:
         if page_token is not None:
             query["pageToken"] = page_token
         url = f"{self._base_url}/{resource}?{urlencode(query)}"
-        with urlopen(url, timeout=self._timeout_seconds) as response:
-            return response.read().decode("utf-8")
+        try:
+            with urlopen(url, timeout=self._timeout_seconds) as response:
+                return response.read().decode("utf-8")
+        except (ValueError, InvalidURL) as failure:
+            # These quote the URL, and the text of an error is stored.
+            raise ValueError(str(failure).replace(quote_plus(self._api_key), "<key>")) from None

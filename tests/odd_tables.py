@@ -195,7 +195,8 @@ def _comment_records(dice: random.Random) -> list[dict]:
     ids = [None] * 20 + [f"c{number}" for number in range(800, 4000)]
     rows = [_comment(dice, _often(dice, HOT_COMMENT, ids)) for _ in range(4500)]
     refetched = [row | {"like_count": 1} for row in rows for _ in range(dice.choice([1, 1, 1, 3]))]
-    return _as_records(dice, refetched, [11, 12, 13])
+    # The last run is small, so that it leaves most videos untouched.
+    return _as_records(dice, refetched, [11, 12, 13] * 60 + [15])
 
 
 def _requests() -> list[dict]:

@@ -1,8 +1,9 @@
 """The main job, end to end, on hand-built responses."""
 
 import pytest
+from pyspark.errors import PythonException
 
-from reelmood import Limits, run_channels, schemas
+from reelmood import BatchModelScorer, Limits, run_channels, schemas
 from reelmood.operators.summaries import report_channels, summarize_channels, summarize_videos
 from tests.compare import assert_same
 from tests.responses import channel_pages, comment_page, page, requests_for
@@ -80,6 +81,19 @@ def test_limits_apply_to_each_run_and_summaries_to_everything_stored(run, store)
     assert report.report.startswith("Analyzed channel 'Renamed'")
 
 
+def test_a_model_that_fails_leaves_every_table_whole(table, store):
+    def broken_model():
+        raise MemoryError("weights do not fit")
+
+    store.seed(comments=table("stored_comments", [{"comment_id": "s1", "comment_text": "old"}]))
+    inputs = table("channel_requests", requests_for(COOKS)), table("api_pages", FIRST_RUN)
+    with pytest.raises(PythonException, match="weights do not fit"):
+        run_channels(*inputs, store.path, BatchModelScorer(broken_model))
+    others = store.channels, store.videos, store.summary
+    assert [other.read().count() for other in others] == [1, 3, 0]
+    assert stored_texts(store) == {"s1": ("old", None)}
+
+
 def test_negative_limits_are_refused():
     with pytest.raises(ValueError, match="negative"):
         Limits(comments=-1)

@@ -94,3 +94,10 @@ def test_the_http_client_sends_key_and_token(monkeypatch):
     assert (search["q"], search["key"]) == (["a&b"], ["not-a-real-key"])
     assert "pageToken" not in search
     assert (threads["videoId"], threads["pageToken"]) == (["soup"], ["page2"])
+
+
+def test_the_key_stays_out_of_error_texts():
+    # The key is made up for this test.
+    client = service.HttpClient("no-scheme", "not a real key")
+    with pytest.raises(ValueError, match="key=<key>'"):
+        client("search", "cooks", None)

@@ -154,7 +154,7 @@ def test_video_effects_solve_the_normal_equations(spark, data_dir):
 
     assert keyed(insights.author_adjusted_sentiment(spark, data_dir).collect()) == {
         (video,): pytest.approx(
-            (len(seen), np.mean(seen), mean + effects[places["video", video]]), abs=1e-8
+            (len(seen), np.mean(seen), mean + effects[places["video", video]]), abs=1e-11
         )
         for video, seen in outcomes.items()
     }

@@ -35,18 +35,19 @@ def test_records_without_a_key_are_set_aside_once(store, table, lexicon):
         assert [row.record_id for row in store.table(rejected).read().collect()] == [1]
 
 
+@pytest.mark.parametrize("stopped_table", ["comments", "summary"])
 def test_only_touched_videos_are_summarized_again_even_after_a_stop(
-    spark, filled, table, lexicon, monkeypatch
+    spark, filled, table, lexicon, monkeypatch, stopped_table
 ):
     moved = {"record_id": 1, "comment_id": "a", "video_id": "d", "comment_text": "bad"}
     blanked = {"record_id": 2, "comment_id": "b", "video_id": "b", "comment_text": " "}
     records = table("raw_comments", [moved, blanked])
 
-    def stop(rows):
+    def stop(rows, remove=None):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(filled.comments, "upsert", stop)
+        patch.setattr(getattr(filled, stopped_table), "upsert", stop)
         maintenance.load_and_summarize(filled, records, lexicon)
     maintenance.load_and_summarize(filled, records, lexicon)
 

@@ -37,6 +37,15 @@ def test_the_last_write_of_a_key_wins(store, pairs):
     assert content(table) == {"only": 8}
 
 
+def test_a_selection_by_value_does_not_revive_replaced_rows(store, pairs):
+    table = store.table(PAIRS)
+    table.replace(pairs({"left early": 1, "stayed": 1, "came": 2}))
+    table.upsert(pairs({"left early": 2, "left late": 1, "came": 1}))
+    table.upsert(pairs({"left late": 2}))
+    ones = table.read(only=pairs({"any": 1}).select("value"))
+    assert sorted(row.key for row in ones.collect()) == ["came", "stayed"]
+
+
 def test_a_failed_write_changes_nothing(store, pairs):
     table = store.table(PAIRS)
     table.replace(pairs({"a": 1}))
