@@ -2,12 +2,12 @@
 
 from reelmood.jobs.channel_run import RunResult, run_channels
 from reelmood.jobs.collector import Collector
+from reelmood.runtime.session import build_session
 from reelmood.scoring.batch_model import BatchModelScorer
 from reelmood.scoring.lexicon import Lexicon
 from reelmood.scoring.scorer import Scorer, with_sentiment
 from reelmood.scoring.trained import TrainedScorer
 from reelmood.scoring.transformer import transformer_scorer
-from reelmood.session import build_session
 from reelmood.settings import NO_LIMITS, Limits
 from reelmood.sources.store import Store
 

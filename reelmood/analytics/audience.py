@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelmood.functions.sentiment import bucket, count_labels, has_author, share, summed
-from reelmood.operators.components import component_roots
-from reelmood.operators.keyed import first_per_group, join_skewed
-from reelmood.operators.ordered import in_groups
 from reelmood.operators.summaries import channel_counts, counted_comments, with_channel
-from reelmood.sources.scratch import stage
+from reelmood.runtime.scratch import stage
+from reelmood.skew.components import component_roots
+from reelmood.skew.keyed import first_per_group, join_skewed
+from reelmood.skew.ordered import in_groups
 
 SPAM_CHANNELS = 50
 MIN_SHARED_AUTHORS = 2

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.functions.sentiment import has_author, is_binary, share, summed
-from reelmood.operators.keyed import join_skewed
 from reelmood.operators.summaries import video_counts
-from reelmood.sources.scratch import RollingStage, stage
+from reelmood.runtime.scratch import RollingStage, stage
+from reelmood.skew.keyed import join_skewed
 
 PENALTY = 5.0
 TOLERANCE = 1e-12

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelmood.analytics.scorer_checks import with_verdicts
 from reelmood.functions.sentiment import has_confidence, is_positive, positive_probability
-from reelmood.sources.scratch import stage
+from reelmood.runtime.scratch import stage
 
 
 def calibrate_confidence(comments: DataFrame, verdicts: DataFrame) -> DataFrame:

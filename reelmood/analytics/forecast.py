@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from reelmood.functions.sentiment import is_positive, share
 from reelmood.functions.times import DAY, micros_between
-from reelmood.operators.keyed import join_skewed
 from reelmood.operators.summaries import counted_comments
-from reelmood.sources.scratch import stage
+from reelmood.runtime.scratch import stage
+from reelmood.skew.keyed import join_skewed
 
 MIN_LATE_COMMENTS = 5
 # How many early comments, and how many earlier videos, make their evidence count for half.
@@ -25,44 +25,28 @@ def forecast_sentiment(comments: DataFrame, videos: DataFrame, cutoff: datetime)
 
     A linear model, learned from the videos before the cutoff, weighs a video's own first day
     against how its channel's other videos before the cutoff fared. Each kind of evidence fades
-    toward the overall mean as it gets thin.
+    toward the overall mean as it gets thin. With nothing to learn from, the first day decides.
     """
-    counts = stage(_early_and_late_counts(comments, videos))
-    is_past = F.col("uploaded_at") < F.lit(cutoff)
-    late, late_share = F.col("late_comments"), share("late_pos_count", "late_comments")
-    reliability = F.when(is_past, late / (late + MIN_LATE_COMMENTS))
-    own = counts.withColumns(
-        {
-            "own_weight": F.zeroifnull(reliability),
-            "own_positive": F.zeroifnull(reliability * late_share),
-        }
+    is_past = F.col("is_past")
+    counts = stage(
+        _early_and_late_counts(comments, videos)
+        .withColumn("is_past", F.col("uploaded_at") < F.lit(cutoff))
+        .withColumn("label", F.when(is_past, share("late_pos_count", "late_comments")))
     )
-    history = own.groupBy("channel_id").agg(
-        F.sum("own_weight").alias("channel_weight"), F.sum("own_positive").alias("channel_positive")
+    teaches = is_past & (F.col("late_comments") >= MIN_LATE_COMMENTS)
+    means = counts.where(teaches).agg(
+        _smoothed(F.sum("early_pos_count"), F.sum("early_comments")), F.avg("label")
     )
-    features = F.array(
-        *_evidence(F.col("early_pos_count"), F.col("early_comments"), EARLY_HALF_WEIGHT),
-        *_evidence(
-            F.zeroifnull(F.col("channel_positive") - F.col("own_positive")),
-            F.zeroifnull(F.col("channel_weight") - F.col("own_weight")),
-            HISTORY_HALF_WEIGHT,
-        ),
-    )
-    described = join_skewed(own, history, ["channel_id"], "left").withColumn(
-        "features", array_to_vector(features)
-    )
-
-    teaches = is_past & (late >= MIN_LATE_COMMENTS)
-    upcoming = described.where(~is_past)
-    if counts.where(teaches).isEmpty():
-        smoothed = (F.col("early_pos_count") + 1) / (F.col("early_comments") + 2)
-        predicted = upcoming.withColumn("prediction", smoothed)
+    early_mean, late_mean = means.first()
+    if late_mean is None:
+        first_day = _smoothed(F.col("early_pos_count"), F.col("early_comments"))
+        predicted = counts.withColumn("prediction", first_day)
     else:
-        lessons = described.where(teaches).withColumn("label", late_share)
-        model = LinearRegression(regParam=RIDGE, solver="normal").fit(lessons)
-        predicted = model.transform(upcoming)
+        described = _with_features(counts, early_mean, late_mean)
+        model = LinearRegression(regParam=RIDGE, solver="normal").fit(described.where(teaches))
+        predicted = model.transform(described)
     clipped = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0))
-    return predicted.select(
+    return predicted.where(~is_past).select(
         "video_id", "early_comments", "early_pos_count", clipped.alias("predicted_pos_pct")
     )
 
@@ -84,6 +68,20 @@ def _early_and_late_counts(comments: DataFrame, videos: DataFrame) -> DataFrame:
     return uploads.join(counts, "video_id", "left").fillna(0)
 
 
-def _evidence(positive: Column, total: Column, half_weight: int) -> list[Column]:
-    """Two features whose combination is a share shrunk toward a mean that the model learns."""
-    return [positive / (total + half_weight), total / (total + half_weight)]
+def _with_features(counts: DataFrame, early_mean: float, late_mean: float) -> DataFrame:
+    """Add how far a video's first day, and its channel's other past videos, lie from the mean."""
+    early, late, label = F.col("early_comments"), F.col("late_comments"), F.col("label")
+    weight = F.when(label.isNotNull(), late / (late + MIN_LATE_COMMENTS)).otherwise(0.0)
+    surplus = F.zeroifnull(weight * (label - late_mean))
+    history = counts.groupBy("channel_id").agg(
+        F.sum(weight).alias("channel_weight"), F.sum(surplus).alias("channel_surplus")
+    )
+    first_day = (F.col("early_pos_count") - early_mean * early) / (early + EARLY_HALF_WEIGHT)
+    others_weight = F.col("channel_weight") - weight
+    others = (F.col("channel_surplus") - surplus) / (others_weight + HISTORY_HALF_WEIGHT)
+    features = array_to_vector(F.array(first_day, F.zeroifnull(others)))
+    return join_skewed(counts, history, ["channel_id"], "left").withColumn("features", features)
+
+
+def _smoothed(positive: Column, total: Column) -> Column:
+    return (positive + 1) / (total + 2)

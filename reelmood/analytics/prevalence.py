@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelmood.functions.sentiment import has_confidence, is_positive, share
 from reelmood.operators.summaries import with_channel
-from reelmood.session import ship_code_with_tasks
+from reelmood.runtime.session import ship_code_with_tasks
 
 BANDS_PER_HALVING = 4
 SERIES_TERMS = 12

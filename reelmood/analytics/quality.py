@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from reelmood.functions.sentiment import is_binary, is_valid, share, summed
 from reelmood.functions.text import clean_text
 from reelmood.operators.channels import OK, STATUSES
-from reelmood.operators.keyed import join_skewed
 from reelmood.operators.pages import is_broken
+from reelmood.skew.keyed import join_skewed
 
 
 def completion_rates(status: DataFrame) -> DataFrame:

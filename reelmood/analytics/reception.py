@@ -14,14 +14,14 @@ from reelmood.functions.sentiment import (
     two_share_z_score,
     wilson_lower_bound,
 )
-from reelmood.operators.keyed import first_per_group, join_skewed
-from reelmood.operators.ordered import in_one_sequence
 from reelmood.operators.summaries import (
     channel_counts,
     counted_comments,
     video_counts,
     with_channel,
 )
+from reelmood.skew.keyed import first_per_group, join_skewed
+from reelmood.skew.ordered import in_one_sequence
 
 Z_95 = 1.96
 EXAMPLES_PER_LABEL = 3

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from reelmood.functions.sentiment import BINARY_COUNTS, is_positive, share, summed
 from reelmood.functions.text import is_blank
-from reelmood.operators.keyed import first_per_group, join_skewed
 from reelmood.operators.records import cap_records, newest_records, with_text
 from reelmood.operators.summaries import video_counts
+from reelmood.runtime.scratch import stage
 from reelmood.scoring.scorer import Scorer, with_sentiment
 from reelmood.settings import MAX_COMMENTS, MAX_VIDEOS
-from reelmood.sources.scratch import stage
+from reelmood.skew.keyed import first_per_group, join_skewed
 
 
 def latest_uploads_sentiment(

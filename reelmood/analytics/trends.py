@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from reelmood.functions.sentiment import BINARY_COUNTS, count_labels, share, two_share_z_score
 from reelmood.functions.times import DAY, HOUR, micros_between, utc_date
-from reelmood.operators.keyed import first_per_group
-from reelmood.operators.ordered import in_groups
 from reelmood.operators.summaries import (
     channel_counts,
     counted_comments,
     video_counts,
     with_channel,
 )
+from reelmood.skew.keyed import first_per_group
+from reelmood.skew.ordered import in_groups
 
 RECENT_UPLOADS = 10
 WEEK_DAYS = 7

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from reelmood.functions.sentiment import is_binary, is_positive, label_of
 from reelmood.functions.text import words
-from reelmood.operators.keyed import first_per_group
 from reelmood.operators.summaries import counted_comments, with_channel
+from reelmood.skew.keyed import first_per_group
 
 WORDS_PER_LABEL = 10
 MIN_COMMENTS = 3

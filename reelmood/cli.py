@@ -3,7 +3,8 @@
 import argparse
 import inspect
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +17,11 @@ from reelmood.jobs.collector import Collector
 from reelmood.operators.pages import judge_pages
 from reelmood.operators.records import in_runs_of
 from reelmood.plans.catalog import all_queries
+from reelmood.runtime.session import build_session, task_count
 from reelmood.scoring.lexicon import Lexicon
 from reelmood.scoring.scorer import Scorer
 from reelmood.scoring.trained import TrainedScorer
 from reelmood.scoring.transformer import transformer_scorer
-from reelmood.session import build_session, task_count
 from reelmood.settings import HOST, MAX_COMMENTS, MAX_VIDEOS, Limits
 from reelmood.sources.landing import LandingTable
 from reelmood.sources.service import HttpClient, LiveService
@@ -53,6 +54,8 @@ def _collect(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Store, score, summarize and export the requested channels, and report on each."""
+    if options.api_url:
+        _collect(spark, options)
     pages = spark.read.schema(schemas.PAGES).parquet(options.pages)
     requests, scorer = _requests(spark, options), _scorer(spark, options)
     limits = Limits(options.videos, options.comments)
@@ -107,7 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reelmood", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def add(name: str, command: object) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable[..., DataFrame]) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         added.set_defaults(command=command)
         added.add_argument("--output", help="new Parquet folder for the whole result")
@@ -115,18 +118,18 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     collect, run = add("collect", _collect), add("run", _run)
+    today = int(datetime.now(timezone.utc).strftime("%Y%m%d"))
     for job in (collect, run):
         wanted = job.add_mutually_exclusive_group(required=True)
         wanted.add_argument("--channel", action="append", help="id, link, @handle or name")
         wanted.add_argument("--requests", help="Parquet table of channel requests")
-        job.add_argument("--run-id", type=int, default=1, help="run that --channel belongs to")
+        job.add_argument("--run-id", type=int, default=today, help="for --channel: %(default)s")
         job.add_argument("--pages", required=True, help="Parquet table of landed pages")
         job.add_argument("--videos", type=_limit, default=MAX_VIDEOS, help="per channel, or all")
         job.add_argument("--comments", type=_limit, default=MAX_COMMENTS, help="per video, or all")
         job.add_argument("--host", default=HOST, help="host name in links to the video site")
-
-    collect.add_argument("--api-url", required=True, help="base URL of the service's interface")
-    collect.add_argument("--connections", type=int, default=8, help="requests in flight at once")
+        job.add_argument("--api-url", required=job is collect, help="service to collect pages from")
+        job.add_argument("--connections", type=int, default=8, help="requests in flight at once")
 
     scorers = run.add_mutually_exclusive_group(required=True)
     scorers.add_argument("--lexicon", help="Parquet table of tokens and weights")

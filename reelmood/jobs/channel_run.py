@@ -16,14 +16,14 @@ from reelmood.operators.channels import (
     resolve_requests,
 )
 from reelmood.operators.fetches import Fetches
-from reelmood.operators.keyed import join_skewed, latest_per_key
 from reelmood.operators.pages import COMMENT_THREADS, PLAYLIST_ITEMS
 from reelmood.operators.records import channel_rows, comment_rows, in_runs_of, video_rows
 from reelmood.operators.summaries import report_channels, summarize_channels
+from reelmood.runtime.scratch import stage
+from reelmood.runtime.session import concurrently
 from reelmood.scoring.scorer import Scorer
-from reelmood.session import concurrently
 from reelmood.settings import DEFAULT_LIMITS, HOST, Limits
-from reelmood.sources.scratch import stage
+from reelmood.skew.keyed import join_skewed, latest_per_key
 from reelmood.sources.store import Store
 
 

@@ -27,10 +27,10 @@ from reelmood.operators.pages import (
     parse_pages,
 )
 from reelmood.operators.records import in_runs_of
+from reelmood.runtime.scratch import RollingStage, stage
 from reelmood.schemas import BIGINT, FETCH_KEY, STRING
 from reelmood.settings import DEFAULT_LIMITS, HOST, Limits
 from reelmood.sources.landing import LandingTable
-from reelmood.sources.scratch import RollingStage, stage
 from reelmood.sources.service import Service
 
 

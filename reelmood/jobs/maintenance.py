@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from reelmood import schemas
 from reelmood.operators.records import comment_rows, keyless_records, newest_records, video_rows
 from reelmood.operators.summaries import summarize_videos
+from reelmood.runtime.session import concurrently
 from reelmood.scoring.scorer import Scorer, with_sentiment
-from reelmood.session import concurrently
 from reelmood.settings import HOST
 from reelmood.sources.store import Store
 

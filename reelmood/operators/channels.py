@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from reelmood.functions.links import direct_channel_id, search_term
 from reelmood.operators.fetches import Fetches
-from reelmood.operators.keyed import join_skewed
 from reelmood.operators.pages import CHANNEL_DETAILS, SEARCH, Resource, parse_pages
 from reelmood.schemas import FETCH_KEY, REQUEST_STATUS
 from reelmood.settings import HOST
+from reelmood.skew.keyed import join_skewed
 
 OK = "ok"
 NOT_FOUND = "not_found"

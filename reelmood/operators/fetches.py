@@ -7,8 +7,6 @@ fewer items than the limit, which two running totals over the pages' headers dec
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmood.operators.keyed import join_skewed
-from reelmood.operators.ordered import in_groups
 from reelmood.operators.pages import (
     Resource,
     distinct_pages,
@@ -17,8 +15,10 @@ from reelmood.operators.pages import (
     pages_of,
     parse_pages,
 )
+from reelmood.runtime.scratch import stage
 from reelmood.schemas import FETCH_KEY, PAGE_KEY
-from reelmood.sources.scratch import stage
+from reelmood.skew.keyed import join_skewed
+from reelmood.skew.ordered import in_groups
 
 
 def leads_on(stop_at_incomplete: bool = True) -> Column:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from reelmood.functions.sentiment import BINARY_COUNTS, is_valid, share, signed_counts
 from reelmood.functions.text import clean_text
-from reelmood.operators.keyed import latest_per_key
-from reelmood.operators.ordered import in_groups
 from reelmood.operators.records import newest_records, run_ids
 from reelmood.scoring.scorer import Scorer, with_sentiment
+from reelmood.skew.keyed import latest_per_key
+from reelmood.skew.ordered import in_groups
 
 BEFORE_ALL_RUNS = -(2**63)
 

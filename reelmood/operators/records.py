@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.functions.links import channel_url, video_url
-from reelmood.operators.keyed import first_per_group, latest_per_key
 from reelmood.scoring.scorer import Scorer, with_sentiment
 from reelmood.settings import HOST, MAX_COMMENTS
+from reelmood.skew.keyed import first_per_group, latest_per_key
 
 MAX_RUNS = 100_000
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.functions.sentiment import COUNTS, count_labels, is_valid, share, shares, summed
-from reelmood.operators.keyed import join_skewed
+from reelmood.skew.keyed import join_skewed
 
 
 def counted_comments(comments: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+from reelmood.runtime.scratch import output_path
 from reelmood.scoring.lexicon import Lexicon
 from reelmood.sources.inputs import read_input
-from reelmood.sources.scratch import output_path
 from reelmood.sources.store import Store
 
 

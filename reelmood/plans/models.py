@@ -18,13 +18,13 @@ from reelmood.jobs.maintenance import rescore_comments
 from reelmood.operators.history import score_changes
 from reelmood.operators.records import distinct_records
 from reelmood.plans.common import load_lexicon, open_store
+from reelmood.runtime.scratch import output_path, stage
+from reelmood.runtime.session import task_count
 from reelmood.scoring.scorer import with_sentiment
 from reelmood.scoring.trained import TrainedScorer
 from reelmood.scoring.transformer import transformer_scorer
 from reelmood.scoring.word_pieces import word_piece_scorer
-from reelmood.session import task_count
 from reelmood.sources.inputs import read_input, read_inputs
-from reelmood.sources.scratch import output_path, stage
 
 # What comes before these instants trains a model; the rest is held out.
 VERDICT_CUTOFF = datetime(2025, 4, 23, tzinfo=timezone.utc)

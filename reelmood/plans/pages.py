@@ -17,12 +17,12 @@ from reelmood.operators.pages import (
     pages_of,
 )
 from reelmood.plans.common import open_store
+from reelmood.runtime.scratch import output_path, stage
+from reelmood.runtime.session import concurrently
 from reelmood.schemas import PAGE_KEY
-from reelmood.session import concurrently
 from reelmood.settings import MAX_COMMENTS, MAX_VIDEOS
 from reelmood.sources.inputs import read_input, read_inputs
 from reelmood.sources.landing import LandingTable
-from reelmood.sources.scratch import output_path, stage
 from reelmood.sources.service import NOT_RECORDED, RecordedService
 
 

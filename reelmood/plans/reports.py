@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelmood import schemas
 from reelmood.operators.summaries import report_channels, summarize_channels, summarize_videos
 from reelmood.plans.common import open_store
-from reelmood.session import concurrently
+from reelmood.runtime.session import concurrently
 from reelmood.sources.inputs import read_input, read_inputs
 
 _STORED_TABLES = (schemas.CHANNELS, schemas.VIDEOS, schemas.COMMENTS)

@@ -49,4 +49,4 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 def ship_code_with_tasks() -> None:
     """Serialize this package's per-batch helpers by value, so executors need not install it."""
-    cloudpickle.register_pickle_by_value(sys.modules[__package__])
+    cloudpickle.register_pickle_by_value(sys.modules["reelmood"])

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from reelmood.runtime.session import ship_code_with_tasks
 from reelmood.schemas import DOUBLE, STRING, schema_of
-from reelmood.session import ship_code_with_tasks
 from reelmood.settings import MAX_TOKENS
 
 # Takes non-empty texts and a token limit, and returns one row of results per text.

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from reelmood.functions.sentiment import label_of
 from reelmood.functions.text import words
-from reelmood.operators.keyed import join_skewed
 from reelmood.settings import MAX_TOKENS
+from reelmood.skew.keyed import join_skewed
 
 MAX_INLINE_WORDS = 2_000
 

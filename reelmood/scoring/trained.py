@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelmood.functions.sentiment import label_of
 from reelmood.functions.text import word_pairs
-from reelmood.sources.scratch import staged
+from reelmood.runtime.scratch import staged
 
 # Terms are hashed to about one feature per training comment, within these powers of two.
 MIN_FEATURE_BITS = 14

@@ -7,8 +7,8 @@ Its number of steps grows with the logarithm of a chain's length, and it never a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmood.operators.keyed import join_skewed
-from reelmood.sources.scratch import RollingStage
+from reelmood.runtime.scratch import RollingStage
+from reelmood.skew.keyed import join_skewed
 
 
 def component_roots(edges: DataFrame) -> DataFrame:

@@ -12,9 +12,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from reelmood.operators.keyed import join_skewed
-from reelmood.session import task_count
-from reelmood.sources.scratch import stage
+from reelmood.runtime.scratch import stage
+from reelmood.runtime.session import task_count
+from reelmood.skew.keyed import join_skewed
 
 SLICE = "_slice"
 

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.functions.times import iso_micros, iso_seconds
-from reelmood.operators.ordered import SLICE, OrderedGroups
+from reelmood.runtime.folders import Folder
 from reelmood.schemas import STRING, TableSpec, schema_of
-from reelmood.sources.folders import FULL, MARK_SUCCESS, Folder, Versions
+from reelmood.skew.ordered import SLICE, OrderedGroups
+from reelmood.sources.versions import FULL, MARK_SUCCESS, Versions
 
 # A CSV file with line breaks inside its fields cannot be split, so files are kept small.
 RECORDS_PER_FILE = 500_000

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmood import schemas
-from reelmood.sources.folders import Folder
+from reelmood.runtime.folders import Folder
 
 INPUT_SCHEMAS = {
     "channel_requests": schemas.REQUESTS,

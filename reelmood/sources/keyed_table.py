@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmood.operators.keyed import latest_per_key
+from reelmood.runtime.folders import Folder
 from reelmood.schemas import BIGINT, BOOLEAN, TableSpec, schema_of
-from reelmood.sources.folders import CHANGES, FULL, MARK_SUCCESS, Folder, Versions
+from reelmood.skew.keyed import latest_per_key
+from reelmood.sources.versions import CHANGES, FULL, MARK_SUCCESS, Versions
 
 # Changes are folded into a new full version once they are both numerous and large next to the
 # last one, or very numerous. That keeps reads cheap and rewrites of a large table rare.

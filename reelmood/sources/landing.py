@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmood.runtime.folders import Folder
 from reelmood.schemas import PAGES
-from reelmood.sources.folders import Folder
 from reelmood.sources.service import RESPONSES
 
 

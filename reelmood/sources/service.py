@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.operators.pages import distinct_pages
+from reelmood.runtime.scratch import stage
+from reelmood.runtime.session import ship_code_with_tasks
 from reelmood.schemas import FETCH_KEY, PAGES, schema_of
-from reelmood.session import ship_code_with_tasks
-from reelmood.sources.scratch import stage
 
 NOT_RECORDED = "no such page was recorded"
 RESPONSES = schema_of(

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmood import schemas
 from reelmood.operators.summaries import summarize_videos
-from reelmood.session import concurrently
+from reelmood.runtime.folders import Folder
+from reelmood.runtime.session import concurrently
 from reelmood.sources.csv_export import CsvExport
-from reelmood.sources.folders import Folder, Versions
 from reelmood.sources.keyed_table import KeyedTable
+from reelmood.sources.versions import Versions
 
 
 class Store:

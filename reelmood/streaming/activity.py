@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from reelmood.functions.text import is_blank
 from reelmood.functions.times import MINUTE, SECOND, floor_instant, micros_between
+from reelmood.runtime.scratch import staged
 from reelmood.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, TableSpec, schema_of
-from reelmood.sources.scratch import staged
 from reelmood.sources.store import Store
 from reelmood.streaming.job import StreamJob
 

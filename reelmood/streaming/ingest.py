@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from reelmood import schemas
 from reelmood.operators.pages import COMMENT_THREADS, distinct_pages, page_items, parse_pages
 from reelmood.operators.records import comment_rows, keyless_records
+from reelmood.runtime.scratch import staged
+from reelmood.runtime.session import concurrently
 from reelmood.schemas import BIGINT, INT, TableSpec, schema_of
 from reelmood.scoring.scorer import Scorer
-from reelmood.session import concurrently
-from reelmood.sources.scratch import staged
 from reelmood.sources.store import Store
 from reelmood.streaming.job import StreamJob
 from reelmood.streaming.ledger import Ledger

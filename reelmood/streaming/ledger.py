@@ -15,9 +15,9 @@ from pyspark.sql.types import DataType
 
 from reelmood.functions.sentiment import BINARY_COUNTS, signed_counts, summed
 from reelmood.operators.records import newest_records
+from reelmood.runtime.scratch import staged
 from reelmood.schemas import BIGINT, STRING, TableSpec, schema_of
 from reelmood.sources.keyed_table import KeyedTable
-from reelmood.sources.scratch import staged
 from reelmood.sources.store import Store
 
 

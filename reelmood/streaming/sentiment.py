@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from reelmood.functions.sentiment import share, shares, summed
 from reelmood.functions.times import DAY, HOUR, floor_instant, micros_between
-from reelmood.operators.keyed import join_skewed
 from reelmood.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, TableSpec, schema_of
 from reelmood.scoring.scorer import Scorer, with_sentiment
+from reelmood.skew.keyed import join_skewed
 from reelmood.sources.store import Store
 from reelmood.streaming.job import StreamJob
 from reelmood.streaming.ledger import Ledger, add_signed, counts_spec

@@ -10,14 +10,17 @@ from tests.responses import channel_pages, comment_page
 pytestmark = pytest.mark.usefixtures("spark")
 
 
-def test_a_run_can_be_queried_afterwards(tmp_path, capsys):
+def test_a_run_collects_and_can_be_queried_afterwards(tmp_path, capsys, monkeypatch):
     pages = [*channel_pages("UCcooks-0001", "Cooks", ["soup"]), comment_page("soup", {"a": "meh"})]
-    lexicon = [{"token": "meh", "weight": -1}]
-    data = write_tables(tmp_path, api_pages=pages, sentiment_lexicon=lexicon)
-    store = f"--store={tmp_path}/store"
-    inputs = [f"--pages={data}/api_pages.parquet", f"--lexicon={data}/sentiment_lexicon.parquet"]
-
-    main(["run", "--channel=UCcooks-0001", "--videos=all", store, *inputs])
+    bodies = {page["resource"]: page["body"] for page in pages}
+    monkeypatch.setattr("reelmood.cli.HttpClient", lambda *_: lambda resource, *_: bodies[resource])
+    # The key is made up for this test.
+    monkeypatch.setenv(API_KEY_VARIABLE, "not-a-real-key")
+    data = write_tables(tmp_path, sentiment_lexicon=[{"token": "meh", "weight": -1}])
+    store, lexicon = f"--store={tmp_path}/store", f"--lexicon={data}/sentiment_lexicon.parquet"
+    service = [f"--pages={tmp_path}/pages", "--api-url=https://api.video.example"]
+
+    main(["run", "--channel=UCcooks-0001", "--videos=all", store, lexicon, *service])
     assert "Total comments: 1, Positive: 0.0%, Negative: 100.0%" in capsys.readouterr().out
     main(["sql", store, "SELECT video_url FROM comments JOIN videos USING (video_id)"])
     assert "https://www.video.example/watch?v=soup" in capsys.readouterr().out

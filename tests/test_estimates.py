@@ -9,6 +9,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from reelmood.analytics.forecast import forecast_sentiment
 from reelmood.analytics.prevalence import channel_prevalence
 from reelmood.analytics.selection import sampled_sentiment
 from reelmood.analytics.topics import complaint_topics
@@ -260,6 +261,42 @@ def test_the_forecast_beats_the_mean_of_past_videos(spark, data_root):
     assert error < 0.95 * np.mean([abs(past_mean - share) for share in outcomes.values()])
 
 
+def test_the_forecast_follows_the_first_day_and_else_the_channel(table):
+    dice, cutoff = random.Random(6), START + timedelta(days=5)
+    videos, comments = [], []
+
+    def upload(name, channel, at, mood, early, late):
+        videos.append(dict(video_id=name, channel_id=channel, published_at=at))
+        for hours in [1] * early + [24] * late:
+            label = "POSITIVE" if dice.random() < mood else dice.choice(["NEGATIVE", None])
+            when = at + timedelta(hours=hours)
+            comments.append(dict(video_id=name, published_at=when, sentiment_label=label))
+
+    for number, (channel, mood) in enumerate([("loved", 0.7), ("loathed", 0.3)] * 40):
+        upload(str(number), channel, START, mood + dice.uniform(-0.25, 0.25), 15, 30)
+    upload("hit", None, cutoff, 1.0, 15, 0)
+    upload("flop", None, cutoff, 0.0, 15, 0)
+    upload("quiet hit", "loved", cutoff, 0.5, 0, 0)
+    upload("quiet flop", "loathed", cutoff, 0.5, 0, 0)
+
+    scored = table("stored_comments", [dict(comment, is_valid=1) for comment in comments])
+    forecasts = forecast_sentiment(scored, table("stored_videos", videos), cutoff).collect()
+    shares = {row.video_id: row.predicted_pos_pct for row in forecasts}
+    assert shares["hit"] > 0.7 > shares["quiet hit"] > 0.5 > shares["quiet flop"] > 0.3
+    assert shares["flop"] < 0.3
+
+
+@pytest.mark.parametrize(("late_comments", "expected"), [(4, 0.5), (5, 1.0)])
+def test_a_forecast_from_no_past_video_or_a_single_one(table, late_comments, expected):
+    cutoff = START + timedelta(days=5)
+    videos = [dict(video_id="past", published_at=START), dict(video_id="new", published_at=cutoff)]
+    late = dict(video_id="past", published_at=cutoff, sentiment_label="POSITIVE", is_valid=1)
+    stored = table("stored_comments", [late] * late_comments), table("stored_videos", videos)
+    assert list(map(tuple, forecast_sentiment(*stored, cutoff).collect())) == [
+        ("new", 0, 0, expected)
+    ]
+
+
 def test_late_comments_on_new_videos_have_no_influence(spark, odd_dir, tmp_path):
     tables = odd_tables()
     first_day_ends = {

@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from reelmood.operators.components import component_roots
-from reelmood.operators.keyed import first_per_group, join_skewed, latest_per_key
-from reelmood.operators.ordered import SLICE, in_groups, in_one_sequence
+from reelmood.skew.components import component_roots
+from reelmood.skew.keyed import first_per_group, join_skewed, latest_per_key
+from reelmood.skew.ordered import SLICE, in_groups, in_one_sequence
 from tests.compare import assert_same
 
 

@@ -1,20 +1,26 @@
 """The scorers, and that jobs show a model only the comments they must."""
 
 import math
+import random
+import subprocess
+import sys
+from datetime import timedelta
 from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from reelmood import BatchModelScorer, Lexicon, TrainedScorer, transformer_scorer, with_sentiment
 from reelmood.analytics.selection import latest_uploads_sentiment, sampled_sentiment
 from reelmood.operators.history import score_changes
 from reelmood.plans import models
+from reelmood.runtime.session import ship_code_with_tasks
 from reelmood.scoring.word_pieces import WordPieceModel
 from reelmood.sources.inputs import read_inputs
 from tests.compare import assert_same
-from tests.odd_tables import PIECES, odd_tables, write_tables
+from tests.odd_tables import PIECES, START, TEXTS, odd_tables, write_tables
 
 
 @pytest.fixture
@@ -80,6 +86,17 @@ def test_word_pieces_are_taken_greedily_and_cut_in_mid_word():
     assert (scored.pieces.tolist(), scored.cut_pieces.tolist()) == ([2, 1, 2, 0], [0, 0, 1, 0])
 
 
+def test_a_model_travels_to_workers_that_lack_the_package():
+    ship_code_with_tasks()
+    worker = """
+import pickle, sys
+sys.modules["reelmood"] = None
+print(pickle.load(sys.stdin.buffer)({"bad": -1})(["bad"], 512).sentiment_label[0])
+"""
+    task = cloudpickle.dumps(WordPieceModel)
+    assert subprocess.check_output([sys.executable, "-c", worker], input=task) == b"NEGATIVE\n"
+
+
 def test_a_model_sees_each_text_once_and_no_blanks(records, spy):
     scorer, shown = spy
     valid = with_sentiment(records([" a ", None, "\n", "b"]), scorer).where("is_valid = 1")
@@ -162,10 +179,34 @@ def test_stored_labels_are_imitated_and_the_saved_model_agrees(spark, sample_dir
     assert all(row.sentiment_score == row.predicted_score for row in again.collect())
 
 
-def test_a_model_trained_on_all_verdicts_scores_every_record(spark, odd_dir):
-    trained = models.score_comments_trained(spark, odd_dir)
-    columns = ["record_id", "comment_id", "is_valid"]
-    assert_same(trained.select(*columns), models.score_comments(spark, odd_dir).select(*columns))
+def test_every_training_query_learns_a_planted_rule_among_odd_rows(spark, tmp_path):
+    dice = random.Random(4)
+    cues = {"POSITIVE": ["crisp", "warm", "👍"], "NEGATIVE": ["soggy", "плохо", "👎"]}
+    cued = [(f"so {dice.choice(cues[label])} {n}", label) for n, label in enumerate([*cues] * 100)]
+    truth = {str(n): label for n, (_, label) in enumerate(cued)}
+    early, late = START, START + timedelta(days=90)
+    rows = [
+        dict(record_id=n, comment_id=str(n), comment_text=text or "", is_valid=1)
+        | dict(sentiment_label=label, sentiment_score=dice.choice([None, 0.9]), human_label=label)
+        | (dict(published_at=early, labeled_at=early) if n < 150 else dict(labeled_at=late))
+        for n, (text, label) in enumerate(cued + [(text, "NEGATIVE") for text in TEXTS])
+    ]
+    data = write_tables(tmp_path, stored_comments=rows, comment_labels=rows, raw_comments=rows * 2)
+
+    graded = {
+        models.train_sentiment_classifier: [row for row in rows[150:] if row["comment_text"]],
+        models.distill_stored_model: rows[150:],
+    }
+    for query, expected in graded.items():
+        held_out = query(spark, data).collect()
+        assert len(held_out) == len(expected)
+        for comment_id, _, label, score in held_out:
+            assert label == truth[comment_id] if comment_id in truth else label in cues
+            assert 0.5 <= score <= 1
+
+    scored = models.score_comments_trained(spark, data).sort("record_id").collect()
+    assert [row.is_valid for row in scored] == [bool(row["comment_text"].strip()) for row in rows]
+    assert {row.comment_id: row.sentiment_label for row in scored}.items() >= truth.items()
 
 
 def test_held_out_verdicts_and_stored_labels_have_no_influence(spark, odd_dir, tmp_path):

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmood import Store
+from reelmood.runtime.scratch import scratch_root, staged
 from reelmood.schemas import BIGINT, STRING, TableSpec, schema_of
 from reelmood.sources.keyed_table import MIN_CHANGES_TO_COMPACT
-from reelmood.sources.scratch import scratch_root, staged
 
 PAIRS = TableSpec("pairs", ("key",), schema_of(key=STRING, value=BIGINT))
 
