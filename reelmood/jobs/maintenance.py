@@ -40,7 +40,7 @@ def load_and_summarize(store: Store, records: DataFrame, scorer: Scorer) -> None
     origins = store.comments.read(only=records.select("comment_id"))
     touched = records.select("video_id").union(origins.select("video_id"))
     stale = store.table(schemas.STALE_SUMMARIES)
-    stale.upsert(touched.dropna().distinct())
+    stale.replace(touched.union(stale.read()).dropna().distinct())
     load_comment_records(store, records, scorer)
 
     videos = stale.read()

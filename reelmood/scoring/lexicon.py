@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmood.functions.sentiment import label_of
 from reelmood.functions.text import words
+from reelmood.scoring.scorer import computed_once
 from reelmood.settings import MAX_TOKENS
 from reelmood.skew.keyed import join_skewed
 
@@ -44,8 +45,7 @@ class Lexicon:
         """Add the summed weight of the listed ``tokens`` as ``name``, null if none is listed."""
         if self._inline is None:
             return self._weigh_by_join(rows, tokens, name)
-        # A generator keeps later filters from being pushed down with a second copy of the sum.
-        total = F.explode_outer(F.array(self._inline))
+        total = computed_once(self._inline)
         return rows.withColumn("_tokens", tokens).withColumn(name, total).drop("_tokens")
 
     def _weigh_by_join(self, rows: DataFrame, tokens: Column, name: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.functions.text import clean_text
@@ -22,3 +22,12 @@ def with_sentiment(comments: DataFrame, scorer: Scorer) -> DataFrame:
     """Clean ``comment_text``, score it, and flag in ``is_valid`` whether it got a label."""
     scored = scorer.score(comments.withColumn("comment_text", clean_text("comment_text")))
     return scored.withColumn("is_valid", F.col("sentiment_label").isNotNull().cast("int"))
+
+
+def computed_once(costly: Column) -> Column:
+    """The same value as a one-row generator, for use as a whole column.
+
+    Spark pushes a filter below a projection by copying the projected expression into it, which
+    would run a model twice. It does not push a filter below the generator that feeds it.
+    """
+    return F.explode_outer(F.array(costly))

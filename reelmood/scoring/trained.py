@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reelmood.functions.sentiment import label_of
 from reelmood.functions.text import word_pairs
 from reelmood.runtime.scratch import staged
+from reelmood.scoring.scorer import computed_once
 
 # Terms are hashed to about one feature per training comment, within these powers of two.
 MIN_FEATURE_BITS = 14
@@ -65,12 +66,14 @@ class TrainedScorer:
     def score(self, comments: DataFrame) -> DataFrame:
         """Set the likelier label and its probability; both are null for empty text."""
         predicted = self._model.transform(_with_features(comments, self._model.numFeatures))
-        positive = F.when(F.col("comment_text") != "", vector_to_array(F.col("_probability"))[1])
+        chance = F.when(F.col("comment_text") != "", vector_to_array(F.col("_probability"))[1])
+        positive = F.col("_positive")
         prediction = {
             "sentiment_label": label_of(positive - 0.5),
             "sentiment_score": F.greatest(positive, 1 - positive),
         }
-        return predicted.withColumns(prediction).drop("_features", "_probability")
+        scored = predicted.withColumn("_positive", computed_once(chance)).withColumns(prediction)
+        return scored.drop("_features", "_probability", "_positive")
 
 
 def _with_features(comments: DataFrame, features: int) -> DataFrame:
