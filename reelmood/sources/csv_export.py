@@ -87,5 +87,5 @@ class CsvExport:
         return (
             files.select(records.alias("place", "csv_record"))
             .where(F.col("place") > 0)
-            .select(first_field["row_key"].alias("row_key"), "csv_record")
+            .select(F.coalesce(first_field["row_key"], F.lit("")).alias("row_key"), "csv_record")
         )

@@ -1,4 +1,4 @@
 """Structured Streaming jobs that keep tables current as records and pages arrive.
 
-No row is ever too late for them, and neither arrival order nor batch boundaries change a result.
+By default no row is too late, and neither arrival order nor batch boundaries change a result.
 """

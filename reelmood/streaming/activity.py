@@ -1,7 +1,6 @@
 """Streams that watch the volume and timing of comments.
 
-What they count is never taken back, so Spark's own stateful operators are enough. They set no
-watermark, because a row may be weeks late; their state grows with the number of distinct rows.
+What they count is never taken back, so Spark's own stateful operators are enough.
 """
 
 from collections.abc import Iterator
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmood.functions.text import is_blank
-from reelmood.functions.times import MINUTE, SECOND, floor_instant, micros_between
+from reelmood.functions.times import MINUTE, SECOND, micros_between
 from reelmood.runtime.scratch import staged
 from reelmood.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, TableSpec, schema_of
 from reelmood.sources.store import Store
@@ -41,7 +40,25 @@ BURST_SLOTS = TableSpec(
 )
 
 
-class IngestMonitor(StreamJob):
+class ActivityJob(StreamJob):
+    """A job that counts each distinct row once.
+
+    By default no row is too late, so the state keeps every distinct row. A ``max_delay`` such as
+    ``"60 days"`` bounds the state, at the price of ignoring rows that lag further behind.
+    """
+
+    def __init__(self, store: Store, max_delay: str | None = None) -> None:
+        super().__init__(store)
+        self._max_delay = max_delay
+
+    def _first_sightings(self, rows: DataFrame, event_time: str) -> DataFrame:
+        thinned = _thin_out_copies(rows)
+        if self._max_delay:
+            thinned = thinned.withWatermark(event_time, self._max_delay)
+        return thinned.dropDuplicates()
+
+
+class IngestMonitor(ActivityJob):
     """Per ten minutes of fetching: the records, the unusable ones and the oldest comment's age."""
 
     name = "ingest_monitor"
@@ -56,15 +73,15 @@ class IngestMonitor(StreamJob):
                 is_blank("comment_text").alias("blank"),
                 micros_between("published_at", "fetched_at").alias("age"),
             )
-            .transform(_thin_out_copies)
-            .dropDuplicates(["record_id"])
-            .groupBy(F.window("fetched_at", MONITOR_WINDOW).start.alias("window_start"))
+            .transform(self._first_sightings, "fetched_at")
+            .groupBy(F.window("fetched_at", MONITOR_WINDOW))
             .agg(
                 F.count("*").alias("record_count"),
                 F.count_if("keyless").alias("keyless_count"),
                 F.count_if("blank").alias("blank_count"),
                 (F.max("age") / SECOND).alias("max_age_seconds"),
             )
+            .withColumn("window_start", F.col("window.start"))
         )
 
     def apply(self, batch: DataFrame, step: int) -> None:
@@ -76,7 +93,7 @@ class IngestMonitor(StreamJob):
         return self.store.table(FEED_WINDOWS).read()
 
 
-class CommentBursts(StreamJob):
+class CommentBursts(ActivityJob):
     """Each video's comments in bursts that more than ``gap_minutes`` of quiet separate.
 
     A session window would keep all comments of a video in one task. Instead the stream sums them
@@ -86,19 +103,25 @@ class CommentBursts(StreamJob):
 
     name = "comment_bursts"
 
-    def __init__(self, store: Store, gap_minutes: int = BURST_GAP_MINUTES) -> None:
-        super().__init__(store)
-        self._gap = gap_minutes * MINUTE
+    def __init__(
+        self, store: Store, max_delay: str | None = None, gap_minutes: int = BURST_GAP_MINUTES
+    ) -> None:
+        super().__init__(store, max_delay)
+        self._gap_minutes = gap_minutes
 
     def prepare(self, *feeds: DataFrame) -> DataFrame:
         (records,) = feeds
-        sightings = records.select("video_id", "comment_id", "published_at").dropna()
-        events = _thin_out_copies(sightings).distinct()
-        slot = floor_instant("published_at", self._gap).alias("slot")
-        return events.groupBy("video_id", slot).agg(
-            F.min("published_at").alias("burst_start"),
-            F.max("published_at").alias("burst_end"),
-            F.count("*").alias("comment_count"),
+        return (
+            records.select("video_id", "comment_id", "published_at")
+            .dropna()
+            .transform(self._first_sightings, "published_at")
+            .groupBy("video_id", F.window("published_at", f"{self._gap_minutes} minutes"))
+            .agg(
+                F.min("published_at").alias("burst_start"),
+                F.max("published_at").alias("burst_end"),
+                F.count("*").alias("comment_count"),
+            )
+            .withColumn("slot", F.col("window.start"))
         )
 
     def apply(self, batch: DataFrame, step: int) -> None:
@@ -115,7 +138,7 @@ class CommentBursts(StreamJob):
         by_slot = Window.partitionBy("video_id").orderBy("slot")
         pause = micros_between(F.lag("burst_end").over(by_slot), "burst_start")
         return (
-            slots.withColumn("after_break", pause > self._gap)
+            slots.withColumn("after_break", pause > self._gap_minutes * MINUTE)
             .withColumn("burst_no", F.count_if("after_break").over(by_slot))
             .groupBy("video_id", "burst_no")
             .agg(

@@ -38,10 +38,12 @@ def test_fields_are_quoted_only_where_they_must_be(store, table):
     rows = [
         dict(channel_id="#1", channel_title=" a\\ ", channel_url="", retrieved_at=FETCHED_AT),
         dict(channel_id="2", channel_title='say "hi", ok', retrieved_at=whole_second),
+        dict(channel_id=""),
     ]
     export = store.export(schemas.CHANNELS)
     export.write(table("stored_channels", rows))
     assert dict(export.read_records().collect()) == {
+        "": ",,,",
         "#1": "#1, a\\ ,,2025-04-01T12:00:00.120000",
         "2": '2,"say ""hi"", ok",,2025-04-01T12:00:00',
     }
