@@ -4,10 +4,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmood.llm.corpus import read_table
+from reelmood.llm.decontamination import Decontamination
+from reelmood.llm.lines import LineDedup
 from reelmood.llm.packing import BestFitPacking
+from reelmood.llm.quality import QualityRules, train_line_model
+from reelmood.llm.sharding import BalancedSharding, equal_text_links
 from reelmood.llm.simhash import SimHash
 from reelmood.llm.spans import covered
 from reelmood.llm.substrings import SubstringDedup
+from reelmood.llm.urls import Rule, UrlFilter, page_outcomes
+from reelmood.llm.web_archive import archive_pages, restore_pages
+from reelmood.runtime.scratch import output_path
+
+URL_RULES = (
+    Rule("block", "net", "/"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
+)
+
+# What ``warc_round_trip`` returns, stated without any archive.
+WARC_ROUND_TRIP_SQL = """
+WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
+grouped AS (
+    SELECT *, CASE WHEN strlen(payload) >= 1000
+        THEN nullif(max(page_id) OVER (PARTITION BY payload), page_id) END AS refers_to
+    FROM payloads
+)
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+    CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to
+FROM grouped
+"""
 
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +58,64 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the words of each document go in sequences of 512 to 8,192 words."""
     return BestFitPacking().apply(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document come from the benchmark, and a digest of the items."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    report = Decontamination().report(docs, benchmark)
+    return report.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measures, and whether the base rules and the line model keep it."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    report = QualityRules(train_line_model(docs, labels)).report(docs)
+    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return report.select("doc_id", *measures, "base_failed", "kept", "content_share")
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that repeat earlier ones, exactly or within two edits."""
+    report = LineDedup().report(read_table(spark, data_dir, "documents"))
+    near = F.filter("removed", lambda line: line.distance > 0)
+    return report.select(
+        "doc_id",
+        "text",
+        F.size("removed").cast("long").alias("n_removed_lines"),
+        F.size(near).cast("long").alias("n_near_lines"),
+    )
+
+
+def balanced_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in eight shards of equal bytes that keep equal texts together.
+
+    ``grown_shard`` is null: shards balanced by bytes promise nothing about a ninth one.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    manifest = BalancedSharding(shards=8).assign(docs, equal_text_links(docs))
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return manifest.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict on each page's URL, by ``URL_RULES`` or else by what its host has served."""
+    pages = read_table(spark, data_dir, "pages")
+    return UrlFilter(URL_RULES).judge(pages, page_outcomes(pages))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive all pages, read the archives back, and describe each page's payload and record."""
+    path = output_path(spark, output_dir)
+    archive_pages(read_table(spark, data_dir, "pages"), path)
+    restored = restore_pages(
+        spark, path, payload_bytes=F.length("payload").cast("long"), payload_digest=F.sha1("payload")
+    )
+    return restored.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
