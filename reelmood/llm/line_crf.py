@@ -40,7 +40,8 @@ def line_features(lines: Sequence[bytes]) -> list[list[float]]:
     """The features named in ``PRIOR_WEIGHTS`` for the non-blank lines of one text."""
     seen, rows = set(), []
     for line in lines:
-        words, classes = len(line.split()), line.translate(_CLASSES)
+        classes = line.translate(_CLASSES)
+        words = max(len(line.translate(None, SYMBOLS).split()), 1)
         capitals = classes.count(b"A")
         letters = capitals + classes.count(b"a")
         rows.append(

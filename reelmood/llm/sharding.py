@@ -140,9 +140,10 @@ class BalancedSharding:
         return state
 
     def _moves(self, state: DataFrame, edges: DataFrame, full: list[int], step: int) -> DataFrame:
-        """Moves to a ``target`` that cut fewer edges. No two neighbors move, so every gain holds.
+        """Moves to a ``target`` that cut fewer edges, or leave a full shard at no cost.
 
-        A higher ``lot`` means a higher gain, and each lot leaves from one shard.
+        No two neighbors move at once, so every gain holds. A higher ``lot`` means a higher gain,
+        and each lot leaves from one shard.
         """
         homes = state.select(F.col("doc_id").alias("other_id"), F.col("shard").alias("target"))
         votes = join_skewed(edges, homes, ["other_id"]).groupBy("doc_id", "target").count()
@@ -156,7 +157,7 @@ class BalancedSharding:
                 F.max(option).alias("best"),
                 (F.max("count") - F.max(F.when(at_home, F.col("count")).otherwise(0))).alias("gain"),
             )
-            .where(F.col("gain") > 0)
+            .where((F.col("gain") > 0) | (F.col("shard").isin(full) & F.col("best.has_room")))
             .withColumn("urge", F.struct("best.has_room", "gain", "best.luck", "doc_id"))
         )
         rivals = wishes.select(F.col("doc_id").alias("other_id"), "urge")
@@ -166,7 +167,7 @@ class BalancedSharding:
             .agg(F.max("urge").alias("rival"))
         )
         draws = max(1, _MAX_LOTS // (_GAIN_CLASSES * self.shards**2))
-        gain_class = F.least(F.floor(F.log2("gain")), F.lit(_GAIN_CLASSES - 1))
+        gain_class = F.least(F.floor(F.log2(F.col("gain") + 1)), F.lit(_GAIN_CLASSES - 1))
         lot = (gain_class * draws + F.pmod("best.luck", F.lit(draws))) * self.shards + F.col("shard")
         return (
             wishes.join(strongest, "doc_id", "left")

@@ -9,9 +9,10 @@ standing of its relatives, and one with many speaks for itself.
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
-from statistics import NormalDist
 from typing import Literal, NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +24,12 @@ COMPOUND_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.nz", "co.uk", "com.au", "com
 # Words that mark a page as spam when its text or address has them.
 SPAM_WORDS = ("adult", "bets", "casino", "pills", "porn", "spam", "viagra")
 
-# A prior is worth this many pages where the data cannot tell, and never fewer or more than these.
-DEFAULT_PRIOR_PAGES, MIN_PRIOR_PAGES, MAX_PRIOR_PAGES = 10.0, 1.0, 1000.0
+# The strengths, in pages, among which a level's prior is chosen, and that used without evidence.
+PRIOR_PAGES = [2 ** (half / 2) for half in range(21)]
+DEFAULT_PRIOR_PAGES = 10.0
 
+_GRID_CELLS = 96
+_LEAST_RATE = 1e-9
 _LEVELS = ("suffix", "domain", "host")
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _MARKUP = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<[^<>]*>|&#?\w{1,10};"
@@ -156,16 +160,23 @@ class UrlFilter:
 def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
     """The value that a beta variable exceeds with the given probability.
 
-    This is Paulson's approximation, which treats the cube roots of gamma variables as normal. It
-    is good to about 0.01 for shapes from 1, and errs low for smaller ones.
+    The density is integrated over the log-odds, on a grid that is finest around its mode.
     """
-    z = NormalDist().inv_cdf(confidence)
-    beta = F.greatest(beta, F.lit(0.5))
-    a, b = 1 / (9 * alpha), 1 / (9 * beta)
-    margin = (1 - a) ** 2 - z * z * a
-    root = margin / ((1 - a) * (1 - b) + z * F.sqrt(a * (1 - b) ** 2 + b * margin))
-    odds = root**3 * alpha / beta
-    return F.when((a < 1) & (margin > 0), odds / (1 + odds)).otherwise(0.0)
+
+    def quantiles(alphas: pa.Array, betas: pa.Array) -> pa.Array:
+        a, b = alphas.to_numpy()[:, None], betas.to_numpy()[:, None]
+        width = np.minimum(np.sqrt(1 / a + 1 / b), 1)
+        reach = np.arcsinh(12 * (width + 1 / a + 1 / b) / width)
+        edges = np.log(a / b) + width * np.sinh(reach * np.linspace(-1, 1, _GRID_CELLS + 1))
+        middles = (edges[:, 1:] + edges[:, :-1]) / 2
+        height = a * middles - (a + b) * np.logaddexp(0, middles)
+        mass = np.exp(height - height.max(axis=1, keepdims=True)) * np.diff(edges)
+        missing = (1 - confidence) * mass.sum(axis=1, keepdims=True) - mass.cumsum(axis=1) + mass
+        crossed = np.clip(missing, 0, mass + 1e-300) / (mass + 1e-300)
+        log_odds = edges[:, 0] + (crossed * np.diff(edges)).sum(axis=1)
+        return pa.array(np.exp(-np.logaddexp(0, -log_odds)))
+
+    return F.arrow_udf(quantiles, "double")(alpha, beta)
 
 
 def _url_part(group: int) -> Column:
@@ -178,25 +189,40 @@ def _host() -> Column:
 
 def _shrunk(nodes: DataFrame) -> DataFrame:
     """Add each node's posterior: the shapes ``alpha`` and ``beta`` and the mean ``bad_rate``."""
-    nodes = settle(nodes)
-    pages, bad, rate = F.col("n_pages"), F.col("n_bad"), F.col("prior_rate")
-    strength = _prior_pages(nodes)
-    alpha, beta = strength * rate + bad, strength * (1 - rate) + pages - bad
+    uncertain = F.least(F.greatest("prior_rate", F.lit(_LEAST_RATE)), F.lit(1 - _LEAST_RATE))
+    nodes = settle(nodes.withColumn("prior_rate", uncertain))
+    alpha, beta = _posterior(F.lit(_prior_pages(nodes)))
     return nodes.withColumns({"alpha": alpha, "beta": beta, "bad_rate": alpha / (alpha + beta)})
 
 
 def _prior_pages(nodes: DataFrame) -> float:
-    """The strength of a level's prior, from how much more than binomially its nodes scatter.
+    """The strength of prior under which the counts of a level's nodes are most likely.
 
-    Each node with siblings gives a moment estimate of the correlation between its pages. Their
-    weights level off with size, so that one huge host does not decide.
+    A node without siblings only mirrors its parent, and a single page shows no scatter.
     """
-    pages, rate = F.col("n_pages"), F.col("prior_rate")
-    scatter = F.try_divide((F.col("n_bad") - pages * rate) ** 2, pages * rate * (1 - rate))
-    weight = ((pages - 1) / (pages + DEFAULT_PRIOR_PAGES)) ** 2
-    informative = nodes.where((pages > 1) & (pages < F.col("parent_pages")))
-    estimate = F.sum(weight * (scatter - 1) / (pages - 1)) / F.sum(weight)
-    correlation = informative.agg(F.round(estimate, 9)).first()[0]
-    if correlation is None:
-        return DEFAULT_PRIOR_PAGES
-    return max(1 / max(correlation, 1 / (MAX_PRIOR_PAGES + 1)) - 1, MIN_PRIOR_PAGES)
+    pages, strength = F.col("n_pages"), F.col("strength")
+    prior = strength * F.col("prior_rate"), strength * (1 - F.col("prior_rate"))
+    evidence = F.sum(_log_beta(*_posterior(strength)) - _log_beta(*prior))
+    best = (
+        nodes.where((pages > 1) & (pages < F.col("parent_pages")))
+        .withColumn("strength", F.explode(F.lit(PRIOR_PAGES)))
+        .groupBy(strength)
+        .agg(evidence.alias("evidence"))
+        .orderBy(F.desc("evidence"), strength)
+        .first()
+    )
+    return best.strength if best else DEFAULT_PRIOR_PAGES
+
+
+def _posterior(strength: Column) -> tuple[Column, Column]:
+    rate, bad = F.col("prior_rate"), F.col("n_bad")
+    return strength * rate + bad, strength * (1 - rate) + (F.col("n_pages") - bad)
+
+
+def _log_beta(a: Column, b: Column) -> Column:
+    """The logarithm of the beta function up to a constant, by a shifted Stirling series."""
+
+    def log_gamma(x: Column) -> Column:
+        return (x + 2.5) * F.log(x + 3) - x + 1 / (12 * (x + 3)) - F.log(x * (x + 1) * (x + 2))
+
+    return log_gamma(a) + log_gamma(b) - log_gamma(a + b)

@@ -10,7 +10,8 @@ MAX_HEADER_BYTES = 16 << 20
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
 # A gzip header whose extra field "sl" gives the member's stored and its inflated length.
-_SKIP_LENGTHS = struct.Struct("<4s6x6sII")
+_MEMBER_HEAD = "<4s6x6sII"
+_MEMBER_HEAD_BYTES = struct.calcsize(_MEMBER_HEAD)
 _GZIP_WITH_EXTRA, _SKIP_FIELD = b"\x1f\x8b\x08\x04", b"\x0c\x00sl\x08\x00"
 _HEADER_STEP, _STORED_STEP, _DISCARD_STEP = 512, 1 << 13, 1 << 20
 
@@ -127,10 +128,10 @@ class _Members(_Plain):
         start = self._file.tell()
         if start >= self._size:
             return False
-        head = self._file.read(_SKIP_LENGTHS.size).ljust(_SKIP_LENGTHS.size)
+        head = self._file.read(_MEMBER_HEAD_BYTES).ljust(_MEMBER_HEAD_BYTES)
         self._file.seek(start)
-        *marks, stored, inflated = _SKIP_LENGTHS.unpack(head)
-        stated = marks == [_GZIP_WITH_EXTRA, _SKIP_FIELD] and stored > _SKIP_LENGTHS.size
+        *marks, stored, inflated = struct.unpack(_MEMBER_HEAD, head)
+        stated = marks == [_GZIP_WITH_EXTRA, _SKIP_FIELD] and stored > _MEMBER_HEAD_BYTES
         self._member_end, self._member_rest = (start + stored, inflated) if stated else (0, 0)
         self._inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
         return True
@@ -173,8 +174,8 @@ def gzip_member(record: bytes, level: int) -> bytes:
     """The record as a gzip member that states its lengths, so that readers can skip it."""
     deflated = zlib.compress(record, level, -zlib.MAX_WBITS)
     trailer = struct.pack("<II", zlib.crc32(record), len(record))
-    stored = _SKIP_LENGTHS.size + len(deflated) + len(trailer)
-    head = _SKIP_LENGTHS.pack(_GZIP_WITH_EXTRA, _SKIP_FIELD, stored, len(record))
+    stored = _MEMBER_HEAD_BYTES + len(deflated) + len(trailer)
+    head = struct.pack(_MEMBER_HEAD, _GZIP_WITH_EXTRA, _SKIP_FIELD, stored, len(record))
     return head + deflated + trailer
 
 
