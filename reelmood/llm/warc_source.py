@@ -66,17 +66,26 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(WarcDataSource)
 
 
-def read_warc(spark: SparkSession, path: str, columns: Sequence[str] = tuple(COLUMNS)) -> DataFrame:
+def read_warc(
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] = tuple(COLUMNS),
+    where: Column | str = "true",
+) -> DataFrame:
     """One row per record of a file, or of the ``.warc`` and ``.warc.gz`` files below a folder.
 
     Absent fields are null, a folder without files gives no rows, and a damaged file fails the job.
     Spark does not prune the columns of a Python source, so name only those you need.
+
+    Only ``where`` is pushed down. Spark 4.1 keeps one reader per ``load``, so a filter pushed by
+    one use of a frame would silently apply to its other uses; a generator fences later filters off.
     """
     register(spark)
     schema = ", ".join(f"`{name}` {COLUMNS.get(name, 'string')}" for name in columns)
     reader = spark.read.format("warc").schema(schema)
     parallelism = spark.sparkContext.defaultParallelism
-    return reader.option("minPartitions", parallelism).load(Folder(spark, path).uri)
+    records = reader.option("minPartitions", parallelism).load(Folder(spark, path).uri)
+    return records.where(where).select(F.inline(F.array(F.struct("*"))))
 
 
 def write_warc(records: DataFrame, path: str, **options: Any) -> None:

@@ -68,7 +68,7 @@ def restore_pages(spark: SparkSession, path: str, **contents: Column) -> DataFra
 
     def records(kind: str, *columns: str) -> DataFrame:
         wanted = ["page_id", "target_uri", "record_type", *columns]
-        return read_warc(spark, path, wanted).where(F.col("record_type") == kind)
+        return read_warc(spark, path, wanted, where=F.col("record_type") == kind)
 
     responses = records("response", "record_id", "payload").withColumns(contents)
     responses = settle(responses.select(*page, "record_id", *contents))
