@@ -36,7 +36,7 @@ def spare_name(rows: DataFrame, name: str) -> str:
 
 
 def with_facts(docs: DataFrame, facts: DataFrame, how: str = "left") -> tuple[DataFrame, str]:
-    """Join facts with one row per ``document`` key; they arrive as a struct of the returned name."""
+    """Join facts with one row per ``document`` key; they come as a struct of the returned name."""
     name = spare_name(docs, "facts")
     packed = facts.select(F.struct("*").alias(name))
     return docs.join(packed, document_key() == F.col(name)["document"], how), name

@@ -1,7 +1,7 @@
 """An FM-index over a sequence of integers, queried for many patterns at once.
 
-See Ferragina and Manzini, "Opportunistic Data Structures with Applications" (FOCS 2000). The wavelet
-tree is stored level by level, as in Claude and Navarro, "The Wavelet Matrix" (SPIRE 2012).
+See Ferragina and Manzini, "Opportunistic Data Structures with Applications" (FOCS 2000). The
+wavelet tree is stored level by level, as in Claude and Navarro, "The Wavelet Matrix" (SPIRE 2012).
 """
 
 import numpy as np

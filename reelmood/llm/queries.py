@@ -115,7 +115,6 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Archive all pages, read the archives back, and describe each page's payload and record."""
     path = output_path(spark, output_dir)
     archive_pages(read_table(spark, data_dir, "pages"), path)
-    restored = restore_pages(
-        spark, path, payload_bytes=F.length("payload").cast("long"), payload_digest=F.sha1("payload")
-    )
+    size, digest = F.length("payload").cast("long"), F.sha1("payload")
+    restored = restore_pages(spark, path, payload_bytes=size, payload_digest=digest)
     return restored.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -1,4 +1,4 @@
-"""Finding credentials in text: broad patterns propose candidates, and a random forest judges them."""
+"""Finding credentials in text: patterns propose candidates, and a random forest judges them."""
 
 import math
 import re
@@ -112,7 +112,8 @@ class SecretScanner:
             .take(dictionary_words)
         )
         dictionary = PLACEHOLDER_WORDS | {row.word.encode() for row in common}
-        examples = _described(sample, dictionary).withColumn("label", F.col("is_secret").cast("int"))
+        label = F.col("is_secret").cast("int")
+        examples = _described(sample, dictionary).withColumn("label", label)
         bags = {"path_words": "path_bag", "neighbors": "neighbor_bag"}
         stages = [
             *(

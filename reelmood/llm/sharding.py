@@ -127,7 +127,8 @@ class BalancedSharding:
         loads, full = self._loads(state), set()
         for step in range(self.max_steps):
             moves = stage_moves(self._moves(state, edges, sorted(full), step))
-            lots = moves.groupBy("shard", "target", "lot").agg(F.sum("size").alias("size")).collect()
+            routes = moves.groupBy("shard", "target", "lot")
+            lots = routes.agg(F.sum("size").alias("size")).collect()
             quotas, loads = _admit(lots, loads, capacity)
             refusing = {shard for shard, quota in enumerate(quotas) if quota}
             if all(lot.lot < quotas[lot.target] for lot in lots) and refusing <= full:
@@ -147,16 +148,13 @@ class BalancedSharding:
         """
         homes = state.select(F.col("doc_id").alias("other_id"), F.col("shard").alias("target"))
         votes = join_skewed(edges, homes, ["other_id"]).groupBy("doc_id", "target").count()
-        at_home = F.col("target") == F.col("shard")
+        at_home = F.when(F.col("target") == F.col("shard"), F.col("count")).otherwise(0)
         luck = F.xxhash64("doc_id", "target", F.lit(step)).alias("luck")
         option = F.struct("count", (~F.col("target").isin(full)).alias("has_room"), luck, "target")
         wishes = (
             votes.join(state, "doc_id")
             .groupBy("doc_id", "size", "shard")
-            .agg(
-                F.max(option).alias("best"),
-                (F.max("count") - F.max(F.when(at_home, F.col("count")).otherwise(0))).alias("gain"),
-            )
+            .agg(F.max(option).alias("best"), (F.max("count") - F.max(at_home)).alias("gain"))
             .where((F.col("gain") > 0) | (F.col("shard").isin(full) & F.col("best.has_room")))
             .withColumn("urge", F.struct("best.has_room", "gain", "best.luck", "doc_id"))
         )
@@ -168,7 +166,8 @@ class BalancedSharding:
         )
         draws = max(1, _MAX_LOTS // (_GAIN_CLASSES * self.shards**2))
         gain_class = F.least(F.floor(F.log2(F.col("gain") + 1)), F.lit(_GAIN_CLASSES - 1))
-        lot = (gain_class * draws + F.pmod("best.luck", F.lit(draws))) * self.shards + F.col("shard")
+        draw = F.pmod("best.luck", F.lit(draws))
+        lot = (gain_class * draws + draw) * self.shards + F.col("shard")
         return (
             wishes.join(strongest, "doc_id", "left")
             .where(F.col("rival").isNull() | (F.col("urge") > F.col("rival")))

@@ -18,6 +18,7 @@ from typing import Any
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, datasource
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -126,7 +127,7 @@ class WarcReader(datasource.DataSourceReader):
 
     def pushFilters(self, filters: list[datasource.Filter]) -> list[datasource.Filter]:
         """Take every predicate that the header can answer, and leave the others to Spark."""
-        answerable = {(name,) for name in self._schema.names} - {("headers",), *zip(CONTENT_COLUMNS)}
+        answerable = {(name,) for name in set(self._schema.names) - {"headers", *CONTENT_COLUMNS}}
         self._filters = [test for test in filters if _attribute(test) in answerable]
         return [test for test in filters if _attribute(test) not in answerable]
 

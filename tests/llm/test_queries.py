@@ -40,9 +40,10 @@ def test_queries_condense_what_their_operators_return(spark, documents, folder):
     fingerprints = queries.simhash_near_dedup(spark, data_dir)
     assert_rows(fingerprints.where("doc_id = 1"), [(1, "0" * 16, 1)])
     assert fingerprints.where("fingerprint RLIKE '^[0-9a-f]{16}$'").count() == 2
+    rest = f"{QUESTION} "
     assert_rows(
         queries.suffix_array_dedup(spark, data_dir),
-        [(1, 0, 0, 0, digest("")), (2, len(QUESTION.encode()) + 402, 401, 1, digest(f"{QUESTION} "))],
+        [(1, 0, 0, 0, digest("")), (2, len(rest.encode()) + 401, 401, 1, digest(rest))],
     )
     assert_rows(
         queries.benchmark_decontamination(spark, data_dir),
