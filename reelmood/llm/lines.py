@@ -84,8 +84,10 @@ class LineDedup:
         lines = lines.withColumns({"hash": F.xxhash64("line"), "length": F.length("line")})
         lines = lines.where(F.col("length") >= self.min_length)
         entries = self._meetings(lines)
+        # The wanted hashes grow with the corpus. Hashing them per partition saves sorting its text.
+        wanted = entries.select("hash").distinct().hint("shuffle_hash")
         candidates = settle(
-            join_skewed(lines, entries.select("hash").distinct(), ["hash"], "left_semi")
+            join_skewed(lines, wanted, ["hash"], "left_semi")
             .groupBy("hash", "line")
             .agg(F.min("place").alias("place"))
             .withColumn("line", utf8("line"))
@@ -100,25 +102,22 @@ class LineDedup:
     def _meetings(self, lines: DataFrame) -> DataFrame:
         """The lines, by ``hash``, that are ``indexed`` or ``probing`` under a contested ``key``."""
         edits = self.max_edits
-        segments = F.array(*(self._key(0, part, 0) for part in range(edits + 1)))
+        segments = [self._key(0, part, 0) for part in range(edits + 1)]
         # The edits before a whole segment need not exceed its number, nor those after it the rest.
-        substrings = F.array(
-            *(
-                self._key(surplus, part, shift)
-                for surplus in range(edits + 1)
-                for part in range(edits + 1)
-                for shift in range(-part, part + 1)
-                if abs(surplus - shift) <= edits - part
-            )
-        )
+        others = [
+            self._key(surplus, part, shift)
+            for surplus in range(edits + 1)
+            for part in range(edits + 1)
+            for shift in range(-part, part + 1)
+            if abs(surplus - shift) <= edits - part and (surplus, shift) != (0, 0)
+        ]
         index = (
-            lines.select("hash", "length", F.explode(segments).alias("key"))
+            lines.select("hash", "length", F.explode(F.array(segments)).alias("key"))
             .groupBy("key", "length")
             .agg(F.when(F.min("hash") == F.max("hash"), F.min("hash")).alias("only"))
         )
-        probes = lines.select(
-            "hash", segments.alias("own"), F.explode(substrings).alias("key")
-        ).select("key", "hash", F.array_contains("own", F.col("key")).alias("indexed"))
+        probes = lines.select("hash", F.posexplode(F.array(segments + others)).alias("at", "key"))
+        probes = probes.select("key", "hash", (F.col("at") < len(segments)).alias("indexed"))
         met = probes.join(index, "key").where(~F.col("only").eqNullSafe(F.col("hash")))
         # Lines that share a segment find each other by probing. A segment's only line does not.
         sides = F.array(
