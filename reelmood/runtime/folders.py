@@ -1,6 +1,7 @@
 """Folders on any file system that Spark can reach."""
 
 import uuid
+from contextlib import closing
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
@@ -38,6 +39,20 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._location)]
 
+    def publish_text(self, name: str, text: str) -> None:
+        """Give a small file new content by renaming a finished draft onto it."""
+        draft = self._location.suffix(f"/_{name}-{uuid.uuid4().hex}")
+        target = self._location.suffix(f"/{name}")
+        with closing(self._files.create(draft, False)) as file:
+            file.write(text.encode())
+        if not self._files.rename(draft, target):
+            # Some file systems rename onto an existing file only through this second interface.
+            hadoop = self.spark._jvm.org.apache.hadoop.fs
+            options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+            context.rename(draft, target, options)
+
     def size(self) -> int:
         """Bytes in all files below the folder."""
         return self._files.getContentSummary(self._location).getLength()

@@ -7,8 +7,9 @@ lineage, can be read column by column, and tells the planner its true size.
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from reelmood.runtime.folders import Folder, TemporaryFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _root_lock = threading.Lock()
+_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
 
 
 def scratch_root(spark: SparkSession) -> Folder:
@@ -38,8 +40,28 @@ def output_path(spark: SparkSession, chosen: str | None) -> str:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them until the application ends."""
-    return _write_and_read(rows, TemporaryFolder(scratch_root(rows.sparkSession)))
+    """Compute ``rows`` once and keep them until the ``scratch_scope`` or the application ends."""
+    return _write_and_read(rows, _scoped_folder(rows.sparkSession))
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free all that is staged within a ``with`` block, or a decorated call, when it ends."""
+    folders: list[TemporaryFolder] = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
+def stage_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``build`` returns, and free whatever it staged on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(stage, build())
 
 
 @contextmanager
@@ -59,13 +81,19 @@ class RollingStage:
         self._folder: TemporaryFolder | None = None
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        previous, self._folder = self._folder, TemporaryFolder(scratch_root(rows.sparkSession))
+        previous, self._folder = self._folder, _scoped_folder(rows.sparkSession)
         state = _write_and_read(rows, self._folder)
         if previous is not None:
             previous.remove()
         return state
 
 
+def _scoped_folder(spark: SparkSession) -> TemporaryFolder:
+    folder = TemporaryFolder(scratch_root(spark))
+    _scope.get([]).append(folder)
+    return folder
+
+
 def _write_and_read(rows: DataFrame, folder: Folder) -> DataFrame:
     rows.write.mode("append").parquet(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)

@@ -3,6 +3,7 @@
 import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -40,10 +41,12 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order.
 
     Small jobs then fill the cores that the tail of a large one leaves idle. Each action inherits
-    the caller's job group and scheduler pool. A failure is raised once all have ended.
+    the caller's job group, scheduler pool and scratch scope. A failure is raised once all have
+    ended.
     """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = (inheritable_thread_target(spark)(action) for action in actions)
+        running = [pool.submit(copy_context().run, target) for target in targets]
     return [action.result() for action in running]
 
 
