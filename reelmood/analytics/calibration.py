@@ -10,6 +10,9 @@ from reelmood.analytics.scorer_checks import with_verdicts
 from reelmood.functions.sentiment import has_confidence, is_positive, positive_probability
 from reelmood.runtime.scratch import stage
 
+# The steps become a literal of the plan. A fit to n noisy verdicts has about the cube root of n.
+MAX_STEPS = 100_000
+
 
 def calibrate_confidence(comments: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Each comment's probability of POSITIVE as the model gave it and as verdicts correct it.
@@ -35,6 +38,8 @@ def calibrate_confidence(comments: DataFrame, verdicts: DataFrame) -> DataFrame:
     fit = IsotonicRegression(featuresCol="raw_probability", weightCol="weight").fit(points)
     heights = fit.predictions.toArray()
     rises = np.flatnonzero(np.diff(heights, prepend=-1.0))
+    if len(rises) > MAX_STEPS:
+        raise ValueError(f"the fit has {len(rises)} steps; give the scores fewer digits")
     edges = [-np.inf, *fit.boundaries.toArray()[rises].tolist(), np.inf]
     stepped = Bucketizer(splits=edges, inputCol="raw_probability", outputCol="step").transform(raw)
     # Step 0 lies below every training point and takes the height of step 1.

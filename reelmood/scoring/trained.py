@@ -11,13 +11,11 @@ from reelmood.functions.text import word_pairs
 from reelmood.runtime.scratch import staged
 from reelmood.scoring.scorer import computed_once
 
-# Terms are hashed to about one feature per training comment, within these powers of two.
-MIN_FEATURE_BITS = 14
-MAX_FEATURE_BITS = 20
+FEATURES = 2**18
 # The penalty on squared weights, in units of training comments: more data outweighs it.
 PRIOR_STRENGTH = 2.0
-# Each iteration is a pass over the examples, and accuracy levels off long before the loss does.
-ITERATIONS = 15
+TOLERANCE = 1e-4
+MAX_ITERATIONS = 10_000
 
 # A word in any script, or a single symbol such as an emoji.
 _TOKEN = r"[\p{L}\p{M}]+|\p{So}"
@@ -31,11 +29,18 @@ class TrainedScorer:
 
     @classmethod
     def fit(
-        cls, comments: DataFrame, target: Column, iterations: int = ITERATIONS
+        cls,
+        comments: DataFrame,
+        target: Column,
+        features: int = FEATURES,
+        tolerance: float = TOLERANCE,
     ) -> "TrainedScorer":
-        """Learn from ``comment_text`` alone. ``target`` is each text's probability of POSITIVE."""
+        """Learn from ``comment_text`` alone. ``target`` is each text's probability of POSITIVE.
+
+        Terms are hashed to ``features`` columns. The fit runs until the loss has settled to within
+        the relative ``tolerance``.
+        """
         size = comments.count()
-        features = 2 ** min(max(size.bit_length(), MIN_FEATURE_BITS), MAX_FEATURE_BITS)
         targets = comments.select("comment_text", target.cast("double").alias("target"))
         # One wordless, undecided example keeps the intercept finite if a label never occurs.
         prior = comments.sparkSession.range(1, numPartitions=1).select(F.lit(""), F.lit(0.5))
@@ -49,10 +54,14 @@ class TrainedScorer:
             predictionCol="",
             regParam=PRIOR_STRENGTH / (size + 1),
             standardization=False,
-            maxIter=iterations,
+            tol=tolerance,
+            maxIter=MAX_ITERATIONS,
         )
         with staged(comments.sparkSession, examples) as hashed:
-            return cls(regression.fit(hashed.select("_features", both_labels).where("weight > 0")))
+            model = regression.fit(hashed.select("_features", both_labels).where("weight > 0"))
+        if model.summary.totalIterations >= MAX_ITERATIONS:
+            raise ArithmeticError(f"the loss did not settle in {MAX_ITERATIONS} iterations")
+        return cls(model)
 
     @classmethod
     def load(cls, path: str) -> "TrainedScorer":

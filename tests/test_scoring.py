@@ -223,3 +223,19 @@ def test_held_out_verdicts_and_stored_labels_have_no_influence(spark, odd_dir, t
         for data_dir in (odd_dir, write_tables(tmp_path, **tables))
     )
     assert_same(first.dropna(), second)
+
+
+def test_held_out_labels_and_scores_have_no_influence_on_distillation(spark, odd_dir, tmp_path):
+    tables = odd_tables()
+    opposite = {"POSITIVE": "NEGATIVE", "NEGATIVE": "POSITIVE"}
+    for comment in tables["stored_comments"]:
+        if (comment["published_at"] or models.DISTILLATION_CUTOFF) >= models.DISTILLATION_CUTOFF:
+            comment["sentiment_label"] = opposite.get(comment["sentiment_label"])
+            comment["sentiment_score"] = 0.99
+
+    first, second = (
+        models.distill_stored_model(spark, data_dir).drop("stored_label")
+        for data_dir in (odd_dir, write_tables(tmp_path, **tables))
+    )
+    assert not first.isEmpty()
+    assert_same(first, second)
