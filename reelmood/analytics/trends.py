@@ -16,6 +16,7 @@ from reelmood.skew.ordered import in_groups
 
 RECENT_UPLOADS = 10
 WEEK_DAYS = 7
+TIE_TOLERANCE = 1e-12
 
 
 def upload_trend(comments: DataFrame, videos: DataFrame) -> DataFrame:
@@ -111,8 +112,10 @@ def sentiment_shifts(comments: DataFrame, videos: DataFrame) -> DataFrame:
         share(pos_after, after).alias("pos_pct_after"),
         two_share_z_score(pos_after, after, pos_before, before).alias("z_score"),
     ).dropna()
-    clearest_first = [F.abs("z_score").desc(), "shift_day"]
-    return first_per_group(scored, ["channel_id"], clearest_first, 1).drop("place")
+    # Scores that are equal as fractions can differ in their last bits.
+    is_clearest = F.abs("z_score") >= F.max(F.abs("z_score")).over(channel) * (1 - TIE_TOLERANCE)
+    clearest = scored.withColumn("is_clearest", is_clearest).where("is_clearest")
+    return first_per_group(clearest, ["channel_id"], ["shift_day"], 1).select(*scored.columns)
 
 
 def sentiment_by_age(comments: DataFrame, videos: DataFrame) -> DataFrame:

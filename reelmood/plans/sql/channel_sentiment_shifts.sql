@@ -17,4 +17,5 @@ SELECT DISTINCT ON (channel_id) * EXCLUDE (pooled),
            / sqrt(pooled * (1 - pooled) * (1 / comments_after + 1 / comments_before)) AS z_score
 FROM splits
 WHERE comments_before > 0 AND pooled NOT IN (0, 1)
-ORDER BY abs(z_score) DESC, shift_day
+QUALIFY abs(z_score) >= max(abs(z_score)) OVER (PARTITION BY channel_id) * (1 - 1e-12)
+ORDER BY shift_day

@@ -5,6 +5,8 @@ import math
 import random
 from collections import defaultdict
 from datetime import timedelta
+from fractions import Fraction
+from itertools import accumulate, product
 
 import numpy as np
 import pytest
@@ -314,17 +316,45 @@ def test_late_comments_on_new_videos_have_no_influence(spark, odd_dir, tmp_path)
     assert_same(blinded, insights.forecast_video_sentiment(spark, odd_dir))
 
 
-def test_topic_shares_of_a_channel_add_up(spark, data_dir):
-    shares = defaultdict(float)
+def test_every_complaint_counts_and_topic_shares_add_up(spark, data_dir):
+    counts, shares = defaultdict(int), defaultdict(float)
     for row in insights.complaint_topics(spark, data_dir).collect():
+        counts[row.channel_id] += row.complaints
         shares[row.channel_id] += row.topic_share
-    sql = "SELECT DISTINCT channel_id FROM source WHERE neg"
-    complained = exact(data_dir, "channel_comments", sql)
-    assert {(channel,) for channel in shares} <= set(complained)
-    assert len(shares) >= 0.7 * len(complained)
+    sql = "SELECT channel_id, count(*) FROM source WHERE neg GROUP BY ALL"
+    assert counts == dict(exact(data_dir, "channel_comments", sql))
     assert shares == pytest.approx(dict.fromkeys(shares, 1.0))
 
 
+def test_no_word_is_too_rare_for_a_theme(table):
+    rare = ["q" + "".join(letters) for letters in product("abcdefghijklm", repeat=4)]
+    comments = [
+        {"video_id": "v", "comment_text": text, "sentiment_label": "NEGATIVE", "is_valid": 1}
+        for text in [*rare, "it is so", "😞"]
+    ]
+    videos = table("stored_videos", [{"video_id": "v", "channel_id": "UC1"}])
+    mix = complaint_topics(table("stored_comments", comments), videos, topics=2).collect()
+    assert sum(row.complaints for row in mix if row.topic_words != "no theme") == 13**4
+    assert [row.complaints for row in mix if row.topic_words == "no theme"] == [2]
+
+
+def test_shift_days_match_exact_fractions(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    sql = """SELECT channel_id, list(comment_day ORDER BY comment_day),
+                    list(total_comments ORDER BY comment_day), list(pos_count ORDER BY comment_day)
+             FROM source WHERE total_comments > 0 GROUP BY ALL"""
+    expected = {}
+    for channel, days, totals, positives in exact(data_dir, "daily_channel_sentiment", sql):
+        n, p = sum(totals), sum(positives)
+        if len(days) > 1 and 0 < p < n:
+            splits = zip(days[1:], accumulate(totals), accumulate(positives), strict=False)
+            # Within a channel, the squared z-score is proportional to this fraction.
+            scores = {day: Fraction((q * n - p * m) ** 2, m * (n - m)) for day, m, q in splits}
+            expected[channel] = max(scores, key=scores.get)
+    shifts = insights.channel_sentiment_shifts(spark, data_dir).collect()
+    assert {row.channel_id: row.shift_day for row in shifts} == expected
+
+
 def test_planted_themes_are_found_and_told_apart(table):
     dice = random.Random(2)
     themes = {
