@@ -4,16 +4,22 @@ The model is ``positive = mean + video effect + author effect``, fitted by ridge
 the video effects, each author's effect has a closed form. Putting that in leaves a symmetric
 system in the videos alone, ``(diag(comments + penalty) - W W') effects = target``, where ``W`` has
 a weight for each video and author. It is solved by preconditioned conjugate gradients, with
-every vector a table of videos and every product with ``W`` a join and a sum.
+every vector a table of videos and every product with ``W`` a join and a sum. ``W`` is laid out
+once for each of its two joins, so an iteration shuffles only vectors and partial sums.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.functions.sentiment import has_author, is_binary, share, summed
 from reelmood.operators.summaries import video_counts
 from reelmood.runtime.scratch import RollingStage, stage
+from reelmood.runtime.session import task_count
 from reelmood.skew.keyed import join_skewed
+from reelmood.skew.ordered import max_group_rows
 
 PENALTY = 5.0
 TOLERANCE = 1e-12
@@ -46,8 +52,24 @@ def author_adjusted_sentiment(
         (F.sum(total - squared_weight) + penalty).alias("diagonal"),
         F.sum(F.when(F.col("is_link"), squared_weight).otherwise(0)).alias("own_echo"),
     )
-    links = cells.where(F.col("is_link")).select("video_id", "author_name", "weight")
-    return _solve(stage(equations), links, tolerance).select(
+    # The links of a hot video or author are spread over several parts.
+    per_part = max_group_rows(comments.sparkSession)
+    equations = stage(equations.withColumn("video_parts", F.ceil(total / per_part)))
+    links = join_skewed(
+        cells.where(F.col("is_link")), equations.select("video_id", "video_parts"), ["video_id"]
+    ).select(
+        "video_id",
+        "author_name",
+        "weight",
+        "video_parts",
+        F.ceil(F.col("author_total") / per_part).alias("author_parts"),
+    )
+    with (
+        _laid_out(links, "video_id", "video_parts") as by_video,
+        _laid_out(links, "author_name", "author_parts") as by_author,
+    ):
+        solved = _solve(equations, by_video, by_author, tolerance)
+    return solved.select(
         "video_id",
         "total_comments",
         share("pos_count").alias("pos_pct"),
@@ -55,14 +77,29 @@ def author_adjusted_sentiment(
     )
 
 
-def _solve(equations: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
+@contextmanager
+def _laid_out(links: DataFrame, key: str, parts: str) -> Iterator[DataFrame]:
+    """The links, cached in the order of a join on ``key`` and ``part``; lost blocks are rebuilt."""
+    salted = links.withColumn("part", F.pmod(F.xxhash64("video_id", "author_name"), parts) + 1)
+    spread = salted.repartition(task_count(links.sparkSession), key, "part")
+    cached = spread.sortWithinPartitions(key, "part").persist()
+    try:
+        cached.count()
+        yield cached
+    finally:
+        cached.unpersist()
+
+
+def _solve(
+    equations: DataFrame, by_video: DataFrame, by_author: DataFrame, tolerance: float
+) -> DataFrame:
     """Add each video's ``effect``. An iteration stages one table and reads five sums from it."""
     residual, diagonal = F.col("residual"), F.col("diagonal")
     direction, image = F.col("direction"), F.col("image")
     state = equations.withColumns({"effect": F.lit(0.0), "direction": residual / diagonal})
     advance = RollingStage()
     for _ in range(MAX_ITERATIONS):
-        state = advance(_with_image(state, links))
+        state = advance(_with_image(state, by_video, by_author))
         correction, norm, curvature, overlap, image_norm = state.agg(
             F.zeroifnull(F.max(F.abs(residual / diagonal))),
             F.sum(residual * residual / diagonal),
@@ -85,17 +122,22 @@ def _solve(equations: DataFrame, links: DataFrame, tolerance: float) -> DataFram
     raise ArithmeticError(f"video effects did not settle in {MAX_ITERATIONS} iterations")
 
 
-def _with_image(state: DataFrame, links: DataFrame) -> DataFrame:
+def _with_image(state: DataFrame, by_video: DataFrame, by_author: DataFrame) -> DataFrame:
     """Set ``image`` to the system's matrix times the vector ``direction``."""
-    by_author = (
-        join_skewed(links, state.select("video_id", "direction"), ["video_id"])
-        .groupBy("author_name")
+
+    def meet(links: DataFrame, vector: DataFrame, key: str, value: str, parts: str) -> DataFrame:
+        part = F.explode(F.sequence(F.lit(1), parts)).alias("part")
+        return links.join(vector.select(key, value, part), [key, "part"])
+
+    authors = (
+        meet(by_video, state, "video_id", "direction", "video_parts")
+        .groupBy("author_name", "author_parts")
         .agg(F.sum(F.col("weight") * F.col("direction")).alias("gathered"))
     )
-    by_video = (
-        join_skewed(links, by_author, ["author_name"])
+    videos = (
+        meet(by_author, authors, "author_name", "gathered", "author_parts")
         .groupBy("video_id")
         .agg(F.sum(F.col("weight") * F.col("gathered")).alias("echo"))
     )
     image = (F.col("diagonal") + F.col("own_echo")) * F.col("direction") - F.zeroifnull("echo")
-    return state.join(by_video, "video_id", "left").withColumn("image", image).drop("echo")
+    return state.join(videos, "video_id", "left").withColumn("image", image).drop("echo")

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from reelmood.functions.sentiment import (
     COUNTS,
-    count_labels,
     has_author,
     is_binary,
     is_negative,
     is_positive,
     share,
+    summed,
     two_share_z_score,
     wilson_lower_bound,
 )
@@ -37,9 +37,9 @@ def sentiment_rollup(comments: DataFrame, videos: DataFrame) -> DataFrame:
     )
     commenters = F.count_distinct(F.when(has_author(), F.col("author_name")))
     return (
-        join_skewed(counted_comments(comments), owners, ["video_id"], "left")
+        join_skewed(video_counts(comments, "author_name"), owners, ["video_id"], "left")
         .rollup("channel_id", "video_id")
-        .agg(grain.alias("grain"), *count_labels(), commenters.alias("commenters"))
+        .agg(grain.alias("grain"), *summed(*COUNTS), commenters.alias("commenters"))
         .withColumn("pos_pct", share("pos_count"))
         .select("grain", "channel_id", "video_id", *COUNTS, "pos_pct", "commenters")
     )

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelmood.runtime.scratch import stage
@@ -105,6 +105,11 @@ class OrderedGroups:
         return replace(self, whole=whole, sliced=sliced)
 
 
+def max_group_rows(spark: SparkSession) -> int:
+    """The most rows of one key that the session allows in a single task."""
+    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(MAX_GROUP_ROWS)))
+
+
 def in_groups(
     rows: DataFrame,
     group: Sequence[str],
@@ -116,7 +121,7 @@ def in_groups(
     Groups are measured in one pass over their keys. ``sized_by`` may name a frame that is cheaper
     to count and has at least as many rows in every group.
     """
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(MAX_GROUP_ROWS)))
+    limit = max_group_rows(rows.sparkSession)
     sizes = (rows if sized_by is None else sized_by).groupBy(*group).count()
     large = sizes.where(F.col("count") > limit).select(*group)
     if large.isEmpty():
