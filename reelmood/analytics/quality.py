@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from reelmood.functions.sentiment import is_binary, is_valid, share, summed
 from reelmood.functions.text import clean_text
 from reelmood.operators.channels import OK, STATUSES
-from reelmood.operators.pages import is_broken
+from reelmood.operators.pages import page_outcomes
+from reelmood.runtime.scratch import stage
 from reelmood.skew.keyed import join_skewed
 
 
@@ -22,13 +23,14 @@ def completion_rates(status: DataFrame) -> DataFrame:
     )
 
 
-def error_rates(judged_pages: DataFrame) -> DataFrame:
+def error_rates(pages: DataFrame) -> DataFrame:
     """Per run and resource, the pages by outcome and error, with each one's share."""
-    outcome = F.when(is_broken(), F.col("verdict")).otherwise("ok").alias("outcome")
-    counts = judged_pages.groupBy(
-        "run_id", "resource", outcome, F.col("error").alias("error_text")
-    ).agg(F.count("*").alias("page_count"), F.count_distinct("request_key").alias("key_count"))
-    totals = judged_pages.groupBy("run_id", "resource").agg(F.count("*").alias("all_pages"))
+    counts = stage(
+        page_outcomes(pages)
+        .groupBy("run_id", "resource", "outcome", F.col("error").alias("error_text"))
+        .agg(F.count("*").alias("page_count"), F.count_distinct("request_key").alias("key_count"))
+    )
+    totals = counts.groupBy("run_id", "resource").agg(F.sum("page_count").alias("all_pages"))
     return join_skewed(counts, totals, ["run_id", "resource"]).select(
         *counts.columns, share("page_count", "all_pages").alias("page_share")
     )

@@ -14,7 +14,8 @@ from reelmood import schemas
 from reelmood.analytics.quality import error_rates
 from reelmood.jobs.channel_run import run_channels
 from reelmood.jobs.collector import Collector
-from reelmood.operators.pages import judge_pages
+from reelmood.jobs.csv_import import import_exports
+from reelmood.jobs.retry import CommentRetries
 from reelmood.operators.records import in_runs_of
 from reelmood.plans.catalog import all_queries
 from reelmood.runtime.session import build_session, task_count
@@ -42,24 +43,36 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _collect(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Fetch the pages that the requested channels need, and report the error rates."""
-    api_key = os.environ.get(API_KEY_VARIABLE)
-    if not api_key:
-        raise SystemExit(f"set {API_KEY_VARIABLE} to your key for the video service")
-    service = LiveService(partial(HttpClient, options.api_url, api_key), options.connections)
-    landing = LandingTable(spark, options.pages)
     requests, limits = _requests(spark, options), Limits(options.videos, options.comments)
-    Collector(service, landing).collect_channels(requests, limits, options.host)
-    return error_rates(judge_pages(landing.read().where(in_runs_of(requests))))
+    _collector(spark, options).collect_channels(requests, limits, options.host)
+    rates = error_rates(LandingTable(spark, options.pages).read().where(in_runs_of(requests)))
+    return rates.join(requests.select("run_id").distinct(), "run_id", "left_semi")
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Store, score, summarize and export the requested channels, and report on each."""
+    requests, limits = _requests(spark, options), Limits(options.videos, options.comments)
     if options.api_url:
-        _collect(spark, options)
-    pages = spark.read.schema(schemas.PAGES).parquet(options.pages)
-    requests, scorer = _requests(spark, options), _scorer(spark, options)
-    limits = Limits(options.videos, options.comments)
-    return run_channels(requests, pages, options.store, scorer, limits, options.host).reports
+        _collector(spark, options).collect_channels(requests, limits, options.host)
+    pages, scorer = spark.read.schema(schemas.PAGES).parquet(options.pages), _scorer(spark, options)
+    result = run_channels(requests, pages, options.store, scorer, limits, options.host)
+    _announce(result.exports)
+    return result.reports
+
+
+def _retry(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Fetch and store the comments of the videos whose latest fetch failed, in a later run."""
+    store = Store(spark, options.store)
+    retries, scorer = CommentRetries(store), _scorer(spark, options)
+    retries.run(options.run_id, _collector(spark, options), scorer, options.comments)
+    _announce(store.publish())
+    return retries.report()
+
+
+def _import(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Fill a store from CSV exports, and list the records that do not fit."""
+    store = import_exports(spark, options.store, options.channels, options.videos, options.comments)
+    return store.table(schemas.REJECTED_IMPORTS).read()
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -86,6 +99,19 @@ def _superseded(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return spark.createDataFrame([(path,) for path in paths], "path STRING")
 
 
+def _collector(spark: SparkSession, options: argparse.Namespace) -> Collector:
+    api_key = os.environ.get(API_KEY_VARIABLE)
+    if not api_key:
+        raise SystemExit(f"set {API_KEY_VARIABLE} to your key for the video service")
+    service = LiveService(partial(HttpClient, options.api_url, api_key), options.connections)
+    return Collector(service, LandingTable(spark, options.pages))
+
+
+def _announce(exports: dict[str, str]) -> None:
+    for name, listing in exports.items():
+        print(f"The current CSV files of {name} are listed in {listing}")
+
+
 def _requests(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.requests:
         return spark.read.schema(schemas.REQUESTS).parquet(options.requests)
@@ -117,28 +143,35 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--rows", type=int, default=20, help="rows to print without --output")
         return added
 
-    collect, run = add("collect", _collect), add("run", _run)
-    today = int(datetime.now(timezone.utc).strftime("%Y%m%d"))
+    collect, run, retry = add("collect", _collect), add("run", _run), add("retry", _retry)
+    now = datetime.now(timezone.utc)
+    today, this_second = int(f"{now:%Y%m%d}000000"), int(f"{now:%Y%m%d%H%M%S}")
+    retry.add_argument("--run-id", type=int, default=this_second, help="by default %(default)s")
     for job in (collect, run):
         wanted = job.add_mutually_exclusive_group(required=True)
         wanted.add_argument("--channel", action="append", help="id, link, @handle or name")
         wanted.add_argument("--requests", help="Parquet table of channel requests")
         job.add_argument("--run-id", type=int, default=today, help="for --channel: %(default)s")
-        job.add_argument("--pages", required=True, help="Parquet table of landed pages")
         job.add_argument("--videos", type=_limit, default=MAX_VIDEOS, help="per channel, or all")
-        job.add_argument("--comments", type=_limit, default=MAX_COMMENTS, help="per video, or all")
         job.add_argument("--host", default=HOST, help="host name in links to the video site")
-        job.add_argument("--api-url", required=job is collect, help="service to collect pages from")
+    for job in (collect, run, retry):
+        job.add_argument("--pages", required=True, help="Parquet table of landed pages")
+        job.add_argument("--comments", type=_limit, default=MAX_COMMENTS, help="per video, or all")
+        job.add_argument("--api-url", required=job is not run, help="service to collect pages from")
         job.add_argument("--connections", type=int, default=8, help="requests in flight at once")
+    for job in (run, retry):
+        scorers = job.add_mutually_exclusive_group(required=True)
+        scorers.add_argument("--lexicon", help="Parquet table of tokens and weights")
+        scorers.add_argument("--trained", help="folder of a model that a training query saved")
+        scorers.add_argument("--transformer", help="folder of an ONNX model and its tokenizer")
 
-    scorers = run.add_mutually_exclusive_group(required=True)
-    scorers.add_argument("--lexicon", help="Parquet table of tokens and weights")
-    scorers.add_argument("--trained", help="folder of a model that a training query saved")
-    scorers.add_argument("--transformer", help="folder of an ONNX model and its tokenizer")
+    load = add("import", _import)
+    for table in ("channels", "videos", "comments"):
+        load.add_argument(f"--{table}", required=True, help=f"CSV file or folder of {table}")
 
     sql, superseded = add("sql", _sql), add("superseded", _superseded)
     sql.add_argument("statement")
-    for job in (run, sql, superseded):
+    for job in (run, retry, load, sql, superseded):
         job.add_argument("--store", required=True, help="folder of the store")
 
     query = add("query", _query)

@@ -19,11 +19,11 @@ from reelmood.operators.fetches import Fetches
 from reelmood.operators.pages import COMMENT_THREADS, PLAYLIST_ITEMS
 from reelmood.operators.records import channel_rows, comment_rows, in_runs_of, video_rows
 from reelmood.operators.summaries import report_channels, summarize_channels
-from reelmood.runtime.scratch import stage
+from reelmood.runtime.scratch import scratch_scope, stage
 from reelmood.runtime.session import concurrently
 from reelmood.scoring.scorer import Scorer
 from reelmood.settings import DEFAULT_LIMITS, HOST, Limits
-from reelmood.skew.keyed import join_skewed, latest_per_key
+from reelmood.skew.keyed import join_skewed
 from reelmood.sources.store import Store
 
 
@@ -31,7 +31,8 @@ class ChannelRun:
     """What a table of requests finds in the landed pages, and the steps that store it.
 
     Each finding is worked out once, when a step first needs it. Every step is an upsert of rows
-    that depend on the input alone, so any of them can be repeated after a stop.
+    that depend on the input alone, so any of them can be repeated after a stop. No step overwrites
+    what a later run wrote.
     """
 
     def __init__(
@@ -49,17 +50,17 @@ class ChannelRun:
 
     def store_channels(self, store: Store) -> None:
         """Upsert the channels that were found, and log how each request resolved."""
-        latest = latest_per_key(found_channels(self._resolved), ["channel_id"], ["run_id"])
-        concurrently(
-            self._spark,
-            lambda: store.channels.upsert(channel_rows(latest, self._host)),
-            lambda: store.table(schemas.RESOLUTIONS).upsert(self._resolved),
-        )
+        with store.newest_writes(schemas.CHANNELS, found_channels(self._resolved)) as latest:
+            concurrently(
+                self._spark,
+                lambda: store.channels.upsert(channel_rows(latest, self._host)),
+                lambda: store.table(schemas.RESOLUTIONS).upsert(self._resolved),
+            )
 
     def store_videos(self, store: Store) -> None:
         """Upsert the latest uploads of those channels."""
-        latest = latest_per_key(self._uploads, ["video_id"], ["run_id", "item_no", "channel_id"])
-        store.videos.upsert(video_rows(latest, self._host))
+        with store.newest_writes(schemas.VIDEOS, self._uploads, "item_no", "channel_id") as latest:
+            store.videos.upsert(video_rows(latest, self._host))
 
     def store_comments(self, store: Store, scorer: Scorer) -> None:
         """Upsert the comments of those uploads, and log how each video's fetch went.
@@ -69,12 +70,12 @@ class ChannelRun:
         wanted = self._uploads.select("run_id", F.col("video_id").alias("request_key")).distinct()
         fetched = self._threads.items(wanted).withColumnRenamed("request_key", "video_id")
         outcomes = self._threads.outcomes(wanted).withColumnRenamed("request_key", "video_id")
-        latest = latest_per_key(fetched, ["comment_id"], ["run_id", "item_no", "video_id"])
-        concurrently(
-            self._spark,
-            lambda: store.comments.upsert(comment_rows(latest, scorer)),
-            lambda: store.table(schemas.COMMENT_FETCHES).upsert(outcomes),
-        )
+        with store.newest_writes(schemas.COMMENTS, fetched, "item_no", "video_id") as latest:
+            concurrently(
+                self._spark,
+                lambda: store.comments.upsert(comment_rows(latest, scorer)),
+                lambda: store.table(schemas.COMMENT_FETCHES).upsert(outcomes),
+            )
 
     def status(self) -> DataFrame:
         """One row per request with its outcome."""
@@ -105,14 +106,19 @@ class ChannelRun:
 
 @dataclass(frozen=True)
 class RunResult:
-    """What a run returns. The summaries cover everything stored, not only this run."""
+    """What a run returns. The summaries cover everything stored, not only this run.
+
+    ``exports`` gives for each table the fixed path of a text file that names its current CSV files.
+    """
 
     status: DataFrame
     reports: DataFrame
     video_summary: DataFrame
     channel_summary: DataFrame
+    exports: dict[str, str]
 
 
+@scratch_scope()
 def run_channels(
     requests: DataFrame,
     pages: DataFrame,
@@ -124,7 +130,8 @@ def run_channels(
     """Store the requested channels with their videos and scored comments, then report on them.
 
     The store is created if need be; its summary and CSV exports are renewed at the end. A channel
-    or video that fails is recorded and the others go on. Running again changes nothing.
+    or video that fails is recorded and the others go on. Repeating a run, even an old one,
+    changes nothing.
     """
     spark = requests.sparkSession
     store = Store(spark, store_dir)
@@ -134,13 +141,13 @@ def run_channels(
     concurrently(spark, store.create_tables, run.read_pages)
     concurrently(spark, lambda: run.store_channels(store), lambda: run.store_videos(store))
     run.store_comments(store, scorer)
-    concurrently(spark, store.publish, lambda: statuses.upsert(run.status()))
+    exports, _ = concurrently(spark, store.publish, lambda: statuses.upsert(run.status()))
 
     status = statuses.read(only=requests.select("request_id"))
     video_summary = store.summary.read()
     channel_summary = summarize_channels(video_summary)
     reports = _report_requests(status, report_channels(store.channels.read(), channel_summary))
-    return RunResult(status, reports, video_summary, channel_summary)
+    return RunResult(status, reports, video_summary, channel_summary, exports)
 
 
 def _report_requests(status: DataFrame, channel_reports: DataFrame) -> DataFrame:

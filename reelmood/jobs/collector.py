@@ -1,12 +1,10 @@
 """Collecting pages from the video service without wasting requests.
 
-Paging is serial within a fetch but independent across fetches, so all fetches advance together:
-first every page 1, then every page 2 that is still needed, and so on. Each wave lands before the
-next is planned from it. A collector that is started again asks only for what has not landed.
+Paging is serial within a fetch but independent across fetches, so all fetches advance together in
+waves of many pages. Each wave lands before the next is planned from it, and a collector that is
+started again asks only for what has not landed.
 """
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,18 +15,16 @@ from reelmood.operators.channels import (
     parse_requests,
     resolve_requests,
 )
-from reelmood.operators.fetches import Fetches, is_below, leads_on
+from reelmood.operators.fetches import CURSOR, Fetches, Paging
 from reelmood.operators.pages import (
     CHANNEL_DETAILS,
     COMMENT_THREADS,
     PLAYLIST_ITEMS,
     SEARCH,
     Resource,
-    parse_pages,
 )
 from reelmood.operators.records import in_runs_of
-from reelmood.runtime.scratch import RollingStage, stage
-from reelmood.schemas import BIGINT, FETCH_KEY, STRING
+from reelmood.runtime.scratch import RollingStage, scratch_scope, stage
 from reelmood.settings import DEFAULT_LIMITS, HOST, Limits
 from reelmood.sources.landing import LandingTable
 from reelmood.sources.service import Service
@@ -46,8 +42,9 @@ class Collector:
     ) -> None:
         self._service = service
         self._landing = landing
-        self._leads_on = leads_on(stop_at_incomplete)
+        self._stop_at_incomplete = stop_at_incomplete
 
+    @scratch_scope()
     def collect_channels(
         self, requests: DataFrame, limits: Limits = DEFAULT_LIMITS, host: str = HOST
     ) -> None:
@@ -56,8 +53,7 @@ class Collector:
 
         def land(rows: DataFrame, key: str, resource: Resource, budget: int | None) -> DataFrame:
             keys = rows.select("run_id", F.col(key).alias("request_key")).dropna()
-            self._follow(keys, resource, budget, runs)
-            return self._landing.read().where(runs)
+            return self._follow(keys, resource, budget, runs)
 
         pages = land(parse_requests(requests, host), "search_term", SEARCH, None)
         pages = land(identify_channels(requests, pages, host), "channel_id", CHANNEL_DETAILS, None)
@@ -66,34 +62,23 @@ class Collector:
         uploads = list_uploads(channels, Fetches(pages, PLAYLIST_ITEMS, limits.videos))
         land(uploads, "video_id", COMMENT_THREADS, limits.comments)
 
-    def fetch(self, keys: DataFrame, resource: Resource, budget: int | None = None) -> None:
-        """Land the pages of each distinct ``run_id`` and ``request_key`` in ``keys``."""
-        self._follow(keys.select(*FETCH_KEY), resource, budget, in_runs_of(keys))
+    @scratch_scope()
+    def fetch(self, keys: DataFrame, resource: Resource, budget: int | None = None) -> DataFrame:
+        """Land the pages of each ``run_id`` and ``request_key``, and return those of these runs."""
+        return self._follow(keys, resource, budget, in_runs_of(keys))
 
     def _follow(
         self, keys: DataFrame, resource: Resource, budget: int | None, runs: Column
-    ) -> None:
-        first_pages = {"page_token": F.lit(None).cast(STRING), "received": F.lit(0).cast(BIGINT)}
-        unfinished, stage_wave = keys.withColumns(first_pages), RollingStage()
-        for page_no in count(1) if resource.paged else [1]:
-            wave = stage_wave(unfinished.where(is_below(F.col("received"), budget)).distinct())
-            if wave.isEmpty():
-                break
-            self._ask_for_missing(resource.name, page_no, wave, runs)
-            pages = self._landing.read_pages(resource.name, page_no).where(runs)
-            unfinished = (
-                parse_pages(pages, resource)
-                .where(self._leads_on)
-                .join(wave, list(FETCH_KEY))
-                .select(
-                    *FETCH_KEY,
-                    F.col("next_token").alias("page_token"),
-                    (F.col("received") + F.col("item_count")).alias("received"),
-                )
-            )
-
-    def _ask_for_missing(self, resource: str, page_no: int, wave: DataFrame, runs: Column) -> None:
-        if self._landing.has_pages(resource, page_no):
-            landed = self._landing.read_pages(resource, page_no).where(runs)
-            wave = wave.join(landed, list(FETCH_KEY), "left_anti")
-        self._landing.append(resource, page_no, self._service.ask(resource, page_no, wave))
+    ) -> DataFrame:
+        paging, stage_wave = Paging(resource, budget, self._stop_at_incomplete), RollingStage()
+        cursors, first_page = paging.start(keys), 1
+        while True:
+            if self._landing.has_pages(resource.name):
+                landed = self._landing.read().where(runs & (F.col("page_no") >= first_page))
+                cursors = paging.advance(cursors, landed).where("NOT ended").select(*CURSOR)
+            cursors = stage_wave(cursors)
+            first_page = cursors.agg(F.min("page_no")).first()[0]
+            if first_page is not None:
+                self._landing.append(resource.name, self._service.ask(paging, cursors))
+            if first_page is None or not resource.paged:
+                return self._landing.read().where(runs)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from reelmood import schemas
 from reelmood.operators.records import comment_rows, keyless_records, newest_records, video_rows
-from reelmood.operators.summaries import summarize_videos
+from reelmood.operators.summaries import adjust_totals, summary_rows, video_totals
+from reelmood.runtime.scratch import scratch_scope, stage
 from reelmood.runtime.session import concurrently
 from reelmood.scoring.scorer import Scorer, with_sentiment
 from reelmood.settings import HOST
@@ -32,21 +33,44 @@ def load_comment_records(store: Store, records: DataFrame, scorer: Scorer) -> No
 
 
 def load_and_summarize(store: Store, records: DataFrame, scorer: Scorer) -> None:
-    """Upsert comment records and redo the summary rows of the videos that they touch.
+    """Load comment records like ``load_comment_records``, and keep the summary current."""
+    rows = comment_rows(newest_records(records, "comment_id"), scorer)
+    rejected = keyless_records(records, "comment_id")
+    concurrently(
+        store.spark,
+        lambda: upsert_and_summarize(store, rows),
+        lambda: store.table(schemas.REJECTED_COMMENTS).upsert(rejected),
+    )
 
-    A record touches its own video and the one its comment was stored under. Those videos are
-    noted in the store before anything changes, so a restart still knows what is left to redo.
+
+@scratch_scope()
+def upsert_and_summarize(store: Store, comments: DataFrame) -> None:
+    """Upsert comments and adjust a current summary, at a cost that follows the batch.
+
+    The new rows are added to their videos' totals and the rows they replace are subtracted, so no
+    other comment is read. The touched videos are noted in the store before anything changes. If a
+    stop left that note behind, those videos are counted afresh instead.
     """
-    origins = store.comments.read(only=records.select("comment_id"))
-    touched = records.select("video_id").union(origins.select("video_id"))
+    added = stage(comments)
+    counted = ["video_id", "sentiment_label", "sentiment_score", "is_valid"]
+    removed = stage(store.comments.read(only=added.select("comment_id")).select(*counted))
     stale = store.table(schemas.STALE_SUMMARIES)
+    is_current = bool(store.summary.versions.last_number()) and stale.read().isEmpty()
+    touched = added.select("video_id").union(removed.select("video_id"))
     stale.replace(touched.union(stale.read()).dropna().distinct())
-    load_comment_records(store, records, scorer)
-
     videos = stale.read()
-    fresh = summarize_videos(store.comments.read(only=videos), store.videos.read(only=videos))
-    has_no_comments = F.col("total_comments").isNull()
-    store.summary.upsert(videos.join(fresh, "video_id", "left"), remove=has_no_comments)
+
+    def summarize(totals: DataFrame) -> None:
+        fresh = summary_rows(totals, store.videos.read(only=videos))
+        has_no_comments = F.col("total_comments").isNull()
+        store.summary.upsert(videos.join(fresh, "video_id", "left"), remove=has_no_comments)
+
+    if is_current:
+        totals = adjust_totals(store.summary.read_for_upkeep(only=videos), added, removed)
+        concurrently(store.spark, lambda: store.comments.upsert(added), lambda: summarize(totals))
+    else:
+        store.comments.upsert(added)
+        summarize(video_totals(store.comments.read(only=videos)))
     stale.replace(videos.limit(0))
 
 

@@ -4,22 +4,22 @@ No fetch is looped over. A page is reached if every page before it leads on and
 fewer items than the limit, which two running totals over the pages' headers decide.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmood.operators.pages import (
-    Resource,
-    distinct_pages,
-    is_broken,
-    page_items,
-    pages_of,
-    parse_pages,
-)
+from reelmood.operators.pages import Resource, is_broken, page_items, pages_of, parse_pages
 from reelmood.runtime.scratch import stage
-from reelmood.schemas import FETCH_KEY, PAGE_KEY
+from reelmood.schemas import BIGINT, FETCH_KEY, PAGE_KEY, STRING
 from reelmood.skew.keyed import join_skewed
 from reelmood.skew.ordered import in_groups
 
+# Where a fetch stands: the page to ask for next, its token, and the items that have arrived.
+CURSOR = (*FETCH_KEY, "page_no", "page_token", "received")
+
+_HEADER = (*FETCH_KEY, "page_no", "error", "item_count", "first_incomplete", "next_token")
+
 
 def leads_on(stop_at_incomplete: bool = True) -> Column:
     """Whether a parsed page can be read to its end and points to a next one."""
@@ -32,18 +32,80 @@ def is_below(items: Column, limit: int | None) -> Column:
     return F.lit(True) if limit is None else items < limit
 
 
+@dataclass(frozen=True)
+class Paging:
+    """How far to fetch a resource: to its last page, a broken page or a ``budget`` of items.
+
+    By default a fetch also ends at an incomplete item, since a run would discard it there.
+    """
+
+    resource: Resource
+    budget: int | None = None
+    stop_at_incomplete: bool = True
+
+    @property
+    def page_size(self) -> int:
+        """The number of items that every request asks for."""
+        largest = self.resource.max_page_size
+        return largest if self.budget is None else min(self.budget, largest)
+
+    def start(self, keys: DataFrame) -> DataFrame:
+        """A ``CURSOR`` at the first page of each distinct fetch, unless the budget is 0."""
+        first_page = F.lit(1), F.lit(None).cast(STRING), F.lit(0).cast(BIGINT)
+        cursors = keys.select(*FETCH_KEY).distinct().select("*", *first_page).toDF(*CURSOR)
+        return cursors.where(is_below(F.col("received"), self.budget))
+
+    def advance(self, cursors: DataFrame, pages: DataFrame) -> DataFrame:
+        """Move each cursor past the given pages that follow it without a gap.
+
+        Adds ``start``, the page at which it stood, and ``ended``, whether the fetch is over.
+        """
+        cursors = cursors.withColumnRenamed("page_no", "start")
+        headers = parse_pages(pages, self.resource).select(*_HEADER).distinct()
+        ahead = join_skewed(headers, cursors, FETCH_KEY).where("page_no >= start")
+        links = leads_on(self.stop_at_incomplete) & F.lit(self.resource.paged)
+        fetches = in_groups(ahead, FETCH_KEY, ["page_no"], sized_by=pages_of(pages, self.resource))
+        totals = fetches.with_totals_before(items=F.col("item_count"), links=links.cast("int"))
+
+        before = F.col("received") + F.col("items")
+        after = before + F.zeroifnull("item_count")
+        moved = F.struct(
+            (F.col("page_no") + 1).alias("page_no"),
+            F.col("next_token").alias("page_token"),
+            after.alias("received"),
+            (~(links & is_below(after, self.budget))).alias("ended"),
+        )
+        furthest = (
+            totals.rows.where(F.expr("links = page_no - start") & is_below(before, self.budget))
+            .groupBy(*FETCH_KEY)
+            .agg(F.max_by(moved, "page_no").alias("moved"))
+        )
+        unmoved = F.expr("struct(start AS page_no, page_token, received, false AS ended)")
+        return (
+            cursors.join(furthest, list(FETCH_KEY), "left")
+            .withColumn("moved", F.coalesce("moved", unmoved))
+            .select(*FETCH_KEY, "start", "moved.*")
+        )
+
+
 class Fetches:
     """All landed fetches of one resource, each read up to ``limit`` items.
 
     A fetch is all or nothing: it fails, and gives no items, if reading meets an absent page, a
-    broken page or an incomplete item. Faults beyond the limit do not matter. The decision needs
-    only one short row per page; bodies are touched again only when items are asked for.
+    broken page or an incomplete item. Faults beyond the limit do not matter.
+
+    Each body is parsed once, where it lies, and the result is staged. The decision reads only its
+    header columns. Without ``keep_items`` nothing else is staged, and only ``outcomes`` works.
     """
 
-    def __init__(self, pages: DataFrame, resource: Resource, limit: int | None) -> None:
-        self._pages = pages_of(pages, resource)
+    def __init__(
+        self, pages: DataFrame, resource: Resource, limit: int | None, keep_items: bool = True
+    ) -> None:
         self._resource = resource
         self._limit = limit
+        kept = [*_HEADER, "items"] if keep_items else _HEADER
+        row = F.monotonically_increasing_id().alias("row")
+        self._parsed = stage(parse_pages(pages, resource).select(row, *kept))
         self._trail = stage(self._follow_tokens())
 
     def outcomes(self, wanted: DataFrame | None = None) -> DataFrame:
@@ -76,8 +138,7 @@ class Fetches:
         if wanted is not None:
             sound = sound.join(wanted.select(*FETCH_KEY).distinct(), list(FETCH_KEY), "left_semi")
         read = join_skewed(self._trail.where(F.col("taken") > 0), sound, FETCH_KEY, "left_semi")
-        bodies = distinct_pages(self._pages).join(read, list(PAGE_KEY))
-        parsed = parse_pages(bodies, self._resource)
+        parsed = self._parsed.select("row", "items").join(read, "row")
         item_no = (F.col("items_before") + F.col("page_item_no")).alias("item_no")
         return (
             page_items(parsed, self._resource, *FETCH_KEY, "items_before", "taken")
@@ -87,12 +148,8 @@ class Fetches:
 
     def _follow_tokens(self) -> DataFrame:
         """One row per page: how many items reading takes from it and how reading goes on."""
-        headers = (
-            parse_pages(self._pages, self._resource)
-            .select(*PAGE_KEY, "error", "item_count", "first_incomplete", "next_token")
-            .distinct()
-        )
-        fetches = in_groups(headers, FETCH_KEY, ["page_no"], sized_by=self._pages)
+        headers = self._parsed.groupBy(*_HEADER).agg(F.min("row").alias("row"))
+        fetches = in_groups(headers, FETCH_KEY, ["page_no"], sized_by=self._parsed)
         totals = fetches.with_totals_before(
             items_before=F.col("item_count"), links_before=leads_on().cast("int")
         )
@@ -103,7 +160,8 @@ class Fetches:
         fault = F.when(is_broken(), "broken").when(F.col("first_incomplete") <= taken, "incomplete")
         passed = leads_on() & is_below(before + count, self._limit)
         return totals.rows.select(
-            *PAGE_KEY,
+            *FETCH_KEY,
+            "row",
             before,
             F.when(reached & fault.isNull(), taken).alias("taken"),
             (reached & passed).alias("passed"),

@@ -1,4 +1,4 @@
-"""What repeated fetches reveal and upserts would hide: edits, and summaries as they once were."""
+"""What repeated fetches reveal and upserts would hide: edits, removals and past summaries."""
 
 from collections.abc import Sequence
 
@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from reelmood.functions.sentiment import BINARY_COUNTS, is_valid, share, signed_counts
 from reelmood.functions.text import clean_text
-from reelmood.operators.records import newest_records, run_ids
+from reelmood.operators.fetches import Fetches
+from reelmood.operators.records import newest_records
+from reelmood.runtime.scratch import stage
+from reelmood.schemas import FETCH_KEY
 from reelmood.scoring.scorer import Scorer, with_sentiment
-from reelmood.skew.keyed import latest_per_key
-from reelmood.skew.ordered import in_groups
+from reelmood.skew.keyed import join_skewed, latest_per_key
+from reelmood.skew.ordered import in_groups, in_one_sequence
 
 BEFORE_ALL_RUNS = -(2**63)
 
@@ -101,7 +104,8 @@ def channel_history(
     it and subtracts in the run that replaces it; a video that moves takes its sums from one
     channel to the next. Running totals of these changes then give every run at once.
     """
-    runs = run_ids(comment_records.select("run_id").union(video_records.select("run_id")))
+    all_runs = comment_records.select("run_id").union(video_records.select("run_id")).distinct()
+    runs = stage(in_one_sequence(all_runs, ["run_id"]).numbered("run_no").rows)
     scored = with_sentiment(comment_records, scorer)
     facts = ["video_id", "sentiment_label", "is_valid"]
     opinions = _versions(comments, scored, "comment_id", facts)
@@ -121,17 +125,46 @@ def channel_history(
         .groupBy("channel_id", "run_id")
         .agg(*(F.sum(F.col("sign") * F.col(name)).alias(name) for name in BINARY_COUNTS))
     )
-    by_run = Window.partitionBy("channel_id").orderBy(run)
+    # The stored tables come before every run, as number 0.
+    numbered = join_skewed(channel_changes, runs, ["run_id"], "left").fillna(0, ["run_no"])
+    by_run = Window.partitionBy("channel_id").orderBy("run_no")
     totals = {name: F.sum(name).over(by_run) for name in BINARY_COUNTS}
-    lasting = F.filter(
-        F.lit(runs).cast("array<bigint>"),
-        lambda later: (later >= run) & (until.isNull() | (later < until)),
-    )
-    return (
-        channel_changes.withColumns({**totals, "until": F.lead(run).over(by_run)})
+    last = F.lead("run_no", default=runs.count() + 1).over(by_run) - 1
+    lasting = (
+        numbered.withColumns({**totals, "last": last})
         .where(F.col("total_comments") > 0)
-        .select(F.explode(lasting).alias("run_id"), "channel_id", *BINARY_COUNTS)
-        .withColumn("pos_pct", share("pos_count"))
+        .select(F.explode(F.sequence("run_no", "last")).alias("run_no"), "channel_id", *totals)
+    )
+    return join_skewed(lasting, runs, ["run_no"]).select(
+        "run_id", "channel_id", *BINARY_COUNTS, share("pos_count").alias("pos_pct")
+    )
+
+
+def removed_comments(threads: Fetches, scorer: Scorer) -> DataFrame:
+    """The comments that a sound fetch of a video listed and its latest sound fetch does not.
+
+    ``threads`` must be read without a limit, or a comment pushed beyond it would look removed. Each
+    comment is described as it was last seen.
+    """
+    run = F.col("run_id")
+    # A video has one fetch per run, so the window stays small however many comments it has.
+    following = F.lead(run).over(Window.partitionBy("request_key").orderBy(run))
+    superseded = (
+        threads.outcomes()
+        .where(F.col("cause").isNull())
+        .select(*FETCH_KEY, following.alias("missing_since_run_id"))
+        .dropna()
+    )
+    sightings = threads.items().drop("author_name", "published_at")
+    last_seen = latest_per_key(sightings, ["request_key", "comment_id"], ["run_id", "item_no"])
+    return with_sentiment(join_skewed(last_seen, superseded, FETCH_KEY), scorer).select(
+        F.col("request_key").alias("video_id"),
+        "comment_id",
+        run.alias("last_seen_run_id"),
+        "missing_since_run_id",
+        "comment_text",
+        "like_count",
+        "sentiment_label",
     )
 
 

@@ -15,7 +15,8 @@ class Resource:
     """One kind of response: the schema of its items, and the columns taken from them.
 
     ``columns`` and ``required`` hold dotted paths into an item. An item that lacks a required
-    path is incomplete. Of a resource that is not ``paged``, only the first page is ever read.
+    path is incomplete. Of a resource that is not ``paged``, only the first page is ever read. A
+    request may ask for up to ``max_page_size`` items.
     """
 
     name: str
@@ -24,6 +25,7 @@ class Resource:
     required: tuple[str, ...]
     conversions: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
     paged: bool = False
+    max_page_size: int = 1
 
 
 SEARCH = Resource(
@@ -56,6 +58,7 @@ PLAYLIST_ITEMS = Resource(
     required=("snippet.title", "contentDetails.videoId"),
     conversions={"published_at": parse_instant},
     paged=True,
+    max_page_size=50,
 )
 COMMENT_THREADS = Resource(
     name="commentThreads",
@@ -77,10 +80,12 @@ COMMENT_THREADS = Resource(
     required=("snippet.topLevelComment.id", "snippet.topLevelComment.snippet"),
     conversions={"like_count": F.zeroifnull, "published_at": parse_instant},
     paged=True,
+    max_page_size=100,
 )
 RESOURCES = (SEARCH, CHANNEL_DETAILS, PLAYLIST_ITEMS, COMMENT_THREADS)
 _UNKNOWN = Resource(name="", item_schema="id: STRING", columns={"id": "id"}, required=())
 
+_PAGE = "get(envelope.parts, 1)"
 _STRICT_JSON = """map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
@@ -148,26 +153,49 @@ def judge_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def page_outcomes(pages: DataFrame) -> DataFrame:
+    """One row per page with its ``error`` and ``outcome``: error, malformed or ok.
+
+    Items are not inspected, and bodies are dropped before copies are merged.
+    """
+    is_object = F.expr(_from_body("nextPageToken: STRING", "true"))
+    outcome = F.when(F.col("error").isNotNull(), "error").when(is_object, "ok")
+    judged = pages.select(*PAGE_KEY, "error", outcome.otherwise("malformed").alias("outcome"))
+    return judged.distinct()
+
+
 def _content(resource: Resource) -> str:
     """SQL for a struct of a page's ``next_token`` and flat ``items``, null if it is broken."""
-    page = f"STRUCT<nextPageToken: STRING, items: ARRAY<STRUCT<{resource.item_schema}>>>"
     complete = " AND ".join(f"item.{path} IS NOT NULL" for path in resource.required) or "true"
     columns = ", ".join(f"item.{path} AS {name}" for name, path in resource.columns.items())
-    # Spark's parser ignores whatever follows a JSON value. Inside an envelope, trailing text
-    # either breaks the parse, adds a second value or cuts off the closing field.
+    return _from_body(
+        f"nextPageToken: STRING, items: ARRAY<STRUCT<{resource.item_schema}>>",
+        f"""struct(
+            {_PAGE}.nextPageToken AS next_token,
+            transform(
+                coalesce({_PAGE}.items, array()),
+                item -> CASE WHEN {complete} THEN struct({columns}) END) AS items)""",
+    )
+
+
+def _from_body(fields: str, value: str) -> str:
+    """SQL for a ``value`` computed from the ``fields`` of a page's body, null if it is broken.
+
+    Spark's parser ignores whatever follows a JSON value, so the body is parsed between two seals
+    and must come out as the only element there. A seal is the body's hash, which it cannot forge.
+    """
+    seal = """'{"seal":' || xxhash64(body) || '}'"""
     return f"""transform(
         array(from_json(
-            '{{"pages":[' || body || '],"closed":true}}',
-            'pages ARRAY<{page}>, closed BOOLEAN, unparsed STRING',
+            '{{"parts":[' || {seal} || ',' || body || ',' || {seal} || ']}}',
+            'parts ARRAY<STRUCT<seal: STRING, {fields}>>, unparsed STRING',
             {_STRICT_JSON})),
         envelope -> CASE
-            WHEN error IS NULL AND envelope.closed AND envelope.unparsed IS NULL
-                AND size(envelope.pages) = 1 AND get(envelope.pages, 0) IS NOT NULL
-            THEN struct(
-                envelope.pages[0].nextPageToken AS next_token,
-                transform(
-                    coalesce(envelope.pages[0].items, array()),
-                    item -> CASE WHEN {complete} THEN struct({columns}) END) AS items)
+            WHEN error IS NULL AND envelope.unparsed IS NULL AND size(envelope.parts) = 3
+                AND get(envelope.parts, 0).seal = string(xxhash64(body))
+                AND get(envelope.parts, 2).seal = get(envelope.parts, 0).seal
+                AND {_PAGE} IS NOT NULL
+            THEN {value}
         END)[0]"""
 
 

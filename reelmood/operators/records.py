@@ -1,5 +1,7 @@
 """Fetched records: choosing among them, and shaping them into rows of the stored tables."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from reelmood.scoring.scorer import Scorer, with_sentiment
 from reelmood.settings import HOST, MAX_COMMENTS
 from reelmood.skew.keyed import first_per_group, latest_per_key
 
-MAX_RUNS = 100_000
+_RUNS_AT_A_TIME = 10_000
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
@@ -38,17 +40,22 @@ def with_text(chosen: DataFrame, records: DataFrame) -> DataFrame:
     return distinct_records(records.select("record_id", "comment_text")).join(chosen, "record_id")
 
 
-def run_ids(rows: DataFrame) -> list[int]:
-    """The distinct runs among the rows, oldest first."""
-    runs = rows.select("run_id").distinct().take(MAX_RUNS + 1)
-    if len(runs) > MAX_RUNS:
-        raise ValueError(f"more than {MAX_RUNS} runs; process them in several parts")
-    return sorted(run.run_id for run in runs)
+def run_ids(rows: DataFrame) -> Iterator[int]:
+    """The distinct runs among the rows, oldest first, fetched a bounded number at a time."""
+    runs = rows.select("run_id").distinct().orderBy("run_id")
+    some = runs.take(_RUNS_AT_A_TIME)
+    while some:
+        yield from (run.run_id for run in some)
+        later = runs.where(F.col("run_id") > some[-1].run_id)
+        some = later.take(_RUNS_AT_A_TIME) if len(some) == _RUNS_AT_A_TIME else []
 
 
 def in_runs_of(rows: DataFrame) -> Column:
-    """A filter for the runs among ``rows``. It reaches the scan, which then skips older files."""
-    return F.col("run_id").isin(run_ids(rows))
+    """A filter from the first to the last run among ``rows``, by which a scan skips other files.
+
+    It only saves work: runs in between pass too, and are left to the joins on ``run_id``.
+    """
+    return F.col("run_id").between(*rows.agg(F.min("run_id"), F.max("run_id")).first())
 
 
 def channel_rows(channels: DataFrame, host: str = HOST) -> DataFrame:

@@ -33,17 +33,52 @@ def channel_counts(comments: DataFrame, videos: DataFrame, *by: str) -> DataFram
     return per_video.groupBy("channel_id", *by).agg(*summed(*COUNTS))
 
 
-def summarize_videos(comments: DataFrame, videos: DataFrame) -> DataFrame:
-    """Rows of the summary table. The mean score is a mean confidence, never signed by label."""
+def video_totals(comments: DataFrame) -> DataFrame:
+    """Label counts per video, with the mean score and the number of scores behind it."""
     return (
         counted_comments(comments)
         .groupBy("video_id")
-        .agg(*count_labels(), F.avg("sentiment_score").alias("avg_sentiment_score"))
-        .withColumns(shares("pos", "neg", "neu"))
-        .join(videos.select("video_id", "channel_id", "video_title"), "video_id", "left")
+        .agg(
+            *count_labels(),
+            F.avg("sentiment_score").alias("avg_sentiment_score"),
+            F.count("sentiment_score").alias("score_count"),
+        )
     )
 
 
+def adjust_totals(totals: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
+    """The ``video_totals`` once some comments have been added and others removed."""
+    entering, leaving = video_totals(added), video_totals(removed)
+    signed = totals.select(*entering.columns).union(entering).withColumn("sign", F.lit(1))
+
+    def net(amount: Column) -> Column:
+        return F.sum(F.col("sign") * amount)
+
+    scores = F.col("score_count")
+    return (
+        signed.union(leaving.withColumn("sign", F.lit(-1)))
+        .groupBy("video_id")
+        .agg(
+            *(net(F.col(name)).alias(name) for name in COUNTS),
+            share(net(scores * F.col("avg_sentiment_score")), net(scores)),
+            net(scores),
+        )
+        .toDF(*entering.columns)
+        .where(F.col("total_comments") > 0)
+    )
+
+
+def summary_rows(totals: DataFrame, videos: DataFrame) -> DataFrame:
+    """Rows of the summary table: ``video_totals`` with their shares, channel and title."""
+    described = videos.select("video_id", "channel_id", "video_title")
+    return totals.withColumns(shares("pos", "neg", "neu")).join(described, "video_id", "left")
+
+
+def summarize_videos(comments: DataFrame, videos: DataFrame) -> DataFrame:
+    """The summary as readers see it. The mean score is a mean confidence, never signed by label."""
+    return summary_rows(video_totals(comments), videos).drop("score_count")
+
+
 def summarize_channels(video_summary: DataFrame) -> DataFrame:
     """Counts and shares per channel, every comment weighing the same. Null is a channel too."""
     counts = video_summary.groupBy("channel_id").agg(*summed(*COUNTS))

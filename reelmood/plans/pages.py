@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from reelmood import schemas
 from reelmood.jobs.collector import Collector
-from reelmood.operators import channels
+from reelmood.jobs.retry import CommentRetries
+from reelmood.operators import channels, history
 from reelmood.operators.fetches import Fetches, fetches_to_retry, tally_fetches
 from reelmood.operators.pages import (
     CHANNEL_DETAILS,
@@ -16,7 +17,8 @@ from reelmood.operators.pages import (
     judge_pages,
     pages_of,
 )
-from reelmood.plans.common import open_store
+from reelmood.operators.records import run_ids
+from reelmood.plans.common import load_lexicon, open_store
 from reelmood.runtime.scratch import output_path, stage
 from reelmood.runtime.session import concurrently
 from reelmood.schemas import PAGE_KEY
@@ -114,5 +116,34 @@ def capped_video_comments(
 
 def failed_fetch_retry_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the videos whose most recent comment fetch failed, so that only they are retried."""
-    threads = Fetches(read_input(spark, data_dir, "api_pages"), COMMENT_THREADS, MAX_COMMENTS)
-    return fetches_to_retry(threads.outcomes()).withColumnRenamed("request_key", "video_id")
+    failed = fetches_to_retry(_comment_fetch_outcomes(spark, data_dir))
+    return failed.withColumnRenamed("request_key", "video_id")
+
+
+def retry_failed_fetches(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Retry the failed videos in each run of the recorded retry pages, and report on each video."""
+    store = open_store(spark, data_dir, output_dir, "videos", "comments")
+    recorded, scorer = read_input(spark, data_dir, "retry_pages"), load_lexicon(spark, data_dir)
+    retries, _ = concurrently(
+        spark,
+        lambda: CommentRetries(store, _comment_fetch_outcomes(spark, data_dir)),
+        store.refresh_summary,
+    )
+    landing = LandingTable(spark, f"{store.path}/pages")
+    for run_id in run_ids(recorded):
+        service = RecordedService(recorded.where(F.col("run_id") == run_id))
+        retries.run(run_id, Collector(service, landing), scorer)
+    return retries.report()
+
+
+def removed_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the comments that were deleted or hidden between runs, with their sentiment."""
+    threads = Fetches(read_input(spark, data_dir, "api_pages"), COMMENT_THREADS, limit=None)
+    return history.removed_comments(threads, load_lexicon(spark, data_dir))
+
+
+def _comment_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    pages = read_input(spark, data_dir, "api_pages")
+    return Fetches(pages, COMMENT_THREADS, MAX_COMMENTS, keep_items=False).outcomes()

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmood.analytics import quality
 from reelmood.jobs.channel_run import ChannelRun
-from reelmood.operators.pages import judge_pages
 from reelmood.sources.inputs import read_input, read_inputs
 
 
@@ -18,7 +17,7 @@ def completion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per run and resource how many requests were spent and how many failed, by cause."""
-    return quality.error_rates(judge_pages(read_input(spark, data_dir, "api_pages")))
+    return quality.error_rates(read_input(spark, data_dir, "api_pages"))
 
 
 def capture_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,23 @@
 """Summaries, reports and exports of the stored tables."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmood import schemas
-from reelmood.operators.summaries import report_channels, summarize_channels, summarize_videos
-from reelmood.plans.common import open_store
+from reelmood.functions.sentiment import is_positive
+from reelmood.jobs.maintenance import load_comment_records, load_video_records
+from reelmood.operators.summaries import (
+    report_channels,
+    summarize_channels,
+    summarize_videos,
+    summary_rows,
+    video_totals,
+)
+from reelmood.plans.common import load_lexicon, open_store
 from reelmood.runtime.session import concurrently
+from reelmood.sources.csv_export import DIALECT, listed_files
 from reelmood.sources.inputs import read_input, read_inputs
 
 _STORED_TABLES = (schemas.CHANNELS, schemas.VIDEOS, schemas.COMMENTS)
@@ -33,7 +44,8 @@ def video_summary_refresh(
 ) -> DataFrame:
     """Replace the summary table with fresh counts, shares and mean confidence per video."""
     summary = open_store(spark, data_dir, output_dir).summary
-    summary.replace(_video_summary(spark, data_dir))
+    comments, videos = read_inputs(spark, data_dir, "stored_comments", "stored_videos")
+    summary.replace(summary_rows(video_totals(comments), videos))
     return summary.read()
 
 
@@ -83,7 +95,7 @@ def export_catalog_records(
 
     def export(spec: schemas.TableSpec) -> DataFrame:
         files = store.export(spec)
-        files.write(read_input(spark, data_dir, f"stored_{spec.name}"))
+        files.write(read_input(spark, data_dir, f"stored_{spec.name}"), records_per_file=20_000)
         return files.read_records().select(F.lit(spec.name).alias("table_name"), "*")
 
     channels, videos = concurrently(
@@ -101,5 +113,44 @@ def export_summary_ordered(
     return files.read_numbered()
 
 
+def publish_current_exports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export before and after an update, and say what a reader finds at the fixed paths."""
+    store = open_store(spark, data_dir, output_dir, "channels", "videos", "comments")
+    videos, comments = read_inputs(spark, data_dir, "raw_videos", "raw_comments")
+
+    def publish(export_no: int) -> list[DataFrame]:
+        listings = store.publish().items()
+        return concurrently(spark, *(partial(_inspect, spark, export_no, *at) for at in listings))
+
+    before = publish(1)
+    concurrently(
+        spark,
+        lambda: load_video_records(store, videos),
+        lambda: load_comment_records(store, comments, load_lexicon(spark, data_dir)),
+    )
+    return reduce(DataFrame.union, before + publish(2))
+
+
+def _inspect(spark: SparkSession, export_no: int, table_name: str, listing: str) -> DataFrame:
+    """The header and size of an export, to a reader who knows nothing but its listing."""
+    files = listed_files(spark, listing)
+    header = spark.read.text(files[0]).first().value
+    columns = schemas.schema_of(**dict.fromkeys(header.split(","), schemas.STRING))
+    positives = {
+        schemas.COMMENTS.name: F.count_if(is_positive()),
+        schemas.SUMMARY.name: F.zeroifnull(F.sum(F.col("pos_count").cast(schemas.BIGINT))),
+    }
+    records = spark.read.schema(columns).options(**DIALECT, multiLine=True).csv(files)
+    return records.agg(
+        F.lit(export_no).alias("export_no"),
+        F.lit(table_name).alias("table_name"),
+        F.lit(header).alias("header"),
+        F.count("*").alias("record_count"),
+        positives.get(table_name, F.lit(None)).cast(schemas.BIGINT).alias("positive_count"),
+    )
+
+
 def _video_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_videos(*read_inputs(spark, data_dir, "stored_comments", "stored_videos"))

@@ -47,10 +47,10 @@ def run_restart_after_stop(
     store = open_store(spark, data_dir, output_dir, "channels", "videos", "comments")
     all_requests, pages = read_inputs(spark, data_dir, *_RUN_INPUTS)
     scorer = load_lexicon(spark, data_dir)
-    runs = run_ids(all_requests)
-    for run_id in runs:
+    last_run_id = all_requests.agg(F.max("run_id")).first()[0]
+    for run_id in run_ids(all_requests):
         requests = all_requests.where(F.col("run_id") == run_id)
-        if run_id == runs[-1]:
+        if run_id == last_run_id:
             with suppress(_Stop):
                 run_channels(requests, pages, store.path, _StoppingScorer())
             run_channels(requests, pages, store.path, scorer)

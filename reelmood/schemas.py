@@ -1,6 +1,6 @@
 """Declared schemas of the inputs and of the store's tables. Nothing is ever inferred."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import types as T
 
@@ -20,11 +20,12 @@ def schema_of(base: T.StructType | None = None, /, **columns: T.DataType) -> T.S
 
 @dataclass(frozen=True)
 class TableSpec:
-    """Name, unique key and columns of a stored table."""
+    """Name, unique key and columns of a stored table. Readers do not see its ``upkeep`` columns."""
 
     name: str
     key: tuple[str, ...]
     schema: T.StructType
+    upkeep: T.StructType = field(default_factory=T.StructType)
 
 
 # A fetch is the run of pages that one request for one resource returns.
@@ -117,6 +118,7 @@ SUMMARY = TableSpec(
         channel_id=STRING,
         video_title=STRING,
     ),
+    upkeep=schema_of(score_count=BIGINT),
 )
 
 RESOLUTIONS = TableSpec(
@@ -161,3 +163,6 @@ STALE_SUMMARIES = TableSpec("stale_summaries", ("video_id",), schema_of(video_id
 QUARANTINED_PAGES = TableSpec("quarantined_pages", PAGE_KEY, schema_of(PAGES, verdict=STRING))
 REJECTED_VIDEOS = TableSpec("rejected_videos", ("record_id",), VIDEO_RECORDS)
 REJECTED_COMMENTS = TableSpec("rejected_comments", ("record_id",), COMMENT_RECORDS)
+REJECTED_IMPORTS = TableSpec(
+    "rejected_imports", ("table_name", "record"), schema_of(table_name=STRING, record=STRING)
+)

@@ -1,6 +1,8 @@
 """CSV exports that other tools can read without loss."""
 
-from pyspark.sql import DataFrame
+import posixpath
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmood.functions.times import iso_micros, iso_seconds
@@ -11,10 +13,11 @@ from reelmood.sources.versions import FULL, MARK_SUCCESS, Versions
 
 # A CSV file with line breaks inside its fields cannot be split, so files are kept small.
 RECORDS_PER_FILE = 500_000
+LISTING = "CURRENT"
 
-_DIALECT = {"header": "true", "encoding": "UTF-8", "lineSep": "\n", "escape": '"'}
+DIALECT = {"header": "true", "encoding": "UTF-8", "lineSep": "\n", "escape": '"'}
 _WRITE_OPTIONS = {
-    **_DIALECT,
+    **DIALECT,
     **MARK_SUCCESS,
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
@@ -33,12 +36,15 @@ class CsvExport:
 
     Fields are quoted only where they must be, and both null and empty text give an empty field.
     Each export goes to a new numbered folder and replaces the previous one completely at the
-    moment it is finished; ``path`` names the export in force.
+    moment it is finished; ``path`` names the export in force. Other tools find it through the text
+    file at ``listing_path``, which names the current files, one per line, relative to itself.
     """
 
     def __init__(self, parent: Folder, spec: TableSpec) -> None:
         self.spec = spec
-        self.versions = Versions(parent / spec.name)
+        self._folder = parent / spec.name
+        self.versions = Versions(self._folder)
+        self.listing_path = f"{self._folder.path}/{LISTING}"
         self._spark = parent.spark
 
     @property
@@ -59,6 +65,9 @@ class CsvExport:
             rows = rows.orderBy(*self.spec.key)
         target = self.versions.new_path(self.versions.last_number() + 1, FULL)
         rows.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=records_per_file).csv(target)
+        version, names = posixpath.basename(target), sorted(Folder(self._spark, target).names())
+        listing = "".join(f"{version}/{name}\n" for name in names if name.endswith(".csv"))
+        self._folder.publish_text(LISTING, listing)
 
     def read(self) -> DataFrame:
         """The exported rows, with times as the text in the files and empty fields as null."""
@@ -67,7 +76,7 @@ class CsvExport:
             for field in self.spec.schema
         }
         reader = self._spark.read.schema(schema_of(**columns))
-        return reader.options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(self.path)
+        return reader.options(**DIALECT, multiLine=True, mode="FAILFAST").csv(self.path)
 
     def read_numbered(self) -> DataFrame:
         """The exported rows with ``record_no``, their place over all files in name order."""
@@ -80,7 +89,10 @@ class CsvExport:
         return in_file_order.numbered("record_no").rows.select("record_no", *self.spec.schema.names)
 
     def read_records(self) -> DataFrame:
-        """Each record's exact text as ``csv_record``, with its first field as ``row_key``."""
+        """Each record's exact text as ``csv_record``, with its first field as ``row_key``.
+
+        Each file is held as one string, so export with few ``records_per_file``.
+        """
         files = self._spark.read.text(self.path, wholetext=True)
         records = F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD)))
         first_field = F.from_csv("csv_record", F.lit("row_key STRING"), {"escape": '"'})
@@ -89,3 +101,9 @@ class CsvExport:
             .where(F.col("place") > 0)
             .select(F.coalesce(first_field["row_key"], F.lit("")).alias("row_key"), "csv_record")
         )
+
+
+def listed_files(spark: SparkSession, listing_path: str) -> list[str]:
+    """The paths of the current CSV files, found as any other tool would: from the listing alone."""
+    folder = posixpath.dirname(listing_path)
+    return sorted(f"{folder}/{line.value}" for line in spark.read.text(listing_path).collect())

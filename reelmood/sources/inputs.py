@@ -8,6 +8,7 @@ from reelmood.runtime.folders import Folder
 INPUT_SCHEMAS = {
     "channel_requests": schemas.REQUESTS,
     "api_pages": schemas.PAGES,
+    "retry_pages": schemas.PAGES,
     "raw_videos": schemas.VIDEO_RECORDS,
     "raw_comments": schemas.COMMENT_RECORDS,
     "stored_channels": schemas.CHANNELS.schema,

@@ -2,9 +2,10 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelmood.runtime.folders import Folder
-from reelmood.schemas import BIGINT, BOOLEAN, TableSpec, schema_of
+from reelmood.schemas import BIGINT, BOOLEAN, INT, TableSpec, schema_of
 from reelmood.skew.keyed import latest_per_key
 from reelmood.sources.versions import CHANGES, FULL, MARK_SUCCESS, Versions
 
@@ -14,7 +15,13 @@ MIN_CHANGES_TO_COMPACT = 8
 MAX_CHANGES = 256
 COMPACTION_RATIO = 0.25
 
+# Parquet skips whole pages, so they are kept short. A lookup of more keys than this would touch a
+# good part of every file, and scans instead.
+ROWS_PER_PAGE = 512
+MAX_PUSHED_KEYS = 256
+
 _EMPTY_VERSION = 0
+_HASH = "_hash"
 _VERSION = "_version"
 _REMOVED = "_removed"
 
@@ -23,7 +30,8 @@ class KeyedTable:
     """A table with one row per key, kept as a full version plus the changes since.
 
     An upsert writes only its own rows, so its cost follows the batch and not the table. Every
-    write is all or nothing.
+    write is all or nothing. Files are sorted by a hash of the first key column, and a read of a
+    few keys pushes their hashes into the scan, so it too skips most of the table.
 
     A table opened at a ``step`` reads as it was before that step and writes at most once for it.
     A stream that numbers its steps by batch can therefore replay a batch without effect.
@@ -32,12 +40,17 @@ class KeyedTable:
     def __init__(self, parent: Folder, spec: TableSpec, step: int | None = None) -> None:
         self.spec = spec
         self.versions = Versions(parent / spec.name)
-        self._spark = parent.spark
+        self.spark = parent.spark
         self._step = step
-        self._marked_schema = schema_of(spec.schema, **{_VERSION: BIGINT, _REMOVED: BOOLEAN})
+        self._row_schema = StructType([*spec.schema, *spec.upkeep])
+        self._marked_schema = schema_of(self._row_schema, **{_VERSION: BIGINT, _REMOVED: BOOLEAN})
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The rows of the table, or just those that match a row of ``only`` in all its columns."""
+        return self.read_for_upkeep(only).drop(*self.spec.upkeep.names)
+
+    def read_for_upkeep(self, only: DataFrame | None = None) -> DataFrame:
+        """The same rows as ``read`` gives, with the table's upkeep columns."""
         return self._read(self._step, only)
 
     def create(self, rows: DataFrame | None = None) -> None:
@@ -45,7 +58,8 @@ class KeyedTable:
         if self.versions.current():
             return
         if rows is None:
-            self._write(self.read(), _EMPTY_VERSION, FULL)
+            path = self.versions.new_path(_EMPTY_VERSION, FULL)
+            self.read().write.options(**MARK_SUCCESS).parquet(path)
         else:
             self.replace(rows)
 
@@ -73,19 +87,22 @@ class KeyedTable:
         self.upsert(latest_per_key(both, self.spec.key, ["_kept"]), remove=~F.col("_kept"))
 
     def compact(self) -> None:
-        """Fold all changes into a full version with the same content and number."""
-        self._write(self._read(None, None), self.versions.last_number(), FULL)
+        """Fold all changes into a full version, whose files each hold one range of hashes."""
+        rows = self._read(None, None).repartitionByRange(self._hash())
+        self._write(rows, self.versions.last_number(), FULL)
 
     def _read(self, before: int | None, only: DataFrame | None) -> DataFrame:
         def wanted(rows: DataFrame) -> DataFrame:
             return rows if only is None else _matching(rows, only.distinct(), "left_semi")
 
         paths = self._paths(before)
-        rows = wanted(self._scan(paths[:1]))
+        nearby = self._near_keys(only) if paths else "true"
+        rows = wanted(self._scan(paths[:1], nearby))
         if len(paths) > 1:
             # A change can take a row out of a selection, unless that goes by key columns alone.
             by_key = only is None or set(only.columns) <= set(self.spec.key)
-            changes = wanted(self._scan(paths[1:])) if by_key else self._scan(paths[1:])
+            changes = self._scan(paths[1:], nearby)
+            changes = wanted(changes) if by_key else changes
             untouched = _matching(rows, changes.select(*self.spec.key), "left_anti")
             newest = changes if len(paths) == 2 else self._newest(changes)
             rows = untouched.unionByName(newest if by_key else wanted(newest))
@@ -100,10 +117,24 @@ class KeyedTable:
         last = F.max(_VERSION).over(Window.partitionBy(*self.spec.key))
         return changes.withColumn("_last", last).where(f"{_VERSION} = _last").drop("_last")
 
-    def _scan(self, paths: list[str]) -> DataFrame:
+    def _near_keys(self, only: DataFrame | None) -> str:
+        """A SQL filter on the stored hash that all rows matching ``only`` pass."""
+        if only is None or self.spec.key[0] not in only.columns:
+            return "true"
+        hashes = only.select(self._hash()).distinct().take(MAX_PUSHED_KEYS + 1)
+        if len(hashes) > MAX_PUSHED_KEYS:
+            return "true"
+        return _any_of([f"{_HASH} IS NULL", *(f"{_HASH} = {value}" for (value,) in hashes)])
+
+    def _hash(self) -> Column:
+        first = self.spec.schema[self.spec.key[0]]
+        return F.hash(F.col(first.name).cast(first.dataType))
+
+    def _scan(self, paths: list[str], condition: str) -> DataFrame:
         if not paths:
-            return self._spark.createDataFrame([], self._marked_schema).limit(0)
-        return self._spark.read.schema(self._marked_schema).parquet(*paths)
+            return self.spark.createDataFrame([], self._marked_schema).limit(0)
+        reader = self.spark.read.schema(schema_of(self._marked_schema, **{_HASH: INT}))
+        return reader.parquet(*paths).where(condition).drop(_HASH)
 
     def _next_number(self) -> int | None:
         last = self.versions.last_number()
@@ -114,21 +145,31 @@ class KeyedTable:
         return self._step if self._step > last else None
 
     def _conform(self, rows: DataFrame, *marks: Column) -> DataFrame:
-        schema = self._marked_schema if marks else self.spec.schema
-        return rows.select(*self.spec.schema.names, *marks).to(schema)
+        schema = self._marked_schema if marks else self._row_schema
+        return rows.select(*self._row_schema.names, *marks).to(schema)
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> None:
-        rows.write.options(**MARK_SUCCESS).parquet(self.versions.new_path(number, kind))
+        laid_out = rows.withColumn(_HASH, self._hash()).sortWithinPartitions(_HASH)
+        writer = laid_out.write.option("parquet.page.row.count.limit", ROWS_PER_PAGE)
+        writer.options(**MARK_SUCCESS).parquet(self.versions.new_path(number, kind))
 
     def _needs_compaction(self) -> bool:
         paths = self._paths(None)
         changes = len(paths) - 1
         if changes < MIN_CHANGES_TO_COMPACT:
             return False
-        base_bytes, *change_bytes = (Folder(self._spark, path).size() for path in paths)
+        base_bytes, *change_bytes = (Folder(self.spark, path).size() for path in paths)
         return changes >= MAX_CHANGES or sum(change_bytes) >= COMPACTION_RATIO * base_bytes
 
 
+def _any_of(conditions: list[str]) -> str:
+    """A balanced OR. Parquet would test a long IN list only against its smallest and largest."""
+    if len(conditions) == 1:
+        return conditions[0]
+    half = len(conditions) // 2
+    return f"({_any_of(conditions[:half])} OR {_any_of(conditions[half:])})"
+
+
 def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """A semi or anti join on all columns of ``keys``, with null as a value like any other."""
     names = keys.columns

@@ -1,7 +1,6 @@
 """The append-only table in which responses land."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelmood.runtime.folders import Folder
 from reelmood.schemas import PAGES
@@ -9,7 +8,7 @@ from reelmood.sources.service import RESPONSES
 
 
 class LandingTable:
-    """Responses and errors as Parquet, partitioned by resource and page number."""
+    """Responses and errors as Parquet, partitioned by resource."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
@@ -20,21 +19,11 @@ class LandingTable:
         """All pages that have landed so far."""
         return self._spark.read.schema(PAGES).parquet(self._folder.path).select(*PAGES.names)
 
-    def has_pages(self, resource: str, page_no: int) -> bool:
-        """Whether anything has been written for this resource and page number."""
-        return self._folder.holds(_partition(resource, page_no))
+    def has_pages(self, resource: str) -> bool:
+        """Whether anything has been written for this resource."""
+        return self._folder.holds(f"resource={resource}")
 
-    def read_pages(self, resource: str, page_no: int) -> DataFrame:
-        """The pages of one resource and page number, without listing any other partition."""
-        path = (self._folder / _partition(resource, page_no)).path
-        responses = self._spark.read.schema(RESPONSES).parquet(path)
-        return responses.withColumns({"resource": F.lit(resource), "page_no": F.lit(page_no)})
-
-    def append(self, resource: str, page_no: int, responses: DataFrame) -> None:
-        """Add responses for one resource and page number."""
-        path = (self._folder / _partition(resource, page_no)).path
+    def append(self, resource: str, responses: DataFrame) -> None:
+        """Add responses for one resource."""
+        path = (self._folder / f"resource={resource}").path
         responses.select(*RESPONSES.names).write.mode("append").parquet(path)
-
-
-def _partition(resource: str, page_no: int) -> str:
-    return f"resource={resource}/page_no={page_no}"

@@ -1,80 +1,107 @@
 """Access to the video service: live through a client, or replayed from recorded pages."""
 
+import json
 from collections.abc import Callable, Iterator
+from datetime import datetime, timezone
+from functools import reduce
 from http.client import InvalidURL
-from typing import Protocol
+from itertools import chain, count, islice
+from typing import Any, Protocol
 from urllib.parse import quote_plus, urlencode
 from urllib.request import urlopen
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from reelmood.operators.pages import distinct_pages
-from reelmood.runtime.scratch import stage
+from reelmood.operators.fetches import CURSOR, Paging
+from reelmood.operators.pages import pages_of
 from reelmood.runtime.session import ship_code_with_tasks
 from reelmood.schemas import FETCH_KEY, PAGES, schema_of
 
 NOT_RECORDED = "no such page was recorded"
-RESPONSES = schema_of(
-    **{name: PAGES[name].dataType for name in (*FETCH_KEY, "body", "error", "fetched_at")}
-)
+RESPONSES = schema_of(**{field.name: field.dataType for field in PAGES if field.name != "resource"})
+PAGES_PER_WAVE = 100
 
-# Takes a resource, a request key and a page token (None for page 1), and returns the JSON body.
-Client = Callable[[str, str, str | None], str]
+_RESPONSES_PER_BATCH = 64
+
+# Takes a resource, a request key, a page token (None for page 1) and a page size, and returns the
+# JSON body.
+Client = Callable[[str, str, str | None, int], str]
 
 
 class Service(Protocol):
     """Answers a table of page requests."""
 
-    def ask(self, resource: str, page_no: int, requests: DataFrame) -> DataFrame:
-        """One row of ``RESPONSES`` for each ``run_id``, ``request_key`` and ``page_token``."""
+    def ask(self, paging: Paging, cursors: DataFrame) -> DataFrame:
+        """``RESPONSES`` for the page at each cursor and any number of the pages it leads on to."""
 
 
 class LiveService:
     """Sends requests from ``connections`` parallel tasks, each with a client from ``connect``.
 
-    A request that raises becomes an error row and the others go on. A task that is lost repeats
-    its requests, so the client must only read.
+    A task follows each fetch's tokens for up to ``pages_per_wave`` pages, which bounds what a stop
+    can lose. A request that raises becomes an error row and the others go on. A task that is lost
+    repeats its requests, so the client must only read.
     """
 
-    def __init__(self, connect: Callable[[], Client], connections: int) -> None:
+    def __init__(
+        self, connect: Callable[[], Client], connections: int, pages_per_wave: int = PAGES_PER_WAVE
+    ) -> None:
+        if pages_per_wave < 1:
+            raise ValueError("a wave must fetch at least one page")
         ship_code_with_tasks()
         self._connect = connect
         self._connections = connections
-
-    def ask(self, resource: str, page_no: int, requests: DataFrame) -> DataFrame:
-        connect = self._connect
-
-        def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        self._pages_per_wave = pages_per_wave
+
+    def ask(self, paging: Paging, cursors: DataFrame) -> DataFrame:
+        connect, resource, page_size = self._connect, paging.resource.name, paging.page_size
+        most_pages, budget = self._pages_per_wave if paging.resource.paged else 1, paging.budget
+        required = paging.resource.required if paging.stop_at_incomplete else ()
+
+        def follow(client: Client, cursor: dict[str, Any]) -> Iterator[dict[str, Any]]:
+            token, received = cursor["page_token"], cursor["received"]
+            for page_no in count(cursor["page_no"]):
+                try:
+                    body, error = client(resource, cursor["request_key"], token, page_size), None
+                except Exception as failure:
+                    body, error = None, f"{type(failure).__name__}: {failure}"
+                now = datetime.now(timezone.utc)
+                yield dict(cursor, page_no=page_no, body=body, error=error, fetched_at=now)
+                token, items = _next_step(body, required)
+                received += items
+                if token is None or (budget is not None and received >= budget):
+                    return
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             client = connect()
-            for batch in batches:
-                for run_id, key, token in batch.itertuples(index=False):
-                    try:
-                        body, error = client(resource, key, None if pd.isna(token) else token), None
-                    except Exception as failure:
-                        body, error = None, f"{type(failure).__name__}: {failure}"
-                    response = (run_id, key, body, error, pd.Timestamp.now("UTC"))
-                    yield pd.DataFrame([response], columns=RESPONSES.names)
+            fetches = (follow(client, cursor) for batch in batches for cursor in batch.to_pylist())
+            responses = chain.from_iterable(islice(fetch, most_pages) for fetch in fetches)
+            while some := list(islice(responses, _RESPONSES_PER_BATCH)):
+                yield pa.RecordBatch.from_pylist(some, to_arrow_schema(RESPONSES))
 
-        spread = requests.select(*FETCH_KEY, "page_token").repartition(self._connections)
-        return spread.mapInPandas(send, RESPONSES)
+        return cursors.select(*CURSOR).repartition(self._connections).mapInArrow(send, RESPONSES)
 
 
 class RecordedService:
     """Answers from a table of recorded pages, to repeat a collection without spending quota."""
 
     def __init__(self, pages: DataFrame) -> None:
-        # In this order, Parquet statistics let each question skip the bodies of all other pages.
-        self._pages = stage(pages.sortWithinPartitions("resource", "page_no"))
-
-    def ask(self, resource: str, page_no: int, requests: DataFrame) -> DataFrame:
-        asked = (F.col("resource") == resource) & (F.col("page_no") == page_no)
-        answers = requests.join(distinct_pages(self._pages.where(asked)), list(FETCH_KEY), "left")
+        self._pages = pages
+
+    def ask(self, paging: Paging, cursors: DataFrame) -> DataFrame:
+        # A fetch that the recorded pages do not end goes on to ask for one that is missing.
+        last = F.col("page_no") - F.col("ended").cast("int")
+        asked = paging.advance(cursors, self._pages).select(
+            *FETCH_KEY, F.explode(F.sequence("start", last)).alias("page_no")
+        )
+        recorded = pages_of(self._pages, paging.resource).dropDuplicates(asked.columns)
         error = F.when(F.col("fetched_at").isNull(), NOT_RECORDED).otherwise(F.col("error"))
         fetched_at = F.coalesce("fetched_at", F.current_timestamp())
-        filled = answers.withColumns({"error": error, "fetched_at": fetched_at})
-        return filled.select(*RESPONSES.names)
+        answers = asked.join(recorded, asked.columns, "left")
+        return answers.withColumns({"error": error, "fetched_at": fetched_at})
 
 
 class HttpClient:
@@ -82,13 +109,10 @@ class HttpClient:
 
     # Per resource: the parameter that carries the request key, and the fixed parameters.
     PARAMETERS = {
-        "search": ("q", {"part": "snippet", "type": "channel", "maxResults": 1}),
+        "search": ("q", {"part": "snippet", "type": "channel"}),
         "channels": ("id", {"part": "snippet,contentDetails"}),
-        "playlistItems": ("playlistId", {"part": "snippet,contentDetails", "maxResults": 50}),
-        "commentThreads": (
-            "videoId",
-            {"part": "snippet", "textFormat": "plainText", "maxResults": 100},
-        ),
+        "playlistItems": ("playlistId", {"part": "snippet,contentDetails"}),
+        "commentThreads": ("videoId", {"part": "snippet", "textFormat": "plainText"}),
     }
 
     def __init__(self, base_url: str, api_key: str, timeout_seconds: float = 30) -> None:
@@ -96,9 +120,11 @@ class HttpClient:
         self._api_key = api_key
         self._timeout_seconds = timeout_seconds
 
-    def __call__(self, resource: str, request_key: str, page_token: str | None) -> str:
+    def __call__(
+        self, resource: str, request_key: str, page_token: str | None, page_size: int
+    ) -> str:
         key_name, fixed = self.PARAMETERS[resource]
-        query = {key_name: request_key, **fixed, "key": self._api_key}
+        query = {key_name: request_key, **fixed, "maxResults": page_size, "key": self._api_key}
         if page_token is not None:
             query["pageToken"] = page_token
         url = f"{self._base_url}/{resource}?{urlencode(query)}"
@@ -108,3 +134,14 @@ class HttpClient:
         except (ValueError, InvalidURL) as failure:
             # These quote the URL, and the text of an error is stored.
             raise ValueError(str(failure).replace(quote_plus(self._api_key), "<key>")) from None
+
+
+def _next_step(body: str | None, required: tuple[str, ...]) -> tuple[str | None, int]:
+    """The token with which a sound page leads on, if any, and its number of items."""
+    try:
+        page = json.loads(body)
+        items = page.get("items") or []
+        values = [reduce(dict.get, path.split("."), item) for item in items for path in required]
+        return None if None in values else page.get("nextPageToken"), len(items)
+    except (AttributeError, RecursionError, TypeError, ValueError):
+        return None, 0

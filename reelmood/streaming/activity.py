@@ -40,25 +40,7 @@ BURST_SLOTS = TableSpec(
 )
 
 
-class ActivityJob(StreamJob):
-    """A job that counts each distinct row once.
-
-    By default no row is too late, so the state keeps every distinct row. A ``max_delay`` such as
-    ``"60 days"`` bounds the state, at the price of ignoring rows that lag further behind.
-    """
-
-    def __init__(self, store: Store, max_delay: str | None = None) -> None:
-        super().__init__(store)
-        self._max_delay = max_delay
-
-    def _first_sightings(self, rows: DataFrame, event_time: str) -> DataFrame:
-        thinned = _thin_out_copies(rows)
-        if self._max_delay:
-            thinned = thinned.withWatermark(event_time, self._max_delay)
-        return thinned.dropDuplicates()
-
-
-class IngestMonitor(ActivityJob):
+class IngestMonitor(StreamJob):
     """Per ten minutes of fetching: the records, the unusable ones and the oldest comment's age."""
 
     name = "ingest_monitor"
@@ -73,7 +55,7 @@ class IngestMonitor(ActivityJob):
                 is_blank("comment_text").alias("blank"),
                 micros_between("published_at", "fetched_at").alias("age"),
             )
-            .transform(self._first_sightings, "fetched_at")
+            .transform(_first_sightings)
             .groupBy(F.window("fetched_at", MONITOR_WINDOW))
             .agg(
                 F.count("*").alias("record_count"),
@@ -93,7 +75,7 @@ class IngestMonitor(ActivityJob):
         return self.store.table(FEED_WINDOWS).read()
 
 
-class CommentBursts(ActivityJob):
+class CommentBursts(StreamJob):
     """Each video's comments in bursts that more than ``gap_minutes`` of quiet separate.
 
     A session window would keep all comments of a video in one task. Instead the stream sums them
@@ -103,10 +85,8 @@ class CommentBursts(ActivityJob):
 
     name = "comment_bursts"
 
-    def __init__(
-        self, store: Store, max_delay: str | None = None, gap_minutes: int = BURST_GAP_MINUTES
-    ) -> None:
-        super().__init__(store, max_delay)
+    def __init__(self, store: Store, gap_minutes: int = BURST_GAP_MINUTES) -> None:
+        super().__init__(store)
         self._gap_minutes = gap_minutes
 
     def prepare(self, *feeds: DataFrame) -> DataFrame:
@@ -114,7 +94,7 @@ class CommentBursts(ActivityJob):
         return (
             records.select("video_id", "comment_id", "published_at")
             .dropna()
-            .transform(self._first_sightings, "published_at")
+            .transform(_first_sightings)
             .groupBy("video_id", F.window("published_at", f"{self._gap_minutes} minutes"))
             .agg(
                 F.min("published_at").alias("burst_start"),
@@ -150,11 +130,11 @@ class CommentBursts(ActivityJob):
         )
 
 
-def _thin_out_copies(rows: DataFrame) -> DataFrame:
-    """Drop the repeats within each Arrow batch.
+def _first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row once. No row is too late, so the state keeps them all.
 
-    Streaming deduplication has no step before its shuffle, so without this a flood of copies of
-    one row would all go to a single task.
+    Streaming deduplication has no step before its shuffle, and a flood of copies of one row would
+    all go to a single task. The repeats within each Arrow batch are therefore dropped first.
     """
 
     def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,4 +142,4 @@ def _thin_out_copies(rows: DataFrame) -> DataFrame:
             groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
             yield from groups.aggregate([]).to_batches()
 
-    return rows.mapInArrow(distinct_rows, rows.schema)
+    return rows.mapInArrow(distinct_rows, rows.schema).dropDuplicates()

@@ -6,8 +6,9 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmood.functions.sentiment import share, shares, summed
+from reelmood.functions.sentiment import NEGATIVE, POSITIVE, share, shares, summed
 from reelmood.functions.times import DAY, HOUR, floor_instant, micros_between
+from reelmood.runtime.session import concurrently
 from reelmood.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, TableSpec, schema_of
 from reelmood.scoring.scorer import Scorer, with_sentiment
 from reelmood.skew.keyed import join_skewed
@@ -21,6 +22,8 @@ ALERT_MIN_NEGATIVE = 0.6
 
 CHANNEL_COUNTS = counts_spec("live_channel_counts", channel_id=STRING)
 EARLY_COUNTS = counts_spec("early_counts", video_id=STRING, channel_id=STRING)
+# The counted comments again, laid out by video, for when a video's own record changes.
+COMMENT_TIMES = counts_spec("early_comment_times", video_id=STRING, published_at=TIMESTAMP)
 ALERTS = TableSpec(
     "negative_alerts",
     ("video_id", "window_start"),
@@ -172,10 +175,21 @@ class EarlyReactions(OpinionJob):
         ):
             moved, edited = self._uploads.signed(videos), self._opinions.signed(comments)
             commented = self._uploads.before(step + 1, only=edited.select("video_id"))
-            pairs = join_skewed(self._opinions.before(step), moved, ["video_id"]).unionByName(
-                join_skewed(edited, commented, ["video_id"])
+            times = self.store.table(COMMENT_TIMES, step)
+            earlier = times.read(only=moved.select("video_id"))
+            by_label = F.stack(F.lit(2), F.lit(POSITIVE), "pos_count", F.lit(NEGATIVE), "neg_count")
+            new_pairs = join_skewed(edited, commented, ["video_id"]).drop("comment_id", "record_id")
+            old_pairs = (
+                join_skewed(earlier, moved, ["video_id"])
+                .select("*", by_label.alias("sentiment_label", "comments"))
+                .withColumn("sign", F.col("sign") * F.col("comments"))
+                .select(*new_pairs.columns)
+            )
+            concurrently(
+                self.spark,
+                lambda: self.count(new_pairs.union(old_pairs), step),
+                lambda: add_signed(times, edited.dropna(subset=["video_id", "published_at"])),
             )
-            self.count(pairs, step)
 
     def count(self, signed: DataFrame, step: int) -> None:
         age = micros_between("uploaded_at", "published_at")

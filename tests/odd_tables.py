@@ -90,6 +90,9 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     }
     for rows in tables.values():
         dice.shuffle(rows)
+    threads = [page for page in _pages(dice) if page["resource"] == "commentThreads"]
+    retries = [page | {"run_id": page["run_id"] + 3} for page in threads if page["run_id"] < 3]
+    tables["retry_pages"] = _with_copies(dice, retries)
     return tables
 
 

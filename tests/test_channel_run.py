@@ -1,10 +1,15 @@
 """The main job, end to end, on hand-built responses."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PythonException
 
-from reelmood import BatchModelScorer, Limits, run_channels, schemas
+from reelmood import BatchModelScorer, Collector, Limits, run_channels, schemas
+from reelmood.jobs.retry import CommentRetries
 from reelmood.operators.summaries import report_channels, summarize_channels, summarize_videos
+from reelmood.sources.landing import LandingTable
+from reelmood.sources.service import LiveService
 from tests.compare import assert_same
 from tests.responses import channel_pages, comment_page, page, requests_for
 
@@ -81,6 +86,51 @@ def test_limits_apply_to_each_run_and_summaries_to_everything_stored(run, store)
     assert report.report.startswith("Analyzed channel 'Renamed'")
 
 
+def test_replaying_an_older_run_changes_nothing_and_no_scratch_is_left(spark, run, store):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    staged_before = set(scratch.iterdir())
+    pages = [
+        *FIRST_RUN,
+        *channel_pages(COOKS, "Renamed", ["soup"], run_id=2),
+        *channel_pages(QUIET, "Quiet", ["stew"], run_id=2),
+        comment_page("soup", {"s1": "bad"}, run_id=2),
+    ]
+    run(requests_for(COOKS), pages)
+    run(requests_for(COOKS, QUIET, run_id=2), pages)
+    tables = (store.channels, store.videos, store.comments, store.summary)
+    after_both = [table.read() for table in tables]
+    assert stored_texts(store)["s1"] == ("bad", 1)
+
+    result = run(requests_for(COOKS), pages)
+    for table, rows in zip(tables, after_both, strict=True):
+        assert_same(table.read(), rows)
+    assert set(scratch.iterdir()) == staged_before
+    names = [table.spec.name for table in tables]
+    assert result.exports == {name: f"{store.path}/exports/{name}/CURRENT" for name in names}
+
+
+def test_a_failed_video_is_recovered_without_listing_its_channel(spark, run, store, lexicon):
+    run(requests_for(COOKS), FIRST_RUN)
+    landing = LandingTable(spark, f"{store.path}/pages")
+    retries = CommentRetries(store)
+
+    def retry(run_id, body):
+        service = LiveService(lambda: lambda *request: body, connections=1)
+        retries.run(run_id, Collector(service, landing), lexicon)
+        return [tuple(row)[:7] for row in retries.report().collect()]
+
+    assert retry(2, "<h1>Still down</h1>") == [("pie", 1, None, 0, 0, 0, 0)]
+    recovered = [("pie", 2, 3, 3, 2, 1, 1)]
+    assert retry(3, comment_page("pie", {"p1": "good", "p2": "bad", "p3": ""})["body"]) == recovered
+    assert retry(3, "{}") == retry(4, "{}") == recovered
+
+    asked = sorted((row.run_id, row.resource, row.request_key) for row in landing.read().collect())
+    assert asked == [(2, "commentThreads", "pie"), (3, "commentThreads", "pie")]
+    assert stored_texts(store).items() >= {"p2": ("bad", 1), "p3": ("", 0)}.items()
+    assert_same(store.summary.read(), summarize_videos(store.comments.read(), store.videos.read()))
+    assert CommentRetries(store).report().isEmpty()
+
+
 def test_a_model_that_fails_leaves_every_table_whole(table, store):
     def broken_model():
         raise MemoryError("weights do not fit")

@@ -21,7 +21,11 @@ def test_a_run_collects_and_can_be_queried_afterwards(tmp_path, capsys, monkeypa
     service = [f"--pages={tmp_path}/pages", "--api-url=https://api.video.example"]
 
     main(["run", "--channel=UCcooks-0001", "--videos=all", store, lexicon, *service])
-    assert "Total comments: 1, Positive: 0.0%, Negative: 100.0%" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "Total comments: 1, Positive: 0.0%, Negative: 100.0%" in printed
+    assert f"{tmp_path}/store/exports/comments/CURRENT" in printed
+    main(["retry", store, lexicon, *service])
+    assert "recovered_run_id" in capsys.readouterr().out
     main(["sql", store, "SELECT video_url FROM comments JOIN videos USING (video_id)"])
     assert "https://www.video.example/watch?v=soup" in capsys.readouterr().out
 

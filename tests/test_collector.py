@@ -1,15 +1,19 @@
 """Collecting through a live client, here one that answers from memory and logs each request."""
 
 import io
+import json
 from pathlib import Path
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
 
 from reelmood import Collector, Limits
+from reelmood.jobs.polling import poll_uploads
+from reelmood.operators.pages import COMMENT_THREADS
 from reelmood.sources import service
 from reelmood.sources.landing import LandingTable
-from tests.responses import channel_pages, comment_page, page, requests_for
+from tests.effort import measured
+from tests.responses import channel_pages, comment_page, page, requests_for, thread
 
 CHANNEL = "UCcooks-0001"
 SITE = [
@@ -45,21 +49,21 @@ def log(tmp_path):
 def live(log):
     bodies = {f"{p['resource']} {p['request_key']} page{p['page_no']}": p["body"] for p in SITE}
 
-    def client(resource, key, token):
+    def client(resource, key, token, page_size):
         request = f"{resource} {key} {token or 'page1'}"
         with Path(log).open("a") as lines:
             lines.write(f"{request}\n")
         return bodies[request]
 
-    return service.LiveService(lambda: client, connections=2)
+    return service.LiveService(lambda: client, connections=2, pages_per_wave=2)
 
 
 def test_each_needed_page_is_asked_for_once_despite_a_stop(spark, table, live, log, tmp_path):
     class StopsOnThirdPage:
-        def ask(self, resource, page_no, requests):
-            if page_no == 3:
+        def ask(self, paging, cursors):
+            if not cursors.where("page_no = 3").isEmpty():
                 raise Outage
-            return live.ask(resource, page_no, requests)
+            return live.ask(paging, cursors)
 
     requests = table("channel_requests", requests_for("@cooks", "cooks", CHANNEL, None))
     landing = LandingTable(spark, str(tmp_path / "pages"))
@@ -76,6 +80,59 @@ def test_each_needed_page_is_asked_for_once_despite_a_stop(spark, table, live, l
     ]
 
 
+def test_a_long_fetch_takes_few_jobs_and_is_not_repeated(spark, configure, log, tmp_path):
+    configure({"spark.reelmood.maxGroupRows": "100000"})
+    pages = {
+        f"page{n}": comment_page("long", {str(n): "x"}, page_no=n, more=n < 200)["body"]
+        for n in range(1, 201)
+    }
+
+    def client(resource, key, token, page_size):
+        with Path(log).open("a") as lines:
+            lines.write(f"{token or 'page1'}\n")
+        return pages[token or "page1"]
+
+    landing = LandingTable(spark, str(tmp_path / "pages"))
+    collector = Collector(service.LiveService(lambda: client, connections=1), landing)
+    keys = spark.createDataFrame([(1, "long")], "run_id BIGINT, request_key STRING")
+    with measured(spark, tmp_path) as effort:
+        collector.fetch(keys, COMMENT_THREADS)
+    assert effort.jobs < 50
+    assert collector.fetch(keys, COMMENT_THREADS).count() == 200
+    assert log.read_text().split() == list(pages)
+
+
+def test_a_task_stops_at_a_bad_page(spark, tmp_path):
+    # Corrupted bodies made up for this test.
+    bodies = {
+        "incomplete": json.dumps({"items": [thread("a"), {"snippet": None}], "nextPageToken": "t"}),
+        "cut off": '{"nextPageToken": "t", "items": [',
+        "no object": "[]",
+    }
+    live = service.LiveService(lambda: lambda resource, key, *_: bodies[key], connections=1)
+    keys = spark.createDataFrame([(1, key) for key in bodies], "run_id BIGINT, request_key STRING")
+    landed = Collector(live, LandingTable(spark, str(tmp_path))).fetch(keys, COMMENT_THREADS)
+    assert [row.page_no for row in landed.collect()] == [1, 1, 1]
+
+
+def test_a_poll_asks_for_pages_no_larger_than_its_limit(spark, table, tmp_path):
+    def client(resource, key, token, page_size):
+        ids = [f"v{n}" for n in range({"busy": page_size, "quiet": 0}[key])]
+        items = [{"snippet": {"title": ""}, "contentDetails": {"videoId": name}} for name in ids]
+        return json.dumps({"items": items, "nextPageToken": "more" if ids else None})
+
+    landing = LandingTable(spark, str(tmp_path))
+    collector = Collector(service.LiveService(lambda: client, connections=1), landing)
+    names = [(name, name) for name in ("busy", "failing", "quiet")]
+    channels = spark.createDataFrame(names, ["channel_id", "uploads_playlist_id"])
+    polled = poll_uploads(collector, 1, channels, table("stored_videos", [{"video_id": "v1"}]), 3)
+    assert sorted(map(tuple, polled.collect())) == [
+        (3, "busy", 3, 1, 3, 3, ["v0", "v2"]),
+        (3, "failing", 3, 1, 0, 0, []),
+        (3, "quiet", 3, 1, 0, 0, []),
+    ]
+
+
 def test_the_http_client_sends_key_and_token(monkeypatch):
     urls = []
 
@@ -86,18 +143,19 @@ def test_the_http_client_sends_key_and_token(monkeypatch):
     monkeypatch.setattr(service, "urlopen", open_url)
     # The key is made up for this test.
     client = service.HttpClient("https://api.video.example/v3/", "not-a-real-key")
-    assert client("search", "a&b", None) == '{"é": 1}'
-    client("commentThreads", "soup", "page2")
+    assert client("search", "a&b", None, 1) == '{"é": 1}'
+    client("commentThreads", "soup", "page2", 7)
 
     search, threads = (parse_qs(url.query) for url in urls)
     assert [url.path for url in urls] == ["/v3/search", "/v3/commentThreads"]
     assert (search["q"], search["key"]) == (["a&b"], ["not-a-real-key"])
     assert "pageToken" not in search
     assert (threads["videoId"], threads["pageToken"]) == (["soup"], ["page2"])
+    assert threads["maxResults"] == ["7"]
 
 
 def test_the_key_stays_out_of_error_texts():
     # The key is made up for this test.
     client = service.HttpClient("no-scheme", "not a real key")
     with pytest.raises(ValueError, match="key=<key>'"):
-        client("search", "cooks", None)
+        client("search", "cooks", None, 1)

@@ -1,11 +1,13 @@
-"""CSV exports, as another tool would read them."""
+"""CSV exports, as another tool would read them, and their import."""
 
 import csv
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelmood import schemas
+from reelmood.jobs.csv_import import import_exports
 from tests.odd_tables import TEXTS, TITLES
 from tests.responses import FETCHED_AT
 
@@ -70,3 +72,46 @@ def test_an_export_replaces_the_previous_one_completely(store, table):
     export.write(table("stored_videos", []))
     assert read_files(export) == [[]]
     assert export.read().isEmpty()
+
+
+def test_the_listing_names_only_the_latest_finished_export(store, table):
+    export = store.export(schemas.VIDEOS)
+    listing = Path(store.path) / "exports" / "videos" / "CURRENT"
+
+    def found():
+        files = [listing.parent / name for name in listing.read_text().splitlines()]
+        return sorted(line[:3] for file in files for line in file.read_text().splitlines()[1:])
+
+    export.write(table("stored_videos", [{"video_id": "old"}]))
+    assert found() == ["old"]
+    newer = table("stored_videos", [{"video_id": "one"}, {"video_id": "two"}])
+    export.write(newer, records_per_file=1)
+    with pytest.raises(Exception, match="disk full"):
+        export.write(newer.withColumn("video_id", F.raise_error("disk full").cast("string")))
+    assert found() == ["one", "two"]
+
+
+def test_an_import_keeps_text_as_it_is_and_sets_misfits_aside(spark, store, tmp_path):
+    # The damaged records are made up for this test.
+    records = {
+        schemas.CHANNELS: ["UC1,Old,,", "UC1, New ,,2025-04-01T12:00:00.120000", "UC2,,,noon"],
+        schemas.VIDEOS: ["v,UC1,NULL,,9007199254740993.0,,", "w,UC1,,,3.5,,", "too,few"],
+        schemas.COMMENTS: ['c,v,,"a\\""\r\nb",3.0,,odd,0.75,,1', ",v,,,,,,,,0", "d,v,,,,,,,,1,1"],
+    }
+    for spec, lines in records.items():
+        text = "\n".join([",".join(spec.schema.names), *lines, ""])
+        (tmp_path / spec.name).write_bytes(text.encode())
+    for _ in range(2):
+        import_exports(spark, store.path, *(str(tmp_path / spec.name) for spec in records))
+
+    assert store.channels.read().toArrow().to_pylist() == [
+        dict(channel_id="UC1", channel_title=" New ", channel_url=None, retrieved_at=FETCHED_AT)
+    ]
+    assert store.videos.read().collect() == [("v", "UC1", "NULL", None, 2**53 + 1, None, None)]
+    assert sorted(store.comments.read().collect()) == [
+        ("", "v", None, "", None, None, None, None, None, 0),
+        ("c", "v", None, 'a\\"\r\nb', 3, None, "odd", 0.75, None, 1),
+    ]
+    assert store.summary.read().first()[:6] == ("v", 1, 0, 0, 1, 0.75)
+    rejected = store.table(schemas.REJECTED_IMPORTS).read().collect()
+    assert sorted(row.table_name for row in rejected) == ["channels", "comments", *["videos"] * 2]

@@ -41,7 +41,8 @@ def pages(table):
 def test_only_a_single_json_object_is_well_formed(table):
     # Corrupted bodies made up for this test.
     malformed = [*CORRUPTED_BODIES, "{}}", "{},{}", '{"a":1,}', '{"a":NaN}', '"text"', "1"]
-    sound = ["{}", ' {"items": null}\n', '{"_unparsed": "x", "_closed": false}']
+    malformed += ['{"items":[]}],"x":[1', '{}],"parts":[{"seal":1},{}', '{},{"seal":1}]}', "{},"]
+    sound = ["{}", ' {"items": null}\n', '{"unparsed": "x", "seal": [false], "parts": 1}']
     rows = [threads(str(place), [], body=body) for place, body in enumerate(malformed + sound)]
     judged = {int(row.request_key): row for row in judge_pages(table("api_pages", rows)).collect()}
     verdicts = [(judged[place].verdict, judged[place].item_count) for place in sorted(judged)]

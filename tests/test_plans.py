@@ -5,6 +5,7 @@ import re
 import pytest
 
 from reelmood.plans.catalog import all_queries
+from tests.effort import measured
 
 
 @pytest.fixture
@@ -31,13 +32,49 @@ def test_summaries_filter_in_the_scan_skip_the_text_and_count_before_joining(pla
     assert nodes(text).index("HashAggregate") < nodes(text).index("Exchange")
 
 
+@pytest.fixture
+def effort(spark, odd_dir, configure, tmp_path):
+    """All that a query does, staging included, when no table is small enough to broadcast."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def run(name):
+        with measured(spark, tmp_path) as measurement:
+            all_queries()[name](spark, odd_dir).collect()
+        return measurement
+
+    return run
+
+
 @pytest.mark.parametrize("name", ["flatten_comment_pages", "capped_video_comments"])
-def test_items_come_from_a_single_parse_of_the_right_resource(plan, name):
-    text = plan(name)
+def test_items_come_from_a_single_parse_of_the_right_resource(effort, name):
+    text = "".join(effort(name).plan_texts)
     assert text.count("from_json(") == 1
     assert "EqualTo(resource,commentThreads)" in text
 
 
+@pytest.mark.parametrize("name", ["capped_video_comments", "fetch_error_rates"])
+def test_no_raw_body_is_shuffled(effort, name):
+    text = "".join(effort(name).plan_texts)
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput.*", text, re.MULTILINE)
+    assert shuffled
+    assert not any("body#" in columns for columns in shuffled)
+
+
+def test_author_links_are_joined_where_they_lie(effort):
+    def paths_to_cache(node, above):
+        name = node["nodeName"]
+        if name == "InMemoryTableScan":
+            yield above
+        else:
+            for child in node["children"]:
+                yield from paths_to_cache(child, [name] if "Join" in name else [*above, name])
+
+    plans = effort("author_adjusted_sentiment").plans
+    joined = [path for plan in plans for path in paths_to_cache(plan, []) if "Join" in path[0]]
+    assert len(joined) > 4
+    assert not any("Exchange" in path or "Sort" in path for path in joined)
+
+
 @pytest.mark.parametrize(
     "name",
     [
