@@ -7,9 +7,9 @@ lineage, can be read column by column, and tells the planner its true size.
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar, copy_context
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,13 +57,6 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def stage_result(build: Callable[[], DataFrame]) -> DataFrame:
-    """Stage what ``build`` returns, and free whatever it staged on the way."""
-    outside = copy_context()
-    with scratch_scope():
-        return outside.run(stage, build())
-
-
 @contextmanager
 def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once and keep them, as a frame of ``spark``, for a ``with`` block."""
