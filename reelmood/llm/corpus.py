@@ -4,10 +4,15 @@ A table of documents has ``doc_id`` (an integer) and ``text``. Either may be nul
 and further columns may have any name.
 """
 
+from collections.abc import Callable
+from contextvars import copy_context
+from functools import wraps
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmood.runtime.scratch import stage
+from reelmood.runtime.scratch import scratch_scope, stage
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -59,3 +64,15 @@ def settle(rows: DataFrame) -> DataFrame:
         return stage(rows)
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
+
+
+def settled(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function settle its result, and then free whatever it staged on the way."""
+
+    @wraps(build)
+    def build_and_free(*arguments: Any, **options: Any) -> DataFrame:
+        outside = copy_context()
+        with scratch_scope():
+            return outside.run(settle, build(*arguments, **options))
+
+    return build_and_free

@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from reelmood.llm.corpus import document_key, settle, spare_name, utf8, with_facts
+from reelmood.llm.corpus import document_key, settle, settled, spare_name, utf8, with_facts
 from reelmood.runtime.scratch import RollingStage
 from reelmood.runtime.session import task_count
 from reelmood.skew.keyed import join_skewed
@@ -82,6 +82,7 @@ class BalancedSharding:
         spread = placed.repartitionByRange(task_count(docs.sparkSession), "shard", "slot")
         spread.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
+    @settled
     def _assign(self, docs: DataFrame, links: DataFrame) -> DataFrame:
         rows = settle(
             docs.select(

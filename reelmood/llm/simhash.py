@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from reelmood.llm.batches import map_groups, per_text
-from reelmood.llm.corpus import document_key, settle, utf8, with_facts
+from reelmood.llm.corpus import document_key, settle, settled, utf8, with_facts
 from reelmood.skew.components import component_roots
 from reelmood.skew.keyed import join_skewed
 
@@ -79,6 +79,7 @@ class SimHash:
         rooted = fingerprints.join(roots, "fingerprint", "left")
         return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 
+    @settled
     def _with_leaders(self, docs: DataFrame) -> DataFrame:
         def first(name: str) -> Column:
             return F.min_by(name, F.struct(F.col(name).doc_id.isNull(), name)).alias("leader")

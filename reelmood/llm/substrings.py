@@ -5,8 +5,9 @@ A suffix array of a whole corpus fits on no machine, so the suffixes are partiti
 one anchor form a *passage*. Equal windows have equal anchors, so each anchor's passages can be
 sorted on their own; equal windows are then neighbors in the suffix array.
 
-Passages travel as positions until their anchor proves to be shared. Identical passages are sorted
-only once, and an anchor with too many different ones is partitioned again by longer substrings.
+Passages travel as positions until their anchor proves to be shared. Copies of a passage, known by a
+128-bit digest, repeat in full and enter the suffix array once; an anchor with nothing but such
+copies needs none. One with too many different passages is partitioned again by longer substrings.
 """
 
 from collections.abc import Sequence
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from reelmood.llm.batches import map_groups, per_text, ranges, runs
-from reelmood.llm.corpus import document_key, settle, utf8
+from reelmood.llm.corpus import document_key, settle, settled, utf8
 from reelmood.llm.lyndon_sort import suffix_arrays
 from reelmood.llm.spans import cut_out, merged, span
 from reelmood.skew.keyed import join_skewed
@@ -59,14 +60,9 @@ class SubstringDedup:
         ``text`` is ``kept`` as a string, with U+FFFD where a span ends within a character.
         """
         texts = docs.select(document_key().alias("owner"), utf8().alias("data"))
-        grams = sorted({max(1, int(share * self.window)) for share in _ANCHOR_SHARES})
-        covered = span(F.col("start"), F.col("start") + F.col("windows") + self.window - 1)
-        removals = settle(
-            self._repeated_windows(texts, grams)
-            .groupBy("owner")
-            .agg(F.collect_set(covered).alias("spans"))
-        )
-        marked = texts.join(removals, "owner", "left").withColumn("removed", merged(F.col("spans")))
+        # The removals grow with the corpus. Hashing them per partition saves sorting its text.
+        marked = texts.join(self._removals(texts).hint("shuffle_hash"), "owner", "left")
+        marked = marked.withColumn("removed", F.coalesce("removed", F.array()))
         return marked.select(
             "owner.doc_id",
             F.length("data").cast("long").alias("n_bytes"),
@@ -74,6 +70,14 @@ class SubstringDedup:
             cut_out(F.col("data"), F.col("removed")).alias("kept"),
         ).withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
+    @settled
+    def _removals(self, texts: DataFrame) -> DataFrame:
+        grams = sorted({max(1, int(share * self.window)) for share in _ANCHOR_SHARES})
+        covered = span(F.col("start"), F.col("start") + F.col("windows") + self.window - 1)
+        owners = self._repeated_windows(texts, grams).groupBy("owner")
+        gathered = owners.agg(F.collect_set(covered).alias("spans"))
+        return gathered.select("owner", merged(F.col("spans")).alias("removed"))
+
     def _repeated_windows(self, texts: DataFrame, grams: Sequence[int]) -> DataFrame:
         """Runs of repeated windows: ``owner``, ``start`` and the number of ``windows``."""
         passages = self._shared_passages(texts, grams[0])
@@ -103,12 +107,13 @@ class SubstringDedup:
         placed = join_skewed(passages.drop("windows"), found.union(sorted_out), ["digest"])
         return placed.select("owner", (F.col("start") + F.col("offset")).alias("start"), "windows")
 
+    @settled
     def _shared_passages(self, texts: DataFrame, gram: int) -> DataFrame:
         """The passages whose anchor occurs more than once."""
         cut = per_text(partial(_passages, gram=gram, window=self.window), _PASSAGES, F.col("data"))
         passages = settle(texts.select("owner", F.inline(cut)))
         shared = passages.groupBy("anchor").count().where(F.col("count") > 1)
-        return settle(join_skewed(passages, shared, ["anchor"], "left_semi"))
+        return join_skewed(passages, shared, ["anchor"], "left_semi")
 
     def _contested(self, distinct: DataFrame, texts: DataFrame) -> DataFrame:
         """The bytes of the passages that have ``rivals``, unless all of those are plain copies."""

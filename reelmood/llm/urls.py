@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmood.llm.corpus import settle
+from reelmood.llm.corpus import settle, settled
 from reelmood.skew.keyed import join_skewed
 
 # Common public suffixes of more than one label. Pass the full public suffix list for real crawls.
@@ -103,6 +103,7 @@ class UrlFilter:
             )
         )
 
+    @settled
     def reputation(self, hosts: DataFrame, outcomes: DataFrame) -> DataFrame:
         """The counts, ``bad_rate`` and ``bad_rate_floor`` of every ``host`` given or labelled."""
         counts = settle(
