@@ -7,7 +7,7 @@ their names. Texts count in full, however long, and an empty table stays empty.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmood.llm.corpus import read_table, settle
+from reelmood.llm.corpus import read_table, settled
 from reelmood.llm.decontamination import Decontamination
 from reelmood.llm.lines import LineDedup
 from reelmood.llm.packing import BestFitPacking
@@ -66,9 +66,10 @@ STAGES = [
 ]
 
 
+@settled
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet and reread."""
     docs = read_table(spark, sf_dir, "documents")
     for _, apply in STAGES:
-        docs = settle(apply(spark, docs, sf_dir))
+        docs = settled(apply)(spark, docs, sf_dir)
     return docs
