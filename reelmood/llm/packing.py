@@ -9,15 +9,17 @@ from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.llm.batches import per_text
-from reelmood.llm.corpus import settle, utf8
+from reelmood.llm.corpus import document_key, settle, utf8, with_facts
 from reelmood.runtime.session import ship_code_with_tasks
 
-_TEXTS_PER_ENCODING = 64
+_PIECE = ["doc_id", "hash", "token_start", "n_tokens"]
+_PLACED = [*_PIECE, "sequence_id", "offset", "capacity"]
 
 
 def training_costs(
@@ -38,23 +40,20 @@ def count_words() -> Column:
     return per_text(lambda text: len(text.split()), "long", utf8())
 
 
-def count_tokens(tokenizer_file: str) -> Column:
-    """The number of tokens in ``text`` under a ``tokenizer.json`` that every executor can read."""
+def token_ids(tokenizer_file: str) -> Column:
+    """All tokens of ``text`` under a ``tokenizer.json`` that every executor can read."""
 
-    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(tokenizer_file)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         for texts in batches:
-            counts = []
-            for start in range(0, len(texts), _TEXTS_PER_ENCODING):
-                some = texts.slice(start, _TEXTS_PER_ENCODING).to_pylist()
-                counts += map(len, tokenizer.encode_batch(some, add_special_tokens=False))
-            yield pa.array(counts, pa.int64())
+            encoded = (tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
+            yield pa.array([np.array(one.ids, np.int32) for one in encoded], pa.list_(pa.int32()))
 
-    return F.arrow_udf(count, "long")(utf8().cast("string"))
+    return F.arrow_udf(encode, "array<int>")(utf8().cast("string"))
 
 
 @dataclass(frozen=True)
@@ -73,8 +72,8 @@ class BestFitPacking:
         if not self.costs or min(self.costs) < 1 or self.pool_pieces < 1:
             raise ValueError("pool_pieces and at least one sequence length must be positive")
 
-    def apply(self, docs: DataFrame, tokens: Column | None = None) -> DataFrame:
-        """One row per piece. ``tokens`` is a document's length, by default in words.
+    def apply(self, docs: DataFrame, length: Column | None = None) -> DataFrame:
+        """One row per piece. ``length`` is a document's number of tokens, by default of words.
 
         The ``n_tokens`` tokens of ``doc_id`` from ``token_start`` on lie at ``offset`` in the
         sequence ``sequence_id``, whose length is ``capacity``. A document without tokens, such as
@@ -82,21 +81,46 @@ class BestFitPacking:
         packed like any others, and equal lengths go in order of id. Further columns are ignored.
         An empty table gives an empty result.
         """
-        length = F.zeroifnull(count_words() if tokens is None else tokens).cast("long")
-        pieces = settle(self._pieces(docs.select(F.col("doc_id").cast("long"), length.alias("n"))))
+        return self._place(docs, count_words() if length is None else length).drop("hash")
+
+    def sequences(self, docs: DataFrame, tokens: Column) -> DataFrame:
+        """The packed sequences themselves, for an array column of each document's ``tokens``.
+
+        Columns: ``sequence_id``, ``capacity``, the unpadded ``tokens``, and the ``doc_ids`` and
+        ``offsets`` of the pieces.
+        """
+        places = (
+            self._place(docs, F.array_size(tokens))
+            .dropna(subset=["sequence_id"])
+            .groupBy(F.struct("doc_id", "hash").alias("document"))
+            .agg(F.collect_list(F.struct(*_PLACED)).alias("places"))
+        )
+        marked, name = with_facts(docs, places, "inner")
+        content = F.slice("tokens", F.col("token_start") + 1, F.col("n_tokens")).alias("tokens")
+        pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", content)))
+        return (
+            marked.dropDuplicates([name])
+            .select(tokens.alias("tokens"), F.col(name).places.alias("places"))
+            .select("tokens", F.inline("places"))
+            .groupBy("sequence_id", "capacity")
+            .agg(
+                F.flatten(pieces.tokens).alias("tokens"),
+                pieces.doc_id.alias("doc_ids"),
+                pieces.offset.alias("offsets"),
+            )
+        )
+
+    def _place(self, docs: DataFrame, length: Column) -> DataFrame:
+        lengths = docs.select(document_key(), F.zeroifnull(length).cast("long"))
+        pieces = settle(self._pieces(lengths.toDF("document", "n")))
         pools = max(1, math.ceil(pieces.count() / self.pool_pieces))
-        pool = F.pmod(F.xxhash64("doc_id", "token_start", "n_tokens", "copy"), F.lit(pools))
-        costs = dict(self.costs)
+        costs, schema = dict(self.costs), ", ".join(f"{name} long" for name in _PLACED)
         ship_code_with_tasks()
         placed = (
             pieces.where(F.col("n_tokens") > 0)
-            .withColumn("pool", pool)
+            .withColumn("pool", F.pmod(F.xxhash64(*pieces.columns), F.lit(pools)))
             .groupBy("pool")
-            .applyInArrow(
-                lambda table: _pack_pool(table, costs),
-                "doc_id long, token_start long, n_tokens long,"
-                " sequence_id long, offset long, capacity long",
-            )
+            .applyInArrow(lambda pool: _pack_pool(pool, costs), schema)
         )
         empty = pieces.where(F.col("n_tokens") == 0).drop("copy")
         return placed.unionByName(empty, allowMissingColumns=True)
@@ -107,11 +131,11 @@ class BestFitPacking:
         starts = F.sequence(F.lit(0), F.greatest(F.col("n") - 1, F.lit(0)), F.lit(largest))
         n_tokens = F.least(F.col("n") - F.col("token_start"), F.lit(largest))
         return (
-            lengths.groupBy("doc_id", "n")
+            lengths.groupBy("document", "n")
             .count()
             .withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
             .withColumn("token_start", F.explode(starts))
-            .select("doc_id", "token_start", n_tokens.alias("n_tokens"), "copy")
+            .select("document.*", "token_start", n_tokens.alias("n_tokens"), "copy")
         )
 
 
@@ -144,13 +168,8 @@ def _cheapest(costs: Mapping[int, float], needed: int, available: int) -> int:
 
 
 def _pack_pool(pool: pa.Table, costs: Mapping[int, float]) -> pa.Table:
-    first_id = pool["pool"][0].as_py() << 32
-    order = [("n_tokens", "descending"), ("doc_id", "ascending"), ("token_start", "ascending")]
-    pieces = pool.sort_by(order).select(["doc_id", "token_start", "n_tokens"])
-    places = best_fit(pieces["n_tokens"].to_pylist(), costs)
-    numbers, offsets, capacities = zip(*places, strict=True)
-    return (
-        pieces.append_column("sequence_id", pa.array([first_id + n for n in numbers]))
-        .append_column("offset", pa.array(offsets))
-        .append_column("capacity", pa.array(capacities))
-    )
+    order = [("n_tokens", "descending"), *((name, "ascending") for name in _PIECE)]
+    pieces = pool.sort_by(order).select(_PIECE)
+    numbers, offsets, capacities = np.array(best_fit(pieces["n_tokens"].to_pylist(), costs)).T
+    ids = (pool["pool"][0].as_py() << 32) + numbers
+    return pa.table([*pieces.columns, ids, offsets, capacities], _PLACED)

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from reelmood.llm.packing import BestFitPacking, best_fit, count_tokens, training_costs
+from reelmood.llm.packing import BestFitPacking, best_fit, token_ids, training_costs
 from tests.llm.texts import ODD_DOCUMENTS, assert_rows, prose
 
 # Per token, a sequence of 10 is the cheapest.
@@ -55,14 +55,19 @@ def test_every_token_has_one_place(documents):
     assert_rows(packing.apply(documents(rows[::-1]).repartition(5)), map(tuple, pieces))
 
 
-def test_lengths_can_come_from_a_tokenizer_file(documents, tmp_path):
-    tokenizer = Tokenizer(models.WordLevel({"?": 0}, unk_token="?"))
+def test_sequences_hold_the_tokens_of_a_tokenizer_file(documents, tmp_path):
+    tokenizer = Tokenizer(models.WordLevel({"?": 0, "a": 1, "b": 2, "c": 3}, unk_token="?"))
     tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
     tokenizer.enable_truncation(2)
     tokenizer.save(str(tmp_path / "tokenizer.json"))
-    docs = documents([(1, "Well, that's it."), (2, None)])
-    packed = BestFitPacking().apply(docs, count_tokens(str(tmp_path / "tokenizer.json")))
-    assert_rows(packed.select("doc_id", "n_tokens"), [(1, 7), (2, 0)])
+    docs = documents([(1, "a a a a b,"), (2, "c"), (2, "c"), (3, None), (None, "b")])
+    packing = BestFitPacking({2: 3.0, 4: 4.0})
+    packed = packing.sequences(docs, token_ids(str(tmp_path / "tokenizer.json")))
+    assert sorted(packed.collect()) == [
+        (0, 4, [1, 1, 1, 1], [1], [0]),
+        (1, 4, [2, 0, 3, 3], [1, 2, 2], [0, 2, 3]),
+        (2, 2, [2], [None], [0]),
+    ]
 
 
 def test_no_documents_give_no_sequences(documents):

@@ -9,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from reelmood.llm import queries
+from reelmood.llm.__main__ import main
 from tests.compare import assert_same
 from tests.llm.texts import ODD_DOCUMENTS, assert_rows, prose
 
@@ -51,6 +52,13 @@ def test_queries_condense_what_their_operators_return(spark, documents, folder):
     )
 
 
+def test_a_query_runs_from_the_command_line(spark, documents, folder, tmp_path):
+    data_dir = folder(documents([(1, ARTICLE), (2, "Too short.")]))
+    main(["quality_rules", f"--data-dir={data_dir}", f"--output={tmp_path}/result"])
+    result = spark.read.parquet(f"{tmp_path}/result")
+    assert_rows(result.select("doc_id", "n_words", "kept"), [(1, 900, True), (2, 2, False)])
+
+
 def test_the_warc_round_trip_matches_its_statement(spark, sample_dir, tmp_path):
     pages = duckdb.sql(
         f"""SELECT page_id + copy * 1000000 AS page_id, url, if(page_id = 4, NULL, html) AS html
