@@ -7,12 +7,13 @@ their names. Texts count in full, however long, and an empty table stays empty.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmood.llm.corpus import read_table, settled
+from reelmood.llm.corpus import read_table
 from reelmood.llm.decontamination import Decontamination
 from reelmood.llm.lines import LineDedup
 from reelmood.llm.packing import BestFitPacking
 from reelmood.llm.quality import QualityRules, train_line_model
 from reelmood.llm.simhash import SimHash
+from reelmood.runtime.scratch import output_path, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,10 +67,15 @@ STAGES = [
 ]
 
 
-@settled
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and reread."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = settled(apply)(spark, docs, sf_dir)
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, and return the last result.
+
+    Each result is written as Parquet to ``<output_dir>/<stage>`` and reread by the next stage.
+    Without ``output_dir`` they go to a new folder in the shared checkpoint folder.
+    """
+    folder, docs = output_path(spark, output_dir), read_table(spark, sf_dir, "documents")
+    for name, apply in STAGES:
+        with scratch_scope():
+            apply(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
