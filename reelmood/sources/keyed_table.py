@@ -20,6 +20,7 @@ COMPACTION_RATIO = 0.25
 ROWS_PER_PAGE = 512
 MAX_PUSHED_KEYS = 256
 
+_MAX_INSPECTED_ROWS = 16 * MAX_PUSHED_KEYS
 _EMPTY_VERSION = 0
 _HASH = "_hash"
 _VERSION = "_version"
@@ -121,10 +122,11 @@ class KeyedTable:
         """A SQL filter on the stored hash that all rows matching ``only`` pass."""
         if only is None or self.spec.key[0] not in only.columns:
             return "true"
-        hashes = only.select(self._hash()).distinct().take(MAX_PUSHED_KEYS + 1)
-        if len(hashes) > MAX_PUSHED_KEYS:
+        rows = only.select(self._hash()).take(_MAX_INSPECTED_ROWS + 1)
+        hashes = sorted({value for (value,) in rows})
+        if len(rows) > _MAX_INSPECTED_ROWS or len(hashes) > MAX_PUSHED_KEYS:
             return "true"
-        return _any_of([f"{_HASH} IS NULL", *(f"{_HASH} = {value}" for (value,) in hashes)])
+        return _any_of([f"{_HASH} IS NULL", *(f"{_HASH} = {value}" for value in hashes)])
 
     def _hash(self) -> Column:
         first = self.spec.schema[self.spec.key[0]]

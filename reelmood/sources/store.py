@@ -65,7 +65,10 @@ class Store:
         columns = schemas.schema_of(**{key: schemas.STRING}, written_by=schemas.BIGINT)
         writers = self.table(schemas.TableSpec(f"{spec.name}_writers", spec.key, columns))
         if writers.versions.current():
-            known = join_skewed(rows, writers.read(only=rows.select(key)), spec.key, "left")
+            # For a new run, file statistics let this filter skip the whole table.
+            first_run = rows.agg(F.min("run_id")).first()[0]
+            recent = writers.read().where(F.col("written_by") >= first_run)
+            known = join_skewed(rows, recent, spec.key, "left")
             rows = known.where("written_by IS NULL OR written_by < run_id").drop("written_by")
         yield latest_per_key(rows, spec.key, ["run_id", *ties])
         writers.upsert(rows.groupBy(key).agg(F.max("run_id").alias("written_by")))
