@@ -1,12 +1,13 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or within a few edits.
 
 The join is that of Li et al., "Pass-Join: A Partition-based Method for Similarity Joins" (VLDB
-2011). Cut into ``k + 1`` segments, a line keeps one segment whole under any ``k`` edits. Segments
-are indexed by line length and segment number, and each line probes the indexes of its own and
-slightly shorter lengths with the few substrings that could be such a segment.
+2011). Of any ``k + 1`` disjoint segments of a line, one stays whole under ``k`` edits. Segments are
+indexed by line length and segment number, and each line probes the indexes of its own and slightly
+shorter lengths with the few substrings that could be such a segment.
 
-Only hashes are shuffled until a probe meets a different line. Copies of a line then count once,
-and a segment that many lines share is verified in tiles of bounded size.
+Only hashes are shuffled until a probe meets a different line, and copies of a line then count once.
+Lines that crowd one segment, such as those of a template, are indexed again by their rarest short
+segments. What is still crowded after that is verified in tiles of bounded size.
 """
 
 from dataclasses import dataclass
@@ -16,14 +17,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest, xxh3_128_intdigest
 
 from reelmood.llm.batches import map_groups, per_text, runs
-from reelmood.llm.corpus import document_key, settle, utf8, with_facts, with_new_text
+from reelmood.llm.corpus import document_key, settle, settled, utf8, with_facts, with_new_text
 from reelmood.llm.edit_distance import SKETCH_BITS_PER_EDIT, banded_distance, pair_sketch
-from reelmood.skew.keyed import join_skewed
+from reelmood.skew.keyed import first_per_group, join_skewed
 
+_LINES = "array<struct<line_no:int,hash:long,check:long,length:int,keys:array<long>>>"
 _PLACE = "struct<document:struct<doc_id:long,hash:long>,line_no:int>"
-_TILE_BYTES = 16 << 20
+_SHORT_SEGMENT = 4
+_TILE_CHARACTERS = 16 << 20
 _ROWS_PER_CALL = 4096
 _ROWS_PER_STEP = 128
 
@@ -53,122 +57,155 @@ class LineDedup:
         Each removed line has its ``line_no``, from 0, and the ``source_doc_id``, ``source_line_no``
         and ``distance`` of its first exact copy or else of the earliest line near it.
         """
-        marked, name = with_facts(docs.select("doc_id", "text"), self._removals(docs))
+        marked, name = with_facts(docs.select("doc_id", "text"), _unsorted(self._removals(docs)))
         removed = F.coalesce(F.col(name).removed, F.array())
         return marked.select("doc_id", _rest(F.col(name)).alias("text"), removed.alias("removed"))
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The rows with all their columns and less text. A row that loses all its words goes."""
-        marked, name = with_facts(docs, self._removals(docs))
+        marked, name = with_facts(docs, _unsorted(self._removals(docs)))
         shortened = with_new_text(marked, _rest(F.col(name)))
-        return shortened.where(F.col(name).isNull() | _has_word("text")).drop(name)
+        return shortened.where(F.col(name).isNull() | F.col("text").rlike(r"\S")).drop(name)
 
     def similar_lines(self, docs: DataFrame) -> DataFrame:
         """Every pair of different lines within reach, each named by its first occurrence."""
-        links = self._links(_lines(docs), earliest_only=False)
+        links = self._links(docs, self._lines(docs), earliest_only=False)
         return links.select("place.document.doc_id", *_link_columns())
 
+    @settled
     def _removals(self, docs: DataFrame) -> DataFrame:
-        lines = _lines(docs)
+        lines = self._lines(docs)
         earliest = F.min(F.struct("source", "distance")).alias("earliest")
-        near = self._links(lines, earliest_only=True).groupBy("place").agg(earliest)
-        return settle(
+        near = self._links(docs, lines, earliest_only=True).groupBy("place").agg(earliest)
+        return (
             _exact_repeats(lines)
             .unionByName(near.select("place", "earliest.*"))
             .groupBy("place.document")
             .agg(F.sort_array(F.collect_set(F.struct(*_link_columns()))).alias("removed"))
         )
 
-    def _links(self, lines: DataFrame, earliest_only: bool) -> DataFrame:
+    @settled
+    def _lines(self, docs: DataFrame) -> DataFrame:
+        """The ``place``, digest, ``length`` and probe ``keys`` of each non-blank line."""
+        describe = partial(_describe, max_edits=self.max_edits, min_length=self.min_length)
+        described = F.inline(per_text(describe, _LINES, utf8()))
+        place = F.struct("document", "line_no").alias("place")
+        lines = docs.select(document_key().alias("document"), "text").select("document", described)
+        return lines.select(place, "hash", "check", "length", "keys")
+
+    @settled
+    def _links(self, docs: DataFrame, lines: DataFrame, earliest_only: bool) -> DataFrame:
         """The ``place`` of a line, the earlier ``source`` of another, and their ``distance``."""
-        lines = lines.withColumns({"hash": F.xxhash64("line"), "length": F.length("line")})
-        lines = lines.where(F.col("length") >= self.min_length)
         entries = self._meetings(lines)
-        # The wanted hashes grow with the corpus. Hashing them per partition saves sorting its text.
-        wanted = entries.select("hash").distinct().hint("shuffle_hash")
-        candidates = settle(
-            join_skewed(lines, wanted, ["hash"], "left_semi")
-            .groupBy("hash", "line")
-            .agg(F.min("place").alias("place"))
-            .withColumn("line", utf8("line"))
-            .withColumn("sketch", per_text(pair_sketch, "long", F.col("line")))
-        )
-        tiled = join_skewed(self._tiles(entries), candidates, ["hash"]).drop("hash")
+        candidates = _with_text(lines, entries.select("hash").distinct(), docs)
+        tasks = self._tiles(self._relieve_crowds(entries, candidates))
+        tiled = join_skewed(tasks, candidates, ["hash"]).drop("hash")
         verify = partial(_verify, max_edits=self.max_edits, earliest_only=earliest_only)
         schema = f"place {_PLACE}, source {_PLACE}, distance int"
         links = map_groups(tiled, "task", verify, schema, _ROWS_PER_CALL, order=["task", "place"])
-        return settle(links.distinct())
+        return links.distinct()
 
+    @settled
     def _meetings(self, lines: DataFrame) -> DataFrame:
-        """The lines, by ``hash``, that are ``indexed`` or ``probing`` under a contested ``key``."""
-        edits = self.max_edits
-        segments = [self._key(0, part, 0) for part in range(edits + 1)]
-        # The edits before a whole segment need not exceed its number, nor those after it the rest.
-        others = [
-            self._key(surplus, part, shift)
-            for surplus in range(edits + 1)
-            for part in range(edits + 1)
-            for shift in range(-part, part + 1)
-            if abs(surplus - shift) <= edits - part and (surplus, shift) != (0, 0)
-        ]
+        """The lines, by ``hash``, that meet under a ``key``; some are ``indexed`` under it."""
+        segments = self.max_edits + 1
         index = (
-            lines.select("hash", "length", F.explode(F.array(segments)).alias("key"))
+            lines.select("hash", "length", F.explode(F.slice("keys", 1, segments)).alias("key"))
             .groupBy("key", "length")
             .agg(F.when(F.min("hash") == F.max("hash"), F.min("hash")).alias("only"))
         )
-        probes = lines.select("hash", F.posexplode(F.array(segments + others)).alias("at", "key"))
-        probes = probes.select("key", "hash", (F.col("at") < len(segments)).alias("indexed"))
+        probes = lines.select("hash", F.posexplode("keys").alias("at", "key"))
+        probes = probes.select("key", "hash", (F.col("at") < segments).alias("indexed"))
         met = probes.join(index, "key").where(~F.col("only").eqNullSafe(F.col("hash")))
         # Lines that share a segment find each other by probing. A segment's only line does not.
         sides = F.array(
             F.struct("hash", "indexed"),
             F.struct(F.col("only").alias("hash"), F.lit(True).alias("indexed")),
         )
-        entries = met.select("key", "length", F.inline(sides))
-        return settle(entries.where(F.col("hash").isNotNull()).distinct())
-
-    def _key(self, surplus: int, part: int, shift: int) -> Column:
-        """Stands for segment ``part`` of a line ``surplus`` shorter, found ``shift`` further on."""
-        length = F.col("length").cast("long") - surplus
-        start, end = (F.floor(length * at / (self.max_edits + 1)) for at in (part, part + 1))
-        return F.xxhash64(length, F.lit(part), F.substring("line", start + shift + 1, end - start))
+        return met.select("key", "length", F.inline(sides)).dropna().distinct()
+
+    def _relieve_crowds(self, entries: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Index the lines of a crowded key by their ``max_edits + 1`` rarest short segments."""
+        crowded = entries.groupBy("key").count().where(F.col("count") > self.tile_lines)
+        if crowded.isEmpty():
+            return entries
+        crowd = join_skewed(entries, crowded, ["key"], "left_semi")
+        texts = candidates.select("hash", F.col("line").cast("string"))
+        crowd = settle(join_skewed(crowd, texts, ["hash"])).withColumn("line", F.split("line", ""))
+        width = min(_SHORT_SEGMENT, self.min_length // (self.max_edits + 1))
+
+        def pieces(rows: DataFrame, reach: int) -> DataFrame:
+            starts = F.sequence(F.lit(1), F.col("length") - width + 1, F.lit(width))
+            found = F.slice("line", F.greatest(F.col("start") + F.col("shift"), F.lit(1)), width)
+            return (
+                rows.withColumn("start", F.explode(starts))
+                .withColumn("shift", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
+                .select("key", "length", "hash", F.xxhash64("key", "start", found).alias("piece"))
+            )
+
+        own = pieces(crowd.where("indexed"), 0)
+        counted = join_skewed(own, own.groupBy("piece").count(), ["piece"])
+        rarest = first_per_group(counted, ["key", "hash"], ["count", "piece"], self.max_edits + 1)
+        rarest = settle(rarest.select("piece", "length", "hash", F.lit(True).alias("indexed")))
+        chosen = rarest.select("piece").distinct()
+        probes = join_skewed(pieces(crowd, self.max_edits), chosen, ["piece"], "left_semi")
+        refined = (
+            rarest.union(probes.select("piece", "length", "hash", F.lit(False)))
+            .groupBy(F.col("piece").alias("key"), "length", "hash")
+            .agg(F.max("indexed").alias("indexed"))
+        )
+        return settle(join_skewed(entries, crowded, ["key"], "left_anti").unionByName(refined))
 
     def _tiles(self, entries: DataFrame) -> DataFrame:
-        """Deal each key's lines into tiles, and make a ``task`` of every two tiles of a key."""
-        needed = F.greatest(F.count("*") / self.tile_lines, F.sum("length") / _TILE_BYTES)
-        sizes = entries.groupBy("key").agg(F.ceil(needed).alias("tiles"))
-        own, other = F.pmod("hash", "tiles"), F.col("other")
-        task = F.xxhash64("key", F.least(own, other), F.greatest(own, other))
-        return (
-            join_skewed(entries, sizes, ["key"])
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-            .where((own != other) | (F.col("tiles") == 1))
-            .select(task.alias("task"), "hash", "indexed")
+        """Make a ``task`` of each tile of a key's lines with each tile of its indexed lines."""
+        load = F.greatest(F.lit(1 / self.tile_lines), F.col("length") / _TILE_CHARACTERS)
+        grids = entries.groupBy("key").agg(
+            F.count("*").alias("size"),
+            F.ceil(F.count("*") * F.max(load)).alias("rows"),
+            F.ceil(F.count_if("indexed") * F.max(load)).alias("columns"),
         )
-
-
-def _has_word(name: str) -> Column:
-    return F.btrim(name, F.lit(" \t\n\v\f\r")) != ""
-
-
-def _lines(docs: DataFrame) -> DataFrame:
-    """Each non-blank ``line`` with its ``place``."""
-    keyed = docs.select(document_key().alias("document"), "text")
-    split = keyed.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    place = F.struct("document", "line_no").alias("place")
-    return split.where(_has_word("line")).select(place, "line")
+        row, column = F.pmod("hash", "rows") + 1, F.pmod("hash", "columns") + 1
+        across = F.transform(F.sequence(F.lit(1), "columns"), lambda at: F.xxhash64("key", row, at))
+        down = F.transform(F.sequence(F.lit(1), "rows"), lambda at: F.xxhash64("key", at, column))
+        tasks = F.when(F.col("indexed"), F.array_union(across, down)).otherwise(across)
+        placed = join_skewed(entries, grids.where(F.col("size") > 1), ["key"])
+        return placed.select(F.explode(tasks).alias("task"), "hash", "indexed")
+
+
+def _unsorted(facts: DataFrame) -> DataFrame:
+    """Facts grow with the corpus. Hashing them per partition saves a join sorting its text."""
+    return facts.hint("shuffle_hash")
+
+
+@settled
+def _with_text(lines: DataFrame, hashes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The first ``place``, the bytes and the ``sketch`` of each ``line`` with one of the hashes."""
+    wanted = (
+        join_skewed(lines, hashes, ["hash"], "left_semi")
+        .groupBy("hash", "check")
+        .agg(F.min("place").alias("place"))
+        .groupBy("place.document")
+        .agg(F.collect_list(F.struct("hash", "place")).alias("wanted"))
+    )
+    marked, name = with_facts(docs.select("doc_id", "text"), _unsorted(wanted), "inner")
+    return (
+        marked.select(name, F.split("text", "\n").alias("lines"))
+        .select("lines", F.inline(F.col(name).wanted))
+        .select("hash", "place", F.expr("binary(lines[place.line_no]) AS line"))
+        .distinct()
+        .withColumn("sketch", per_text(pair_sketch, "long", F.col("line")))
+    )
 
 
 def _exact_repeats(lines: DataFrame) -> DataFrame:
-    """The later occurrences of each line, which is recognized by a 128-bit digest."""
-    halves = {"high": F.xxhash64("line"), "low": F.xxhash64(F.lit(1), "line")}
-    digests = settle(lines.withColumns(halves).drop("line"))
+    """The later occurrences of each line, which is recognized by its 128-bit digest."""
+    digest = ["hash", "check"]
     repeated = (
-        digests.groupBy(*halves)
+        lines.groupBy(*digest)
         .agg(F.min("place").alias("source"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    later = join_skewed(digests, repeated, list(halves)).where(F.col("place") != F.col("source"))
+    later = join_skewed(lines, repeated, digest).where(F.col("place") != F.col("source"))
     return later.select("place", "source", F.lit(0).alias("distance"))
 
 
@@ -192,6 +229,33 @@ def _rest(facts: Column) -> Column:
     return F.when(facts.isNull(), F.col("text")).otherwise(shortened)
 
 
+def _describe(text: bytes, max_edits: int, min_length: int) -> list[tuple]:
+    """The rows of ``_LINES``. A line's keys start with those of its own segments."""
+    parts = max_edits + 1
+    # A probe stands for segment ``part`` of a line ``surplus`` shorter, found ``shift`` further on.
+    # The edits before a whole segment need not exceed its number, nor those after it the rest.
+    probes = [(0, part, 0) for part in range(parts)] + [
+        (surplus, part, shift)
+        for surplus in range(parts)
+        for part in range(parts)
+        for shift in range(-part, part + 1)
+        if abs(surplus - shift) <= max_edits - part and (surplus, shift) != (0, 0)
+    ]
+    rows = []
+    for line_no, line in enumerate(text.split(b"\n")):
+        if not line.strip():
+            continue
+        wide = line.decode(errors="replace").encode("utf-32-le")
+        length, keys = len(wide) // 4, []
+        for surplus, part, shift in probes if length >= min_length else ():
+            other = length - surplus
+            start, end = other * part // parts + shift, other * (part + 1) // parts + shift
+            keys.append(xxh3_64_intdigest(wide[4 * start : 4 * end], other * parts + part) >> 1)
+        high, low = divmod(xxh3_128_intdigest(line), 2**64)
+        rows.append((line_no, high - 2**63, low - 2**63, length, keys))
+    return rows
+
+
 def _verify(rows: pa.Table, max_edits: int, earliest_only: bool) -> pa.RecordBatch:
     """Check each line against the earlier lines of its task that its sketch does not rule out."""
     starts, sizes = runs(rows["task"].to_numpy())

@@ -72,6 +72,16 @@ def test_a_line_goes_if_an_earlier_one_is_near(documents, mutated):
     assert_rows(report.select("doc_id", "text"), as_rows(kept))
 
 
+def test_lines_of_one_template_are_told_apart(documents):
+    chance = random.Random(1)
+    codes = [f"{chance.getrandbits(64):016x}" for _ in range(5_000)]
+    codes += [codes[0][1:], f"x{codes[1][1:-1]}y", f"{codes[2]}xy", f"xyz{codes[3][3:]}"]
+    lines = [f"This page was served to you from the cache, request {code}" for code in codes]
+    report = LineDedup().report(documents(list(enumerate(lines)))).where("text = ''")
+    sources = report.selectExpr("doc_id", "removed[0].source_doc_id", "removed[0].distance")
+    assert_rows(sources, [(5_000, 0, 1), (5_001, 1, 2), (5_002, 2, 2)])
+
+
 def test_odd_rows_pass_and_emptied_documents_go(documents):
     long, footer = prose(1, 30_000), "Subscribe to our newsletter today"
     rows = [
