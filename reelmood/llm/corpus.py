@@ -48,11 +48,11 @@ def with_facts(docs: DataFrame, facts: DataFrame, how: str = "left") -> tuple[Da
 
 
 def with_new_text(docs: DataFrame, text: Column) -> DataFrame:
-    """Replace ``text``, and keep ``n_chars`` true to it where the table has that column."""
+    """Replace ``text``, and keep ``n_chars`` true to it where the table has such a count."""
     changed = docs.withColumn("text", text)
-    if "n_chars" not in docs.columns:
+    if (kind := dict(docs.dtypes).get("n_chars")) not in ("int", "bigint"):
         return changed
-    return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return changed.withColumn("n_chars", F.length("text").cast(kind))
 
 
 def settle(rows: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -30,7 +30,7 @@ from reelmood.skew.keyed import join_skewed
 
 # The length of the hashed substrings at each level of partitioning, as shares of the window.
 _ANCHOR_SHARES = (0.5, 0.96, 1.0)
-_PASSAGES = "array<struct<start:int,windows:int,anchor:long,digest:binary>>"
+_PASSAGES = "array<struct<start:int,windows:int,anchor:long,periodic:boolean,digest:binary>>"
 _PASSAGES_PER_SORT = 1500
 _WINDOWS_PER_STEP = 1 << 16
 _SCRAMBLE = np.random.default_rng(0).integers(-(2**63), 2**63, 256) | 1
@@ -82,7 +82,7 @@ class SubstringDedup:
         """Runs of repeated windows: ``owner``, ``start`` and the number of ``windows``."""
         passages = self._shared_passages(texts, grams[0])
         distinct = settle(
-            passages.groupBy("anchor", "digest", "windows").agg(
+            passages.groupBy("anchor", "digest", "windows", "periodic").agg(
                 F.count("*").alias("copies"), F.min(F.struct("owner", "start")).alias("first")
             )
         )
@@ -112,15 +112,15 @@ class SubstringDedup:
         """The passages whose anchor occurs more than once."""
         cut = per_text(partial(_passages, gram=gram, window=self.window), _PASSAGES, F.col("data"))
         passages = settle(texts.select("owner", F.inline(cut)))
-        shared = passages.groupBy("anchor").count().where(F.col("count") > 1)
+        shared = passages.groupBy("anchor").agg(_recurs().alias("recurs")).where("recurs")
         return join_skewed(passages, shared, ["anchor"], "left_semi")
 
     def _contested(self, distinct: DataFrame, texts: DataFrame) -> DataFrame:
-        """The bytes of the passages that have ``rivals``, unless all of those are plain copies."""
+        """The passages, with their bytes and number of ``rivals``, that copies do not settle."""
         anchors = (
             distinct.groupBy("anchor")
-            .agg(F.count("*").alias("rivals"), F.min("copies").alias("fewest"))
-            .where((F.col("rivals") > 1) & (F.col("fewest") == 1))
+            .agg(F.count("*").alias("rivals"), (_recurs() & (F.min("copies") == 1)).alias("open"))
+            .where("open")
         )
         wanted = F.struct("anchor", "rivals", "digest", "first.start", "windows")
         orders = join_skewed(distinct, anchors, ["anchor"]).groupBy("first.owner")
@@ -134,25 +134,29 @@ class SubstringDedup:
         )
 
 
-def _passages(data: bytes, gram: int, window: int) -> list[tuple[int, int, int, bytes]]:
-    """Cut a text into passages, none of which holds the same window twice."""
+def _recurs() -> Column:
+    """Whether the anchor of a group of passages occurs twice in them."""
+    return (F.count("*") > 1) | F.bool_or("periodic")
+
+
+def _passages(data: bytes, gram: int, window: int) -> list[tuple]:
+    """Cut a text into the rows of ``_PASSAGES``."""
     found = []
     for base in range(0, len(data) - window + 1, _WINDOWS_PER_STEP):
         part = data[base : base + _WINDOWS_PER_STEP + window - 1]
-        anchors, bounds = _anchor_runs(np.frombuffer(part, np.uint8), gram, window)
-        for anchor, (start, end) in zip(anchors, pairwise(bounds), strict=True):
+        for start, end, anchor, periodic in _anchor_runs(part, gram, window):
             digest = xxh3_128_digest(part[start : end + window - 1])
-            found.append((base + start, end - start, anchor, digest))
+            found.append((base + start, end - start, anchor, periodic, digest))
     return found
 
 
-def _anchor_runs(data: np.ndarray, gram: int, window: int) -> tuple[list[int], list[int]]:
-    """The anchor of each run of windows that pick the same substring, and the runs' bounds.
+def _anchor_runs(data: bytes, gram: int, window: int) -> list[list]:
+    """The start, end and anchor of each run of windows, and whether the anchor recurs within it.
 
     Hashes and minima both double their reach in each pass. The low bits of a contestant hold its
     position, so the leftmost of equal substrings wins.
     """
-    hashes, reach = _SCRAMBLE[data], 1
+    hashes, reach = _SCRAMBLE[np.frombuffer(data, np.uint8)], 1
     while step := min(reach, gram - reach):
         hashes = hashes[:-step] * _SCRAMBLE[reach.bit_length()] + hashes[step:]
         reach += step
@@ -162,7 +166,14 @@ def _anchor_runs(data: np.ndarray, gram: int, window: int) -> tuple[list[int], l
         winners = np.minimum(winners[:-step], winners[step:])
         reach += step
     starts, _ = runs(winners)
-    return hashes[winners[starts] & position_mask].tolist(), [*starts.tolist(), len(winners)]
+    anchors = hashes[winners[starts] & position_mask].tolist()
+    found: list[list] = []
+    for anchor, (start, end) in zip(anchors, pairwise([*starts.tolist(), len(winners)])):
+        if found and found[-1][2] == anchor and end - found[-1][0] <= window:
+            found[-1][1:] = end, anchor, True
+        else:
+            found.append([start, end, anchor, False])
+    return found
 
 
 def _equal_neighbors(passages: pa.Table, window: int) -> pa.RecordBatch:
