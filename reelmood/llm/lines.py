@@ -6,8 +6,8 @@ indexed by line length and segment number, and each line probes the indexes of i
 shorter lengths with the few substrings that could be such a segment.
 
 Only hashes are shuffled until a probe meets a different line, and copies of a line then count once.
-Lines that crowd one segment, such as those of a template, are indexed again by their rarest short
-segments. What is still crowded after that is verified in tiles of bounded size.
+Lines that crowd one segment, such as those of a template, are cut again where they vary. What is
+still crowded after that is verified in tiles of bounded size.
 """
 
 from dataclasses import dataclass
@@ -15,18 +15,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_intdigest
 
 from reelmood.llm.batches import map_groups, per_text, runs
 from reelmood.llm.corpus import document_key, settle, settled, utf8, with_facts, with_new_text
 from reelmood.llm.edit_distance import SKETCH_BITS_PER_EDIT, banded_distance, pair_sketch
-from reelmood.skew.keyed import first_per_group, join_skewed
+from reelmood.skew.keyed import join_skewed
 
 _LINES = "array<struct<line_no:int,hash:long,check:long,length:int,keys:array<long>>>"
 _PLACE = "struct<document:struct<doc_id:long,hash:long>,line_no:int>"
-_SHORT_SEGMENT = 4
 _TILE_CHARACTERS = 16 << 20
 _ROWS_PER_CALL = 4096
 _ROWS_PER_STEP = 128
@@ -55,7 +54,7 @@ class LineDedup:
         """Per row: ``doc_id``, the remaining ``text`` and the ``removed`` lines; other columns go.
 
         Each removed line has its ``line_no``, from 0, and the ``source_doc_id``, ``source_line_no``
-        and ``distance`` of its first exact copy or else of the earliest line near it.
+        and ``distance`` of its first exact copy or else of an earlier line near it.
         """
         marked, name = with_facts(docs.select("doc_id", "text"), _unsorted(self._removals(docs)))
         removed = F.coalesce(F.col(name).removed, F.array())
@@ -69,14 +68,14 @@ class LineDedup:
 
     def similar_lines(self, docs: DataFrame) -> DataFrame:
         """Every pair of different lines within reach, each named by its first occurrence."""
-        links = self._links(docs, self._lines(docs), earliest_only=False)
+        links = self._links(docs, self._lines(docs), one_suffices=False)
         return links.select("place.document.doc_id", *_link_columns())
 
     @settled
     def _removals(self, docs: DataFrame) -> DataFrame:
         lines = self._lines(docs)
         earliest = F.min(F.struct("source", "distance")).alias("earliest")
-        near = self._links(docs, lines, earliest_only=True).groupBy("place").agg(earliest)
+        near = self._links(docs, lines, one_suffices=True).groupBy("place").agg(earliest)
         return (
             _exact_repeats(lines)
             .unionByName(near.select("place", "earliest.*"))
@@ -94,13 +93,13 @@ class LineDedup:
         return lines.select(place, "hash", "check", "length", "keys")
 
     @settled
-    def _links(self, docs: DataFrame, lines: DataFrame, earliest_only: bool) -> DataFrame:
+    def _links(self, docs: DataFrame, lines: DataFrame, one_suffices: bool) -> DataFrame:
         """The ``place`` of a line, the earlier ``source`` of another, and their ``distance``."""
         entries = self._meetings(lines)
         candidates = _with_text(lines, entries.select("hash").distinct(), docs)
         tasks = self._tiles(self._relieve_crowds(entries, candidates))
         tiled = join_skewed(tasks, candidates, ["hash"]).drop("hash")
-        verify = partial(_verify, max_edits=self.max_edits, earliest_only=earliest_only)
+        verify = partial(_verify, max_edits=self.max_edits, one_suffices=one_suffices)
         schema = f"place {_PLACE}, source {_PLACE}, distance int"
         links = map_groups(tiled, "task", verify, schema, _ROWS_PER_CALL, order=["task", "place"])
         return links.distinct()
@@ -125,34 +124,21 @@ class LineDedup:
         return met.select("key", "length", F.inline(sides)).dropna().distinct()
 
     def _relieve_crowds(self, entries: DataFrame, candidates: DataFrame) -> DataFrame:
-        """Index the lines of a crowded key by their ``max_edits + 1`` rarest short segments."""
+        """Join the lines of each crowded key again, on segments that share out where they vary."""
         crowded = entries.groupBy("key").count().where(F.col("count") > self.tile_lines)
         if crowded.isEmpty():
             return entries
-        crowd = join_skewed(entries, crowded, ["key"], "left_semi")
         texts = candidates.select("hash", F.col("line").cast("string"))
-        crowd = settle(join_skewed(crowd, texts, ["hash"])).withColumn("line", F.split("line", ""))
-        width = min(_SHORT_SEGMENT, self.min_length // (self.max_edits + 1))
-
-        def pieces(rows: DataFrame, reach: int) -> DataFrame:
-            starts = F.sequence(F.lit(1), F.col("length") - width + 1, F.lit(width))
-            found = F.slice("line", F.greatest(F.col("start") + F.col("shift"), F.lit(1)), width)
-            return (
-                rows.withColumn("start", F.explode(starts))
-                .withColumn("shift", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
-                .select("key", "length", "hash", F.xxhash64("key", "start", found).alias("piece"))
-            )
-
-        own = pieces(crowd.where("indexed"), 0)
-        counted = join_skewed(own, own.groupBy("piece").count(), ["piece"])
-        rarest = first_per_group(counted, ["key", "hash"], ["count", "piece"], self.max_edits + 1)
-        rarest = settle(rarest.select("piece", "length", "hash", F.lit(True).alias("indexed")))
-        chosen = rarest.select("piece").distinct()
-        probes = join_skewed(pieces(crowd, self.max_edits), chosen, ["piece"], "left_semi")
+        crowd = settle(join_skewed(join_skewed(entries, crowded, ["key"]), texts, ["hash"]))
+        surplus, part, shift = (F.col("probe")[at] for at in range(3))
+        start, end = F.col("cuts")[part], F.col("cuts")[part + 1]
+        key = F.xxhash64("key", part, F.substring("line", start + shift + 1, end - start))
         refined = (
-            rarest.union(probes.select("piece", "length", "hash", F.lit(False)))
-            .groupBy(F.col("piece").alias("key"), "length", "hash")
-            .agg(F.max("indexed").alias("indexed"))
+            join_skewed(crowd, _even_cuts(crowd.where("indexed"), self.max_edits + 1), ["key"])
+            .withColumn("probe", F.explode(F.lit(_probes(self.max_edits))))
+            .where(surplus == F.length("line") - F.col("length"))
+            .groupBy(key.alias("key"), "length", "hash")
+            .agg(F.bool_or(F.col("indexed") & (shift == 0)).alias("indexed"))
         )
         return settle(join_skewed(entries, crowded, ["key"], "left_anti").unionByName(refined))
 
@@ -197,6 +183,24 @@ def _with_text(lines: DataFrame, hashes: DataFrame, docs: DataFrame) -> DataFram
     )
 
 
+def _even_cuts(lines: DataFrame, parts: int) -> DataFrame:
+    """Per ``key``, the ``cuts`` that give each part of its equally long lines the same entropy."""
+    letters = lines.select("key", F.posexplode(F.split("line", "")).alias("at", "letter"))
+    entropy = F.log2(F.sum("count") ** 2 / F.sum(F.col("count") ** 2))
+    line = Window.partitionBy("key")
+    middle = F.sum("weight").over(line.orderBy("at")) - F.col("weight") / 2
+    cuts = F.array([F.count_if(F.col("part") < part) for part in range(parts + 1)])
+    return (
+        letters.groupBy("key", "at", "letter")
+        .count()
+        .groupBy("key", "at")
+        .agg((F.floor(1000 * entropy) + 1).alias("weight"))
+        .withColumn("part", parts * middle / F.sum("weight").over(line))
+        .groupBy("key")
+        .agg(cuts.alias("cuts"))
+    )
+
+
 def _exact_repeats(lines: DataFrame) -> DataFrame:
     """The later occurrences of each line, which is recognized by its 128-bit digest."""
     digest = ["hash", "check"]
@@ -229,18 +233,25 @@ def _rest(facts: Column) -> Column:
     return F.when(facts.isNull(), F.col("text")).otherwise(shortened)
 
 
-def _describe(text: bytes, max_edits: int, min_length: int) -> list[tuple]:
-    """The rows of ``_LINES``. A line's keys start with those of its own segments."""
-    parts = max_edits + 1
-    # A probe stands for segment ``part`` of a line ``surplus`` shorter, found ``shift`` further on.
-    # The edits before a whole segment need not exceed its number, nor those after it the rest.
-    probes = [(0, part, 0) for part in range(parts)] + [
-        (surplus, part, shift)
-        for surplus in range(parts)
-        for part in range(parts)
+def _probes(max_edits: int) -> list[list[int]]:
+    """Where to look: for segment ``part`` of a line ``surplus`` shorter, ``shift`` further on.
+
+    The edits before a whole segment need not exceed its number, nor those after it the rest. A
+    line's own segments come first.
+    """
+    parts = range(max_edits + 1)
+    return [[0, part, 0] for part in parts] + [
+        [surplus, part, shift]
+        for surplus in parts
+        for part in parts
         for shift in range(-part, part + 1)
         if abs(surplus - shift) <= max_edits - part and (surplus, shift) != (0, 0)
     ]
+
+
+def _describe(text: bytes, max_edits: int, min_length: int) -> list[tuple]:
+    """The rows of ``_LINES``, with a key for each probe."""
+    parts, probes = max_edits + 1, _probes(max_edits)
     rows = []
     for line_no, line in enumerate(text.split(b"\n")):
         if not line.strip():
@@ -256,7 +267,7 @@ def _describe(text: bytes, max_edits: int, min_length: int) -> list[tuple]:
     return rows
 
 
-def _verify(rows: pa.Table, max_edits: int, earliest_only: bool) -> pa.RecordBatch:
+def _verify(rows: pa.Table, max_edits: int, one_suffices: bool) -> pa.RecordBatch:
     """Check each line against the earlier lines of its task that its sketch does not rule out."""
     starts, sizes = runs(rows["task"].to_numpy())
     first_of_task = starts.repeat(sizes)
@@ -270,11 +281,12 @@ def _verify(rows: pa.Table, max_edits: int, earliest_only: bool) -> pa.RecordBat
         likely = (apart <= SKETCH_BITS_PER_EDIT * max_edits) & (indexed[later] | indexed[earlier])
         likely &= (first_of_task[later] <= earlier) & (earlier < later)
         for row in likely.any(axis=1).nonzero()[0].tolist():
-            for source in earlier[likely[row]]:
+            likeliest_first = apart[row, likely[row]].argsort(kind="stable")
+            for source in earlier[likely[row]][likeliest_first]:
                 distance = banded_distance(lines[start + row], lines[source], max_edits)
                 if distance:
                     links.append((start + row, source, distance))
-                    if earliest_only:
+                    if one_suffices:
                         break
     found, sources, distances = np.array(links, np.int32).reshape(-1, 3).T
     places = rows["place"].combine_chunks()
