@@ -24,6 +24,7 @@ from reelmood.runtime.session import concurrently
 from reelmood.scoring.scorer import Scorer
 from reelmood.settings import DEFAULT_LIMITS, HOST, Limits
 from reelmood.skew.keyed import join_skewed
+from reelmood.sources.run_writes import RunWrites
 from reelmood.sources.store import Store
 
 
@@ -32,7 +33,7 @@ class ChannelRun:
 
     Each finding is worked out once, when a step first needs it. Every step is an upsert of rows
     that depend on the input alone, so any of them can be repeated after a stop. No step overwrites
-    what a later run wrote.
+    what a later run wrote, once the caller has confirmed the writes that each step returns.
     """
 
     def __init__(
@@ -48,21 +49,23 @@ class ChannelRun:
         self._limits = limits
         self._host = host
 
-    def store_channels(self, store: Store) -> None:
+    def store_channels(self, store: Store) -> RunWrites:
         """Upsert the channels that were found, and log how each request resolved."""
-        with store.newest_writes(schemas.CHANNELS, found_channels(self._resolved)) as latest:
-            concurrently(
-                self._spark,
-                lambda: store.channels.upsert(channel_rows(latest, self._host)),
-                lambda: store.table(schemas.RESOLUTIONS).upsert(self._resolved),
-            )
-
-    def store_videos(self, store: Store) -> None:
+        writes = RunWrites(store, schemas.CHANNELS, found_channels(self._resolved))
+        concurrently(
+            self._spark,
+            lambda: store.channels.upsert(channel_rows(writes.newest, self._host)),
+            lambda: store.table(schemas.RESOLUTIONS).upsert(self._resolved),
+        )
+        return writes
+
+    def store_videos(self, store: Store) -> RunWrites:
         """Upsert the latest uploads of those channels."""
-        with store.newest_writes(schemas.VIDEOS, self._uploads, "item_no", "channel_id") as latest:
-            store.videos.upsert(video_rows(latest, self._host))
+        writes = RunWrites(store, schemas.VIDEOS, self._uploads, "item_no", "channel_id")
+        store.videos.upsert(video_rows(writes.newest, self._host))
+        return writes
 
-    def store_comments(self, store: Store, scorer: Scorer) -> None:
+    def store_comments(self, store: Store, scorer: Scorer) -> RunWrites:
         """Upsert the comments of those uploads, and log how each video's fetch went.
 
         Limits and repeats are settled first, so the model sees only what is stored.
@@ -70,12 +73,13 @@ class ChannelRun:
         wanted = self._uploads.select("run_id", F.col("video_id").alias("request_key")).distinct()
         fetched = self._threads.items(wanted).withColumnRenamed("request_key", "video_id")
         outcomes = self._threads.outcomes(wanted).withColumnRenamed("request_key", "video_id")
-        with store.newest_writes(schemas.COMMENTS, fetched, "item_no", "video_id") as latest:
-            concurrently(
-                self._spark,
-                lambda: store.comments.upsert(comment_rows(latest, scorer)),
-                lambda: store.table(schemas.COMMENT_FETCHES).upsert(outcomes),
-            )
+        writes = RunWrites(store, schemas.COMMENTS, fetched, "item_no", "video_id")
+        concurrently(
+            self._spark,
+            lambda: store.comments.upsert(comment_rows(writes.newest, scorer)),
+            lambda: store.table(schemas.COMMENT_FETCHES).upsert(outcomes),
+        )
+        return writes
 
     def status(self) -> DataFrame:
         """One row per request with its outcome."""
@@ -139,9 +143,10 @@ def run_channels(
     run = ChannelRun(requests, pages, limits, host)
 
     concurrently(spark, store.create_tables, run.read_pages)
-    concurrently(spark, lambda: run.store_channels(store), lambda: run.store_videos(store))
-    run.store_comments(store, scorer)
-    exports, _ = concurrently(spark, store.publish, lambda: statuses.upsert(run.status()))
+    stored = concurrently(spark, lambda: run.store_channels(store), lambda: run.store_videos(store))
+    stored.append(run.store_comments(store, scorer))
+    notes = [lambda: statuses.upsert(run.status()), *(writes.confirm for writes in stored)]
+    exports, *_ = concurrently(spark, store.publish, *notes)
 
     status = statuses.read(only=requests.select("request_id"))
     video_summary = store.summary.read()

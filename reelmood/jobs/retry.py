@@ -13,6 +13,7 @@ from reelmood.operators.records import comment_rows
 from reelmood.runtime.scratch import scratch_scope, stage
 from reelmood.scoring.scorer import Scorer
 from reelmood.settings import MAX_COMMENTS
+from reelmood.sources.run_writes import RunWrites
 from reelmood.sources.store import Store
 
 
@@ -50,8 +51,9 @@ class CommentRetries:
             return
         threads = Fetches(collector.fetch(wanted, COMMENT_THREADS, limit), COMMENT_THREADS, limit)
         fetched = threads.items(wanted).withColumnRenamed("request_key", "video_id")
-        with self._store.newest_writes(schemas.COMMENTS, fetched, "item_no", "video_id") as latest:
-            upsert_and_summarize(self._store, comment_rows(latest, scorer))
+        writes = RunWrites(self._store, schemas.COMMENTS, fetched, "item_no", "video_id")
+        upsert_and_summarize(self._store, comment_rows(writes.newest, scorer))
+        writes.confirm()
         self._log.upsert(threads.outcomes(wanted).withColumnRenamed("request_key", "video_id"))
 
     def report(self) -> DataFrame:

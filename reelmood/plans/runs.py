@@ -61,14 +61,14 @@ def run_restart_after_stop(
 def ingest_channels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the requested channels, and return the channel table."""
     store = open_store(spark, data_dir, output_dir, "channels")
-    ChannelRun(*read_inputs(spark, data_dir, *_RUN_INPUTS)).store_channels(store)
+    ChannelRun(*read_inputs(spark, data_dir, *_RUN_INPUTS)).store_channels(store).confirm()
     return store.channels.read()
 
 
 def ingest_videos(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the latest uploads of the requested channels, and return the video table."""
     store = open_store(spark, data_dir, output_dir, "videos")
-    ChannelRun(*read_inputs(spark, data_dir, *_RUN_INPUTS)).store_videos(store)
+    ChannelRun(*read_inputs(spark, data_dir, *_RUN_INPUTS)).store_videos(store).confirm()
     return store.videos.read()
 
 
@@ -77,7 +77,7 @@ def ingest_comments(spark: SparkSession, data_dir: str, output_dir: str | None =
     store = open_store(spark, data_dir, output_dir, "comments")
     run = ChannelRun(*read_inputs(spark, data_dir, *_RUN_INPUTS))
     run.read_pages()
-    run.store_comments(store, load_lexicon(spark, data_dir))
+    run.store_comments(store, load_lexicon(spark, data_dir)).confirm()
     return store.comments.read()
 
 

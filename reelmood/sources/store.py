@@ -1,17 +1,13 @@
 """The store: channels, videos, comments and the video summary, with their CSV exports."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelmood import schemas
 from reelmood.operators.summaries import summary_rows, video_totals
 from reelmood.runtime.folders import Folder
 from reelmood.runtime.session import concurrently
-from reelmood.skew.keyed import join_skewed, latest_per_key
 from reelmood.sources.csv_export import CsvExport
 from reelmood.sources.keyed_table import KeyedTable
 from reelmood.sources.versions import Versions
@@ -52,27 +48,6 @@ class Store:
         imports = (partial(tables[name].create, rows) for name, rows in contents.items())
         concurrently(self.spark, *imports)
 
-    @contextmanager
-    def newest_writes(
-        self, spec: schemas.TableSpec, rows: DataFrame, *ties: str
-    ) -> Iterator[DataFrame]:
-        """Yield the rows to upsert within a ``with`` block: per key, that of the highest run.
-
-        The store remembers which ``run_id`` last wrote each key. Rows of that run or an earlier one
-        are left out, so runs may be repeated or arrive in any order. ``ties`` decide within a run.
-        """
-        (key,) = spec.key
-        columns = schemas.schema_of(**{key: schemas.STRING}, written_by=schemas.BIGINT)
-        writers = self.table(schemas.TableSpec(f"{spec.name}_writers", spec.key, columns))
-        if writers.versions.current():
-            # For a new run, file statistics let this filter skip the whole table.
-            first_run = rows.agg(F.min("run_id")).first()[0]
-            recent = writers.read().where(F.col("written_by") >= first_run)
-            known = join_skewed(rows, recent, spec.key, "left")
-            rows = known.where("written_by IS NULL OR written_by < run_id").drop("written_by")
-        yield latest_per_key(rows, spec.key, ["run_id", *ties])
-        writers.upsert(rows.groupBy(key).agg(F.max("run_id").alias("written_by")))
-
     def refresh_summary(self) -> None:
         """Replace the video summary with one computed from everything stored."""
         self.summary.replace(summary_rows(video_totals(self.comments.read()), self.videos.read()))
