@@ -14,7 +14,7 @@ from reelmood.scoring.scorer import computed_once
 FEATURES = 2**18
 # The penalty on squared weights, in units of training comments: more data outweighs it.
 PRIOR_STRENGTH = 2.0
-TOLERANCE = 1e-4
+TOLERANCE = 1e-3
 MAX_ITERATIONS = 10_000
 
 # A word in any script, or a single symbol such as an emoji.
