@@ -15,6 +15,7 @@ from reelmood.analytics.quality import error_rates
 from reelmood.jobs.channel_run import run_channels
 from reelmood.jobs.collector import Collector
 from reelmood.jobs.csv_import import import_exports
+from reelmood.jobs.polling import poll_uploads
 from reelmood.jobs.retry import CommentRetries
 from reelmood.operators.records import in_runs_of
 from reelmood.plans.catalog import all_queries
@@ -24,6 +25,7 @@ from reelmood.scoring.scorer import Scorer
 from reelmood.scoring.trained import TrainedScorer
 from reelmood.scoring.transformer import transformer_scorer
 from reelmood.settings import HOST, MAX_COMMENTS, MAX_VIDEOS, Limits
+from reelmood.skew.keyed import latest_per_key
 from reelmood.sources.landing import LandingTable
 from reelmood.sources.service import HttpClient, LiveService
 from reelmood.sources.store import Store
@@ -69,6 +71,15 @@ def _retry(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return retries.report()
 
 
+def _poll(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List the latest uploads that are not stored yet, for every channel that a run has found."""
+    store = Store(spark, options.store)
+    found = store.table(schemas.RESOLUTIONS).read().dropna(subset=["uploads_playlist_id"])
+    channels, videos = latest_per_key(found, ["channel_id"], ["run_id"]), store.videos.read()
+    collector = _collector(spark, options)
+    return poll_uploads(collector, options.run_id, channels, videos, options.videos)
+
+
 def _import(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Fill a store from CSV exports, and list the records that do not fit."""
     store = import_exports(spark, options.store, options.channels, options.videos, options.comments)
@@ -143,22 +154,26 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--rows", type=int, default=20, help="rows to print without --output")
         return added
 
-    collect, run, retry = add("collect", _collect), add("run", _run), add("retry", _retry)
+    collect, run = add("collect", _collect), add("run", _run)
+    retry, poll = add("retry", _retry), add("poll", _poll)
     now = datetime.now(timezone.utc)
     today, this_second = int(f"{now:%Y%m%d}000000"), int(f"{now:%Y%m%d%H%M%S}")
-    retry.add_argument("--run-id", type=int, default=this_second, help="by default %(default)s")
     for job in (collect, run):
         wanted = job.add_mutually_exclusive_group(required=True)
         wanted.add_argument("--channel", action="append", help="id, link, @handle or name")
         wanted.add_argument("--requests", help="Parquet table of channel requests")
         job.add_argument("--run-id", type=int, default=today, help="for --channel: %(default)s")
-        job.add_argument("--videos", type=_limit, default=MAX_VIDEOS, help="per channel, or all")
         job.add_argument("--host", default=HOST, help="host name in links to the video site")
-    for job in (collect, run, retry):
+    for job in (retry, poll):
+        job.add_argument("--run-id", type=int, default=this_second, help="by default %(default)s")
+    for job in (collect, run, retry, poll):
         job.add_argument("--pages", required=True, help="Parquet table of landed pages")
-        job.add_argument("--comments", type=_limit, default=MAX_COMMENTS, help="per video, or all")
         job.add_argument("--api-url", required=job is not run, help="service to collect pages from")
         job.add_argument("--connections", type=int, default=8, help="requests in flight at once")
+    for job in (collect, run, poll):
+        job.add_argument("--videos", type=_limit, default=MAX_VIDEOS, help="per channel, or all")
+    for job in (collect, run, retry):
+        job.add_argument("--comments", type=_limit, default=MAX_COMMENTS, help="per video, or all")
     for job in (run, retry):
         scorers = job.add_mutually_exclusive_group(required=True)
         scorers.add_argument("--lexicon", help="Parquet table of tokens and weights")
@@ -171,7 +186,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sql, superseded = add("sql", _sql), add("superseded", _superseded)
     sql.add_argument("statement")
-    for job in (run, retry, load, sql, superseded):
+    for job in (run, retry, poll, load, sql, superseded):
         job.add_argument("--store", required=True, help="folder of the store")
 
     query = add("query", _query)

@@ -42,7 +42,10 @@ class ChannelRun:
         pages: DataFrame,
         limits: Limits = DEFAULT_LIMITS,
         host: str = HOST,
+        status_only: bool = False,
     ) -> None:
+        """With ``status_only``, comments are only counted, and cannot be stored."""
+        self._keeps_comments = not status_only
         self._spark = requests.sparkSession
         self._requests = requests
         self._pages = pages.where(in_runs_of(requests))
@@ -105,7 +108,7 @@ class ChannelRun:
 
     @cached_property
     def _threads(self) -> Fetches:
-        return Fetches(self._pages, COMMENT_THREADS, self._limits.comments)
+        return Fetches(self._pages, COMMENT_THREADS, self._limits.comments, self._keeps_comments)
 
 
 @dataclass(frozen=True)

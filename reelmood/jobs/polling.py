@@ -17,7 +17,7 @@ def poll_uploads(
     run_id: int,
     channels: DataFrame,
     stored_videos: DataFrame,
-    video_limit: int = MAX_VIDEOS,
+    video_limit: int | None = MAX_VIDEOS,
 ) -> DataFrame:
     """Ask for the latest ``video_limit`` uploads of each channel, in pages no larger than needed.
 
@@ -42,7 +42,7 @@ def poll_uploads(
     costs = join_skewed(keys, tally_fetches(pages, PLAYLIST_ITEMS, video_limit), FETCH_KEY, "left")
     counts = ["pages_asked", "items_received", "videos_found"]
     return costs.join(findings, "channel_id", "left").select(
-        F.lit(video_limit).alias("video_limit"),
+        F.lit(video_limit).cast("int").alias("video_limit"),
         "channel_id",
         F.lit(Paging(PLAYLIST_ITEMS, video_limit).page_size).alias("page_size"),
         *(F.zeroifnull(name).alias(name) for name in counts),

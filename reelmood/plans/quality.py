@@ -11,8 +11,8 @@ from reelmood.sources.inputs import read_input, read_inputs
 
 def completion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per run the share of requests that went through every stage."""
-    run = ChannelRun(*read_inputs(spark, data_dir, "channel_requests", "api_pages"))
-    return quality.completion_rates(run.status())
+    requests, pages = read_inputs(spark, data_dir, "channel_requests", "api_pages")
+    return quality.completion_rates(ChannelRun(requests, pages, status_only=True).status())
 
 
 def fetch_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,7 +84,8 @@ def ingest_comments(spark: SparkSession, data_dir: str, output_dir: str | None =
 def run_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Record each request's outcome, with the videos found and the comments taken for it."""
     statuses = open_store(spark, data_dir, output_dir).table(schemas.REQUEST_STATUS)
-    statuses.upsert(ChannelRun(*read_inputs(spark, data_dir, *_RUN_INPUTS)).status())
+    run = ChannelRun(*read_inputs(spark, data_dir, *_RUN_INPUTS), status_only=True)
+    statuses.upsert(run.status())
     return statuses.read()
 
 

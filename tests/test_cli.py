@@ -26,6 +26,9 @@ def test_a_run_collects_and_can_be_queried_afterwards(tmp_path, capsys, monkeypa
     assert f"{tmp_path}/store/exports/comments/CURRENT" in printed
     main(["retry", store, lexicon, *service])
     assert "recovered_run_id" in capsys.readouterr().out
+    bodies["playlistItems"] = channel_pages("UCcooks-0001", "Cooks", ["stew", "soup"])[1]["body"]
+    main(["poll", store, f"--run-id={10**15}", *service])
+    assert "[stew]" in capsys.readouterr().out
     main(["sql", store, "SELECT video_url FROM comments JOIN videos USING (video_id)"])
     assert "https://www.video.example/watch?v=soup" in capsys.readouterr().out
 
