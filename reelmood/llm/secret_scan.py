@@ -10,7 +10,7 @@ from itertools import pairwise
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from reelmood.llm.spans import cut_out, merged, span
 
 CONTEXT_BYTES = 64
 NEIGHBORS_BEFORE, NEIGHBORS_AFTER = 3, 1
+BAG_WORDS = 64
 
 # The first group of each pattern is the candidate. Where two overlap, the earlier rule wins.
 CANDIDATE_RULES = {
@@ -103,21 +104,20 @@ class SecretScanner:
         sample = settle(labelled.orderBy(F.xxhash64(*columns)).limit(max_findings))
         if sample.select("is_secret").distinct().count() < 2:
             return cls()
-        common = (
-            sample.select(F.explode(_words(F.concat_ws(" ", "before", "after"))).alias("word"))
-            .where(F.length("word").between(_WORD_LENGTHS[0], _WORD_LENGTHS[-1]))
-            .groupBy("word")
-            .count()
-            .orderBy(F.desc("count"), "word")
-            .take(dictionary_words)
+        around = F.filter(
+            _words(F.concat_ws(" ", "before", "after")),
+            lambda word: F.length(word).between(_WORD_LENGTHS[0], _WORD_LENGTHS[-1]),
         )
-        dictionary = PLACEHOLDER_WORDS | {row.word.encode() for row in common}
+        common = _most_common(sample, around, dictionary_words)
+        dictionary = PLACEHOLDER_WORDS | {word.encode() for word in common}
         label = F.col("is_secret").cast("int")
-        examples = _described(sample, dictionary).withColumn("label", label)
+        examples = settle(_described(sample, dictionary).withColumn("label", label))
         bags = {"path_words": "path_bag", "neighbors": "neighbor_bag"}
         stages = [
             *(
-                CountVectorizer(inputCol=words, outputCol=bag, vocabSize=64, binary=True)
+                CountVectorizerModel.from_vocabulary(
+                    _most_common(examples, F.col(words), BAG_WORDS) or [""], words, bag, binary=True
+                )
                 for words, bag in bags.items()
             ),
             VectorAssembler(inputCols=[*_SHAPE, *bags.values()], outputCol="features"),
@@ -125,7 +125,7 @@ class SecretScanner:
                 numTrees=trees, maxDepth=10, featureSubsetStrategy="onethird", seed=0
             ),
         ]
-        return cls(Pipeline(stages=stages).fit(settle(examples)), dictionary)
+        return cls(Pipeline(stages=stages).fit(examples), dictionary)
 
     def scan(self, docs: DataFrame, path: str = "source") -> DataFrame:
         """One row per candidate, without its value; further input columns are ignored.
@@ -178,6 +178,11 @@ def _described(candidates: DataFrame, dictionary: frozenset[bytes]) -> DataFrame
     return candidates.withColumn("shape", shape).withColumns({**measures, **words})
 
 
+def _most_common(rows: DataFrame, words: Column, count: int) -> list[str]:
+    counts = rows.select(F.explode(words).alias("word")).groupBy("word").count()
+    return [row.word for row in counts.orderBy(F.desc("count"), "word").take(count)]
+
+
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}+"), 0)
 
