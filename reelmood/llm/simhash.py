@@ -65,9 +65,15 @@ class SimHash:
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Exactly one row of each component, unchanged: that with the smallest id, null last."""
         members = self._with_leaders(docs)
-        leaders = members.where(F.col("document") == F.col("leader")).select("document").distinct()
-        kept, leader = with_facts(docs, leaders, "inner")
-        return kept.dropDuplicates([leader]).drop(leader)
+        leads = F.col("document") == F.col("leader")
+        counts = members.groupBy("document", "leader").count()
+        exceptions = settle(counts.where(~leads | (F.col("count") > 1)))
+        kept, _ = with_facts(docs, exceptions.select("document"), "left_anti")
+        # Repeated rows of a leader share its key, so they alone need a second look.
+        if (repeated := exceptions.where(leads)).isEmpty():
+            return kept
+        copies, name = with_facts(docs, repeated.select("document"), "inner")
+        return kept.union(copies.dropDuplicates([name]).drop(name))
 
     def components(self, fingerprints: DataFrame) -> DataFrame:
         """Add to rows with distinct values of ``fingerprint`` the smallest reachable, ``root``."""
