@@ -87,25 +87,33 @@ class SubstringDedup:
             )
         )
         contested = self._contested(distinct, texts)
-        found = distinct.where(F.col("copies") > 1).select(
-            "digest", F.lit(0).alias("offset"), "windows"
+        copied = join_skewed(passages, distinct.where("copies > 1"), ["digest"], "left_semi")
+        unique = contested.where("copies = 1").select("digest", "owner", "start")
+        overlapping = unique.join(self._overlaps(contested, grams[1:]), "digest")
+        return copied.select("owner", "start", "windows").union(
+            overlapping.select("owner", F.col("start") + F.col("offset"), "windows")
         )
-        crowded = contested.where(F.col("rivals") > self.max_rivals)
-        if len(grams) > 1 and not crowded.isEmpty():
-            pieces = crowded.select(F.col("digest").alias("owner"), "data")
-            found = found.union(self._repeated_windows(pieces, grams[1:]))
-            contested = contested.where(F.col("rivals") <= self.max_rivals)
-        # Texts sorted side by side should take equally many steps, hence the order by rivals.
-        sorted_out = map_groups(
-            contested,
-            "anchor",
-            partial(_equal_neighbors, window=self.window),
-            "digest binary, offset long, windows long",
-            _PASSAGES_PER_SORT,
-            order=["rivals", "anchor"],
-        )
-        placed = join_skewed(passages.drop("windows"), found.union(sorted_out), ["digest"])
-        return placed.select("owner", (F.col("start") + F.col("offset")).alias("start"), "windows")
+
+    def _overlaps(self, contested: DataFrame, longer_grams: Sequence[int]) -> DataFrame:
+        """Runs of windows found twice among passages: ``digest``, ``offset`` and ``windows``."""
+
+        def sort(passages: DataFrame) -> DataFrame:
+            # Texts sorted side by side should take equally many steps, hence the order by rivals.
+            return map_groups(
+                passages.select("anchor", "rivals", "digest", "data"),
+                "anchor",
+                partial(_equal_neighbors, window=self.window),
+                "digest binary, offset long, windows long",
+                _PASSAGES_PER_SORT,
+                order=["rivals", "anchor"],
+            )
+
+        is_crowded = F.col("rivals") > self.max_rivals
+        crowded = contested.where(is_crowded).select(F.col("digest").alias("owner"), "data")
+        if not longer_grams or crowded.isEmpty():
+            return sort(contested)
+        sorted_out = sort(contested.where(~is_crowded))
+        return sorted_out.union(self._repeated_windows(crowded, longer_grams))
 
     @settled
     def _shared_passages(self, texts: DataFrame, gram: int) -> DataFrame:
@@ -122,15 +130,14 @@ class SubstringDedup:
             .agg(F.count("*").alias("rivals"), (_recurs() & (F.min("copies") == 1)).alias("open"))
             .where("open")
         )
-        wanted = F.struct("anchor", "rivals", "digest", "first.start", "windows")
+        wanted = F.struct("anchor", "rivals", "digest", "copies", "first.start", "windows")
         orders = join_skewed(distinct, anchors, ["anchor"]).groupBy("first.owner")
         length = F.col("windows") + self.window - 1
         return settle(
             texts.join(orders.agg(F.collect_list(wanted).alias("wanted")), "owner")
             .dropDuplicates(["owner"])
-            .select("data", F.inline("wanted"))
+            .select("owner", "data", F.inline("wanted"))
             .withColumn("data", F.col("data").substr(F.col("start") + 1, length))
-            .select("anchor", "rivals", "digest", "data")
         )
 
 
