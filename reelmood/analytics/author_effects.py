@@ -40,7 +40,8 @@ def author_adjusted_sentiment(
         .withColumn("is_link", F.col("author_total") > F.col("total_comments"))
         .drop("neg_count", "neu_count")
     )
-    mean = cells.agg(F.zeroifnull(F.sum("pos_count") / F.sum("total_comments"))).first()[0]
+    overall = F.zeroifnull(F.sum("pos_count") / F.sum("total_comments"))
+    mean, link_count = cells.agg(overall, F.count_if("is_link")).first()
 
     total, squared_weight = F.col("total_comments"), F.col("weight") * F.col("weight")
     author_surplus = F.col("author_pos") - mean * F.col("author_total")
@@ -64,9 +65,10 @@ def author_adjusted_sentiment(
         "video_parts",
         F.ceil(F.col("author_total") / per_part).alias("author_parts"),
     )
+    tasks = min(task_count(comments.sparkSession), link_count // per_part + 2)
     with (
-        _laid_out(links, "video_id", "video_parts") as by_video,
-        _laid_out(links, "author_name", "author_parts") as by_author,
+        _laid_out(links, "video_id", "video_parts", tasks) as by_video,
+        _laid_out(links, "author_name", "author_parts", tasks) as by_author,
     ):
         solved = _solve(equations, by_video, by_author, tolerance)
     return solved.select(
@@ -78,11 +80,10 @@ def author_adjusted_sentiment(
 
 
 @contextmanager
-def _laid_out(links: DataFrame, key: str, parts: str) -> Iterator[DataFrame]:
+def _laid_out(links: DataFrame, key: str, parts: str, tasks: int) -> Iterator[DataFrame]:
     """The links, cached in the order of a join on ``key`` and ``part``; lost blocks are rebuilt."""
     salted = links.withColumn("part", F.pmod(F.xxhash64("video_id", "author_name"), parts) + 1)
-    spread = salted.repartition(task_count(links.sparkSession), key, "part")
-    cached = spread.sortWithinPartitions(key, "part").persist()
+    cached = salted.repartition(tasks, key, "part").sortWithinPartitions(key, "part").persist()
     try:
         cached.count()
         yield cached
