@@ -2,6 +2,9 @@
 
 from reelmood.jobs.channel_run import RunResult, run_channels
 from reelmood.jobs.collector import Collector
+from reelmood.jobs.csv_import import import_exports
+from reelmood.jobs.polling import poll_uploads
+from reelmood.jobs.retry import CommentRetries
 from reelmood.runtime.session import build_session
 from reelmood.scoring.batch_model import BatchModelScorer
 from reelmood.scoring.lexicon import Lexicon
@@ -15,6 +18,7 @@ __all__ = [
     "NO_LIMITS",
     "BatchModelScorer",
     "Collector",
+    "CommentRetries",
     "Lexicon",
     "Limits",
     "RunResult",
@@ -22,6 +26,8 @@ __all__ = [
     "Store",
     "TrainedScorer",
     "build_session",
+    "import_exports",
+    "poll_uploads",
     "run_channels",
     "transformer_scorer",
     "with_sentiment",
