@@ -73,13 +73,12 @@ class SubstringDedup:
     @settled
     def _removals(self, texts: DataFrame) -> DataFrame:
         grams = sorted({max(1, int(share * self.window)) for share in _ANCHOR_SHARES})
-        covered = span(F.col("start"), F.col("start") + F.col("windows") + self.window - 1)
-        owners = self._repeated_windows(texts, grams).groupBy("owner")
-        gathered = owners.agg(F.collect_set(covered).alias("spans"))
-        return gathered.select("owner", merged(F.col("spans")).alias("removed"))
+        covered = F.transform("starts", lambda run: span(run.start, run.end + self.window - 1))
+        repeats = self._repeated_windows(texts, grams)
+        return repeats.select("owner", merged(covered).alias("removed"))
 
     def _repeated_windows(self, texts: DataFrame, grams: Sequence[int]) -> DataFrame:
-        """Runs of repeated windows: ``owner``, ``start`` and the number of ``windows``."""
+        """Per ``owner``, the spans of positions at which repeated windows start: ``starts``."""
         passages = self._shared_passages(texts, grams[0])
         distinct = settle(
             passages.groupBy("anchor", "digest", "windows", "periodic").agg(
@@ -90,8 +89,13 @@ class SubstringDedup:
         copied = join_skewed(passages, distinct.where("copies > 1"), ["digest"], "left_semi")
         unique = contested.where("copies = 1").select("digest", "owner", "start")
         overlapping = unique.join(self._overlaps(contested, grams[1:]), "digest")
-        return copied.select("owner", "start", "windows").union(
-            overlapping.select("owner", F.col("start") + F.col("offset"), "windows")
+        starts = F.collect_set(span(F.col("start"), F.col("start") + F.col("windows")))
+        return (
+            copied.select("owner", "start", "windows")
+            .union(overlapping.select("owner", F.col("start") + F.col("offset"), "windows"))
+            .groupBy("owner")
+            .agg(starts.alias("starts"))
+            .withColumn("starts", merged(F.col("starts")))
         )
 
     def _overlaps(self, contested: DataFrame, longer_grams: Sequence[int]) -> DataFrame:
@@ -112,8 +116,9 @@ class SubstringDedup:
         crowded = contested.where(is_crowded).select(F.col("digest").alias("owner"), "data")
         if not longer_grams or crowded.isEmpty():
             return sort(contested)
+        finer = self._repeated_windows(crowded, longer_grams).select("owner", F.inline("starts"))
         sorted_out = sort(contested.where(~is_crowded))
-        return sorted_out.union(self._repeated_windows(crowded, longer_grams))
+        return sorted_out.union(finer.select("owner", "start", F.col("end") - F.col("start")))
 
     @settled
     def _shared_passages(self, texts: DataFrame, gram: int) -> DataFrame:
