@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.llm.batches import per_text
-from reelmood.llm.corpus import document_key, settle, utf8, with_facts
+from reelmood.llm.corpus import document_key, settle, utf8
 from reelmood.runtime.session import ship_code_with_tasks
+from reelmood.skew.keyed import join_skewed
 
 _PIECE = ["doc_id", "hash", "token_start", "n_tokens"]
 _PLACED = [*_PIECE, "sequence_id", "offset", "capacity"]
@@ -81,27 +82,29 @@ class BestFitPacking:
         packed like any others, and equal lengths go in order of id. Further columns are ignored.
         An empty table gives an empty result.
         """
-        return self._place(docs, count_words() if length is None else length).drop("hash")
+        counted = count_words() if length is None else length
+        lengths = docs.select(document_key().alias("document"), counted.alias("n"))
+        return self._place(lengths).drop("hash")
 
     def sequences(self, docs: DataFrame, tokens: Column) -> DataFrame:
         """The packed sequences themselves, for an array column of each document's ``tokens``.
 
         Columns: ``sequence_id``, ``capacity``, the unpadded ``tokens``, and the ``doc_ids`` and
-        ``offsets`` of the pieces.
+        ``offsets`` of the pieces. Each text is tokenized once, and placed as by ``apply``.
         """
-        places = (
-            self._place(docs, F.array_size(tokens))
-            .dropna(subset=["sequence_id"])
-            .groupBy(F.struct("doc_id", "hash").alias("document"))
-            .agg(F.collect_list(F.struct(*_PLACED)).alias("places"))
+        encoded = docs.select(document_key().alias("document"), tokens.alias("tokens"))
+        encoded = settle(encoded.withColumn("n", F.array_size("tokens")))
+        places = self._place(encoded).dropna(subset=["sequence_id"])
+        content = F.slice("tokens", F.col("token_start") + 1, max(self.costs)).alias("tokens")
+        contents = (
+            encoded.dropDuplicates(["document"])
+            .withColumn("token_start", F.explode(self._piece_starts()))
+            .select(F.struct("document.*", "token_start").alias("piece"), content)
         )
-        marked, name = with_facts(docs, places, "inner")
-        content = F.slice("tokens", F.col("token_start") + 1, F.col("n_tokens")).alias("tokens")
-        pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", content)))
+        named = places.withColumn("piece", F.struct("doc_id", "hash", "token_start"))
+        pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "tokens")))
         return (
-            marked.dropDuplicates([name])
-            .select(tokens.alias("tokens"), F.col(name).places.alias("places"))
-            .select("tokens", F.inline("places"))
+            join_skewed(named, contents, ["piece"])
             .groupBy("sequence_id", "capacity")
             .agg(
                 F.flatten(pieces.tokens).alias("tokens"),
@@ -110,9 +113,9 @@ class BestFitPacking:
             )
         )
 
-    def _place(self, docs: DataFrame, length: Column) -> DataFrame:
-        lengths = docs.select(document_key(), F.zeroifnull(length).cast("long"))
-        pieces = settle(self._pieces(lengths.toDF("document", "n")))
+    def _place(self, lengths: DataFrame) -> DataFrame:
+        """The columns of ``_PLACED``, for rows of a ``document`` key and its ``n`` tokens."""
+        pieces = settle(self._pieces(lengths))
         pools = max(1, math.ceil(pieces.count() / self.pool_pieces))
         costs, schema = dict(self.costs), ", ".join(f"{name} long" for name in _PLACED)
         ship_code_with_tasks()
@@ -126,18 +129,26 @@ class BestFitPacking:
         return placed.unionByName(empty, allowMissingColumns=True)
 
     def _pieces(self, lengths: DataFrame) -> DataFrame:
-        """Cut documents at the largest length. Equal rows are numbered, to spread over pools."""
-        largest = max(self.costs)
-        starts = F.sequence(F.lit(0), F.greatest(F.col("n") - 1, F.lit(0)), F.lit(largest))
-        n_tokens = F.least(F.col("n") - F.col("token_start"), F.lit(largest))
+        """Cut documents at the largest length. Equal rows are numbered, to spread over pools.
+
+        The numbers are dealt to the tasks in lots, so no task lists all copies of a row.
+        """
+        last = F.least(F.col("lot") + self.pool_pieces - 1, "count")
+        n_tokens = F.least(F.col("n") - F.col("token_start"), F.lit(max(self.costs)))
         return (
-            lengths.groupBy("document", "n")
+            lengths.groupBy("document", F.zeroifnull("n").cast("long").alias("n"))
             .count()
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
-            .withColumn("token_start", F.explode(starts))
+            .withColumn("lot", F.explode(F.sequence(F.lit(1), "count", F.lit(self.pool_pieces))))
+            .repartition("document", "lot")
+            .withColumn("copy", F.explode(F.sequence("lot", last)))
+            .withColumn("token_start", F.explode(self._piece_starts()))
             .select("document.*", "token_start", n_tokens.alias("n_tokens"), "copy")
         )
 
+    def _piece_starts(self) -> Column:
+        last_token = F.greatest(F.col("n").cast("long") - 1, F.lit(0))
+        return F.sequence(F.lit(0), last_token, F.lit(max(self.costs)))
+
 
 def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> list[tuple[int, int, int]]:
     """The sequence number, offset and final capacity of pieces, taken in the given order."""

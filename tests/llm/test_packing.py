@@ -55,6 +55,13 @@ def test_every_token_has_one_place(documents):
     assert_rows(packing.apply(documents(rows[::-1]).repartition(5)), map(tuple, pieces))
 
 
+def test_copies_of_one_row_spread_over_pools(documents):
+    packing = BestFitPacking({1000: 1.0}, pool_pieces=20)
+    pieces = packing.apply(documents([(None, "one")] * 201)).collect()
+    assert len({(piece.sequence_id, piece.offset) for piece in pieces}) == len(pieces) == 201
+    assert max(Counter(piece.sequence_id for piece in pieces).values()) < 40
+
+
 def test_sequences_hold_the_tokens_of_a_tokenizer_file(documents, tmp_path):
     tokenizer = Tokenizer(models.WordLevel({"?": 0, "a": 1, "b": 2, "c": 3}, unk_token="?"))
     tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
