@@ -21,6 +21,7 @@ from reelmood.llm.corpus import document_key, settle, utf8, with_facts, with_new
 from reelmood.llm.fm_index import FmIndex
 from reelmood.llm.spans import SPANS, covered, cut_out, merged
 from reelmood.runtime.session import ship_code_with_tasks
+from reelmood.skew.keyed import join_skewed
 from reelmood.skew.ordered import in_one_sequence
 
 # Lower-cases A-Z, and turns every other ASCII byte that is no letter or digit into a space.
@@ -64,44 +65,38 @@ class Decontamination:
         The item ids are sorted strings. The spans are the bytes to remove: each run of hit words
         with the punctuation after it. Further input columns are ignored.
         """
-        findings = self._findings(docs, benchmark)
-        per_row = findings.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        return per_row.select(
+        return self._findings(docs, benchmark).select(
             "document.doc_id", "n_words", "n_hit", "item_ids", "spans", "contaminated"
         )
 
     def drop_contaminated(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The rows that are not contaminated, unchanged."""
         contaminated = self._findings(docs, benchmark).where("contaminated").select("document")
-        return with_facts(docs, settle(contaminated), "left_anti")[0]
+        return with_facts(docs, settle(contaminated.distinct()), "left_anti")[0]
 
     def remove_spans(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """All rows with all their columns, and every hit span cut out of their text."""
         hit = self._findings(docs, benchmark).where(F.col("n_hit") > 0).select("document", "spans")
-        marked, name = with_facts(docs, settle(hit))
+        marked, name = with_facts(docs, settle(hit.distinct()))
         rest = cut_out(utf8(), F.col(name).spans).cast("string")
         text = F.when(F.col(name).isNull(), F.col("text")).otherwise(rest)
         return with_new_text(marked, text).drop(name)
 
     def _findings(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """The hits of all blocks, merged per ``document`` key, which has ``copies`` rows."""
+        """Per row, its ``document`` key and the merged hits of all blocks."""
         texts = docs.select(document_key().alias("document"), utf8().alias("text"))
         ship_code_with_tasks()
         passes = []
         for block in self._blocks(benchmark):
             shared = docs.sparkSession.sparkContext.broadcast(block)
             search = partial(_search, block=shared, window=self.window, shard=self.shard_bytes)
-            passes.append(settle(texts.mapInArrow(search, _HITS)))
+            found = texts.mapInArrow(search, _HITS)
+            # The first pass lists every row, so the later ones need to keep only their hits.
+            passes.append(settle(found.where(F.size("words") > 0) if passes else found))
             shared.unpersist()
-        lists = ("words", "spans", "item_ids")
         n_hit = F.col("n_hit")
         return (
-            reduce(DataFrame.union, passes)
-            .groupBy("document", "n_words")
-            .agg(
-                (F.count("*") / len(passes)).cast("long").alias("copies"),
-                *(F.flatten(F.collect_set(name)).alias(name) for name in lists),
-            )
+            _with_later_hits(*passes)
             .withColumns(
                 {
                     "n_hit": covered(merged(F.col("words"))),
@@ -128,6 +123,17 @@ class Decontamination:
                 yield [(row.item_id, bytes(row.text)) for row in rows]
 
 
+def _with_later_hits(first: DataFrame, *later: DataFrame) -> DataFrame:
+    """Append to the lists in each row of the first pass what later passes found in its text."""
+    if not later:
+        return first
+    lists = ("words", "spans", "item_ids")
+    gathered = F.struct(*(F.flatten(F.collect_set(name)).alias(name) for name in lists))
+    more = reduce(DataFrame.union, later).groupBy("document").agg(gathered.alias("more"))
+    longer = {name: F.coalesce(F.concat(name, F.col("more")[name]), name) for name in lists}
+    return join_skewed(first, more, ["document"], "left").withColumns(longer).drop("more")
+
+
 class _Windows:
     """The windows of a block of items, as slices of one array of word symbols."""
 

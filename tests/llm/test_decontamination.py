@@ -33,6 +33,7 @@ ROWS = [
     (5, f"{WINDOW} {prose(5, 248)}"),
     (6, "So WHO wrote_1984, who wrote 1984"),
     (7, "a nameless item, who"),
+    (6, "So WHO wrote_1984, who wrote 1984"),
     (8, "wrote"),
     (9, "1984"),
     *ODD_DOCUMENTS,
@@ -109,5 +110,12 @@ def test_spans_are_cut_out_with_their_punctuation(documents, items):
     assert_rows(cleaned.select("doc_id", "text", "n_chars"), rest)
 
 
+def test_repeated_rows_are_cut_alike_by_hits_of_several_blocks(documents, items):
+    docs = documents([(1, "first hit stays second hit")] * 3)
+    benchmark = items([(1, "first hit"), (2, "second hit")])
+    cleaned = Decontamination(block_bytes=10).remove_spans(docs, benchmark)
+    assert_rows(cleaned.select("doc_id", "text"), [(1, "stays ")] * 3)
+
+
 def test_no_documents_give_no_report(documents, items):
     assert Decontamination().report(documents([]), items(ITEMS)).collect() == []
