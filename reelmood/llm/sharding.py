@@ -11,10 +11,10 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from reelmood.llm.corpus import document_key, settle, settled, spare_name, utf8, with_facts
+from reelmood.llm.corpus import document_key, settle, settled, utf8
 from reelmood.runtime.scratch import RollingStage
 from reelmood.runtime.session import task_count
 from reelmood.skew.keyed import join_skewed
@@ -62,31 +62,29 @@ class BalancedSharding:
         Slots count from 0 within a shard, by id. ``links`` has ``doc_id`` and ``other_id``. Further
         columns are ignored.
         """
-        return self._assign(docs, links).select("doc_id", "size", "text_crc32", "shard", "slot")
+        manifest = self._assign(docs, links, document_key())
+        return manifest.select("doc_id", "size", "text_crc32", "shard", "slot")
 
     def write(self, docs: DataFrame, links: DataFrame, path: str) -> None:
         """Write all columns to a new folder, as ``shard=<n>/`` in order of ``slot``.
 
-        These two replace input columns of the same names. Rows equal in id and text are written as
-        copies of one of them.
+        These two replace input columns of the same names. Every row keeps its own values in all
+        other columns, even where it equals another in id and text.
         """
-        places = F.collect_list(F.struct("shard", "slot")).alias("places")
-        marked, name = with_facts(docs, self._assign(docs, links).groupBy("document").agg(places))
-        place = spare_name(marked, "place")
-        placed = (
-            marked.dropDuplicates([name])
-            .withColumn(place, F.explode(F.col(name).places))
-            .withColumns({field: F.col(place)[field] for field in ("shard", "slot")})
-            .drop(name, place)
-        )
+        key = document_key().withField("hash", F.xxhash64(F.to_json(F.struct("*"))))
+        rows = docs.select(key.alias("document"), F.struct("*").alias("row"))
+        manifest = self._assign(docs, links, key)
+        row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
+        joined = join_skewed(manifest, rows.dropDuplicates(["document"]), ["document"])
+        placed = joined.select(row.alias("row")).select("row.*")
         spread = placed.repartitionByRange(task_count(docs.sparkSession), "shard", "slot")
         spread.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
     @settled
-    def _assign(self, docs: DataFrame, links: DataFrame) -> DataFrame:
+    def _assign(self, docs: DataFrame, links: DataFrame, key: Column) -> DataFrame:
         rows = settle(
             docs.select(
-                document_key().alias("document"),
+                key.alias("document"),
                 F.col("doc_id").cast("long"),
                 (F.length(utf8()).cast("long") + 1).alias("size"),
                 F.crc32(utf8()).alias("text_crc32"),

@@ -66,5 +66,15 @@ def test_written_shards_hold_all_rows(spark, documents, links, tmp_path):
     assert written.select("shard", "slot").distinct().count() == len(ODD_DOCUMENTS)
 
 
+def test_rows_equal_in_id_and_text_keep_their_own_columns(spark, links, tmp_path):
+    rows = [(1, "same", {"from": origin}, "old") for origin in ("books", "web", "web", None)]
+    schema = "doc_id long, text string, `a.b` map<string,string>, slot string"
+    docs = spark.createDataFrame(rows, schema)
+    BalancedSharding(shards=2).write(docs, links([]), f"{tmp_path}/shards")
+    written = spark.read.parquet(f"{tmp_path}/shards")
+    assert_rows(written.selectExpr("`a.b`.from"), zip(["books", "web", "web", None]))
+    assert_rows(written.select("shard", "slot"), [(0, 0), (0, 1), (1, 0), (1, 1)])
+
+
 def test_no_documents_give_no_shards(documents, links):
     assert BalancedSharding().assign(documents([]), links([(1, 2)])).collect() == []
