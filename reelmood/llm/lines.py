@@ -6,12 +6,12 @@ indexed by line length and segment number, and each line probes the indexes of i
 shorter lengths with the few substrings that could be such a segment.
 
 Only hashes are shuffled until a probe meets a different line, and copies of a line then count once.
-Lines that crowd one segment, such as those of a template, are cut again where they vary. What is
-still crowded after that is verified in tiles of bounded size.
+Lines that crowd one segment, such as those of a template, are cut again and again where they vary.
+A crowd that a cut no longer halves is verified in tiles of bounded size.
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -124,23 +124,34 @@ class LineDedup:
         return met.select("key", "length", F.inline(sides)).dropna().distinct()
 
     def _relieve_crowds(self, entries: DataFrame, candidates: DataFrame) -> DataFrame:
-        """Join the lines of each crowded key again, on segments that share out where they vary."""
-        crowded = entries.groupBy("key").count().where(F.col("count") > self.tile_lines)
-        if crowded.isEmpty():
-            return entries
+        """Replace each key that indexes more than a tile by finer ones, while that halves it."""
         texts = candidates.select("hash", F.col("line").cast("string"))
-        crowd = settle(join_skewed(join_skewed(entries, crowded, ["key"]), texts, ["hash"]))
+        entries = entries.withColumn("parent_size", F.lit(None).cast("long"))
+        size, relieved = F.col("size"), []
+        was_halved = F.col("parent_size").isNull() | (2 * size <= F.col("parent_size"))
+        while True:
+            sizes = entries.groupBy("key", "parent_size").agg(F.count_if("indexed").alias("size"))
+            crowded = settle(sizes.where((size > self.tile_lines) & was_halved).drop("parent_size"))
+            if crowded.isEmpty():
+                return reduce(DataFrame.unionByName, relieved, entries).drop("parent_size")
+            relieved.append(settle(join_skewed(entries, crowded, ["key"], "left_anti")))
+            crowd = join_skewed(join_skewed(entries, crowded, ["key"]), texts, ["hash"])
+            entries = self._cut_again(crowd)
+
+    @settled
+    def _cut_again(self, crowd: DataFrame) -> DataFrame:
+        """Join the lines of each key anew, on segments that share out where they vary."""
+        crowd = settle(crowd)
         surplus, part, shift = (F.col("probe")[at] for at in range(3))
         start, end = F.col("cuts")[part], F.col("cuts")[part + 1]
         key = F.xxhash64("key", part, F.substring("line", start + shift + 1, end - start))
-        refined = (
+        return (
             join_skewed(crowd, _even_cuts(crowd.where("indexed"), self.max_edits + 1), ["key"])
             .withColumn("probe", F.explode(F.lit(_probes(self.max_edits))))
             .where(surplus == F.length("line") - F.col("length"))
-            .groupBy(key.alias("key"), "length", "hash")
+            .groupBy(key.alias("key"), "length", "hash", F.col("size").alias("parent_size"))
             .agg(F.bool_or(F.col("indexed") & (shift == 0)).alias("indexed"))
         )
-        return settle(join_skewed(entries, crowded, ["key"], "left_anti").unionByName(refined))
 
     def _tiles(self, entries: DataFrame) -> DataFrame:
         """Make a ``task`` of each tile of a key's lines with each tile of its indexed lines."""
@@ -154,7 +165,7 @@ class LineDedup:
         across = F.transform(F.sequence(F.lit(1), "columns"), lambda at: F.xxhash64("key", row, at))
         down = F.transform(F.sequence(F.lit(1), "rows"), lambda at: F.xxhash64("key", at, column))
         tasks = F.when(F.col("indexed"), F.array_union(across, down)).otherwise(across)
-        placed = join_skewed(entries, grids.where(F.col("size") > 1), ["key"])
+        placed = join_skewed(entries, grids.where("size > 1 AND columns > 0"), ["key"])
         return placed.select(F.explode(tasks).alias("task"), "hash", "indexed")
 
 

@@ -82,6 +82,23 @@ def test_lines_of_one_template_are_told_apart(documents):
     assert_rows(sources, [(5_000, 0, 1), (5_001, 1, 2), (5_002, 2, 2)])
 
 
+def test_a_crowd_is_cut_until_every_key_fits_one_tile(documents, monkeypatch):
+    def note_largest_key(operator, entries):
+        counts = entries.where("indexed").groupBy("key").count()
+        largest.append(counts.agg({"count": "max"}).first()[0])
+        return tiles(operator, entries)
+
+    largest, tiles = [], LineDedup._tiles
+    monkeypatch.setattr(LineDedup, "_tiles", note_largest_key)
+    # One cut leaves about 19 of these lines under each key.
+    codes = [f"{number:012b}" for number in random.Random(2).sample(range(2**12), 300)]
+    docs = documents([(at, f"Served from the cache of node {c}") for at, c in enumerate(codes)])
+    pairs = combinations(enumerate(codes), 2)
+    links = [(later, 0, at, 0, levenshtein(a, b)) for (at, a), (later, b) in pairs]
+    assert_rows(LineDedup(tile_lines=12).similar_lines(docs), [k for k in links if k[-1] <= 2])
+    assert largest[0] <= 12
+
+
 def test_odd_rows_pass_and_emptied_documents_go(documents):
     long, footer = prose(1, 30_000), "Subscribe to our newsletter today"
     rows = [
