@@ -3,7 +3,8 @@
 The join is that of Li et al., "Pass-Join: A Partition-based Method for Similarity Joins" (VLDB
 2011). Of any ``k + 1`` disjoint segments of a line, one stays whole under ``k`` edits. Segments are
 indexed by line length and segment number, and each line probes the indexes of its own and slightly
-shorter lengths with the few substrings that could be such a segment.
+shorter lengths with the few substrings that could be such a segment. Similar lengths are cut at the
+same places, so one probe mostly serves all those indexes.
 
 Only hashes are shuffled until a probe meets a different line, and copies of a line then count once.
 Lines that crowd one segment, such as those of a template, are cut again and again where they vary.
@@ -26,6 +27,8 @@ from reelmood.skew.keyed import join_skewed
 
 _LINES = "array<struct<line_no:int,hash:long,check:long,length:int,keys:array<long>>>"
 _PLACE = "struct<document:struct<doc_id:long,hash:long>,line_no:int>"
+# Lengths that agree in this many leading bits are cut alike, leaving out at most a ninth of a line.
+_LENGTH_BITS = 4
 _TILE_CHARACTERS = 16 << 20
 _ROWS_PER_CALL = 4096
 _ROWS_PER_STEP = 128
@@ -86,7 +89,7 @@ class LineDedup:
     @settled
     def _lines(self, docs: DataFrame) -> DataFrame:
         """The ``place``, digest, ``length`` and probe ``keys`` of each non-blank line."""
-        describe = partial(_describe, max_edits=self.max_edits, min_length=self.min_length)
+        describe = partial(_describe, substrings=_Substrings(self.max_edits, self.min_length))
         described = F.inline(per_text(describe, _LINES, utf8()))
         place = F.struct("document", "line_no").alias("place")
         lines = docs.select(document_key().alias("document"), "text").select("document", described)
@@ -113,15 +116,19 @@ class LineDedup:
             .groupBy("key", "length")
             .agg(F.when(F.min("hash") == F.max("hash"), F.min("hash")).alias("only"))
         )
-        probes = lines.select("hash", F.posexplode("keys").alias("at", "key"))
-        probes = probes.select("key", "hash", (F.col("at") < segments).alias("indexed"))
-        met = probes.join(index, "key").where(~F.col("only").eqNullSafe(F.col("hash")))
+        probes = lines.select("hash", "length", F.posexplode("keys").alias("at", "key")).select(
+            "key", "hash", F.col("length").alias("probing"), (F.col("at") < segments).alias("own")
+        )
+        surplus = F.col("probing") - F.col("length")
+        is_other = ~F.col("only").eqNullSafe(F.col("hash"))
+        met = probes.join(index, "key").where(surplus.between(0, self.max_edits) & is_other)
         # Lines that share a segment find each other by probing. A segment's only line does not.
         sides = F.array(
-            F.struct("hash", "indexed"),
+            F.struct("hash", (F.col("own") & (surplus == 0)).alias("indexed")),
             F.struct(F.col("only").alias("hash"), F.lit(True).alias("indexed")),
         )
-        return met.select("key", "length", F.inline(sides)).dropna().distinct()
+        key = F.xxhash64("key", "length").alias("key")
+        return met.select(key, "length", F.inline(sides)).dropna().distinct()
 
     def _relieve_crowds(self, entries: DataFrame, candidates: DataFrame) -> DataFrame:
         """Replace each key that indexes more than a tile by finer ones, while that halves it."""
@@ -260,19 +267,38 @@ def _probes(max_edits: int) -> list[list[int]]:
     ]
 
 
-def _describe(text: bytes, max_edits: int, min_length: int) -> list[tuple]:
+class _Substrings(dict):
+    """By line length, the start, end and hash seed of each probe; own segments come first.
+
+    The last segment is counted from the end of the line, where it lies whatever the surplus.
+    """
+
+    def __init__(self, max_edits: int, min_length: int) -> None:
+        self._max_edits, self._min_length = max_edits, min_length
+
+    def __missing__(self, length: int) -> list[tuple[int, int, int]]:
+        parts, found = self._max_edits + 1, []
+        for surplus, part, shift in _probes(self._max_edits):
+            if (other := length - surplus) >= self._min_length:
+                rounded = other - other % 2 ** max(other.bit_length() - _LENGTH_BITS, 0)
+                offset = length - rounded if part == self._max_edits else shift
+                start, end = (rounded * at // parts + offset for at in (part, part + 1))
+                found.append((start, end, rounded * parts + part))
+        return self.setdefault(length, list(dict.fromkeys(found)))
+
+
+def _describe(text: bytes, substrings: _Substrings) -> list[tuple]:
     """The rows of ``_LINES``, with a key for each probe."""
-    parts, probes = max_edits + 1, _probes(max_edits)
     rows = []
     for line_no, line in enumerate(text.split(b"\n")):
         if not line.strip():
             continue
         wide = line.decode(errors="replace").encode("utf-32-le")
-        length, keys = len(wide) // 4, []
-        for surplus, part, shift in probes if length >= min_length else ():
-            other = length - surplus
-            start, end = other * part // parts + shift, other * (part + 1) // parts + shift
-            keys.append(xxh3_64_intdigest(wide[4 * start : 4 * end], other * parts + part) >> 1)
+        length = len(wide) // 4
+        keys = [
+            xxh3_64_intdigest(wide[4 * start : 4 * end], seed) >> 1
+            for start, end, seed in substrings[length]
+        ]
         high, low = divmod(xxh3_128_intdigest(line), 2**64)
         rows.append((line_no, high - 2**63, low - 2**63, length, keys))
     return rows

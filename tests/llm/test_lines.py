@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelmood.llm.edit_distance import SKETCH_BITS_PER_EDIT, banded_distance, pair_sketch
-from reelmood.llm.lines import LineDedup
+from reelmood.llm.lines import LineDedup, _describe, _Substrings
 from tests.llm.texts import ODD_DOCUMENTS, assert_extras_intact, assert_rows, prose
 
 
@@ -49,6 +49,20 @@ def test_the_band_and_the_sketch_agree_with_the_full_table(first, second, limit)
     assert flipped.bit_count() <= SKETCH_BITS_PER_EDIT * distance
 
 
+@pytest.mark.parametrize("max_edits", [1, 2, 4])
+def test_a_probe_meets_a_segment_at_every_length(max_edits):
+    chance, substrings = random.Random(max_edits), _Substrings(max_edits, max_edits + 1)
+    for length in list(range(2 * max_edits + 1, 300)) * 30:
+        line = "".join(map(chr, range(0x100, 0x100 + length)))
+        letters = list(line)
+        for _ in range(max_edits):
+            at = chance.randint(0, len(letters))
+            letters[at : at + chance.randint(0, 1)] = chance.choice(["", "x"])
+        both = "\n".join(sorted([line, "".join(letters)], key=len))
+        (*_, shorter), (*_, longer) = _describe(both.encode(), substrings)
+        assert set(shorter[: max_edits + 1]) & set(longer)
+
+
 @pytest.mark.parametrize("operator", [LineDedup(), LineDedup(max_edits=3, tile_lines=3)])
 def test_the_join_finds_every_pair(documents, mutated, operator):
     firsts = {line: place for place, line in reversed(mutated.items()) if len(line) >= 24}
