@@ -23,6 +23,69 @@ URL_RULES = (
     Rule("allow", "org", "/fr/"),
 )
 
+# What ``suffix_array_dedup`` returns, stated without any suffix array.
+SUFFIX_ARRAY_DEDUP_SQL = """
+WITH texts AS (
+    SELECT doc_id, encode(coalesce(text, '')) AS data, octet_length(data) AS n_bytes FROM documents
+),
+blocks AS MATERIALIZED (
+    SELECT doc_id, base, data[base + 1 : base + 256 + 399] AS block
+    FROM (SELECT *, unnest(range(0, n_bytes - 399, 256)) AS base FROM texts)
+),
+repeats AS (
+    SELECT doc_id, base + step AS place
+    FROM (SELECT *, unnest(generate_series(1, octet_length(block) - 399)) AS step FROM blocks)
+    QUALIFY count(*) OVER (PARTITION BY md5_number(block[step : step + 399])) > 1
+),
+stops AS (
+    SELECT *, lag(place + 400, 1, 1) OVER (PARTITION BY doc_id ORDER BY place) AS first_free
+    FROM (FROM repeats UNION ALL SELECT doc_id, n_bytes + 1 FROM texts)
+),
+rests AS (
+    SELECT doc_id, n_bytes, count(*) FILTER (place <= n_bytes) AS n_spans,
+        unhex(string_agg(hex(data[first_free : place - 1]), '' ORDER BY place)) AS kept
+    FROM stops JOIN texts USING (doc_id)
+    WHERE place > first_free OR place IN (1, n_bytes + 1)
+    GROUP BY doc_id, n_bytes
+)
+SELECT doc_id, n_bytes, n_bytes - octet_length(kept) AS n_removed, n_spans,
+    sha256(kept) AS kept_sha256
+FROM rests
+"""
+
+_WORDS_SQL = r"""regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
+# What ``benchmark_decontamination`` returns, stated without any index.
+BENCHMARK_DECONTAMINATION_SQL = f"""
+WITH texts AS (SELECT doc_id, {_WORDS_SQL} AS words, len(words) AS n_words FROM documents),
+items AS (SELECT item_id::VARCHAR AS item_id, {_WORDS_SQL} AS words FROM benchmark),
+windows AS (
+    SELECT item_id, words[place : place + 12] AS phrase
+    FROM (SELECT *, unnest(generate_series(1, greatest(len(words) - 12, 1))) AS place FROM items)
+    WHERE len(words) > 0
+),
+places AS (
+    SELECT doc_id, place, list(word) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS ahead
+    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(n_words)) AS place FROM texts)
+),
+phrases AS (
+    SELECT doc_id, place, ahead[:width] AS phrase
+    FROM places JOIN (SELECT DISTINCT len(phrase) AS width FROM windows) ON width <= len(ahead)
+),
+hits AS (
+    SELECT doc_id, item_id, unnest(range(place, place + len(phrase))) AS hit
+    FROM phrases JOIN windows USING (phrase)
+)
+SELECT doc_id, n_words, count(DISTINCT hit) AS n_hit, count(DISTINCT item_id) AS n_items,
+    sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,
+    n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+FROM texts LEFT JOIN hits USING (doc_id)
+GROUP BY doc_id, n_words
+"""
+
 # What ``warc_round_trip`` returns, stated without any archive.
 WARC_ROUND_TRIP_SQL = """
 WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),

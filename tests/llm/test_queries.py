@@ -52,6 +52,24 @@ def test_queries_condense_what_their_operators_return(spark, documents, folder):
     )
 
 
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (queries.suffix_array_dedup, queries.SUFFIX_ARRAY_DEDUP_SQL),
+        (queries.benchmark_decontamination, queries.BENCHMARK_DECONTAMINATION_SQL),
+    ],
+    ids=["substrings", "decontamination"],
+)
+def test_a_search_of_the_sample_corpus_matches_its_statement(spark, sample_dir, query, statement):
+    with duckdb.connect() as database:
+        for name in ("documents", "benchmark"):
+            database.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
+        expected = database.sql(statement).to_arrow_table()
+    affected = [count > 0 for count in expected.column(2).to_pylist()]
+    assert any(affected) and not all(affected)
+    assert_same(query(spark, sample_dir), expected)
+
+
 def test_a_query_runs_from_the_command_line(spark, documents, folder, tmp_path):
     data_dir = folder(documents([(1, ARTICLE), (2, "Too short.")]))
     main(["quality_rules", f"--data-dir={data_dir}", f"--output={tmp_path}/result"])
