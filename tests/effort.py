@@ -12,10 +12,11 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Effort:
-    """The jobs started, the rows read from files and the physical plans, as trees of nodes."""
+    """The jobs started, the rows read from files and shuffled, and the physical plans, as trees."""
 
     jobs: int = 0
     rows_read: int = 0
+    rows_shuffled: int = 0
     plans: list[dict] = field(default_factory=list)
     plan_texts: list[str] = field(default_factory=list)
 
@@ -45,6 +46,8 @@ def measured(spark: SparkSession, folder: Path) -> Iterator[Effort]:
             effort.jobs += event["Event"] == "SparkListenerJobStart"
             if "Task Metrics" in event:
                 effort.rows_read += event["Task Metrics"]["Input Metrics"]["Records Read"]
+                shuffled = event["Task Metrics"]["Shuffle Write Metrics"]
+                effort.rows_shuffled += shuffled["Shuffle Records Written"]
             if event["Event"].endswith("SQLExecutionStart"):
                 effort.plans.append(event["sparkPlanInfo"])
                 effort.plan_texts.append(event["physicalPlanDescription"])

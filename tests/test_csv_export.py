@@ -91,6 +91,42 @@ def test_the_listing_names_only_the_latest_finished_export(store, table):
     assert found() == ["one", "two"]
 
 
+def test_publishing_rewrites_only_the_exports_that_are_out_of_date(store, table):
+    videos, comments = store.export(schemas.VIDEOS), store.export(schemas.COMMENTS)
+    store.seed(comments=table("stored_comments", [{"comment_id": "kept"}]))
+    store.publish()
+    first_path = comments.path
+
+    store.comments.upsert(table("stored_comments", []))
+    store.videos.upsert(table("stored_videos", [{"video_id": "new"}]))
+    store.videos.upsert(table("stored_videos", []))
+    store.publish()
+    assert comments.path == first_path
+    assert [row.video_id for row in videos.read().collect()] == ["new"]
+
+    comments.write(table("stored_comments", [{"comment_id": "not stored"}]))
+    store.videos.upsert(store.videos.read(), remove=F.lit(True))
+    store.publish()
+    assert [row.comment_id for row in comments.read().collect()] == ["kept"]
+    assert videos.read().isEmpty()
+
+
+def test_an_export_that_stopped_before_its_listing_is_made_again(store, table, monkeypatch):
+    def stop(*_):
+        raise OSError("disk full")
+
+    export = store.export(schemas.VIDEOS)
+    export.update(store.videos)
+    store.videos.upsert(table("stored_videos", [{"video_id": "new"}]))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr("reelmood.runtime.folders.Folder.publish_text", stop)
+        export.update(store.videos)
+    export.update(store.videos)
+    listing = Path(export.listing_path)
+    files = [listing.parent / name for name in listing.read_text().splitlines()]
+    assert [line for file in files for line in file.read_text().splitlines()[1:]] == ["new,,,,,,"]
+
+
 def test_an_import_keeps_text_as_it_is_and_sets_misfits_aside(spark, store, tmp_path):
     # The damaged records are made up for this test.
     records = {

@@ -1,5 +1,6 @@
 """Keyed tables, the store that holds them, and scratch space."""
 
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,6 +11,7 @@ from reelmood import Store
 from reelmood.runtime.scratch import scratch_root, staged
 from reelmood.schemas import BIGINT, STRING, TableSpec, schema_of
 from reelmood.sources.keyed_table import MIN_CHANGES_TO_COMPACT
+from tests.effort import measured
 
 PAIRS = TableSpec("pairs", ("key",), schema_of(key=STRING, value=BIGINT))
 
@@ -37,6 +39,46 @@ def test_the_last_write_of_a_key_wins(store, pairs):
     assert content(table) == {"only": 8}
 
 
+def test_reading_a_large_table_leaves_its_unchanged_rows_unshuffled(
+    spark, store, configure, tmp_path
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = store.table(TableSpec("texts", ("key",), schema_of(PAIRS.schema, text=STRING)))
+
+    def rows(start, end, value):
+        text = "sha2(string(id), 512) || sha2(string(-id), 512) AS text"
+        return spark.range(start, end).selectExpr("string(id) AS key", f"{value} AS value", text)
+
+    table.replace(rows(0, 100_000, 1))
+    table.upsert(rows(99_000, 101_000, 2))
+    table.upsert(rows(100_500, 101_500, 3))
+    with measured(spark, tmp_path) as effort:
+        counts = dict(table.read().groupBy("value").count().collect())
+    assert counts == {1: 99_000, 2: 1_500, 3: 1_000}
+    assert 0 < effort.rows_shuffled < 20_000
+
+
+@pytest.mark.parametrize(("first_write", "room"), [("replace", 64), ("upsert", 1)])
+def test_a_sifted_read_gives_the_same_rows_however_little_may_be_broadcast(
+    spark, store, monkeypatch, first_write, room
+):
+    monkeypatch.setattr("reelmood.sources.keyed_table.MIN_BYTES_TO_SIFT", 0)
+    monkeypatch.setattr("reelmood.sources.keyed_table.MAX_BROADCAST_BLOCKS", room)
+    monkeypatch.setattr("reelmood.skew.keyed.MAX_FILTER_WORDS", room)
+    table = store.table(PAIRS)
+    keys = [None, "", *map(str, range(300))]
+    expected = [(key, 1) for key in keys[:200] + keys[:20]]
+    getattr(table, first_write)(spark.createDataFrame(expected, PAIRS.schema))
+    for step in (2, 3, 5):
+        changed = keys[::step] + keys[:20:step]
+        gone = str(step)
+        rows = [(key, step) for key in changed]
+        table.upsert(spark.createDataFrame(rows, PAIRS.schema), F.col("key").startswith(gone))
+        expected = [row for row in expected if row[0] not in changed]
+        expected += [row for row in rows if not (row[0] or "").startswith(gone)]
+        assert Counter(map(tuple, table.read().collect())) == Counter(expected)
+
+
 def test_a_selection_by_value_does_not_revive_replaced_rows(store, pairs):
     table = store.table(PAIRS)
     table.replace(pairs({"left early": 1, "stayed": 1, "came": 2}))
