@@ -51,7 +51,9 @@ class CommentRetries:
             return
         threads = Fetches(collector.fetch(wanted, COMMENT_THREADS, limit), COMMENT_THREADS, limit)
         fetched = threads.items(wanted).withColumnRenamed("request_key", "video_id")
-        writes = RunWrites(self._store, schemas.COMMENTS, fetched, "item_no", "video_id")
+        writes = RunWrites(
+            self._store, schemas.COMMENTS, fetched, "item_no", "video_id", first_run=run_id
+        )
         upsert_and_summarize(self._store, comment_rows(writes.newest, scorer))
         writes.confirm()
         self._log.upsert(threads.outcomes(wanted).withColumnRenamed("request_key", "video_id"))

@@ -11,6 +11,7 @@ from reelmood.operators.summaries import report_channels, summarize_channels, su
 from reelmood.sources.landing import LandingTable
 from reelmood.sources.service import LiveService
 from tests.compare import assert_same
+from tests.effort import measured
 from tests.responses import channel_pages, comment_page, page, requests_for
 
 COOKS, QUIET = "UCcooks-0001", "UCquiet-0002"
@@ -109,6 +110,42 @@ def test_replaying_an_older_run_changes_nothing_and_no_scratch_is_left(spark, ru
     assert result.exports == {name: f"{store.path}/exports/{name}/CURRENT" for name in names}
 
 
+def test_a_later_run_unpacks_its_comments_once_and_notes_their_run(spark, run, store, tmp_path):
+    run(requests_for(COOKS), FIRST_RUN)
+    second_run = [
+        *channel_pages(COOKS, "Cooks", ["soup", "soup"], run_id=2),
+        comment_page("soup", {"s1": None, "s3": "bad"}, run_id=2),
+    ]
+    with measured(spark, tmp_path) as effort:
+        run(requests_for(COOKS, None, run_id=2), second_run * 2)
+    assert sum("posexplode(" in text and "comment_id" in text for text in effort.plan_texts) == 1
+    columns = schemas.schema_of(comment_id=schemas.STRING, written_by=schemas.BIGINT)
+    writers = store.table(schemas.TableSpec("comments_writers", ("comment_id",), columns))
+    expected = [("s1", 2), ("s2", 1), ("s3", 2), ("t1", 1), ("t2", 1), ("t3", 1)]
+    assert sorted(map(tuple, writers.read().collect())) == expected
+
+
+def test_the_summary_is_only_renewed_after_a_change(store, table):
+    comment = {"comment_id": None, "video_id": "soup", "is_valid": 1}
+    store.seed(comments=table("stored_comments", [comment, comment]))
+    store.publish()
+    published = store.summary.revision()
+    store.comments.upsert(table("stored_comments", []))
+    store.publish()
+    assert store.summary.revision() == published
+
+    def publish():
+        store.publish()
+        return [(row.total_comments, row.channel_id) for row in store.summary.read().collect()]
+
+    store.comments.upsert(table("stored_comments", [comment]))
+    assert publish() == [(1, None)]
+    store.videos.upsert(table("stored_videos", [{"video_id": "soup", "channel_id": COOKS}]))
+    assert publish() == [(1, COOKS)]
+    store.summary.replace(store.summary.read_for_upkeep().limit(0))
+    assert publish() == [(1, COOKS)]
+
+
 def test_a_failed_video_is_recovered_without_listing_its_channel(spark, run, store, lexicon):
     run(requests_for(COOKS), FIRST_RUN)
     landing = LandingTable(spark, f"{store.path}/pages")
