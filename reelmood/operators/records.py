Stop rescanning records and stored changes in incremental updates

Symptom: incremental_summary_update scanned the comment records twice for every run, and each lookup by key scanned all stored changes twice.
Evidence: at ten times sf0.1 it read 23,449,276 rows in 112 scans (13 of raw_comments) and 165 stages and shuffled 401 MB; peak task memory was 76 MB.
Fix: stage the records once in files per run, keyless ones apart, and rank all versions of a table in one scan when it has several changes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1314 -> 1396 s, shuffle 4.14 -> 4.17 GB, spill 0.00 -> 0.00 GB, read 7.42 -> 4.35 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 4729 -> 4814 s, shuffle 25.18 -> 25.02 GB, spill 0.00 -> 0.00 GB, read 46.41 -> 28.15 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 503 -> 436 MB; with hot keys, at 1 GB of input CPU 1578 -> 1362 s, shuffle 4.00 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 7.09 -> 4.04 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.functions.links import channel_url, video_url
+from reelmood.runtime.scratch import stage_by
 from reelmood.scoring.scorer import Scorer, with_sentiment
 from reelmood.settings import HOST, MAX_COMMENTS
 from reelmood.skew.keyed import first_per_group, latest_per_key
@@ -50,6 +51,15 @@ def run_ids(rows: DataFrame) -> Iterator[int]:
         some = later.take(_RUNS_AT_A_TIME) if len(some) == _RUNS_AT_A_TIME else []
 
 
+def split_by_run(records: DataFrame, key: str) -> DataFrame:
+    """The same records, staged so that a filter on one ``run_id`` reads no other run.
+
+    Records without their ``key`` get files of their own, so looking for them skips the rest.
+    """
+    flagged = records.withColumn("is_keyless", F.col(key).isNull())
+    return stage_by(flagged, "run_id", "is_keyless").drop("is_keyless")
+
+
 def in_runs_of(rows: DataFrame) -> Column:
     """A filter from the first to the last run among ``rows``, by which a scan skips other files.
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from reelmood.functions.text import clean_text
 from reelmood.jobs import maintenance
 from reelmood.operators import history
-from reelmood.operators.records import cap_records, distinct_records, run_ids
+from reelmood.operators.records import cap_records, distinct_records, run_ids, split_by_run
 from reelmood.plans.common import load_lexicon, open_store
+from reelmood.runtime.scratch import scratch_scope
 from reelmood.sources.inputs import read_input, read_inputs
 
 
@@ -50,8 +51,10 @@ def incremental_summary_update(
     store = open_store(spark, data_dir, output_dir, "comments")
     store.refresh_summary()
     records, scorer = read_input(spark, data_dir, "raw_comments"), load_lexicon(spark, data_dir)
-    for run_id in run_ids(records):
-        maintenance.load_and_summarize(store, records.where(F.col("run_id") == run_id), scorer)
+    with scratch_scope():
+        records = split_by_run(records, "comment_id")
+        for run_id in run_ids(records):
+            maintenance.load_and_summarize(store, records.where(F.col("run_id") == run_id), scorer)
     return store.summary.read().drop("channel_id", "video_title")
 
 

@@ -44,6 +44,13 @@ def stage(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, _scoped_folder(rows.sparkSession))
 
 
+def stage_by(rows: DataFrame, *columns: str) -> DataFrame:
+    """Like ``stage``, with separate files for each value of ``columns``, which filters can skip."""
+    folder = _scoped_folder(rows.sparkSession)
+    rows.write.mode("append").partitionBy(*columns).parquet(folder.path)
+    return folder.spark.read.schema(rows.schema).parquet(folder.path).select(rows.columns)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Free all that is staged within a ``with`` block, or a decorated call, when it ends."""

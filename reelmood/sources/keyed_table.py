@@ -131,10 +131,13 @@ class KeyedTable:
             return rows if only is None else _matching(rows, only.distinct(), "left_semi")
 
         nearby = self._near_keys(only) if paths else "true"
+        # A change can take a row out of a selection, unless that goes by key columns alone.
+        by_key = only is None or set(only.columns) <= set(self.spec.key)
+        if by_key and len(paths) > 2:
+            # Several changes must be ranked anyway, and that settles the first version's rows too.
+            return self._newest(wanted(self._scan(paths, nearby)))
         rows = wanted(self._scan(paths[:1], nearby))
         if len(paths) > 1:
-            # A change can take a row out of a selection, unless that goes by key columns alone.
-            by_key = only is None or set(only.columns) <= set(self.spec.key)
             changes = self._scan(paths[1:], nearby)
             changes = wanted(changes) if by_key else changes
             untouched = _matching(rows, changes.select(*self.spec.key), "left_anti")
@@ -162,10 +165,12 @@ class KeyedTable:
         versions = self.versions.current(before)
         return [version for version in versions if version.number != _EMPTY_VERSION]
 
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        # A key has at most one row per version, so no window here is large.
-        last = F.max(_VERSION).over(Window.partitionBy(*self.spec.key))
-        return changes.withColumn("_last", last).where(f"{_VERSION} = _last").drop("_last")
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        # A key has at most one row per version, so no window here is large. Its hash is quick to
+        # sort by, and keeps a later aggregation on the key from sharing the memory of these tasks.
+        version = F.zeroifnull(_VERSION)
+        last = F.max(version).over(Window.partitionBy(self._hash(), *self.spec.key))
+        return rows.withColumn("_last", last).where(version == F.col("_last")).drop("_last")
 
     def _near_keys(self, only: DataFrame | None) -> str:
         """A SQL filter on the stored hash that all rows matching ``only`` pass."""

@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmood.jobs.maintenance import load_and_summarize, load_comment_records
+from reelmood.operators.records import split_by_run
 from reelmood.operators.summaries import summarize_videos
+from reelmood.plans.records import incremental_summary_update
 from reelmood.sources.inputs import stream_input
 from reelmood.streaming.activity import CommentBursts
 from reelmood.streaming.ingest import CommentUpsert
@@ -46,6 +48,28 @@ def test_a_summary_update_reads_little(spark, store, lexicon, history, edit, tmp
     assert_same(store.summary.read(), summarize_videos(store.comments.read(), store.videos.read()))
 
 
+def test_applying_many_runs_scans_the_records_once(spark, odd_dir, configure, tmp_path):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    with measured(spark, tmp_path) as effort:
+        incremental_summary_update(spark, odd_dir)
+    assert sum("raw_comments.parquet" in text for text in effort.plan_texts) == 1
+
+
+def test_split_records_are_all_kept_and_read_apart(spark, table, tmp_path):
+    rows = [
+        {"record_id": 1, "run_id": run_id, "comment_id": comment_id}
+        for run_id in (None, -1, 2**40)
+        for comment_id in (None, "", "c1", "c1")
+    ]
+    records = table("raw_comments", rows).coalesce(1)
+    split = split_by_run(records, "comment_id")
+    assert_same(split, records)
+    with measured(spark, tmp_path) as effort:
+        assert len(split.where("run_id = -1 AND comment_id IS NULL").collect()) == 1
+    assert effort.rows_read == 1
+    assert split_by_run(records.limit(0), "comment_id").isEmpty()
+
+
 @pytest.mark.parametrize(
     "job_class", [CommentUpsert, ChannelSummary, NegativeAlerts, EarlyReactions, CommentBursts]
 )

@@ -79,6 +79,20 @@ def test_a_sifted_read_gives_the_same_rows_however_little_may_be_broadcast(
         assert Counter(map(tuple, table.read().collect())) == Counter(expected)
 
 
+def test_a_lookup_reads_each_version_once(spark, store, tmp_path):
+    table = store.table(PAIRS)
+    keys = [None, None, "", "", *map(str, range(2_000))]
+    for write, value, count in [(table.replace, 1, 2_004), (table.upsert, 2, 1_900)]:
+        write(spark.createDataFrame([(key, value) for key in keys[:count]], PAIRS.schema))
+    table.upsert(spark.createDataFrame([("", 3), ("0", 0)], PAIRS.schema), F.col("value") == 0)
+    wanted = spark.createDataFrame([(key,) for key in keys[:-1]], "key STRING")
+    with measured(spark, tmp_path) as effort:
+        found = Counter(map(tuple, table.read(only=wanted).collect()))
+    numbered = [(str(key), 2 if key < 1_896 else 1) for key in range(1, 1_999)]
+    assert found == Counter([(None, 2), (None, 2), ("", 3), *numbered])
+    assert effort.rows_read == 2_004 + 1_900 + 2
+
+
 def test_a_selection_by_value_does_not_revive_replaced_rows(store, pairs):
     table = store.table(PAIRS)
     table.replace(pairs({"left early": 1, "stayed": 1, "came": 2}))
