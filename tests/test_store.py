@@ -102,6 +102,27 @@ def test_a_selection_by_value_does_not_revive_replaced_rows(store, pairs):
     assert sorted(row.key for row in ones.collect()) == ["came", "stayed"]
 
 
+def test_summary_and_export_share_the_search_for_replaced_comments(
+    spark, store, table, monkeypatch, tmp_path
+):
+    monkeypatch.setattr("reelmood.sources.keyed_table.MIN_BYTES_TO_SIFT", 0)
+
+    def comments(video, *keys):
+        rows = [{"comment_id": key, "video_id": video, "is_valid": 1} for key in keys]
+        return table("stored_comments", rows)
+
+    store.seed(comments=comments("old", None, "kept", "kept", "moved", "moved"))
+    store.comments.upsert(comments("new", None, "moved", "added"))
+    staged_before = set(scratch_root(spark).names())
+    with measured(spark, tmp_path) as effort:
+        store.publish()
+    assert sum("bit_or(_bit#" in text for text in effort.plan_texts) == 1
+    assert set(scratch_root(spark).names()) == staged_before
+    summarized = store.summary.read().select("video_id", "total_comments")
+    exported = store.export(store.comments.spec).read().groupBy("video_id").count()
+    assert dict(summarized.collect()) == dict(exported.collect()) == {"old": 2, "new": 3}
+
+
 def test_a_failed_write_changes_nothing(store, pairs):
     table = store.table(PAIRS)
     table.replace(pairs({"a": 1}))
